@@ -16,7 +16,8 @@ from cardsieve.models.model import SCORE_SCALE
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, fit_boosted, training_set
 from cardsieve.operators.card_features import MODEL_FEATURES
-from cardsieve.operators.sampling import with_stratified_split
+from cardsieve.operators.monitoring import THRESHOLDS
+from cardsieve.operators.sampling import train_and_test, with_stratified_split
 from cardsieve.sources.feeds import card_feed_schema, parse_card_feed
 from cardsieve.streaming.monitors import read_report, watch_detection
 from cardsieve.streaming.scoring import score_payments
@@ -27,7 +28,9 @@ from cardsieve.workspace import Workspace
 MODEL = "live_card_model"
 EARLY_FEATURES = "early_card_features"
 SCORED = "live/scored_payments"
-MONITOR = "live/detection"
+
+# The monitor watches the thresholds that would decline these shares of the held-out payments.
+DECLINE_RATES = (0.01, 0.02, 0.05, 0.1, 0.2)
 
 
 def in_earliest(payments: DataFrame, share: float) -> Column:
@@ -45,10 +48,9 @@ def prepare_release(
     The model learns the labels of the later half of the period from features of the earlier half, just as
     it will have to judge new payments from features of the past. A higher ``release`` does all this anew.
     """
-    step, run_id = ("release", release), f"{MODEL}-{release}"
-    if any(saved.run_id == run_id for saved in workspace.models.versions(MODEL)):
+    if any(saved.notes["release"] >= release for saved in workspace.models.versions(MODEL)):
         return
-    parsed, columns = parse_card_feed(raw_lines), card_feed_schema().names
+    step, parsed, columns = ("release", release), parse_card_feed(raw_lines), card_feed_schema().names
     workspace.table("card_quarantine").write(parsed.where("status != 'ok'"), step)
     table = workspace.table("card_payments")
     stored = table.write(history.select(*columns).unionByName(parsed.where("status = 'ok'").select(*columns)), step)
@@ -59,11 +61,21 @@ def prepare_release(
     publish_card_features(workspace, payments.where(early), EARLY_FEATURES, step)
 
     later = with_stratified_split(payments.where(~early & F.isnotnull("is_fraud")), 0.2, params.seed)
-    data = training_set(card_training_rows(workspace, later, EARLY_FEATURES, keep=["split"]), MODEL_FEATURES)
+    rows = card_training_rows(workspace, later, EARLY_FEATURES, keep=["split"])
+    data = training_set(rows, MODEL_FEATURES)
     model = fit_boosted(data, params, stop_early=True)
+    cuts = F.percentile_approx("score", [1 - rate for rate in DECLINE_RATES])
+    thresholds = model.score(train_and_test(rows)[1]).agg(cuts).first()[0] or map(float, THRESHOLDS)
+
     settings = asdict(params) | {"data_version": stored.version}
-    workspace.runs.append(Run(MODEL, settings, {"test_auc": held_out_auc(model, data)}, run_id=run_id))
-    workspace.models.register(MODEL, model, run_id)
+    run = Run(MODEL, settings, {"test_auc": held_out_auc(model, data)})
+    workspace.runs.append(run)
+    workspace.models.register(MODEL, model, run.run_id, release=release, thresholds=sorted(set(thresholds)))
+
+
+def _monitor_folder(workspace: Workspace) -> str:
+    """Each model version is monitored by itself, at its own thresholds."""
+    return workspace.path(f"live/detection-{workspace.models.describe(MODEL).version}")
 
 
 def run_detection(
@@ -74,19 +86,19 @@ def run_detection(
     release: int = 1,
     params: Boosting = Boosting(),
     every: str | None = REFRESH,
-) -> StreamingQuery:
-    """Prepare the release, score the stream ``arrivals`` and return the query that monitors those scores."""
+) -> list[StreamingQuery]:
+    """Prepare the release, then start two queries: one scores the stream ``arrivals``, one monitors the scores."""
     prepare_release(workspace, raw_lines, history, release, params)
-    scoring = score_payments(arrivals, workspace, MODEL, CARD_FEATURES, workspace.path(SCORED), every)
+    saved, folder = workspace.models.describe(MODEL), workspace.path(SCORED)
+    scoring = score_payments(arrivals, workspace, MODEL, CARD_FEATURES, folder, every)
     if every is DRAIN:
         scoring.awaitTermination()
-    scored = stream_folder(
-        workspace.spark, appended_batches(workspace.path(SCORED)), "fraud_score double, amount double, is_fraud int"
-    )
+    columns = "model_version int, fraud_score double, amount double, is_fraud int"
+    scored = stream_folder(workspace.spark, appended_batches(folder), columns).where(f"model_version = {saved.version}")
     scores = scored.withColumn("score", F.col("fraud_score") * SCORE_SCALE)
-    return watch_detection(scores, workspace.path(MONITOR), every=every)
+    return [scoring, watch_detection(scores, _monitor_folder(workspace), saved.notes["thresholds"], every)]
 
 
 def current_detection(workspace: Workspace) -> DataFrame:
-    """The detection report over everything that has been scored so far."""
-    return read_report(workspace.spark, workspace.path(MONITOR), "detection")
+    """The detection report over everything that the latest model has scored so far."""
+    return read_report(workspace.spark, _monitor_folder(workspace), "detection")

@@ -17,6 +17,7 @@ CARD_FEATURES = "card_features"
 CUSTOMER_FEATURES = "customer_features"
 MONTHLY_FEATURES = "customer_month_features"
 PAYMENT_FEATURES = "payment_features"
+OWNER = "fraud-analytics"
 
 
 def publish_card_features(
@@ -50,7 +51,7 @@ def publish_customer_features(
     features: Sequence[Feature] = STANDARD_FEATURES,
     metrics: Mapping[str, Metric] = METRICS,
     name: str = CUSTOMER_FEATURES,
-    owner: str = "fraud-analytics",
+    owner: str = OWNER,
     source: str = "daily_transactions",
 ) -> DataFrame:
     """Publish one row of spending features per customer, over lookback windows that end on ``as_of``."""
@@ -65,7 +66,7 @@ def refresh_customer_features(
     payments: DataFrame,
     as_of: date,
     name: str = MONTHLY_FEATURES,
-    owner: str = "fraud-analytics",
+    owner: str = OWNER,
     source: str = "daily_transactions",
 ) -> DataFrame:
     """Upsert the 30-day features as of a date; the first refresh publishes the table.

@@ -1,7 +1,5 @@
 """Case files for investigators, and explanations of a model's scores."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from cardsieve.operators.projection import fit_components
 from cardsieve.operators.sampling import draw_rows
 
 
-def choose_payments(payments: DataFrame, ids: DataFrame) -> DataFrame:
-    """The payments whose ``transaction_id`` is listed in ``ids``."""
-    return payments.join(ids.select("transaction_id"), "transaction_id", "left_semi")
+def with_look_alikes(chosen: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the ten nearest payments as ``neighbors``, with everything that it takes to show and plot them."""
+    return with_neighbors(chosen, payments, SIMILARITY_FEATURES, carry=[*cases.NEIGHBOR_DETAILS, *SIMILARITY_FEATURES])
 
 
 def build_case_files(
@@ -30,8 +28,7 @@ def build_case_files(
     to its score; and ``coordinates`` where it and its look-alikes lie in principal-component space.
     """
     chosen = materialize(chosen)
-    shown = ["is_fraud", "amount", "merchant_category"]
-    similar = materialize(with_neighbors(chosen, payments, SIMILARITY_FEATURES, carry=[*shown, *SIMILARITY_FEATURES]))
+    similar = materialize(with_look_alikes(chosen, payments))
     files = cases.with_recent_ids(cases.with_profile(similar, cardholders), payments).select(
         "transaction_id",
         "customer_id",
@@ -47,14 +44,14 @@ def build_case_files(
         "cases": files,
         "baselines": cases.against_baseline(chosen, payments),
         "contributions": shapley.contributions(chosen, CASE_FEATURES, scorer, background),
-        "coordinates": components.project(cases.neighbor_rows(similar, with_self=True)).drop(*SIMILARITY_FEATURES),
+        "coordinates": cases.plot_points(similar, components),
     }
     return deliver(tables, folder)
 
 
 def explain_model(model: FraudModel, chosen: DataFrame, training_rows: DataFrame, background: int = 100) -> DataFrame:
     """Feature contributions to the model's fraud probability, against randomly drawn training rows."""
-    features: Sequence[str] = model.inputs.features
+    features = model.inputs.features
     drawn = draw_rows(training_rows, background).select(*features).collect()
     explained = shapley.contributions(chosen, features, lambda rows: model.with_probability(rows, "score"), drawn)
     return explained.withColumnRenamed("score", "probability")

@@ -5,19 +5,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.functions.numbers import or_zero
 from cardsieve.jobs.reports import Tables, deliver
 from cardsieve.operators import labels
-from cardsieve.operators.cleaning import count_bad_records, preview
+from cardsieve.operators.cleaning import count_bad_records, normalize_types, preview
 from cardsieve.operators.rules import relabel_by_rule
 from cardsieve.sources.versioned import Step, Version, VersionedTable
 from cardsieve.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-PREVIEW_COLUMNS = ("transaction_id", "amount", "card_type", "merchant", "is_fraud")
-
 
 def merge_label_batch(table: VersionedTable, reports: DataFrame, step: Step | None = None) -> Version:
     """Merge a batch of reports as a new version: the newest report on a payment overwrites its label.
@@ -42,7 +41,7 @@ def store_label_versions(
     table: VersionedTable, payments: DataFrame, reports: DataFrame, label_days: Sequence[int] = labels.LABEL_DAYS
 ) -> None:
     """Store the day-0 load, then merge each day's reports. After a restart, finished steps are skipped."""
-    table.write(payments.withColumn("is_fraud", F.col("is_fraud").try_cast("boolean")), ("label day", 0))
+    table.write(normalize_types(payments, StructType().add("is_fraud", "boolean")), ("label day", 0))
     for day in sorted(label_days):
         merge_label_batch(table, reports.where(F.col("label_day") == day), ("label day", day))
 
@@ -102,7 +101,7 @@ def report_label_maturity(
         "curve": curve.select("version", label_day, *curve.columns[1:]),
         "history": table.history(),
         "bad_records": count_bad_records(latest),
-        "preview": preview(latest, PREVIEW_COLUMNS),
+        "preview": preview(latest),
     }
     return deliver(report, workspace.path(f"reports/{name}_maturity"))
 

@@ -17,7 +17,7 @@ from cardsieve.models.registry import ModelVersion
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, Forest, TrainingSet, fit_boosted, fit_forest, training_set, usable_rows
 from cardsieve.operators import evaluation
-from cardsieve.operators.card_features import MODEL_FEATURES
+from cardsieve.operators.card_features import MODEL_FEATURES, complete_payments
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
 from cardsieve.operators.sampling import in_sample, train_and_test, with_stratified_split
@@ -70,8 +70,7 @@ def train_shop_forest(
 
 def _split_card_rows(workspace: Workspace, payments: DataFrame, feature_table: str, seed: int) -> DataFrame:
     """The card model's rows with a fifth held out. The split is drawn before the features are joined on."""
-    labelled = payments.dropna(subset=["card_number", "amount", "ts", "mcc", "is_fraud"])
-    split = with_stratified_split(labelled, 0.2, seed)
+    split = with_stratified_split(complete_payments(payments).where("is_fraud IS NOT NULL"), 0.2, seed)
     return card_training_rows(workspace, split, feature_table, keep=["transaction_id", "split"])
 
 
@@ -88,7 +87,7 @@ def train_card_booster(
     the logged figures overstate live quality. ``jobs.detection`` trains without that leak.
     """
     rows = _split_card_rows(workspace, payments, feature_table, params.seed)
-    data = training_set(rows, MODEL_FEATURES)
+    data = training_set(rows, MODEL_FEATURES, for_subsampling=params.subsample < 1)
     model = fit_boosted(data, params, stop_early=True)
     scored = model.score(rows)
     metrics = {
@@ -116,12 +115,13 @@ def tune_card_booster(
     feature_table: str = CARD_FEATURES,
 ) -> DataFrame:
     """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
-    data = training_set(_split_card_rows(workspace, payments, feature_table, base.seed), MODEL_FEATURES)
+    rows = _split_card_rows(workspace, payments, feature_table, base.seed)
+    data = training_set(rows, MODEL_FEATURES, for_subsampling="subsample" in space or base.subsample < 1)
     search = tuning.random_search(
         data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base, stop_early=True
     )
     _keep(workspace, name, search.best.model, *_search_runs(name, search))
-    report = search.report(workspace.spark, data.train_weight + data.test_weight)
+    report = search.report(workspace.spark, data.total_weight)
     best_first = report.coalesce(1).sortWithinPartitions(F.desc("val_auc"), "trial_no")
     write_csv(best_first, workspace.path(f"reports/{name}_trials"))
     return report
@@ -155,7 +155,7 @@ def tune_customer_booster(
     refit = Run("refit", asdict(search.best.params), measure(final), parent.run_id)
     _keep(workspace, name, final, refit, parent, *trial_runs)
     report = {
-        "trials": search.report(spark, data.train_weight + data.test_weight),
+        "trials": search.report(spark, data.total_weight),
         "labels": count_labels(table),
         "importances": final.importances(spark),
     }
@@ -177,7 +177,7 @@ def trace_learning(
     ]
     _keep(workspace, name, curve.model, run, *steps)
     return workspace.spark.createDataFrame(
-        [(number, data.train_weight + data.test_weight, *aucs, number == curve.best_round) for number, aucs in points],
+        [(number, data.total_weight, *aucs, number == curve.best_round) for number, aucs in points],
         "round_no int, input_rows bigint, train_auc double, valid_auc double, is_best boolean",
     )
 

@@ -47,12 +47,9 @@ def auc_by_round(model: FraudModel, data: TrainingSet) -> tuple[list[float | Non
 def learning_curve(data: TrainingSet, params: Boosting = Boosting(), patience: int = PATIENCE) -> LearningCurve:
     """Boost, and keep the model as it was when validation AUC last rose within ``patience`` rounds.
 
-    MLlib can neither watch AUC while it boosts nor shorten a model. All rounds are therefore fitted and
-    measured, and the fit is repeated up to the best one; with the same seed it grows the same trees.
+    MLlib cannot watch AUC while it boosts, so all trees are fitted and measured, and the later ones cut off.
     """
     model = fit_boosted(data, params)
     train_auc, valid_auc = auc_by_round(model, data)
     best, last = stopping_point(valid_auc, patience)
-    if best < params.rounds:
-        model = fit_boosted(data, replace(params, rounds=best))
-    return LearningCurve(train_auc[:last], valid_auc[:last], best, model)
+    return LearningCurve(train_auc[:last], valid_auc[:last], best, model.first_trees(data.rows.sparkSession, best))

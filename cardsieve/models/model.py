@@ -17,6 +17,7 @@ from cardsieve.operators.encoding import category_values, feature_kinds
 from cardsieve.operators.ordering import top_per_key
 
 VECTOR = "_features"
+OUTPUT = "_output"
 
 # Trees split a feature into at most this many bins. A category needs a bin of its own, so only the most
 # frequent ones are told apart; all rarer and unseen categories share the last bin.
@@ -81,6 +82,12 @@ class FraudModel:
     inputs: Inputs
     trees: GBTClassificationModel | RandomForestRegressionModel
 
+    @classmethod
+    def boosted(cls, inputs: Inputs, trees: GBTClassificationModel) -> "FraudModel":
+        """Wrap boosted trees so that they add one column only, as the forest does."""
+        quiet = trees.setFeaturesCol(VECTOR).setPredictionCol("").setRawPredictionCol("")
+        return cls(inputs, quiet.setProbabilityCol(OUTPUT))
+
     @property
     def kind(self) -> str:
         return "boosted" if isinstance(self.trees, GBTClassificationModel) else "forest"
@@ -88,8 +95,8 @@ class FraudModel:
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the fraud probability; it is null for a row that lacks a feature."""
         predicted = self.trees.transform(self.inputs.assemble(rows))
-        output = vector_to_array(F.col("_output"))[1] if self.kind == "boosted" else F.col("_output")
-        return predicted.withColumn(name, F.when(self.inputs.complete(), output)).drop(VECTOR, "_output")
+        output = vector_to_array(F.col(OUTPUT))[1] if self.kind == "boosted" else F.col(OUTPUT)
+        return predicted.withColumn(name, F.when(self.inputs.complete(), output)).drop(VECTOR, OUTPUT)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probability``, ``score`` (0 to 1000) and ``prediction`` (1 above one half)."""
@@ -117,6 +124,14 @@ class FraudModel:
         )
         return reached.select(*rows.columns, margins.alias("margins"))
 
+    def first_trees(self, spark: SparkSession, count: int) -> "FraudModel":
+        """A boosted model as it was after ``count`` trees. PySpark does not wrap the constructor for this."""
+        whole = self.trees._java_obj
+        part = getattr(spark._jvm, whole.getClass().getName())(
+            whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
+        )
+        return FraudModel.boosted(self.inputs, GBTClassificationModel(part))
+
     def importances(self, spark: SparkSession, count: int = 15) -> DataFrame:
         """The most important features, each with its share of the impurity that all splits remove."""
         shares = self.trees.featureImportances.toArray()

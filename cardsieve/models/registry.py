@@ -23,6 +23,7 @@ class ModelVersion:
     inputs: dict
     files: str
     run_id: str | None
+    notes: dict
 
 
 class ModelRegistry:
@@ -35,11 +36,11 @@ class ModelRegistry:
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{name}/history")
 
-    def register(self, name: str, model: FraudModel, run_id: str | None = None) -> ModelVersion:
+    def register(self, name: str, model: FraudModel, run_id: str | None = None, **notes: object) -> ModelVersion:
         files = f"{name}/trees/{uuid.uuid4().hex}"
         model.trees.save(f"{self.folder}/{files}")
         journal = self._journal(name)
-        saved = ModelVersion(name, len(journal) + 1, model.kind, asdict(model.inputs), files, run_id)
+        saved = ModelVersion(name, len(journal) + 1, model.kind, asdict(model.inputs), files, run_id, notes)
         journal.write(saved.version - 1, asdict(saved))
         return saved
 

@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsieve.sources import files
+from cardsieve.sources.text import write_jsonl
 
 RUN_SCHEMA = """
     run_id string, parent_id string, name string, recorded_at timestamp,
@@ -42,7 +44,14 @@ class RunLog:
         ]
         files.publish_text(self.spark, f"{self.folder}/{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, records)))
 
+    def append_table(self, runs: DataFrame) -> None:
+        """Record a whole table of runs, such as the log of another tool."""
+        target = f"{self.folder}/{uuid.uuid4().hex}"
+        draft = files.draft_beside(target)
+        write_jsonl(runs.to(StructType.fromDDL(RUN_SCHEMA)), draft)
+        files.publish(self.spark, draft, target)
+
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.folder):
             return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).json(self.folder)
+        return self.spark.read.schema(RUN_SCHEMA).json(self.folder, recursiveFileLookup=True)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize
 from cardsieve.functions.draws import DEFAULT_SEED
-from cardsieve.models.model import MAX_BINS, VECTOR, FraudModel, Inputs
+from cardsieve.models.model import MAX_BINS, OUTPUT, VECTOR, FraudModel, Inputs
 
 # Trees make a pass over the rows for every level, so tasks must be large enough to be worth starting.
-MIN_TASK_ROWS = 5_000
+MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
+MAX_PIECES = 1000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -30,7 +32,7 @@ class Boosting:
     """Boosting parameters.
 
     MLlib grows trees level by level, so ``num_leaves`` is kept by limiting the depth. ``min_child_weight`` is
-    the least number of rows in a leaf. ``subsample`` is the share of distinct rows that a tree sees, and
+    the least number of rows in a leaf. ``subsample`` is the share of rows that a tree sees, and
     ``colsample_bytree`` the share of features that a split chooses from.
     """
 
@@ -60,6 +62,11 @@ class TrainingSet:
     rows: DataFrame
     train_weight: int
     test_weight: int
+    row_count: int
+
+    @property
+    def total_weight(self) -> int:
+        return self.train_weight + self.test_weight
 
 
 def _tasks(rows: DataFrame, count: int) -> int:
@@ -72,22 +79,35 @@ def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=[*features, "is_fraud"]).withColumn("is_fraud", F.col("is_fraud").cast("int"))
 
 
-def training_set(rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()) -> TrainingSet:
-    """Prepare the usable rows for boosting. If there is a ``split`` column, its 'test' rows are held out."""
+def training_set(
+    rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = (), for_subsampling: bool = False
+) -> TrainingSet:
+    """Prepare the usable rows for boosting. If there is a ``split`` column, its 'test' rows are held out.
+
+    A subsample takes or leaves a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
+    of weight w into about the square root of w pieces, so that a tree sees a share of its payments.
+    """
     held_out = F.col("split") == "test" if "split" in rows.columns else F.lit(False)
     keys = [*features, "is_fraud", "held_out"]
-    distinct = materialize(
-        usable_rows(rows, features).withColumn("held_out", held_out).groupBy(*keys).agg(F.count("*").alias("weight"))
+    pieces = f"IF(held_out, 1, least(floor(sqrt(weight)), {MAX_PIECES}))" if for_subsampling else "1"
+    weighted = materialize(
+        usable_rows(rows, features)
+        .withColumn("held_out", held_out)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("weight"))
+        .selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
+        .withColumn("weight", F.expr(f"(weight + piece) DIV {pieces}"))
     )
-    count, train_weight, test_weight = distinct.selectExpr(
+    count, train_weight, test_weight = weighted.selectExpr(
         "count(*)", "sum(IF(held_out, 0, weight))", "sum(IF(held_out, weight, 0))"
     ).first()
     if not train_weight:
         raise ValueError("there are no labelled rows with all features to train on")
-    inputs = Inputs.fit(distinct.where("NOT held_out"), features, categorical)
+    inputs = Inputs.fit(weighted.where("NOT held_out"), features, categorical)
     # A fixed placement and order makes the fit independent of how the input happened to be stored.
-    arranged = distinct.repartition(_tasks(rows, count), *keys).sortWithinPartitions(*keys)
-    return TrainingSet(inputs, materialize(inputs.assemble(arranged)), train_weight, test_weight)
+    tasks = _tasks(rows, count)
+    arranged = weighted.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece").drop("piece")
+    return TrainingSet(inputs, materialize(inputs.assemble(arranged)), train_weight, test_weight, count)
 
 
 def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bool = False) -> FraudModel:
@@ -100,7 +120,6 @@ def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bo
         featuresCol=VECTOR,
         labelCol="is_fraud",
         weightCol="weight",
-        predictionCol="",
         maxIter=params.rounds,
         stepSize=params.learning_rate,
         maxDepth=params.depth,
@@ -115,7 +134,7 @@ def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bo
         # A round's gain is proportional to the learning rate, and so is the least gain that counts.
         estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate / 50)
         rows = data.rows
-    return FraudModel(data.inputs, estimator.fit(rows).setRawPredictionCol("").setProbabilityCol("_output"))
+    return FraudModel.boosted(data.inputs, estimator.fit(rows))
 
 
 def fit_forest(
@@ -134,7 +153,7 @@ def fit_forest(
     estimator = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="is_fraud",
-        predictionCol="_output",
+        predictionCol=OUTPUT,
         numTrees=params.trees,
         maxDepth=params.max_depth,
         maxBins=MAX_BINS,

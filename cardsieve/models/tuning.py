@@ -15,6 +15,9 @@ from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.models.model import FraudModel
 from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
 
+MAX_AT_ONCE = 16
+CACHED_ROWS_PER_CORE = 100_000
+
 
 @dataclass(frozen=True)
 class Between:
@@ -111,8 +114,8 @@ def random_search(
 ) -> Search:
     """Fit and ``measure`` a model for each of ``trials`` random settings.
 
-    Each running fit caches its own binned copy of the rows. Only as many run at once as it takes to keep the
-    cores busy: many for a small table, two for a table that fills the cluster.
+    Each running fit caches its own binned copy of the rows. Many therefore run at once on a small table,
+    where a single fit mostly waits for its next job, and two on a table that fills the cluster.
     """
     spark = data.rows.sparkSession
 
@@ -120,6 +123,6 @@ def random_search(
         model = fit_boosted(data, numbered[1], stop_early)
         return Trial(*numbered, measure(model), model)
 
-    at_once = max(2, min(32, 6 * spark.sparkContext.defaultParallelism // data.rows.rdd.getNumPartitions()))
+    at_once = max(2, min(MAX_AT_ONCE, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.row_count))
     settings = enumerate(draw_settings(space, trials, base, base.seed), 1)
     return Search(side_by_side(spark, attempt, settings, at_once), list(space), objective)

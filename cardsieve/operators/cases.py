@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.display import payment_line
+from cardsieve.functions.display import money_text, payment_line
 from cardsieve.functions.numbers import or_zero
 from cardsieve.operators.joins import lookup, narrow_to
 from cardsieve.operators.ordering import last_per_key
+from cardsieve.operators.projection import Components
 
 CASE_FEATURES = ("feature1", "feature2", "feature3", "feature4", "feature5")
 SIMILARITY_FEATURES = CASE_FEATURES[:3]
 CASE_FORMULA = "feature1 + 0.1D * feature2 * feature3 + 0.2D * greatest(feature4, feature5)"
+NEIGHBOR_DETAILS = ("is_fraud", "amount", "merchant_category")
 PROFILE_COLUMNS = ("first_name", "last_name", "age", "postcode", "num_products", "customer_since")
 
 
@@ -73,3 +75,18 @@ def neighbor_rows(cases: DataFrame, with_self: bool) -> DataFrame:
         "neighbor.distance",
         *[f"neighbor.{name}" for name in carried],
     )
+
+
+def plot_points(cases: DataFrame, components: Components) -> DataFrame:
+    """Each case and its ``neighbors`` as points to plot: coordinates, a ``color`` by label and a ``caption``.
+
+    The neighbours must carry ``NEIGHBOR_DETAILS`` and the features of ``components``.
+    """
+    points = components.project(neighbor_rows(cases, with_self=True)).drop(*components.features)
+    verdict = F.expr("CASE is_fraud WHEN 1 THEN 'fraud' WHEN 0 THEN 'genuine' ELSE 'unlabelled' END")
+    return points.withColumns(
+        {
+            "color": F.expr("CASE is_fraud WHEN 1 THEN 'red' WHEN 0 THEN 'green' ELSE 'grey' END"),
+            "caption": F.concat_ws(" | ", "neighbor_id", verdict, money_text("amount"), "merchant_category"),
+        }
+    )

@@ -19,6 +19,7 @@ QUALITY_RULES = {
 }
 
 HIGH_AMOUNT = 500
+PREVIEW_COLUMNS = ("transaction_id", "amount", "card_type", "merchant", "is_fraud")
 
 
 def normalize_types(rows: DataFrame, types: StructType) -> DataFrame:
@@ -75,6 +76,6 @@ def with_surrogate_id(rows: DataFrame, name: str = "id") -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias(name), "*")
 
 
-def preview(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
+def preview(rows: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, count: int = 10) -> DataFrame:
     """The first rows in the order of the shown columns, so that a preview is the same every time."""
     return rows.select(*columns).orderBy(*columns).limit(count)

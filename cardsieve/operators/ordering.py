@@ -22,13 +22,17 @@ def key_range(rows: DataFrame, key: Sequence[ColumnOrName]) -> Column:
     The ranges, at most ``MAX_RANGES``, hold about equally many distinct keys of ``rows``. Their boundaries
     are a sample taken in one pass: keys are hashed into a fixed number of slots and each slot keeps one.
     """
-    packed = F.struct(*[as_column(part).alias(f"k{place}") for place, part in enumerate(key)])
+    parts = {f"k{place}": as_column(part) for place, part in enumerate(key)}
+    packed = F.struct(*named(parts))
     ranges = min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    keyed = rows.select(packed.alias("key"), F.xxhash64(packed).alias("hash"))
-    sample = keyed.groupBy(F.pmod("hash", ranges * SAMPLES_PER_RANGE)).agg(F.min_by("key", "hash").alias("key"))
+    sample = (
+        rows.select(*named(parts), F.xxhash64(*parts.values()).alias("hash"))
+        .groupBy(F.expr(f"pmod(hash, {ranges * SAMPLES_PER_RANGE})"))
+        .agg(F.expr(f"struct({', '.join(f'min_by({name}, hash) AS {name}' for name in parts)}) AS key"))
+    )
     spaced = F.expr(f"filter(sort_array(collect_list(key)), (key, place) -> (place + 1) % {SAMPLES_PER_RANGE} = 0)")
     as_text = sample.agg(F.to_json(spaced, EXACT_JSON)).first()[0]
-    boundaries = F.from_json(F.lit(as_text), ArrayType(keyed.schema["key"].dataType), EXACT_JSON)
+    boundaries = F.from_json(F.lit(as_text), ArrayType(sample.schema["key"].dataType), EXACT_JSON)
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride

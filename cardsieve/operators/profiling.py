@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from cardsieve.functions.parsing import csv_fields, csv_value, matches, parse_instant
+from cardsieve.operators.cleaning import normalize_types
 
 VALUE_CLASSES = ("empty", "code", "integer", "decimal", "timestamp", "text")
 
@@ -34,14 +35,8 @@ def value_class(value: str) -> Column:
     )
 
 
-def profile_csv(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """One row per field of the complete records in ``raw_line``: values per class, and the type they imply."""
-    records = lines.select(F.explode(F.array(csv_fields("raw_line", len(header)))).alias("fields"))
-    values = (
-        records.where(~csv_value(F.get("fields", 0)).eqNullSafe(header[0]))
-        .select(F.posexplode("fields").alias("place", "field"))
-        .select("place", csv_value("field").alias("value"))
-    )
+def _profile(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    values = records.select(F.posexplode("values").alias("place", "value"))
     counts = (
         values.groupBy("place", value_class("value").alias("class"))
         .count()
@@ -56,7 +51,15 @@ def profile_csv(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     )
 
 
-def inferred_schema(profile: DataFrame) -> StructType:
-    """A profile as a schema to read the feed with."""
-    fields = profile.orderBy("position").select("column_name", "inferred_type").collect()
-    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in fields))
+def profile_csv(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """One row per field of the complete records in ``raw_line``: values per class, and the type they imply."""
+    fields = lines.select(F.explode(F.array(csv_fields("raw_line", len(header)))).alias("fields"))
+    records = fields.where(~csv_value(F.get("fields", 0)).eqNullSafe(header[0]))
+    return _profile(records.select(F.transform("fields", csv_value).alias("values")), header)
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column of a table of text, such as CSV read without a schema, the type its values imply."""
+    records = texts.select(F.array(*[F.nullif(name, F.lit("")) for name in texts.columns]).alias("values"))
+    inferred = _profile(records, texts.columns).select("column_name", "inferred_type").collect()
+    return normalize_types(texts, StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in inferred]))

@@ -1,8 +1,11 @@
 """Rankings of the logged trials of parameter searches. Failed trials are left out; the earlier trial wins a tie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.numbers import without_nan
 from cardsieve.operators.monitoring import scored_only
 from cardsieve.operators.ordering import running_totals, top_per_key
 
@@ -18,3 +21,18 @@ def rank_trials(trials: DataFrame, metric: str = "val_auc") -> DataFrame:
     finished = scored_only(trials, metric).withColumn("_falling", -F.col(metric))
     ranked = running_totals(finished, ["_falling", "trial_id", *details], {"trials": F.lit(1)}, by="search_id")
     return ranked.select("search_id", F.expr("trials_before + 1 AS trial_rank"), "trial_id", *details)
+
+
+def as_runs(trials: DataFrame, params: Sequence[str], metric: str = "val_auc") -> DataFrame:
+    """Rows for the run log: every trial, failed ones too, and per search a parent that repeats its best trial."""
+    settings = F.create_map(*[part for name in params for part in (F.lit(name), F.col(name).cast("string"))])
+    described = trials.withColumn(metric, without_nan(metric)).select(
+        "*",
+        F.expr("'search-' || search_id AS search"),
+        F.map_filter(settings, lambda _, value: value.isNotNull()).alias("params"),
+        F.create_map(F.lit(metric), metric).alias("metrics"),
+    )
+    details = ["started_at AS recorded_at", "params", "metrics"]
+    best = top_per_key(described, "search_id", [F.desc(metric), "trial_id"], 1, "trial_rank")
+    children = described.selectExpr("'trial-' || trial_id AS run_id", "search AS parent_id", "'trial' AS name", *details)
+    return children.union(best.selectExpr("search", "NULL", "'search'", *details))

@@ -5,13 +5,36 @@ that runs a job gives it a scratch workspace. A ``.sql`` file beside a query sta
 SQL (DuckDB dialect); the tests hold the two against each other.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import date
-from pathlib import Path
+from importlib import import_module, resources
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
 
 # The business date that customer features are computed for.
 AS_OF = date(2025, 4, 29)
 
+# The last business date of the first observation period.
+FIRST_CUTOFF = date(2025, 1, 31)
+
+
+def _areas() -> list[str]:
+    return [f"{__name__}.{module.name}" for module in iter_modules(__path__)]
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of each area's ``queries`` module."""
+    return {
+        name: function
+        for module in (import_module(f"{area}.queries") for area in _areas())
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def plain_sql() -> dict[str, str]:
     """The SQL statement of every query that has one, by query name."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
+    statements = (path for area in _areas() for path in resources.files(area).iterdir() if path.name.endswith(".sql"))
+    return dict(sorted((path.name.removesuffix(".sql"), path.read_text(encoding="utf-8")) for path in statements))

@@ -81,12 +81,25 @@ def customer_merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_features.merchant_features(load(spark, data_dir, "daily_transactions"), AS_OF)
 
 
+def customer_merchant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each customer's spending is: payments per merchant, and the total over all merchants."""
+    payments = load(spark, data_dir, "daily_transactions")
+    return customer_features.window_features(payments, AS_OF, customer_features.MERCHANT_ROLLUP_FEATURES)
+
+
 def customer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish sixteen customer features over five windows, and return the published table."""
     payments = load(spark, data_dir, "daily_transactions")
     return jobs.publish_customer_features(Workspace.scratch(spark), payments, AS_OF)
 
 
+def customer_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the customer features and list them as a user finds them: type, coverage, key and tags."""
+    workspace = Workspace.scratch(spark)
+    jobs.publish_customer_features(workspace, load(spark, data_dir, "daily_transactions"), AS_OF)
+    return workspace.features.list_features(jobs.CUSTOMER_FEATURES)
+
+
 def customer_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 30-day customer features as of each of the last 13 weekly dates."""
     dates = [AS_OF - timedelta(weeks=weeks) for weeks in range(13)]

@@ -1,6 +1,6 @@
 """Getting payments in and out: raw feeds, exports and appends."""
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from cardsieve.functions.numbers import money_sum
 from cardsieve.jobs.reports import load_card_feed
 from cardsieve.operators.ordering import last_per_key
 from cardsieve.operators.profiling import profile_csv
+from cardsieve.plans import FIRST_CUTOFF
 from cardsieve.sources import catalog, feeds, text
 from cardsieve.sources.tables import load
 from cardsieve.streaming.sources import deal
@@ -58,7 +59,7 @@ def last_arrived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write January's payments as CSV, append all others, and read the folder back without loss."""
     payments, folder = load(spark, data_dir, "daily_transactions"), Workspace.scratch(spark).path("export")
-    first = holds(F.col("transaction_date") <= date(2025, 1, 31))
+    first = holds(F.col("transaction_date") <= FIRST_CUTOFF)
     text.write_csv(payments.where(first), folder)
     text.write_csv(payments.where(~first), folder, "append")
     return text.read_csv(spark, folder, payments.schema)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.jobs.investigation import build_case_files, explain_model
+from cardsieve.jobs.investigation import build_case_files, explain_model, with_look_alikes
 from cardsieve.models.training import fit_forest, usable_rows
 from cardsieve.operators import cases, shapley
 from cardsieve.operators.cases import CASE_FEATURES, CASE_FORMULA, SIMILARITY_FEATURES
@@ -11,7 +11,7 @@ from cardsieve.operators.projection import fit_components
 from cardsieve.sources.tables import load
 from cardsieve.workspace import Workspace
 
-NEIGHBOR_COLUMNS = {"is_fraud": "neighbor_is_fraud", "amount": "neighbor_amount", "merchant_category": "neighbor_category"}
+NEIGHBOR_COLUMNS = {name: f"neighbor_{name.removeprefix('merchant_')}" for name in cases.NEIGHBOR_DETAILS}
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,13 @@ def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("transaction_id", "pc1", "pc2", "pc3", "is_fraud")
 
 
+def similarity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the similarity plot of each payment under review: itself and its ten look-alikes."""
+    payments = _payments(spark, data_dir).dropna(subset=list(SIMILARITY_FEATURES))
+    similar = with_look_alikes(payments.where("under_review"), payments)
+    return cases.plot_points(similar, fit_components(payments, SIMILARITY_FEATURES))
+
+
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's score under a formula, split exactly into what each feature adds to the average payment's."""
     payments = _payments(spark, data_dir)

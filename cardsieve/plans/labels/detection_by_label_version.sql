@@ -15,7 +15,7 @@ versions AS (
     LEFT JOIN reported USING (transaction_id, version)
 ),
 frauds AS (
-    SELECT version, transaction_id, nullif(score, 'NaN') AS score, CAST(amount AS DECIMAL(28, 2)) AS amount
+    SELECT version, transaction_id, IF(isnan(score), NULL, score) AS score, CAST(amount AS DECIMAL(28, 2)) AS amount
     FROM scored_transactions
     JOIN (SELECT DISTINCT version, transaction_id FROM versions WHERE is_fraud) USING (transaction_id)
 ),

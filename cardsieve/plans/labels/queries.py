@@ -3,8 +3,6 @@
 Version 0 is the payments as first loaded. Versions 1 to 3 add the label reports of days 30, 60 and 90.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from cardsieve.jobs import labels as jobs
 from cardsieve.operators import labels
 from cardsieve.operators.joins import flag_members
 from cardsieve.operators.rules import RELABEL_RULE
+from cardsieve.plans import FIRST_CUTOFF
 from cardsieve.sources.tables import load
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.workspace import Workspace
@@ -72,7 +71,7 @@ def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_versus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's table cut off at the end of January, beside the version that existed then."""
-    return labels.cutoff_views(_timeline(spark, data_dir), date(2025, 1, 31), version=0)
+    return labels.cutoff_views(_timeline(spark, data_dir), FIRST_CUTOFF, version=0)
 
 
 def detection_by_label_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * REPLACE (nullif(score, 'NaN') AS score) FROM scored_transactions
+SELECT * REPLACE (IF(isnan(score), NULL, score) AS score) FROM scored_transactions

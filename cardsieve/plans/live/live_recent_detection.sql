@@ -1,5 +1,5 @@
 WITH recent AS (
-    SELECT is_fraud, nullif(score, 'NaN') AS score, CAST(amount AS DECIMAL(28, 2)) AS amount
+    SELECT is_fraud, IF(isnan(score), NULL, score) AS score, CAST(amount AS DECIMAL(28, 2)) AS amount
     FROM scored_transactions
     ORDER BY ts DESC, transaction_id DESC
     LIMIT 1000

@@ -3,29 +3,31 @@
 Each query delivers a table in batches, stops and resumes its job between them, and returns the final result.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.jobs import detection
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.jobs.training import train_card_booster
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.customer_features import feature_grid, window_features
-from cardsieve.operators.monitoring import MONITOR_COLUMNS
+from cardsieve.operators.monitoring import MONITOR_COLUMNS, SWEEP_COLUMNS
 from cardsieve.plans import AS_OF
 from cardsieve.sources import catalog, feeds
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import write_parquet
 from cardsieve.streaming import landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, read_appended
-from cardsieve.streaming.sources import deal, replay, stream_table
+from cardsieve.streaming.sources import deal, replay, small_state_session, stream_table
 from cardsieve.workspace import Workspace
 
 SHOP_COLUMNS = ("transaction_id", "ts", "amount", "merchant_id", "channel", "is_fraud")
 
 
-def _replayed(rows: DataFrame, job, workspace: Workspace | None = None) -> str:
+def _replayed(rows: DataFrame, job: Callable[..., StreamingQuery], workspace: Workspace | None = None) -> str:
     """Replay ``rows`` through a streaming job and return the folder with its results."""
     workspace = workspace or Workspace.scratch(rows.sparkSession)
     replay(rows, workspace.path("inbox"), partial(job, folder=workspace.path("results"), every=DRAIN))
@@ -52,21 +54,32 @@ def live_high_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(with_high_amount(payments).schema).parquet(folder)
 
 
-def live_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts per channel and label over a table that is being appended to."""
+def _count_appended_payments(spark: SparkSession, data_dir: str) -> str:
     payments, workspace = load(spark, data_dir, "web_transactions").select(*SHOP_COLUMNS), Workspace.scratch(spark)
     table, folder = workspace.catalog_name("landed_payments"), workspace.path("results")
     catalog.create_empty_table(spark, table, payments.schema, workspace.path("landed_payments"))
+    appends = stream_table(small_state_session(spark), table)
     for batch in deal(payments, 3):
         catalog.append_to_table(batch, table)
-        monitors.watch_channel_counts(stream_table(spark, table), folder, DRAIN).awaitTermination()
-    return monitors.read_report(spark, folder, "channels")
+        monitors.watch_channel_counts(appends, folder, DRAIN).awaitTermination()
+    return folder
+
+
+def live_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per channel and label over a table that is being appended to."""
+    return monitors.read_report(spark, _count_appended_payments(spark, data_dir), "channels")
+
+
+def live_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per label alone, which the same job keeps beside those per channel."""
+    return monitors.read_report(spark, _count_appended_payments(spark, data_dir), "labels")
 
 
 def live_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live histogram of the amounts of shop payments."""
-    payments = load(spark, data_dir, "web_transactions").select(*SHOP_COLUMNS)
-    return monitors.read_report(spark, _replayed(payments, monitors.watch_amounts), "histogram")
+    payments = load(small_state_session(spark), data_dir, "web_transactions").select(*SHOP_COLUMNS)
+    folder = _replayed(payments, monitors.watch_amounts, Workspace.scratch(spark))
+    return monitors.read_report(spark, folder, "histogram")
 
 
 def live_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +137,18 @@ def live_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     train_card_booster(workspace, payments, "card_model")
     score = partial(scoring.score_payments, workspace=workspace, model_name="card_model", feature_table=CARD_FEATURES)
     arrivals = payments.select("transaction_id", "card_number", "amount", "merchant_name")
-    return read_appended(spark, _replayed(arrivals, score, workspace))
+    return read_appended(spark, _replayed(arrivals, score, workspace)).drop("model_version")
 
 
 def raw_to_live_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw card files to live detection figures.
 
     The raw feed and the first four fifths of the card payments' period are stored, summarised and learnt
-    from. The remaining payments then arrive as a stream, are scored, and make up the returned report.
+    from. The remaining payments then arrive as a stream, are scored, and make up the returned report:
+    one row for each threshold that was set to decline 1, 2, 5, 10 or 20% of the held-out payments.
     """
     payments, workspace = load(spark, data_dir, "card_transactions"), Workspace.scratch(spark)
     past, raw_lines = detection.in_earliest(payments, 0.8), feeds.load_feed(spark, data_dir, "card_csv")
     job = partial(detection.run_detection, workspace, raw_lines, payments.where(past), every=DRAIN)
-    replay(payments.where(~past), workspace.path("inbox"), job)
-    return detection.current_detection(workspace)
+    replay(payments.where(~past), workspace.path("inbox"), lambda arrivals: job(arrivals)[-1])
+    return detection.current_detection(workspace).select(*SWEEP_COLUMNS, "total_count", "scored_count", "fraud_count")

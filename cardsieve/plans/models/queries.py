@@ -1,6 +1,7 @@
 """Training, tuning, comparing and applying models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.jobs import training as jobs
 from cardsieve.jobs.features import publish_card_features
@@ -82,7 +83,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 payment and session features that boosted trees rely on most."""
     data = training_set(load(spark, data_dir, "web_transactions"), SHOP_SESSION_FEATURES)
-    return fit_boosted(data).importances(spark)
+    return fit_boosted(data).importances(spark).withColumn("input_rows", F.lit(data.total_weight).cast("bigint"))
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,17 @@ def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = load(spark, data_dir, "tuning_trials").select("search_id", "trial_id", "val_auc", *CARD_SPACE)
     write_csv(trials.rank_trials(logged), Workspace.scratch(spark).path("ranking"))
     return trials.best_trials(logged).select("search_id", "trial_rank", *logged.columns[1:])
+
+
+def trial_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring past trials into the run log, each under a parent run that holds its search's best result."""
+    runs = Workspace.scratch(spark).runs
+    runs.append_table(trials.as_runs(load(spark, data_dir, "tuning_trials"), list(CARD_SPACE)))
+    return runs.read().selectExpr(
+        "run_id",
+        "parent_id",
+        "recorded_at",
+        "size(params) AS param_count",
+        "double(params['learning_rate']) AS learning_rate",
+        "metrics['val_auc'] AS val_auc",
+    )

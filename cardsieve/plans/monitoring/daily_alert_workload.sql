@@ -2,7 +2,7 @@ WITH scores AS (
     SELECT
         CAST(make_timestamp(epoch_us(ts)) AS DATE) AS alert_date,
         transaction_id,
-        coalesce(nullif(score, 'NaN'), -1) AS score,
+        coalesce(IF(isnan(score), NULL, score), -1) AS score,
         CAST(amount AS DECIMAL(28, 2)) AS amount,
         is_fraud
     FROM scored_transactions

@@ -1,5 +1,5 @@
 WITH scores AS (
-    SELECT * REPLACE (nullif(score, 'NaN') AS score) FROM scored_transactions
+    SELECT * REPLACE (IF(isnan(score), NULL, score) AS score) FROM scored_transactions
 )
 SELECT CAST(row_number() OVER (ORDER BY ts DESC, transaction_id DESC) AS INTEGER) AS recency, *
 FROM scores

@@ -1,7 +1,9 @@
 """How well the deployed scorer detects fraud, judged by its log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsieve.functions.display import money_text, percent_text
 from cardsieve.jobs.reports import report_on_score_log
 from cardsieve.operators import evaluation, monitoring
 from cardsieve.operators.enrichment import with_payment_details
@@ -43,6 +45,19 @@ def recent_score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.recent_histograms(newest(_log(spark, data_dir), 1000))
 
 
+def recent_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection at the alert threshold over the newest 1,000 payments, written out for a dashboard."""
+    report = monitoring.detection_report(newest(_log(spark, data_dir), 1000), [monitoring.ALERT_THRESHOLD])
+    return report.select(
+        "threshold",
+        F.format_number("total_count", 0).alias("payments"),
+        F.format_number("detected_count", 0).alias("frauds_detected"),
+        money_text("detected_value", "$", grouped=True).alias("value_detected"),
+        percent_text("fraud_detection_rate").alias("detection_rate"),
+        percent_text("fraud_value_detection_rate").alias("value_detection_rate"),
+    )
+
+
 def most_recent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest scored payments."""
     return monitoring.with_clean_score(newest(_log(spark, data_dir), 50))

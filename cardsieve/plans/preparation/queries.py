@@ -9,6 +9,7 @@ from cardsieve.functions import payloads
 from cardsieve.operators import cleaning, encoding, sampling
 from cardsieve.operators.enrichment import with_dimensions
 from cardsieve.operators.monitoring import count_labels
+from cardsieve.plans import FIRST_CUTOFF
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import write_parquet
 from cardsieve.workspace import Workspace
@@ -35,6 +36,21 @@ def bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments there are, how many are bad, and how often each quality rule fails."""
+    return cleaning.count_bad_records(load(spark, data_dir, "daily_transactions"))
+
+
+def preview_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten payments by id, for a look at the table that is the same every time."""
+    return cleaning.preview(load(spark, data_dir, "daily_transactions"))
+
+
+def observed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class balance of the payments observed by the end of January."""
+    return count_labels(cleaning.observed_until(load(spark, data_dir, "daily_transactions"), FIRST_CUTOFF))
+
+
 def half_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable half of the payments for cheaper model runs, and show which were drawn."""
     payments = load(spark, data_dir, "daily_transactions")

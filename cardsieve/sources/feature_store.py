@@ -1,9 +1,11 @@
 """Published feature tables: a primary key, a description and tags, and lookups by key."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize
 from cardsieve.functions.columns import Names, as_names
@@ -85,6 +87,23 @@ class FeatureStore:
         stored = self._table(name).describe(version)
         return FeatureTable(name, stored.version, **stored.notes)
 
+    def list_features(self, name: str) -> DataFrame:
+        """One row per feature of a table: its type, how many rows have a value, and the table's metadata."""
+        described = self.describe(name)
+        table = self.read(name, described.version)
+        features = [
+            F.struct(F.lit(feature).alias("feature"), F.lit(kind).alias("type"), F.count(feature).alias("filled_rows"))
+            for feature, kind in table.drop(*described.keys).dtypes
+        ]
+        return table.agg(F.array(*features).alias("features"), F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.inline("features"),
+            "row_count",
+            F.lit(",".join(described.keys)).alias("primary_key"),
+            F.lit(described.description).alias("description"),
+            F.lit(json.dumps(described.tags)).alias("tags"),
+        )
+
     def select(self, name: str, features: Sequence[str]) -> tuple[list[str], DataFrame]:
         """The key columns of a table, and its latest rows with these and the named features."""
         described = self.describe(name)

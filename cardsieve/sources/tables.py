@@ -3,8 +3,9 @@
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cardsieve.operators.profiling import with_inferred_types
 from cardsieve.sources.text import read_csv
 
 SCHEMAS = {
@@ -41,6 +42,9 @@ SCHEMAS = {
     "merchant_categories": "mcc string, merchant_category string",
 }
 
+# Columns that files from outside call by another name.
+FEED_NAMES = {"ts": "timestamp", "is_fraud": "fraud", "transaction_date": "date"}
+
 
 @cache
 def schema_of(table: str) -> StructType:
@@ -52,14 +56,22 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_source(spark: SparkSession, source: str, like: str) -> DataFrame:
-    """Rows in the layout of the standard table ``like``, from ``table:<name>``, ``csv:<path>`` or a Parquet path.
+def read_source(spark: SparkSession, source: str, like: str | None = None) -> DataFrame:
+    """Rows from ``table:<name>``, ``csv:<path>`` or a Parquet path.
 
-    CSV files have a header and are read with the declared schema, so digit codes stay text.
+    The columns of CSV files are found by their header and take the declared types of the standard table
+    ``like``. Without one, types are inferred from all values. Digit codes stay text either way.
     """
     kind, _, place = source.partition(":")
     if kind == "table":
         return spark.table(place)
-    if kind == "csv":
-        return read_csv(spark, place, SCHEMAS[like])
-    return spark.read.schema(SCHEMAS[like]).parquet(source)
+    if kind != "csv":
+        return spark.read.parquet(source)
+    texts = read_csv(spark, place)
+    if like is None:
+        return with_inferred_types(texts)
+    aliases = {alias: name for name, alias in FEED_NAMES.items() if name not in texts.columns}
+    names = {header: aliases.get(header, header) for header in texts.columns}
+    declared = {field.name: field.dataType for field in schema_of(like)}
+    schema = StructType([StructField(header, declared.get(name, StringType())) for header, name in names.items()])
+    return read_csv(spark, place, schema).toDF(*names.values())

@@ -16,7 +16,7 @@ from cardsieve.operators import monitoring
 from cardsieve.operators.card_features import complete_payments, spending_aggregates
 from cardsieve.operators.ordering import newest
 from cardsieve.sources.versioned import Step, VersionedTable
-from cardsieve.streaming.sinks import REFRESH, commit_batches, few_state_partitions
+from cardsieve.streaming.sinks import REFRESH, commit_batches
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> VersionedTable:
@@ -35,17 +35,13 @@ def watch_channel_counts(payments: DataFrame, folder: str, every: str | None = R
         channels.write(counts.coalesce(1).sortWithinPartitions("channel", "is_fraud"), step)
         labels.write(channels.read().groupBy("is_fraud").agg(F.sum("tx_count").alias("tx_count")), step)
 
-    with few_state_partitions(payments.sparkSession):
-        counts = monitoring.count_labels(payments, "channel")
-        return commit_batches(counts, f"{folder}/progress", refresh, "complete", every)
+    return commit_batches(monitoring.count_labels(payments, "channel"), f"{folder}/progress", refresh, "complete", every)
 
 
 def watch_amounts(payments: DataFrame, folder: str, every: str | None = REFRESH) -> StreamingQuery:
     """Keep the report ``histogram``: amounts in twenty bins from 0 to 1000, and one bin on either side."""
     report = _report(payments.sparkSession, folder, "histogram")
-    with few_state_partitions(payments.sparkSession):
-        counts = monitoring.fixed_histogram(payments)
-        return commit_batches(counts, f"{folder}/progress", report.write, "complete", every)
+    return commit_batches(monitoring.fixed_histogram(payments), f"{folder}/progress", report.write, "complete", every)
 
 
 def watch_detection(

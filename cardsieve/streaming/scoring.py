@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.cluster import cached
 from cardsieve.operators.enrichment import with_payment_details
 from cardsieve.operators.joins import lookup, narrow_to
 from cardsieve.operators.monitoring import ALERT_THRESHOLD, scored_only
-from cardsieve.streaming.sinks import REFRESH, append_transformed, has_appended, read_appended
+from cardsieve.sources.versioned import Step
+from cardsieve.streaming.sinks import REFRESH, append_once, commit_batches, read_appended
 from cardsieve.workspace import Workspace
 
 ALERT_KEY = ("transaction_id", "ts")
@@ -25,22 +27,30 @@ def score_payments(
     folder: str,
     every: str | None = REFRESH,
 ) -> StreamingQuery:
-    """Append each payment with ``has_features`` and the registered model's probability as ``fraud_score``.
+    """Append each payment with ``has_features``, its fraud probability ``fraud_score`` and ``model_version``.
 
-    The model is loaded at the start; features are those published when a batch arrives. A feature table
-    that does not match the model is refused before the stream starts.
+    The latest model is loaded at the start; features are those published when a batch arrives. A feature
+    table that does not match the model is refused before the stream starts.
     """
-    model = workspace.models.load(model_name)
+    version = workspace.models.describe(model_name).version
+    model = workspace.models.load(model_name, version)
     model.inputs.require_columns(workspace.features.read(feature_table))
+    added = ["_known IS NOT NULL AS has_features", "fraud_score", f"{version} AS model_version"]
 
-    def score(batch: DataFrame) -> DataFrame:
+    def score(batch: DataFrame, step: Step) -> None:
         keys, features = workspace.features.select(feature_table, model.inputs.features)
         # All inputs belong to the card, so it is scored once however many of its payments arrive.
         scores = model.with_probability(narrow_to(features, batch, keys), "fraud_score")
         scored = lookup(batch, scores.select(*keys, F.lit(True).alias("_known"), "fraud_score"), keys)
-        return scored.select(*batch.columns, F.isnotnull("_known").alias("has_features"), "fraud_score")
+        append_once(scored.select(*batch.columns, *map(F.expr, added)), folder, step)
 
-    return append_transformed(payments, folder, score, every)
+    return commit_batches(payments, f"{folder}/_progress", score, every=every)
+
+
+def _not_yet_raised(alerts: DataFrame, folder: str) -> DataFrame:
+    oldest = F.lit(alerts.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("bigint")
+    raised = read_appended(alerts.sparkSession, folder).where(F.col("ts") >= F.timestamp_micros(oldest))
+    return alerts.join(narrow_to(raised.select(*ALERT_KEY), alerts, ALERT_KEY), list(ALERT_KEY), "left_anti")
 
 
 def raise_alerts(
@@ -57,15 +67,12 @@ def raise_alerts(
     table itself is the memory, and only its part from the batch's oldest score on is read.
     """
 
-    def new_alerts(batch: DataFrame) -> DataFrame:
-        spark, alerts = batch.sparkSession, batch.distinct()
-        if has_appended(spark, folder):
-            oldest = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("bigint"))
-            raised = read_appended(spark, folder).where(F.col("ts") >= oldest).select(*ALERT_KEY)
-            alerts = alerts.join(narrow_to(raised, batch, ALERT_KEY), list(ALERT_KEY), "left_anti")
-        owned = with_payment_details(alerts, narrow_to(payments, batch, "transaction_id"), ["customer_id"])
-        described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
-        return described.select(*owned.columns, *customer_features.drop("customer_id").columns)
+    def alert(batch: DataFrame, step: Step) -> None:
+        alerts = _not_yet_raised(batch.distinct(), folder) if step[1] else batch.distinct()
+        owners = narrow_to(payments.select("transaction_id", "customer_id"), batch, "transaction_id")
+        with cached(with_payment_details(alerts, owners, ["customer_id"])) as owned:
+            described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
+            append_once(described.select(*owned.columns, *customer_features.drop("customer_id").columns), folder, step)
 
     high = scored_only(scores).where(F.col("score") > threshold).select(*ALERT_KEY, "score", "amount")
-    return append_transformed(high, folder, new_alerts, every)
+    return commit_batches(high, f"{folder}/_progress", alert, every=every)

@@ -3,8 +3,7 @@
 ``every`` is the time between batches. ``DRAIN`` works off what is waiting and then stops.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,21 +20,6 @@ def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStream
     return writer.trigger(availableNow=True) if every is DRAIN else writer.trigger(processingTime=every)
 
 
-@contextmanager
-def few_state_partitions(spark: SparkSession, count: int = 2) -> Iterator[None]:
-    """Start aggregations with only a handful of groups in here.
-
-    A stream keeps one state store per shuffle partition and commits each of them in every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def append_rows(
     stream: DataFrame, folder: str, every: str | None = REFRESH, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -59,29 +43,19 @@ def commit_batches(
     return _writer(stream, checkpoint, every).outputMode(mode).foreachBatch(on_batch).start()
 
 
-def append_transformed(
-    stream: DataFrame, folder: str, transform: Callable[[DataFrame], DataFrame], every: str | None = REFRESH
-) -> StreamingQuery:
-    """Append each batch to a Parquet folder after any batch transformation. Read it with ``read_appended``."""
-
-    def append(batch: DataFrame, step: Step) -> None:
-        spark, target = batch.sparkSession, f"{folder}/batch-{step[1]:010d}"
-        if not files.exists(spark, target):
-            draft = files.draft_beside(target)
-            transform(batch).write.parquet(draft)
-            files.publish(spark, draft, target)
-
-    return commit_batches(stream, f"{folder}/_progress", append, every=every)
+def append_once(rows: DataFrame, folder: str, step: Step) -> None:
+    """Append the rows of a step to a Parquet folder, unless an earlier attempt has done so."""
+    spark, target = rows.sparkSession, f"{folder}/batch-{step[1]:010d}"
+    if not files.exists(spark, target):
+        draft = files.draft_beside(target)
+        rows.write.parquet(draft)
+        files.publish(spark, draft, target)
 
 
 def appended_batches(folder: str) -> str:
-    """The path pattern of everything ``append_transformed`` has finished writing."""
+    """The path pattern of everything ``append_once`` has finished writing, for a stream to follow."""
     return f"{folder}/batch-*"
 
 
-def has_appended(spark: SparkSession, folder: str) -> bool:
-    return files.exists(spark, f"{folder}/batch-{0:010d}")
-
-
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).parquet(folder)

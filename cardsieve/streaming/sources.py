@@ -13,6 +13,17 @@ from cardsieve.sources.feeds import as_lines
 FILES_PER_BATCH = 10_000
 
 
+def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSession:
+    """A sibling session to read a stream with, if it is aggregated into only a handful of groups.
+
+    A stream keeps one state store per shuffle partition and commits each of them in every batch. The rows
+    are still read and pre-aggregated by as many tasks as there are input splits.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, files: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
