@@ -19,6 +19,10 @@ MAX_TASK_ROWS = 2_000_000
 
 MAX_PIECES = 1000
 
+# A tree must lower the held-out loss by this share times the learning rate. Smaller gains go on long after
+# the ranking of payments, and with it the AUC, has stopped improving.
+LEAST_GAIN = 0.1
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -131,8 +135,7 @@ def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bo
     )
     rows = data.rows.where("NOT held_out")
     if stop_early and data.test_weight:
-        # A round's gain is proportional to the learning rate, and so is the least gain that counts.
-        estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate / 50)
+        estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate * LEAST_GAIN)
         rows = data.rows
     return FraudModel.boosted(data.inputs, estimator.fit(rows))
 
