@@ -15,9 +15,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def as_condition(condition: Column | str) -> Column:
-    """A condition given as a column or as SQL text."""
-    return F.expr(condition) if isinstance(condition, str) else condition
+def as_expression(expression: Column | str) -> Column:
+    """A rule or formula given as a column or as SQL text."""
+    return F.expr(expression) if isinstance(expression, str) else expression
 
 
 def as_names(names: Names) -> list[str]:
@@ -30,7 +30,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def holds(condition: Column | str) -> Column:
     """True or false, never null: a condition on a missing value does not hold."""
-    return F.coalesce(as_condition(condition), F.lit(False))
+    return F.coalesce(as_expression(condition), F.lit(False))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cardsieve.functions.columns import Names, any_of, as_condition, as_names, holds
+from cardsieve.functions.columns import Names, any_of, as_expression, as_names, holds
 from cardsieve.functions.parsing import parse_as
 from cardsieve.functions.times import in_lookback
 
@@ -52,13 +52,13 @@ def observed_until(rows: DataFrame, cutoff: date, day: str = "transaction_date")
 
 def find_bad_records(rows: DataFrame, rules: Mapping[str, Column | str] = QUALITY_RULES) -> DataFrame:
     """Rows that meet at least one rule, with a true-or-false column per rule."""
-    failing = rows.where(any_of(as_condition(rule) for rule in rules.values()))
+    failing = rows.where(any_of(as_expression(rule) for rule in rules.values()))
     return failing.withColumns({name: holds(rule) for name, rule in rules.items()})
 
 
 def count_bad_records(rows: DataFrame, rules: Mapping[str, Column | str] = QUALITY_RULES) -> DataFrame:
     """One row with the number of rows, of bad records and of failures per rule."""
-    conditions = {name: as_condition(rule) for name, rule in rules.items()}
+    conditions = {name: as_expression(rule) for name, rule in rules.items()}
     return rows.agg(
         F.count("*").alias("row_count"),
         F.count_if(any_of(conditions.values())).alias("bad_count"),

@@ -11,7 +11,7 @@ from math import lcm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import any_of, as_condition, holds
+from cardsieve.functions.columns import any_of, as_expression, holds
 from cardsieve.functions.draws import DEFAULT_SEED, uniform_draw
 from cardsieve.functions.numbers import share
 
@@ -32,7 +32,7 @@ class Scorecard:
         unit = lcm(*(weight.denominator for weight in weights))
         points = F.lit(float(weights[0] * unit))
         for (rule, _), weight in zip(self.rules, weights[1:]):
-            points += F.when(as_condition(rule), float(weight * unit)).otherwise(0.0)
+            points += F.when(as_expression(rule), float(weight * unit)).otherwise(0.0)
         return F.least(points / float(unit), F.lit(self.cap))
 
 

@@ -5,20 +5,23 @@ payment's. Each payment is expanded into such mixed rows, Spark scores them, and
 back. Expansion, scoring and the partial sums happen in one stage, so mixed rows are never shuffled.
 """
 
+import json
 import random
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardsieve.cluster import shuffle_partitions
+from cardsieve.functions.columns import as_expression
 from cardsieve.functions.draws import DEFAULT_SEED
 
 # A scorer adds a ``score`` column to a table of features.
 Scorer = Callable[[DataFrame], DataFrame]
-Background = Sequence[Sequence[float]]
+Background = Sequence[Sequence[float | str]]
 
 MAX_EXACT_FEATURES = 10
 MAX_FEATURES = 62
@@ -27,7 +30,7 @@ NEGLIGIBLE = 1e-9
 
 def formula_scorer(formula: Column | str) -> Scorer:
     """A scorer given as a column or as SQL text over the features."""
-    return lambda rows: rows.withColumn("score", F.expr(formula) if isinstance(formula, str) else formula)
+    return lambda rows: rows.withColumn("score", as_expression(formula))
 
 
 def mean_background(rows: DataFrame, features: Sequence[str]) -> Background:
@@ -59,8 +62,11 @@ def _set_weights(width: int, orderings: int, seed: int) -> dict[int, list[float]
     return weights
 
 
-def _doubles(values: Sequence[float]) -> str:
-    return ", ".join(f"{float(value)!r}D" for value in values)
+def _each_of(rows: Iterable[Sequence], columns: Mapping[str, str]) -> Column:
+    """Expands a row once for each of a fixed list of rows, adding their ``columns`` (name and type)."""
+    as_json = json.dumps([dict(zip(columns, row)) for row in rows], default=float)
+    fields = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return F.inline(F.from_json(F.lit(as_json), f"array<struct<{fields}>>"))
 
 
 def contributions(
@@ -76,24 +82,22 @@ def contributions(
 
     A payment's contributions add up to its ``score`` minus ``base_value``, the background's mean score, and
     are ranked by magnitude. They are exact up to ``MAX_EXACT_FEATURES`` features; beyond that they are
-    averaged over random ``orderings`` of the features (Strumbelj and Kononenko, 2014).
+    averaged over random ``orderings`` of the features (Strumbelj and Kononenko, 2014). ``feature_value`` is
+    text if any of the features is.
     """
     if not 0 < len(features) <= MAX_FEATURES or not background:
         raise ValueError(f"explanations need 1 to {MAX_FEATURES} features and a background row")
     places = range(len(features))
-    sets = ", ".join(
-        f"struct({mask}L, {_doubles(weights)})" for mask, weights in _set_weights(len(places), orderings, seed).items()
-    )
-    others = ", ".join(f"struct({_doubles(row)})" for row in background)
-
+    kinds = ["string" if isinstance(rows.schema[name].dataType, StringType) else "double" for name in features]
+    sets = [(mask, *weights) for mask, weights in _set_weights(len(places), orderings, seed).items()]
     own = rows.dropna(subset=list(features)).select(
-        key, *[F.col(name).cast("double").alias(f"_own{i}") for i, name in enumerate(features)]
+        key, *[F.col(features[i]).cast(kinds[i]).alias(f"_own{i}") for i in places]
     )
     # Payments are small and their expansion is large, so they are spread out before it.
     mixed = (
         own.repartition(shuffle_partitions(rows.sparkSession), key)
-        .selectExpr("*", f"inline(array({sets})) AS (_set, {', '.join(f'_weight{i}' for i in places)})")
-        .selectExpr("*", f"inline(array({others})) AS ({', '.join(f'_other{i}' for i in places)})")
+        .select("*", _each_of(sets, {"_set": "bigint"} | {f"_weight{i}": "double" for i in places}))
+        .select("*", _each_of(background, {f"_other{i}": kinds[i] for i in places}))
         .selectExpr("*", *[f"IF(getbit(_set, {i}) = 1, _own{i}, _other{i}) AS `{features[i]}`" for i in places])
     )
     folded = (
@@ -110,7 +114,7 @@ def contributions(
         F.struct(
             F.expr(f"0 - abs(_part{i}) AS falling"),
             F.lit(name).alias("feature"),
-            F.col(f"_own{i}").alias("feature_value"),
+            F.col(f"_own{i}").cast("string" if "string" in kinds else "double").alias("feature_value"),
             F.col(f"_part{i}").alias("contribution"),
         )
         for i, name in enumerate(features)

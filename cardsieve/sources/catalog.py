@@ -43,6 +43,8 @@ def register_table(
             spark.sql(f"COMMENT ON TABLE {table} IS {_text(description)}")
             if settings:
                 spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({settings})")
+            if stale := set(table_properties(spark, name)) - set(properties or {}):
+                spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({', '.join(map(_text, stale))})")
             return
         spark.sql(f"DROP TABLE {table}")
     spark.sql(

@@ -3,8 +3,9 @@
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from cardsieve.operators.cleaning import normalize_types
 from cardsieve.operators.profiling import with_inferred_types
 from cardsieve.sources.text import read_csv
 
@@ -72,6 +73,9 @@ def read_source(spark: SparkSession, source: str, like: str | None = None) -> Da
         return with_inferred_types(texts)
     aliases = {alias: name for name, alias in FEED_NAMES.items() if name not in texts.columns}
     names = {header: aliases.get(header, header) for header in texts.columns}
-    declared = {field.name: field.dataType for field in schema_of(like)}
-    schema = StructType([StructField(header, declared.get(name, StringType())) for header, name in names.items()])
-    return read_csv(spark, place, schema).toDF(*names.values())
+    declared = [field for field in schema_of(like) if field.name in names.values()]
+    # The CSV reader takes only the words true and false for booleans, and labels often come as 1 and 0.
+    flags = [field for field in declared if isinstance(field.dataType, BooleanType)]
+    types = {field.name: field.dataType for field in declared if field not in flags}
+    schema = StructType([StructField(header, types.get(name, StringType())) for header, name in names.items()])
+    return normalize_types(read_csv(spark, place, schema).toDF(*names.values()), StructType(flags))

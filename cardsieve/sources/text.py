@@ -33,7 +33,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Header CSV whose columns are named and ordered as in ``schema``; without one, all columns are text.
 
     Only an unquoted empty field is null. A value that does not fit its type becomes null as well.
@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     reader = spark.read if schema is None else spark.read.schema(schema)
     # Spark turns every field that equals ``nullValue`` into null, so it is given one that no file holds.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "timeZone": "UTC"}
-    return reader.options(**RFC_4180, **options, lineSep=line_end).csv(path)
+    return reader.options(**RFC_4180, **options).csv(path)
 
 
 def write_jsonl(rows: DataFrame, path: str, mode: str = "append", keys: Mapping[str, str] | None = None) -> None:

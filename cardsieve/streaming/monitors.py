@@ -16,7 +16,7 @@ from cardsieve.operators import monitoring
 from cardsieve.operators.card_features import complete_payments, spending_aggregates
 from cardsieve.operators.ordering import newest
 from cardsieve.sources.versioned import Step, VersionedTable
-from cardsieve.streaming.sinks import REFRESH, commit_batches
+from cardsieve.streaming.sinks import REFRESH, commit_aggregate, commit_batches
 
 
 def _report(spark: SparkSession, folder: str, name: str) -> VersionedTable:
@@ -35,13 +35,13 @@ def watch_channel_counts(payments: DataFrame, folder: str, every: str | None = R
         channels.write(counts.coalesce(1).sortWithinPartitions("channel", "is_fraud"), step)
         labels.write(channels.read().groupBy("is_fraud").agg(F.sum("tx_count").alias("tx_count")), step)
 
-    return commit_batches(monitoring.count_labels(payments, "channel"), f"{folder}/progress", refresh, "complete", every)
+    return commit_aggregate(monitoring.count_labels(payments, "channel"), channels, refresh, every=every)
 
 
 def watch_amounts(payments: DataFrame, folder: str, every: str | None = REFRESH) -> StreamingQuery:
     """Keep the report ``histogram``: amounts in twenty bins from 0 to 1000, and one bin on either side."""
     report = _report(payments.sparkSession, folder, "histogram")
-    return commit_batches(monitoring.fixed_histogram(payments), f"{folder}/progress", report.write, "complete", every)
+    return commit_aggregate(monitoring.fixed_histogram(payments), report, every=every)
 
 
 def watch_detection(
@@ -49,8 +49,7 @@ def watch_detection(
 ) -> StreamingQuery:
     """Keep the report ``detection`` over everything the stream has delivered. The state is a single row."""
     report = _report(scores.sparkSession, folder, "detection")
-    figures = monitoring.detection_report(scores, thresholds)
-    return commit_batches(figures, f"{folder}/progress", report.write, "complete", every)
+    return commit_aggregate(monitoring.detection_report(scores, thresholds), report, every=every)
 
 
 def watch_recent_detection(
@@ -99,4 +98,4 @@ def watch_cards(payments: DataFrame, folder: str, every: str | None = REFRESH) -
         else:
             cards.write(changed, step)
 
-    return commit_batches(summaries, f"{folder}/progress", refresh, "update", every)
+    return commit_aggregate(summaries, cards, refresh, "update", every)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.sources import files
-from cardsieve.sources.versioned import Step
+from cardsieve.sources.versioned import Step, VersionedTable
 
 REFRESH = "10 seconds"
 DRAIN = None
@@ -43,6 +43,24 @@ def commit_batches(
     return _writer(stream, checkpoint, every).outputMode(mode).foreachBatch(on_batch).start()
 
 
+def commit_aggregate(
+    aggregate: DataFrame,
+    table: VersionedTable,
+    commit: Callable[[DataFrame, Step], object] | None = None,
+    mode: str = "complete",
+    every: str | None = REFRESH,
+) -> StreamingQuery:
+    """Keep a streaming aggregate in ``table``: written whole after each batch, or as ``commit`` sees fit."""
+
+    def on_batch(batch: DataFrame, step: Step) -> None:
+        if table.has_committed(step):
+            # The table will skip this replayed batch, but Spark's state moves on only if it is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        (commit or table.write)(batch, step)
+
+    return commit_batches(aggregate, f"{table.folder}/progress", on_batch, mode, every)
+
+
 def append_once(rows: DataFrame, folder: str, step: Step) -> None:
     """Append the rows of a step to a Parquet folder, unless an earlier attempt has done so."""
     spark, target = rows.sparkSession, f"{folder}/batch-{step[1]:010d}"
