@@ -1,6 +1,7 @@
 """What the library needs to know about the cluster it runs on."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -56,6 +57,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large table in the shared folder, so that its true size decides how it is joined.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle a whole table to meet fifty rows.
+    """
+    if fits_broadcast(summary):
+        return summary
+    path = f"{shared_folder(summary.sparkSession)}/summary-{uuid.uuid4().hex}"
+    summary.write.parquet(path)
+    return summary.sparkSession.read.schema(summary.schema).parquet(path)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 16
 ) -> list[Result]:

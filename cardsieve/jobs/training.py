@@ -46,8 +46,7 @@ def _accuracy(scored: DataFrame) -> float:
 
 
 def held_out_auc(model: FraudModel, data: TrainingSet) -> float | None:
-    scored = model.with_probability(data.rows.where("held_out").drop(VECTOR))
-    return _auc(materialize(scored.select("is_fraud", "weight", "probability")), "weight")
+    return _auc(model.with_probability(data.rows.where("held_out").drop(VECTOR)), "weight")
 
 
 def holdout_metrics(model: FraudModel, holdout: DataFrame, decline_rate: float = evaluation.DECLINE_RATE) -> Metrics:

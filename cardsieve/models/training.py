@@ -86,9 +86,9 @@ def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def training_set(
     rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = (), for_subsampling: bool = False
 ) -> TrainingSet:
-    """Prepare the usable rows for boosting. If there is a ``split`` column, its 'test' rows are held out.
+    """Prepare the usable rows for fitting. If there is a ``split`` column, its 'test' rows are held out.
 
-    A subsample takes or leaves a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
+    A subsample or bootstrap takes a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
     of weight w into about the square root of w pieces, so that a tree sees a share of its payments.
     """
     held_out = F.col("split") == "test" if "split" in rows.columns else F.lit(False)
@@ -148,14 +148,11 @@ def fit_forest(
     It is grown as a regression on the 0/1 label, which chooses the same splits as Gini impurity. MLlib's
     classifier would merge all leaves whose majority is genuine, leaving rare fraud without any ranking.
     """
-    labelled = materialize(usable_rows(rows, features).select(*features, "is_fraud"))
-    count = labelled.count()
-    if not count:
-        raise ValueError("there are no labelled rows with all features to train on")
-    inputs = Inputs.fit(labelled, features, categorical)
+    data = training_set(rows.select(*features, "is_fraud"), features, categorical, for_subsampling=True)
     estimator = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="is_fraud",
+        weightCol="weight",
         predictionCol=OUTPUT,
         numTrees=params.trees,
         maxDepth=params.max_depth,
@@ -163,5 +160,4 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         seed=params.seed,
     )
-    # Bootstrap draws follow row order, which a recomputed shuffle would not keep.
-    return FraudModel(inputs, estimator.fit(materialize(inputs.assemble(labelled.repartition(_tasks(rows, count))))))
+    return FraudModel(data.inputs, estimator.fit(data.rows))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import with_known_size
 from cardsieve.functions.columns import named
 from cardsieve.functions.numbers import cents, money_mean
 from cardsieve.functions.times import MICROS_PER_DAY
-from cardsieve.operators.history import PastMax, PastSum, history_by_instant, with_history
+from cardsieve.operators.history import PastMax, PastSum, with_history
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.ordering import latest_per_key
 
@@ -44,7 +45,8 @@ def category_rates(payments: DataFrame, category: str = "mcc") -> DataFrame:
 
 def with_category_rate(payments: DataFrame, category: str = "mcc") -> DataFrame:
     """Add the fraud ratio of each payment's category, measured over the whole table."""
-    return lookup(payments, category_rates(payments, category).drop("tx_count", "fraud_count"), category)
+    rates = category_rates(payments, category).drop("tx_count", "fraud_count")
+    return lookup(payments, with_known_size(rates), category)
 
 
 def with_rolling_averages(
@@ -79,26 +81,24 @@ def summarize_cards(payments: DataFrame, days: Sequence[int] = TRAILING_DAYS) ->
     The trailing means are needed at one instant per card only, so they are conditional aggregates rather
     than windows, and a busy card is reduced in every task before anything is shuffled by card.
     """
-    latest = latest_payments(payments).select("card_number", F.unix_micros("ts").alias("_latest"), "mcc")
-    spending = payments.select("card_number", "ts", "amount", cents("amount").alias("_cents"), "is_fraud")
+    # Merchants are counted in this pass: beside a distinct count, Spark would keep a percentile sketch for
+    # every pair of card and merchant.
+    outline = payments.groupBy("card_number").agg(
+        F.max(F.unix_micros("ts")).alias("_latest"), F.count_distinct("merchant_name").alias("unique_merchants")
+    )
+    aged = lookup(payments, outline, "card_number", "inner").withColumns(
+        {"_age": F.expr("_latest - unix_micros(ts)"), "_cents": cents("amount")}
+    )
     trailing = {
-        f"avg_amount_{span}d": F.expr(
-            f"avg(_cents) FILTER (WHERE _latest - unix_micros(ts) <= {span * MICROS_PER_DAY}) / 100"
-        )
+        f"avg_amount_{span}d": F.expr(f"avg(_cents) FILTER (WHERE _age <= {span * MICROS_PER_DAY}) / 100")
         for span in days
     }
-    history = (
-        lookup(spending, latest, "card_number", "inner")
-        .groupBy("card_number")
-        .agg(
-            *named(spending_aggregates() | trailing),
-            F.avg("is_fraud").alias("fraud_ratio"),
-            F.any_value("mcc").alias("mcc"),
-        )
+    history = aged.groupBy("card_number", "unique_merchants").agg(
+        *named(spending_aggregates() | trailing),
+        F.avg("is_fraud").alias("fraud_ratio"),
+        F.expr("max_by(mcc, struct(transaction_id, mcc)) FILTER (WHERE _age = 0) AS mcc"),
     )
-    # Counted apart: beside a distinct count, Spark would keep a percentile sketch per card and merchant.
-    merchants = payments.groupBy("card_number").agg(F.count_distinct("merchant_name").alias("unique_merchants"))
-    cards = lookup(history.join(merchants, "card_number"), category_rates(payments), "mcc", key_source=payments)
+    cards = lookup(history, with_known_size(category_rates(payments)), "mcc", key_source=payments)
     return cards.select(
         "card_number",
         "transaction_count",
@@ -151,12 +151,7 @@ def with_prior_features(payments: DataFrame, days: int = 30) -> DataFrame:
         "_mcc_labelled": PastSum("_labelled", include_now=False),
         "_mcc_frauds": PastSum("is_fraud", include_now=False),
     }
-    totals = lookup(
-        with_history(inputs, "card_number", "ts", by_card),
-        history_by_instant(inputs, "mcc", "ts", by_category),
-        ["mcc", "ts"],
-        key_source=payments,
-    )
+    totals = with_history(with_history(inputs, "card_number", "ts", by_card), "mcc", "ts", by_category, source=inputs)
     return totals.select(
         *payments.columns,
         "prior_count",

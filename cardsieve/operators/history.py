@@ -1,23 +1,29 @@
 """Exact totals over each key's past, for keys of any size.
 
 A trailing total is the difference of two running totals, so it costs the same per row however many rows the
-window holds. An ordinary key is handled by one window. A hot key would keep a single task busy, so it is cut
-by *time of day* into slices. Spans are whole days, which puts both ends of a row's window in the row's own
-slice; every day's part of another slice then lies wholly inside or wholly outside the window, and a small
-table of totals per slice and day accounts for it.
+window holds. All rows go through one shuffle and one window. A hot key would keep a single task busy, so it
+is cut by *time of day* into slices. Spans are whole days, which puts both ends of a row's window in the
+row's own slice; every day's part of another slice then lies wholly inside or wholly outside the window. What
+the other slices add is worked out on totals per slice and day, and handed to each slice by one stand-in row
+at the start of each day.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import materialize, shuffle_partitions
 from cardsieve.functions.columns import named
 from cardsieve.functions.numbers import or_zero
 from cardsieve.functions.times import MICROS_PER_DAY, micros_into_day
-from cardsieve.operators.joins import hot_key_test, lookup
-from cardsieve.operators.ordering import key_range
+from cardsieve.operators import skew
+from cardsieve.operators.joins import lookup
+
+MAX_SLICES = 4096
 
 
 def _up_to(window: WindowSpec, micros_back: int) -> WindowSpec:
@@ -35,24 +41,19 @@ class PastSum:
     days: int | None = None
     include_now: bool = True
 
-    @property
-    def partial(self) -> str:
-        return f"_sum_{self.column}"
-
-    def collapse(self, column: str) -> Column:
-        return F.sum(column)
+    aggregate = "sum"
 
-    def over(self, column: str, window: WindowSpec) -> Column:
-        total = or_zero(F.sum(column).over(_up_to(window, 0 if self.include_now else 1)))
+    def over(self, window: WindowSpec) -> Column:
+        total = or_zero(F.sum(self.column).over(_up_to(window, 0 if self.include_now else 1)))
         if self.days is None:
             return total
-        return total - or_zero(F.sum(column).over(_up_to(window, self.days * MICROS_PER_DAY + 1)))
+        return total - or_zero(F.sum(self.column).over(_up_to(window, self.days * MICROS_PER_DAY + 1)))
 
     def elsewhere(self, all_slices: WindowSpec, own_slice: WindowSpec) -> Column:
-        return self.over(self.partial, all_slices) - self.over(self.partial, own_slice)
+        return self.over(all_slices) - self.over(own_slice)
 
     def combine(self, own: Column, elsewhere: Column) -> Column:
-        return own + elsewhere
+        return own + or_zero(elsewhere)
 
 
 @dataclass(frozen=True)
@@ -62,18 +63,13 @@ class PastMax:
     column: str
     include_now: bool = True
 
-    @property
-    def partial(self) -> str:
-        return f"_max_{self.column}"
+    aggregate = "max"
 
-    def collapse(self, column: str) -> Column:
-        return F.max(column)
-
-    def over(self, column: str, window: WindowSpec) -> Column:
-        return F.max(column).over(_up_to(window, 0 if self.include_now else 1))
+    def over(self, window: WindowSpec) -> Column:
+        return F.max(self.column).over(_up_to(window, 0 if self.include_now else 1))
 
     def elsewhere(self, all_slices: WindowSpec, own_slice: WindowSpec) -> Column:
-        return replace(self, include_now=False).over(self.partial, all_slices)
+        return replace(self, include_now=False).over(all_slices)
 
     def combine(self, own: Column, elsewhere: Column) -> Column:
         return F.greatest(own, elsewhere)
@@ -82,38 +78,70 @@ class PastMax:
 Measures = Mapping[str, PastSum | PastMax]
 
 
-def history_by_instant(rows: DataFrame, key: str, time: str, measures: Measures) -> DataFrame:
-    """One row per key and instant with the given measures, treating every key as hot."""
-    sources = {measure.partial: measure for measure in measures.values()}
-    instants = (
-        rows.groupBy(key, time)
-        .agg(*[measure.collapse(measure.column).alias(name) for name, measure in sources.items()])
-        .withColumns({"_micros": F.unix_micros(time), "_slice": key_range(rows, [micros_into_day(time)])})
-        .withColumn("_slice_day", F.col("_micros") - micros_into_day(time) + F.col("_slice"))
-    )
+def _collapse(rows: DataFrame, keys: list[str], measures: Measures) -> tuple[DataFrame, Measures]:
+    """Aggregate the measured columns per key, and restate the measures over the result."""
+    restated = {name: replace(m, column=f"_{m.aggregate}_{m.column}") for name, m in measures.items()}
+    totals = {restated[name].column: F.call_function(m.aggregate, m.column) for name, m in measures.items()}
+    return rows.groupBy(*keys).agg(*named(totals)), restated
+
+
+def _over_whole_keys(rows: DataFrame, key: str, time: str, measures: Measures) -> DataFrame:
+    window = Window.partitionBy(key).orderBy("_micros")
+    totals = {name: measure.over(window) for name, measure in measures.items()}
+    return rows.withColumn("_micros", F.unix_micros(time)).select(*rows.columns, *named(totals))
+
+
+def _over_slices(
+    rows: DataFrame, source: DataFrame, key: str, time: str, measures: Measures, hot: Column, borders: np.ndarray
+) -> DataFrame:
+    slicer = Bucketizer(splits=[-np.inf, *borders.tolist(), np.inf], inputCol="_clock", outputCol="_slice")
+
+    def sliced(table: DataFrame, micros: Column) -> DataFrame:
+        clock = F.when(hot, micros_into_day(time)).otherwise(0)
+        return slicer.transform(table.withColumns({"_clock": clock, "_micros": micros})).drop("_clock")
+
+    all_slices = Window.partitionBy(key).orderBy("_turn")
+    own_slice = Window.partitionBy(key, "_slice").orderBy("_micros")
 
     # Here a key has one row per slice and day, however many payments it has.
-    all_slices = Window.partitionBy(key).orderBy("_slice_day")
-    own_slice = Window.partitionBy(key, "_slice").orderBy("_slice_day")
-    elsewhere = (
-        instants.groupBy(key, "_slice", "_slice_day")
-        .agg(*[measure.collapse(name).alias(name) for name, measure in sources.items()])
-        .select(key, "_slice_day", *named({name: m.elsewhere(all_slices, own_slice) for name, m in measures.items()}))
+    by_day = sliced(source.where(hot), F.unix_micros(time) - micros_into_day(time))
+    days, daily = _collapse(by_day, [key, "_slice", "_micros"], measures)
+    elsewhere = F.struct(*named({name: m.elsewhere(all_slices, own_slice) for name, m in daily.items()}))
+    stand_ins = days.withColumn("_turn", F.expr("_micros + bigint(_slice)")).select(
+        key, "_slice", "_micros", elsewhere.alias("_elsewhere")
     )
 
-    in_slice = Window.partitionBy(key, "_slice").orderBy("_micros")
-    totals = {name: m.combine(m.over(m.partial, in_slice), F.col(name)) for name, m in measures.items()}
-    return instants.join(elsewhere, [key, "_slice_day"]).select(key, time, *named(totals))
+    today = F.last("_elsewhere", ignorenulls=True).over(_up_to(own_slice, 0)).alias("_today")
+    return (
+        sliced(rows, F.unix_micros(time))
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .select("*", today, *named({name: m.over(own_slice) for name, m in measures.items()}))
+        .where("_elsewhere IS NULL")
+        .select(*rows.columns, *named({n: m.combine(F.col(n), F.col("_today")[n]) for n, m in measures.items()}))
+    )
 
 
-def with_history(rows: DataFrame, key: str, time: str, measures: Measures) -> DataFrame:
-    """Add to every row the given measures over its key's past. ``key`` and ``time`` must not be null."""
-    hot = hot_key_test(rows, key)
-    whole_key = Window.partitionBy(key).orderBy("_micros")
-    ordinary = (
-        rows.where(~hot)
-        .withColumn("_micros", F.unix_micros(time))
-        .select(*rows.columns, *named({name: m.over(m.column, whole_key) for name, m in measures.items()}))
-    )
-    busy = rows.where(hot)
-    return ordinary.unionByName(lookup(busy, history_by_instant(busy, key, time, measures), [key, time]))
+def with_history(rows: DataFrame, key: str, time: str, measures: Measures, source: DataFrame | None = None) -> DataFrame:
+    """Add to every row the given measures over its key's past. ``key`` and ``time`` must not be null.
+
+    ``source`` has the same keys, times and measured columns as ``rows`` but is cheaper to compute.
+    """
+    source = rows if source is None else source
+    hashed = skew.key_hash(source, key)
+    probes = {"key": F.expr(hashed), "instant": F.xxhash64(key, time), "clock": micros_into_day(time)}
+    sample = skew.row_sample(source, probes)
+    hot_keys = skew.hot_values(source, sample["key"])
+    if not len(hot_keys):
+        return _over_whole_keys(rows, key, time, measures)
+
+    hot, slices = skew.is_among(hashed, hot_keys), min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    clocks = np.unique(sample["clock"][np.isin(sample["key"], hot_keys)])
+    borders = np.unique(clocks[np.arange(1, slices) * len(clocks) // slices])
+    if not len(skew.hot_values(source, sample["instant"])):
+        return _over_slices(rows, source, key, time, measures, hot, borders)
+
+    # No slice can split a flood of rows at one instant, so instants are measured once and joined back.
+    instants, restated = _collapse(source, [key, time], measures)
+    instants = materialize(instants)
+    measured = _over_slices(instants, instants, key, time, restated, hot, borders).select(key, time, *measures)
+    return lookup(rows, measured, [key, time], key_source=source).select(*rows.columns, *measures)

@@ -4,30 +4,17 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.cluster import fits_broadcast, shuffle_partitions
 from cardsieve.functions.columns import Names, any_of, as_names
+from cardsieve.operators.skew import hot_key_test
 
-MAX_HOT_KEYS = 8192
 MAX_SALTS = 4096
 MAX_BROADCAST_KEYS = 200_000
 
 
-def hot_key_test(rows: DataFrame, keys: Names) -> Column:
-    """A condition that is true for every key with enough rows to slow down a shuffle task.
-
-    The keys come from one frequent-items pass over the key columns, which shuffles no rows and returns at
-    most ``MAX_HOT_KEYS`` hashes. Some ordinary keys pass the test too; that costs time, never correctness.
-    """
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in as_names(keys)))
-    watched = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    hashes = rows.select(F.expr(key_hash).alias("key")).freqItems(["key"], 1 / watched).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Names, how: str = "left", key_source: DataFrame | None = None
 ) -> DataFrame:
@@ -46,6 +33,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = hot_key_test(rows if key_source is None else key_source, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

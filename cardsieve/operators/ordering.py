@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cardsieve.cluster import shuffle_partitions
-from cardsieve.functions.columns import ColumnOrName, Names, as_column, as_names, named
+from cardsieve.functions.columns import ColumnOrName, Names, as_names, named
 from cardsieve.functions.numbers import or_zero
 
 MAX_RANGES = 16_384
@@ -16,30 +16,29 @@ SAMPLES_PER_RANGE = 4
 EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def key_range(rows: DataFrame, key: Sequence[ColumnOrName]) -> Column:
-    """The number of the range that a row's key falls in. Greater keys never get a lower number.
+def with_key_range(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the number of the range that a row's key falls in. Greater keys never get a lower number.
 
-    The ranges, at most ``MAX_RANGES``, hold about equally many distinct keys of ``rows``. Their boundaries
-    are a sample taken in one pass: keys are hashed into a fixed number of slots and each slot keeps one.
+    The ranges, at most ``MAX_RANGES``, hold about equally many distinct keys. Their borders are a sample
+    taken in one pass: keys are hashed into a fixed number of slots and each slot keeps one.
     """
-    parts = {f"k{place}": as_column(part) for place, part in enumerate(key)}
-    packed = F.struct(*named(parts))
-    ranges = min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    packed = F.struct(*key)
+    depth = (min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES) - 1).bit_length()
     sample = (
-        rows.select(*named(parts), F.xxhash64(*parts.values()).alias("hash"))
-        .groupBy(F.expr(f"pmod(hash, {ranges * SAMPLES_PER_RANGE})"))
-        .agg(F.expr(f"struct({', '.join(f'min_by({name}, hash) AS {name}' for name in parts)}) AS key"))
+        rows.withColumn("_hash", F.xxhash64(*key))
+        .groupBy(F.expr(f"pmod(_hash, {SAMPLES_PER_RANGE << depth})"))
+        .agg(F.struct(*[F.min_by(part, "_hash").alias(part) for part in key]).alias("key"))
     )
-    spaced = F.expr(f"filter(sort_array(collect_list(key)), (key, place) -> (place + 1) % {SAMPLES_PER_RANGE} = 0)")
-    as_text = sample.agg(F.to_json(spaced, EXACT_JSON)).first()[0]
-    boundaries = F.from_json(F.lit(as_text), ArrayType(sample.schema["key"].dataType), EXACT_JSON)
+    as_json = F.transform(F.sort_array(F.collect_list("key")), lambda value: F.to_json(value, EXACT_JSON))
+    keys = sample.agg(as_json).first()[0] or ["{}"]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(boundaries, further) <= packed, further).otherwise(passed)
-
-    halving_strides = [1 << power for power in reversed(range(ranges.bit_length()))]
-    return F.aggregate(F.lit(halving_strides), F.lit(0), advance)
+    # A binary search, one column per step so that it compiles: step n chooses among 2**n borders.
+    steps, border_type = [F.lit(0).alias("_step0")], ArrayType(sample.schema["key"].dataType)
+    for level in range(depth):
+        middles = ",".join(keys[(2 * part + 1) * len(keys) >> (level + 1)] for part in range(1 << level))
+        border = F.get(F.from_json(F.lit(f"[{middles}]"), border_type, EXACT_JSON), f"_step{level}")
+        steps.append((F.expr(f"2 * _step{level}") + (packed >= border).cast("int")).alias(f"_step{level + 1}"))
+    return rows.select("*", *steps).select(*rows.columns, F.col(f"_step{depth}").alias(name))
 
 
 def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column], by: Names = ()) -> DataFrame:
@@ -49,12 +48,12 @@ def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column]
     columns: ``<name>`` for that value, ``<name>_before`` for all lower values of the group and
     ``<name>_total`` for the whole group.
 
-    Ties collapse before the shuffle. The distinct values are then cut into ranges that are accumulated
-    separately, and only the totals of a group's ranges, ``MAX_RANGES`` at most, meet in one task.
+    ``rows`` are read once, and ties collapse before the shuffle. The distinct values are then cut into
+    ranges that are accumulated separately; only the totals of a group's ranges meet in one task.
     """
     order, by = as_names(order), as_names(by)
-    block = F.struct(*by, key_range(rows, [*by, *order]).alias("_range"))
-    steps = rows.groupBy(*by, *order).agg(*named(measures)).withColumn("_block", block)
+    steps = materialize(rows.groupBy(*by, *order).agg(*named(measures)))
+    steps = with_key_range(steps, [*by, *order], "_range").withColumn("_block", F.struct(*by, "_range")).drop("_range")
 
     group = Window.partitionBy(*[F.col("_block")[name] for name in by]).orderBy("_block._range")
     earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)

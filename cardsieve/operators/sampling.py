@@ -1,14 +1,14 @@
 """Repeatable samples and train/test splits that keep copies of a payment together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import any_of
 from cardsieve.functions.draws import DEFAULT_SEED, lottery_number, uniform_draw
 from cardsieve.functions.numbers import whole_share
-from cardsieve.operators.ordering import running_totals
 
 MAX_CLASSES = 100
+BITS_PER_PASS = 16
 
 
 def _require_fraction(fraction: float) -> None:
@@ -32,6 +32,35 @@ def draw_rows(rows: DataFrame, count: int, seed: int = DEFAULT_SEED, key: str =
     return rows.orderBy(lottery_number(key, "draw", seed), key).limit(count)
 
 
+def _last_winning_numbers(entries: DataFrame, share: float) -> dict[object, int]:
+    """Per ``label``, the lottery ``number`` up to which lie ``share`` of the distinct values of ``key``.
+
+    A radix selection, which needs no sort. Each pass counts keys by the leading bits of their number and
+    finds the prefix in which the cut falls; the next looks only at that prefix, a 65536th of the rows.
+    """
+    rising = Window.partitionBy("label").orderBy("prefix")
+    everything = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted, cutoffs = whole_share(F.sum("keys").over(everything), share, round_up=True), {}
+    for shift in range(64 - BITS_PER_PASS, -1, -BITS_PER_PASS):
+        cuts = (
+            entries.groupBy("label", F.shiftright("number", shift).alias("prefix"))
+            .agg(F.count_distinct("key").alias("keys"))
+            .withColumn("taken", wanted - F.sum("keys").over(rising) + F.col("keys"))
+            .where("taken BETWEEN 1 AND keys")
+            .orderBy("label")
+            .take(MAX_CLASSES + 1)
+        )
+        if len(cuts) > MAX_CLASSES:
+            raise ValueError(f"a class label has at most {MAX_CLASSES} values")
+        cutoffs |= {cut.label: ((cut.prefix + 1) << shift) - 1 for cut in cuts}
+        unsettled = [(F.col("label").eqNullSafe(cut.label), cut) for cut in cuts if cut.taken < cut["keys"]]
+        if not unsettled:
+            break
+        entries = entries.where(any_of(own & (F.shiftright("number", shift) == cut.prefix) for own, cut in unsettled))
+        wanted = F.coalesce(*[F.when(own, cut.taken) for own, cut in unsettled])
+    return cutoffs
+
+
 def with_stratified_split(
     rows: DataFrame, test_share: float, seed: int = DEFAULT_SEED, label: str = "is_fraud", key: str = "transaction_id"
 ) -> DataFrame:
@@ -42,13 +71,9 @@ def with_stratified_split(
     """
     _require_fraction(test_share)
     number = lottery_number(key, "split", seed)
-    entries = rows.select(label, number.alias("number"), key)
-    ranked = running_totals(entries, ["number", key], {"keys": F.lit(1)}, by=label)
-    last_winners = ranked.where(F.col("keys_before") + 1 == whole_share("keys_total", test_share, round_up=True))
-    cutoffs = last_winners.select(label, "number").orderBy(label).limit(MAX_CLASSES + 1).collect()
-    if len(cutoffs) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and is not a class label")
-    held_out = any_of(F.col(label).eqNullSafe(value) & (number <= cutoff) for value, cutoff in cutoffs)
+    entries = rows.select(F.col(label).alias("label"), number.alias("number"), F.col(key).alias("key"))
+    cutoffs = _last_winning_numbers(entries, test_share)
+    held_out = any_of(F.col(label).eqNullSafe(value) & (number <= cutoff) for value, cutoff in cutoffs.items())
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 

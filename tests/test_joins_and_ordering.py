@@ -4,8 +4,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators import joins, ordering
-from cardsieve.operators.history import PastMax, PastSum, history_by_instant, with_history
+from cardsieve.operators import joins, ordering, skew
+from cardsieve.operators.history import PastMax, PastSum, with_history
 from cardsieve.operators.updates import apply_updates, upsert
 from tests.support import assert_same_rows, at, largest_partition_share, physical_plan, tuples
 
@@ -76,7 +76,7 @@ def test_updates_overwrite_matches_and_insert_nothing(spark):
 
 def test_key_ranges_rise_with_the_key_and_split_a_dense_cluster(spark):
     rows = spark.range(20_000).selectExpr("IF(id % 10 = 0, id * 1000, 5 + id / 1e9) AS value")
-    ranges = [number for _, number in sorted(tuples(rows.select("value", ordering.key_range(rows, ["value"]))))]
+    ranges = [number for _, number in sorted(tuples(ordering.with_key_range(rows, ["value"], "range")))]
     assert ranges == sorted(ranges)
     assert max(map(ranges.count, set(ranges))) < 0.12 * len(ranges)
 
@@ -98,7 +98,13 @@ def test_running_totals_by_brute_force(shuffling_spark):
     assert ordering.running_totals(table.limit(0), "text", {"sum": F.sum("value")}).isEmpty()
 
 
-def test_history_by_brute_force(shuffling_spark):
+@pytest.mark.parametrize(
+    ("hot_weight", "copies", "operators"),
+    [(0, 0, set()), (400, 0, {"Union"}), (400, 500, {"Union", "Join"})],
+    ids=["ordinary keys", "hot key", "flooded instant"],
+)
+def test_history_by_brute_force(shuffling_spark, monkeypatch, hot_weight, copies, operators):
+    monkeypatch.setattr(skew, "THINNING", 1.0)
     generator = random.Random(3)
 
     def instant():
@@ -108,9 +114,9 @@ def test_history_by_brute_force(shuffling_spark):
             microseconds=generator.randrange(-1, 2),
         )
 
-    keys = ["hot"] * 100 + [f"card {number}" for number in range(150)]
+    keys = ["hot"] * hot_weight + [f"card {number}" for number in range(150)]
     rows = [(generator.choice(keys), instant(), generator.choice([None, *range(-9, 999)])) for _ in range(900)]
-    rows += [("hot", at(days=5), 1)] * 300
+    rows += [("hot", at(days=5), 1)] * copies
     table = shuffling_spark.createDataFrame(rows, "card string, ts timestamp, value int")
     measures = {
         "three_days": PastSum("value", 3),
@@ -126,8 +132,16 @@ def test_history_by_brute_force(shuffling_spark):
         return recent, sum(earlier), max(earlier, default=None), max((value for _, value in past), default=None)
 
     expected = {row[:2]: by_hand(*row[:2]) for row in set(rows)}
-    assert_same_rows(with_history(table, "card", "ts", measures), [row + expected[row[:2]] for row in rows])
-    assert_same_rows(history_by_instant(table, "card", "ts", measures), [key + past for key, past in expected.items()])
+    measured = with_history(table, "card", "ts", measures)
+    assert {name for name in ("Union", "Join") if name in physical_plan(measured)} == operators
+    assert_same_rows(measured, [row + expected[row[:2]] for row in rows])
+
+
+@pytest.mark.parametrize("micros", ["id * 1000000000", "id", "0"], ids=["all year", "in one burst", "at one instant"])
+def test_history_spreads_a_hot_key(fixed_spark, micros):
+    rows = fixed_spark.range(0, 40_000, 1, 32).selectExpr("id % 2 * id AS card", f"timestamp_micros({micros}) ts", "1 one")
+    measured = with_history(rows, "card", "ts", {"so_far": PastSum("one")})
+    assert largest_partition_share(measured.where("so_far > 0")) < 0.3
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
@@ -135,3 +149,4 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert "Partial" in physical_plan(ordering.last_per_key(rows, "key", "id", 2))
     assert_same_rows(ordering.last_per_key(rows, "key", "id", 2), [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
     assert "TakeOrdered" in physical_plan(ordering.newest(rows, 3, "id"))
+    assert "rangepartitioning" not in physical_plan(ordering.newest(rows, 3, "id").selectExpr("key + 1 AS k").groupBy().sum())
