@@ -49,6 +49,10 @@ def search_space(text: str) -> tuning.SearchSpace:
     return {name: tuning.Between(**v) if isinstance(v, dict) else v for name, v in json.loads(text).items()}
 
 
+def version_or_stage(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
 def name_option(default: str) -> Option:
     return option("--name", "name of the resulting table or model", default=default)
 
@@ -59,6 +63,8 @@ OUTPUT = option("--output", "folder for the results")
 INBOX = option("--inbox", "folder in which new files land")
 AS_OF = option("--as-of", "last date of the lookback windows", type=date.fromisoformat)
 PARAMS = option("--params", 'model parameters, such as {"max_depth": 4}', type=json.loads, default={})
+MODEL = option("--model", "name of the registered model", default="card_model")
+VERSION = option("--version", "its version or stage; by default the latest", type=version_or_stage, default=None)
 FEATURE_TABLE = option("--features", "name of the card feature table", default=features.CARD_FEATURES)
 THRESHOLD = option("--threshold", "score above which fraud is detected", type=float, default=monitoring.ALERT_THRESHOLD)
 TRIGGER = (
@@ -79,7 +85,7 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = plans.all_queries()[args.name](spark, args.data)
-    return write_parquet(result, args.output, "errorifexists") if args.output else result
+    return write_parquet(result, args.output) if args.output else result
 
 
 @command(
@@ -119,7 +125,8 @@ def publish_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the customer feature table: the sixteen standard features, or the given windows and metrics."""
     chosen = customer_features.STANDARD_FEATURES
     if args.windows or args.metrics:
-        chosen = customer_features.feature_grid(args.windows or [30], args.metrics or customer_features.SPENDING_METRICS)
+        metrics = args.metrics or customer_features.SPENDING_METRICS
+        chosen = customer_features.feature_grid(args.windows or [30], metrics)
     payments = read_source(spark, args.source, "daily_transactions")
     return features.publish_customer_features(
         _workspace(spark, args), payments, args.as_of, chosen, name=args.name, owner=args.owner, source=args.source
@@ -217,13 +224,15 @@ def tune_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     )["trials"]
 
 
-@command(
-    WORKSPACE,
-    SOURCE,
-    option("--model", "name of the registered model"),
-    option("--version", "its version; by default the latest", type=int, default=None),
-    name_option("scored"),
-)
+@command(WORKSPACE, MODEL, VERSION, option("--stage", "the stage to point at it", default="production"))
+def promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put a version of a registered model into a stage, and show the run that produced it."""
+    workspace = _workspace(spark, args)
+    runs, promoted = workspace.runs.read(), workspace.models.promote(args.model, args.stage, args.version)
+    return runs.where(runs.run_id == promoted.run_id)
+
+
+@command(WORKSPACE, SOURCE, MODEL, VERSION, name_option("scored"))
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a table that holds a registered model's feature columns."""
     rows = read_source(spark, args.source)
@@ -287,11 +296,13 @@ def raise_alerts(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     return [scoring.raise_alerts(scores, payments, spending, args.output, args.threshold, args.every)]
 
 
-@command(WORKSPACE, option("--model", "the card model", default="card_model"), FEATURE_TABLE, INBOX, OUTPUT, *TRIGGER)
+@command(WORKSPACE, MODEL, VERSION, FEATURE_TABLE, INBOX, OUTPUT, *TRIGGER)
 def score_live(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score card payments as they land."""
     arrivals, workspace = stream_folder(spark, args.inbox, SCHEMAS["card_transactions"]), _workspace(spark, args)
-    return [scoring.score_payments(arrivals, workspace, args.model, args.features, args.output, args.every)]
+    return [
+        scoring.score_payments(arrivals, workspace, args.model, args.features, args.output, args.every, args.version)
+    ]
 
 
 @command(

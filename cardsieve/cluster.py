@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Adaptive execution does not spread less data than this over several tasks either.
+ONE_TASK_BYTES = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -32,7 +35,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse and lost executors cost only a read."""
+    """Compute ``rows`` once into the shared folder, so that reuse and lost executors cost only a read.
+
+    They are stored as Parquet: later steps read only the columns they need, and Spark knows the true size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -51,22 +64,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows``, going by its input files, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that looking for a way to split them would cost more than it saves."""
+    return _estimated_bytes(rows) <= min(ONE_TASK_BYTES, _broadcast_limit(rows.sparkSession))
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store a summary of a large table in the shared folder, so that its true size decides how it is joined.
+    """Store a summary of a large table, so that its true size decides how it is joined.
 
     Spark takes an aggregate to be as large as its input, and would shuffle a whole table to meet fifty rows.
     """
-    if fits_broadcast(summary):
-        return summary
-    path = f"{shared_folder(summary.sparkSession)}/summary-{uuid.uuid4().hex}"
-    summary.write.parquet(path)
-    return summary.sparkSession.read.schema(summary.schema).parquet(path)
+    return summary if fits_broadcast(summary) else materialize(summary)
 
 
 def side_by_side(

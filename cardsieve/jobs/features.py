@@ -81,7 +81,8 @@ def refresh_customer_features(
     else:
         tags = _customer_tags(customer_features.MONTH_FEATURES, owner, source)
         description = "Spending of each customer over 30 days, as of their last active refresh"
-        workspace.features.publish(name, dated.withColumn("outcome", F.lit("inserted")), "customer_id", description, tags)
+        inserted = dated.withColumn("outcome", F.lit("inserted"))
+        workspace.features.publish(name, inserted, "customer_id", description, tags)
     return workspace.features.read(name)
 
 

@@ -13,10 +13,15 @@ from cardsieve.sources.text import write_parquet
 Tables = dict[str, DataFrame]
 
 
+def _replace_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Make each table the contents of its path, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, lambda path: write_parquet(tables[path], path, "overwrite"), tables)
+
+
 def deliver(tables: Mapping[str, DataFrame], folder: str) -> Tables:
     """Replace ``<folder>/<name>`` with each table, and return them as read back."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, lambda name: write_parquet(tables[name], f"{folder}/{name}"), tables)))
+    return dict(zip(tables, _replace_all({f"{folder}/{name}": table for name, table in tables.items()})))
 
 
 def load_card_feed(lines: DataFrame, clean_path: str, quarantine_path: str) -> Tables:
@@ -29,7 +34,7 @@ def load_card_feed(lines: DataFrame, clean_path: str, quarantine_path: str) -> T
         clean_path: parsed.where("status = 'ok'").drop("status", "raw_line"),
         quarantine_path: parsed.where("status != 'ok'"),
     }
-    clean, quarantine = side_by_side(lines.sparkSession, lambda path: write_parquet(outputs[path], path), outputs)
+    clean, quarantine = _replace_all(outputs)
     return {"clean": clean, "quarantine": quarantine}
 
 

@@ -13,7 +13,7 @@ from cardsieve.jobs.reports import Tables, deliver
 from cardsieve.models import tuning
 from cardsieve.models.curves import learning_curve
 from cardsieve.models.model import VECTOR, FraudModel
-from cardsieve.models.registry import ModelVersion
+from cardsieve.models.registry import Choice, ModelVersion
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, Forest, TrainingSet, fit_boosted, fit_forest, training_set, usable_rows
 from cardsieve.operators import evaluation
@@ -100,7 +100,7 @@ def train_card_booster(
 
 def _search_runs(name: str, search: tuning.Search) -> list[Run]:
     parent = Run(name, asdict(search.best.params), search.best.metrics | {"best_trial": search.best.number})
-    trials = [Run(f"trial {trial.number}", asdict(trial.params), trial.metrics, parent.run_id) for trial in search.trials]
+    trials = [Run(f"trial {each.number}", asdict(each.params), each.metrics, parent.run_id) for each in search.trials]
     return [parent, *trials]
 
 
@@ -122,7 +122,7 @@ def tune_card_booster(
     _keep(workspace, name, search.best.model, *_search_runs(name, search))
     report = search.report(workspace.spark, data.total_weight)
     best_first = report.coalesce(1).sortWithinPartitions(F.desc("val_auc"), "trial_no")
-    write_csv(best_first, workspace.path(f"reports/{name}_trials"))
+    write_csv(best_first, workspace.path(f"reports/{name}_trials"), "overwrite")
     return report
 
 
@@ -189,7 +189,7 @@ def train_booster(
     return _keep(workspace, name, fit_boosted(data, params), Run(name, asdict(params), {"rows": data.train_weight}))
 
 
-def score_table(workspace: Workspace, rows: DataFrame, name: str, target: str, version: int | None = None) -> DataFrame:
+def score_table(workspace: Workspace, rows: DataFrame, name: str, target: str, version: Choice = None) -> DataFrame:
     """Score every row with a registered model and store the result as a new version of table ``target``."""
     saved, table = workspace.models.describe(name, version), workspace.table(target)
     scored = workspace.models.load(name, saved.version).score(rows)

@@ -1,7 +1,7 @@
 """How a boosted model's AUC develops round by round, and where to stop."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def stopping_point(valid_auc: Sequence[float | None], patience: int = PATIENCE)
 def auc_by_round(model: FraudModel, data: TrainingSet) -> tuple[list[float | None], list[float | None]]:
     """Exact training and validation AUC of every leading part of the model, from one scoring of the rows."""
     margins = model.with_margins(data.rows.drop(VECTOR)).select("held_out", "is_fraud", "weight", "margins")
-    staged = margins.select("*", F.posexplode("margins").alias("place", "margin"))
+    staged = margins.select("*", F.posexplode_outer("margins").alias("place", "margin"))
     measured = area_under_roc(staged, "margin", by=["held_out", "place"], weight="weight").collect()
     auc = {(row.held_out, row.place): row.roc_auc for row in measured}
     rounds = range(model.trees.getNumTrees)

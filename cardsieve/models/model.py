@@ -4,10 +4,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,11 @@ class Inputs:
         return assembler.transform(coded).drop(*codes.values())
 
 
+def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:
+    """A tree's outputs by leaf number. PySpark shows them only in the tree's description."""
+    return np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float)
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """Scores tables and streams alike, inside the JVM."""
@@ -110,19 +117,16 @@ class FraudModel:
 
     def with_margins(self, rows: DataFrame) -> DataFrame:
         """Add ``margins``: a boosted model's raw output after its first tree, after its first two, and so on."""
-        leaves = [
-            ", ".join(f"{weight * float(value)!r}D" for value in re.findall(r"Predict: (\S+)", tree.toDebugString))
-            for tree, weight in zip(self.trees.trees, self.trees.treeWeights)
-        ]
-        leaf_values = F.expr("array({})".format(", ".join(f"array({values})" for values in leaves)))
-        reached = self.trees.transform(self.inputs.assemble(rows), {self.trees.leafCol: "_leaves"})
-        steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: leaf_values[tree][leaf.cast("int")])
-        margins = F.aggregate(
-            steps,
-            F.array().cast("array<double>"),
-            lambda done, step: F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0.0)) + step),
-        )
-        return reached.select(*rows.columns, margins.alias("margins"))
+        steps = [weight * _leaf_values(tree) for tree, weight in zip(self.trees.trees, self.trees.treeWeights)]
+
+        @F.arrow_udf("array<double>")
+        def margins(leaves: pa.Array) -> pa.Array:
+            reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(steps))
+            totals = np.column_stack([step[leaf] for step, leaf in zip(steps, reached.T)]).cumsum(axis=1)
+            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * len(steps), totals.ravel())
+
+        routed = self.trees.transform(self.inputs.assemble(rows), {self.trees.leafCol: "_leaves"})
+        return routed.select(*rows.columns, margins(vector_to_array(F.col("_leaves"))).alias("margins"))
 
     def first_trees(self, spark: SparkSession, count: int) -> "FraudModel":
         """A boosted model as it was after ``count`` trees. PySpark does not wrap the constructor for this."""

@@ -1,4 +1,4 @@
-"""Trained models by name and version."""
+"""Trained models by name and version, and stages such as 'production' that point at a version."""
 
 import uuid
 from dataclasses import asdict, dataclass
@@ -12,6 +12,9 @@ from cardsieve.sources.journal import Journal
 
 MODEL_CLASSES = {"boosted": GBTClassificationModel, "forest": RandomForestRegressionModel}
 
+# A version's number, the name of a stage, or None for the latest version.
+Choice = int | str | None
+
 
 @dataclass(frozen=True)
 class ModelVersion:
@@ -36,6 +39,11 @@ class ModelRegistry:
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{name}/history")
 
+    def _promotions(self, name: str, stage: str) -> Journal:
+        if not stage.isidentifier():
+            raise ValueError(f"not the name of a stage: {stage!r}")
+        return Journal(self.spark, f"{self.folder}/{name}/stages/{stage}")
+
     def register(self, name: str, model: FraudModel, run_id: str | None = None, **notes: object) -> ModelVersion:
         files = f"{name}/trees/{uuid.uuid4().hex}"
         model.trees.save(f"{self.folder}/{files}")
@@ -47,8 +55,19 @@ class ModelRegistry:
     def versions(self, name: str) -> list[ModelVersion]:
         return [ModelVersion(**record) for record in self._journal(name).read_all()]
 
-    def describe(self, name: str, version: int | None = None) -> ModelVersion:
-        """The given version or the latest; ``LookupError`` if it does not exist."""
+    def promote(self, name: str, stage: str, version: Choice = None) -> ModelVersion:
+        """Point a stage at a version. Promoting an earlier version rolls the stage back."""
+        saved, promotions = self.describe(name, version), self._promotions(name, stage)
+        promotions.write(len(promotions), {"version": saved.version})
+        return saved
+
+    def describe(self, name: str, version: Choice = None) -> ModelVersion:
+        """The chosen version; ``LookupError`` if it does not exist."""
+        if isinstance(version, str):
+            promoted = self._promotions(name, version).last()
+            if promoted is None:
+                raise LookupError(f"model {name} has no version in stage {version}")
+            version = promoted["version"]
         journal = self._journal(name)
         count = len(journal)
         wanted = count if version is None else version
@@ -56,6 +75,6 @@ class ModelRegistry:
             raise LookupError(f"model {name} has {count} versions, and no version {max(wanted, 1)}")
         return ModelVersion(**journal.read(wanted - 1))
 
-    def load(self, name: str, version: int | None = None) -> FraudModel:
+    def load(self, name: str, version: Choice = None) -> FraudModel:
         saved = self.describe(name, version)
         return FraudModel(Inputs(**saved.inputs), MODEL_CLASSES[saved.kind].load(f"{self.folder}/{saved.files}"))

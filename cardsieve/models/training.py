@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize
+from cardsieve.cluster import checkpoint, materialize
 from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.models.model import MAX_BINS, OUTPUT, VECTOR, FraudModel, Inputs
 
@@ -111,7 +111,7 @@ def training_set(
     # A fixed placement and order makes the fit independent of how the input happened to be stored.
     tasks = _tasks(rows, count)
     arranged = weighted.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece").drop("piece")
-    return TrainingSet(inputs, materialize(inputs.assemble(arranged)), train_weight, test_weight, count)
+    return TrainingSet(inputs, checkpoint(inputs.assemble(arranged)), train_weight, test_weight, count)
 
 
 def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bool = False) -> FraudModel:

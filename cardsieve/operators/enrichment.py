@@ -39,9 +39,18 @@ def with_dimensions(
 
 def payment_details(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per payment id. Rows that share an id are copies, so none of them is lost."""
-    return payments.select("transaction_id", *columns).distinct()
+    return payments.select("transaction_id", *columns).dropDuplicates(["transaction_id"])
 
 
 def with_payment_details(scores: DataFrame, payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add columns of the scored payment; copies of a payment do not multiply its scores."""
     return lookup(scores, payment_details(payments, columns), "transaction_id")
+
+
+def with_review_context(errors: DataFrame, payments: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """Add what an analyst needs to judge each of the distinct payments in ``errors``: where, how and by whom."""
+    details = payment_details(payments, ["customer_id", "merchant", "entry_type"])
+    customers = cardholders.selectExpr("customer_id", "age AS customer_age", "city AS customer_city")
+    queue = errors.join(details, "transaction_id", "left")
+    described = lookup(queue, customers, "customer_id", key_source=payments)
+    return described.select(*queue.columns, "customer_age", "customer_city")

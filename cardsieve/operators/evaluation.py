@@ -28,7 +28,8 @@ def labelled_scores(log: DataFrame, score: str = "score") -> DataFrame:
 
 def _class_counts(weight: str | None = None) -> dict[str, Column]:
     return {
-        name: F.expr(f"sum(IF(is_fraud = {label}, {weight or 1}, 0))") for name, label in (("frauds", 1), ("genuine", 0))
+        "frauds": F.expr(f"sum(IF(is_fraud = 1, {weight or 1}, 0))"),
+        "genuine": F.expr(f"sum(IF(is_fraud = 0, {weight or 1}, 0))"),
     }
 
 

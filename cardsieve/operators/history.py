@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize, shuffle_partitions
+from cardsieve.cluster import fits_one_task, materialize, shuffle_partitions
 from cardsieve.functions.columns import named
 from cardsieve.functions.numbers import or_zero
 from cardsieve.functions.times import MICROS_PER_DAY, micros_into_day
@@ -121,12 +121,16 @@ def _over_slices(
     )
 
 
-def with_history(rows: DataFrame, key: str, time: str, measures: Measures, source: DataFrame | None = None) -> DataFrame:
+def with_history(
+    rows: DataFrame, key: str, time: str, measures: Measures, source: DataFrame | None = None
+) -> DataFrame:
     """Add to every row the given measures over its key's past. ``key`` and ``time`` must not be null.
 
     ``source`` has the same keys, times and measured columns as ``rows`` but is cheaper to compute.
     """
     source = rows if source is None else source
+    if fits_one_task(source):
+        return _over_whole_keys(rows, key, time, measures)
     hashed = skew.key_hash(source, key)
     probes = {"key": F.expr(hashed), "instant": F.xxhash64(key, time), "clock": micros_into_day(time)}
     sample = skew.row_sample(source, probes)

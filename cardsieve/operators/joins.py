@@ -1,18 +1,20 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import fits_broadcast, shuffle_partitions
+from cardsieve.cluster import fits_broadcast, materialize, shuffle_partitions
 from cardsieve.functions.columns import Names, any_of, as_names
-from cardsieve.operators.skew import hot_key_test
+from cardsieve.operators.skew import hot_key_test, key_hash
 
 MAX_SALTS = 4096
-MAX_BROADCAST_KEYS = 200_000
+
+# Keys are broadcast as hashes, so this many take 16 MB however long they are.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
@@ -44,15 +46,13 @@ def lookup(
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
     """Drop rows of a large table that ``wanted`` will not ask for, before anything shuffles them.
 
-    This is only a shortcut. The table is returned whole if it is small, or if ``wanted`` has too many rows
-    to broadcast.
+    This is only a shortcut, and may leave rows that nobody asks for. The table is returned whole if it is
+    small, or if ``wanted`` has too many rows to broadcast.
     """
-    if fits_broadcast(table):
-        return table
-    wanted = wanted.select(*as_names(keys))
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if fits_broadcast(table) or wanted.count() > MAX_BROADCAST_KEYS:
         return table
-    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    hashed = F.expr(key_hash(table, keys))
+    return table.join(F.broadcast(wanted.select(hashed.alias("_wanted"))), hashed == F.col("_wanted"), "left_semi")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, keys: Names, flag: str) -> DataFrame:
@@ -61,6 +61,12 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Names, flag: str) ->
     return lookup(rows, listed, keys).withColumn(flag, F.isnotnull("_listed")).drop("_listed")
 
 
+def stack(tables: Mapping[int, DataFrame], number: str) -> DataFrame:
+    """The rows of all tables, with their table's ``number``. Columns that a table lacks are null."""
+    numbered = [table.withColumn(number, F.lit(value)) for value, table in tables.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
+
+
 def require_distinct_names(names: Iterable[str]) -> None:
     """Refuse repeated column names; Spark compares them without regard to case."""
     repeated = sorted(name for name, times in Counter(name.lower() for name in names).items() if times > 1)
@@ -68,24 +74,33 @@ def require_distinct_names(names: Iterable[str]) -> None:
         raise ValueError(f"repeated column names: {', '.join(repeated)}")
 
 
-def require_primary_key(tables: Sequence[DataFrame], keys: Names) -> None:
-    """Refuse tables in which a key is null or occurs twice. All tables are checked in one job."""
+def _refuse_bad_keys(groups: DataFrame, keys: list[str]) -> None:
+    """``groups`` has one row per key, and says in ``_repeated`` whether the key occurred twice."""
+    bad = groups.where(any_of([F.col("_repeated"), *map(F.isnull, keys)]))
+    if example := bad.select(*keys).orderBy(*keys).first():
+        raise ValueError(f"null or repeated keys, such as {example.asDict()}")
+
+
+def require_primary_key(table: DataFrame, keys: Names) -> None:
+    """Refuse a table in which a key is null or occurs twice."""
     keys = as_names(keys)
-    broken = (F.col("_rows") > 1) | any_of(F.isnull(key) for key in keys)
-    offences = [table.groupBy(*keys).agg(F.count("*").alias("_rows")).where(broken) for table in tables]
-    count, example = reduce(DataFrame.unionByName, offences).agg(F.count("*"), F.min(F.struct(*keys))).first()
-    if count:
-        raise ValueError(f"{count} null or repeated keys, such as {example.asDict()}")
+    _refuse_bad_keys(table.groupBy(*keys).agg(F.expr("count(*) > 1 AS _repeated")), keys)
 
 
 def merge_features(tables: Sequence[DataFrame], keys: Names) -> DataFrame:
-    """One wide row per key that any of the feature tables knows; a table without the key gives nulls."""
+    """One wide row per key that any of the feature tables knows; a table without the key gives nulls.
+
+    Null or repeated keys and clashing feature names are refused. Each full outer join in a chain would
+    shuffle everything merged so far, so the tables are stacked instead, then merged and checked in one shuffle.
+    """
     keys = as_names(keys)
     if not tables:
         raise ValueError("there are no feature tables to merge")
-    require_distinct_names(name for table in tables for name in table.columns if name not in keys)
-    require_primary_key(tables, keys)
-    # Each full outer join in a chain would shuffle everything merged so far; a union needs one shuffle.
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    values = [F.any_value(name, True).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*values) if values else stacked.distinct()
+    features = [name for table in tables for name in table.columns if name not in keys]
+    require_distinct_names(features)
+    stacked = stack(dict(enumerate(tables)), "_table")
+    repeated = any_of(F.expr(f"count_if(_table = {number}) > 1") for number in range(len(tables)))
+    values = [F.any_value(name, True).alias(name) for name in features]
+    merged = materialize(stacked.groupBy(*keys).agg(*values, repeated.alias("_repeated")))
+    _refuse_bad_keys(merged, keys)
+    return merged.drop("_repeated")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import Names, as_names, named
 from cardsieve.functions.numbers import money_sum, percentage
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup, stack
 from cardsieve.operators.monitoring import THRESHOLDS, detection_report, label_figures
 
 # Days after the first load on which batches of label reports are merged.
@@ -148,10 +148,8 @@ def compare_versions(tables: Mapping[int, DataFrame], extra: Sequence[Column] =
 
     The versions may differ in schema. ``extra`` aggregates see all their rows, with a ``version`` column.
     """
-    stacked = None
-    for version, table in tables.items():
-        marked = table.withColumns({"version": F.lit(version), "is_fraud": F.col("is_fraud").cast("int")})
-        stacked = marked if stacked is None else stacked.unionByName(marked, allowMissingColumns=True)
+    label = F.col("is_fraud").cast("int")
+    stacked = stack({version: table.withColumn("is_fraud", label) for version, table in tables.items()}, "version")
     conditions = {"rows": "true", "frauds": "is_fraud = 1", "unlabelled": "is_fraud IS NULL"}
     counts = [
         F.expr(f"count_if(version = {version} AND {condition}) AS {name}_v{version}")

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from cardsieve.cluster import materialize, shuffle_partitions
 from cardsieve.operators import kdtree
@@ -27,8 +27,9 @@ from cardsieve.operators.ordering import top_per_key
 # Tasks get the helper along with their function, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 
-MIN_CELL_ROWS = 500
+MIN_CELL_ROWS = 2_000
 CELL_ROWS = 100_000
+CELLS_PER_TASK = 8
 MAX_CELL_DEPTH = 17
 SAMPLES_PER_CELL = 32
 
@@ -36,7 +37,7 @@ SAMPLES_PER_CELL = 32
 def _fit_cells(candidates: DataFrame, axes: Sequence[str], cell_rows: int) -> kdtree.Splits:
     """Cell borders from a sample. ``MAX_CELL_DEPTH`` bounds the sample, and the borders to three megabytes."""
     spark, rows = candidates.sparkSession, candidates.count()
-    cells = max(ceil(rows / cell_rows), min(2 * shuffle_partitions(spark), rows // MIN_CELL_ROWS), 1)
+    cells = max(ceil(rows / cell_rows), min(CELLS_PER_TASK * shuffle_partitions(spark), rows // MIN_CELL_ROWS), 1)
     splits = kdtree.Splits(min((cells - 1).bit_length(), MAX_CELL_DEPTH))
     if splits.depth:
         sample = candidates.select(*axes).sample(min(1.0, (SAMPLES_PER_CELL << splits.depth) / rows), seed=0)
@@ -65,7 +66,7 @@ def _other_cells(cells: kdtree.Splits, axes: Sequence[str], reach: Column) -> Co
 
 def _search_cells(visits: DataFrame, candidates: DataFrame, axes: Sequence[str], count: int, tasks: int) -> DataFrame:
     """For each vector that visits a cell, the ``hits``: the cell's nearest candidates within ``radius``."""
-    hit = StructType().add("distance", DoubleType()).add("neighbor", candidates.schema["neighbor"].dataType)
+    hit = StructType([StructField("distance", DoubleType()), *candidates.schema["neighbor"].dataType])
     schema = StructType([visits.schema[axis] for axis in axes]).add("hits", ArrayType(hit)).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -76,7 +77,7 @@ def _search_cells(visits: DataFrame, candidates: DataFrame, axes: Sequence[str],
             points, probes = (np.column_stack(side.select(axes).columns) for side in (residents, visitors))
             probe, point, distance = kdtree.nearest(points, probes, visitors["radius"].to_numpy(), count)
             neighbors = residents["neighbor"].combine_chunks().take(point)
-            found = pa.StructArray.from_arrays([distance, neighbors], ["distance", "neighbor"])
+            found = pa.StructArray.from_arrays([distance, *neighbors.flatten()], hit.names)
             hits = pa.ListArray.from_arrays(np.searchsorted(probe, np.arange(len(probes) + 1)), found)
         return visitors.select(axes).append_column("hits", hits).cast(arrow_schema)
 
@@ -123,13 +124,14 @@ def with_neighbors(
         "cell", F.explode(_other_cells(cells, axes, F.col("radius") / (1 + slack)))
     )
     # A vector brings at most one short list from each cell.
-    lists = (
-        found.unionByName(_search_cells(abroad, candidates, axes, wanted, tasks).where("size(hits) > 0"))
+    further = (
+        _search_cells(abroad, candidates, axes, wanted, tasks)
+        .where("size(hits) > 0")
         .groupBy(*axes)
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {wanted}) AS _hits"))
+        .agg(F.flatten(F.collect_list("hits")).alias("further"))
     )
+    merged = F.expr(f"coalesce(slice(sort_array(hits || further), 1, {wanted}), hits) AS _hits")
+    lists = found.join(further, axes, "left").select(*axes, merged)
 
-    columns = ", ".join(f"hit.neighbor.`{name}` AS `{name}`" for name in (key, *carry))
-    others = f"slice(filter(coalesce(_hits, array()), hit -> hit.neighbor.`{key}` != `{key}`), 1, {count})"
-    neighbors = F.expr(f"transform({others}, hit -> struct(hit.distance AS distance, {columns})) AS neighbors")
-    return lookup(located, lists, axes).select(*probes.columns, neighbors)
+    others = F.filter(F.coalesce("_hits", F.array()), lambda hit: hit[key] != F.col(key))
+    return lookup(located, lists, axes).select(*probes.columns, F.slice(others, 1, count).alias("neighbors"))

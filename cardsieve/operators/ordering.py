@@ -1,44 +1,23 @@
 """Ranks, running totals and top rows, without sending a table or a hot group through one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cardsieve.cluster import materialize, shuffle_partitions
+from cardsieve.cluster import materialize
 from cardsieve.functions.columns import ColumnOrName, Names, as_names, named
 from cardsieve.functions.numbers import or_zero
 
-MAX_RANGES = 16_384
-SAMPLES_PER_RANGE = 4
 
-EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def with_key_range(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add the number of the range that a row's key falls in. Greater keys never get a lower number.
-
-    The ranges, at most ``MAX_RANGES``, hold about equally many distinct keys. Their borders are a sample
-    taken in one pass: keys are hashed into a fixed number of slots and each slot keeps one.
-    """
-    packed = F.struct(*key)
-    depth = (min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES) - 1).bit_length()
-    sample = (
-        rows.withColumn("_hash", F.xxhash64(*key))
-        .groupBy(F.expr(f"pmod(_hash, {SAMPLES_PER_RANGE << depth})"))
-        .agg(F.struct(*[F.min_by(part, "_hash").alias(part) for part in key]).alias("key"))
-    )
-    as_json = F.transform(F.sort_array(F.collect_list("key")), lambda value: F.to_json(value, EXACT_JSON))
-    keys = sample.agg(as_json).first()[0] or ["{}"]
-
-    # A binary search, one column per step so that it compiles: step n chooses among 2**n borders.
-    steps, border_type = [F.lit(0).alias("_step0")], ArrayType(sample.schema["key"].dataType)
-    for level in range(depth):
-        middles = ",".join(keys[(2 * part + 1) * len(keys) >> (level + 1)] for part in range(1 << level))
-        border = F.get(F.from_json(F.lit(f"[{middles}]"), border_type, EXACT_JSON), f"_step{level}")
-        steps.append((F.expr(f"2 * _step{level}") + (packed >= border).cast("int")).alias(f"_step{level + 1}"))
-    return rows.select("*", *steps).select(*rows.columns, F.col(f"_step{depth}").alias(name))
+def _accumulated(names: Iterable[str], window: WindowSpec) -> list[Column]:
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": _sum_before(name, window) for name in names}
+    return named(before | {f"{name}_total": or_zero(F.sum(name).over(everything)) for name in names})
 
 
 def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column], by: Names = ()) -> DataFrame:
@@ -52,25 +31,19 @@ def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column]
     ranges that are accumulated separately; only the totals of a group's ranges meet in one task.
     """
     order, by = as_names(order), as_names(by)
-    steps = materialize(rows.groupBy(*by, *order).agg(*named(measures)))
-    steps = with_key_range(steps, [*by, *order], "_range").withColumn("_block", F.struct(*by, "_range")).drop("_range")
-
-    group = Window.partitionBy(*[F.col("_block")[name] for name in by]).orderBy("_block._range")
-    earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = rows.groupBy(*by, *order).agg(*named(measures))
+    # Spark draws the borders from a sample, so the ranges are stored to be the same for both uses below.
+    ranged = materialize(steps.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    blocks = ranged.select(*steps.columns, F.struct(*by, "_range").alias("_block"))
+    ranges_of_group = Window.partitionBy(*[F.col("_block")[name] for name in by]).orderBy("_block._range")
     offsets = (
-        steps.groupBy("_block")
+        blocks.groupBy("_block")
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            "_block",
-            *[or_zero(F.sum(name).over(earlier_ranges)).alias(f"{name}_before") for name in measures],
-            *[or_zero(F.sum(name).over(all_ranges)).alias(f"{name}_total") for name in measures],
-        )
+        .select("_block", *_accumulated(measures, ranges_of_group))
     )
-
-    earlier_steps = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_steps)) for name in measures}
-    return steps.join(offsets, "_block").withColumns(before).drop("_block")
+    steps_of_range = Window.partitionBy("_block").orderBy(*order)
+    before = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, steps_of_range) for name in measures}
+    return blocks.join(offsets, "_block").withColumns(before).drop("_block")
 
 
 def top_per_key(rows: DataFrame, keys: Names, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:

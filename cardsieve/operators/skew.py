@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import shuffle_partitions
+from cardsieve.cluster import fits_one_task, shuffle_partitions
 from cardsieve.functions.columns import Names, as_names, named
 
 SAMPLES_PER_TASK = 128
@@ -55,6 +55,8 @@ def is_among(hashed: str, values: np.ndarray) -> Column:
 
 def hot_key_test(rows: DataFrame, keys: Names) -> Column | None:
     """A condition that is true for the hot keys of ``rows``, or ``None`` if it has none."""
+    if fits_one_task(rows):
+        return None
     hashed = key_hash(rows, keys)
     hot = hot_values(rows, row_sample(rows, {"hashed": F.expr(hashed)})["hashed"])
     return is_among(hashed, hot) if len(hot) else None

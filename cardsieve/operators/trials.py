@@ -34,5 +34,7 @@ def as_runs(trials: DataFrame, params: Sequence[str], metric: str = "val_auc") -
     )
     details = ["started_at AS recorded_at", "params", "metrics"]
     best = top_per_key(described, "search_id", [F.desc(metric), "trial_id"], 1, "trial_rank")
-    children = described.selectExpr("'trial-' || trial_id AS run_id", "search AS parent_id", "'trial' AS name", *details)
+    children = described.selectExpr(
+        "'trial-' || trial_id AS run_id", "search AS parent_id", "'trial' AS name", *details
+    )
     return children.union(best.selectExpr("search", "NULL", "'search'", *details))

@@ -61,9 +61,9 @@ def card_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled card payments with features of strictly earlier payments, free of hindsight."""
-    payments = _card_payments(spark, data_dir).select("transaction_id", "is_fraud", "card_number", "mcc", "ts", "amount")
+    payments = _card_payments(spark, data_dir).select("transaction_id", "is_fraud", *card_features.REQUIRED_COLUMNS)
     labelled = card_features.with_prior_features(payments).where("is_fraud IS NOT NULL")
-    return labelled.drop("card_number", "mcc", "ts", "amount")
+    return labelled.drop(*card_features.REQUIRED_COLUMNS)
 
 
 def high_amount_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_arrived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 records that came in last on each feed, to see at a glance what a sender is delivering."""
-    records = load(spark, data_dir, "feed_lines").where("raw_line != '' AND NOT startswith(raw_line, 'transaction_id,')")
+    lines = load(spark, data_dir, "feed_lines")
+    records = lines.where("raw_line != '' AND NOT startswith(raw_line, 'transaction_id,')")
     return last_per_key(records, "feed", "line_id", 50).select("feed", "recency", "line_id", "file_name", "raw_line")
 
 
@@ -60,7 +61,7 @@ def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write January's payments as CSV, append all others, and read the folder back without loss."""
     payments, folder = load(spark, data_dir, "daily_transactions"), Workspace.scratch(spark).path("export")
     first = holds(F.col("transaction_date") <= FIRST_CUTOFF)
-    text.write_csv(payments.where(first), folder)
+    text.write_csv(payments.where(first), folder, "overwrite")
     text.write_csv(payments.where(~first), folder, "append")
     return text.read_csv(spark, folder, payments.schema)
 

@@ -34,7 +34,8 @@ def feature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment under review followed by the ten payments most like it, with their labels."""
     payments = _payments(spark, data_dir).dropna(subset=list(SIMILARITY_FEATURES))
-    similar = with_neighbors(payments.where("under_review"), payments, SIMILARITY_FEATURES, carry=list(NEIGHBOR_COLUMNS))
+    chosen = payments.where("under_review")
+    similar = with_neighbors(chosen, payments, SIMILARITY_FEATURES, carry=cases.NEIGHBOR_DETAILS)
     return cases.neighbor_rows(similar, with_self=True).withColumnsRenamed(NEIGHBOR_COLUMNS)
 
 

@@ -107,7 +107,13 @@ def live_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "card_number", "ts", "amount", "mcc", "merchant_name", "is_fraud"
     )
     return monitors.read_report(spark, _replayed(payments, monitors.watch_cards), "cards").select(
-        "card_number", "transaction_count", "avg_amount", "max_amount", "fraud_tx_count", "p95_amount", "unique_merchants"
+        "card_number",
+        "transaction_count",
+        "avg_amount",
+        "max_amount",
+        "fraud_tx_count",
+        "p95_amount",
+        "unique_merchants",
     )
 
 

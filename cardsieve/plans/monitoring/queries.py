@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.display import money_text, percent_text
 from cardsieve.jobs.reports import report_on_score_log
 from cardsieve.operators import evaluation, monitoring
-from cardsieve.operators.enrichment import with_payment_details
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.enrichment import with_payment_details, with_review_context
 from cardsieve.operators.ordering import newest
 from cardsieve.sources.catalog import select_where
 from cardsieve.sources.feeds import load_feed
@@ -84,13 +83,8 @@ def score_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def misclassified_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """False positives and false negatives with payment and customer context, for analysts to go through."""
     errors = monitoring.misclassified(_log(spark, data_dir)).select("transaction_id", "error_type", "score", "amount")
-    payments = load(spark, data_dir, "daily_transactions")
-    queue = with_payment_details(errors, payments, ["customer_id", "merchant", "entry_type"])
-    customers = load(spark, data_dir, "cardholders").selectExpr(
-        "customer_id", "age AS customer_age", "city AS customer_city"
-    )
-    described = lookup(queue, customers, "customer_id", key_source=payments)
-    return described.select(*queue.columns, "customer_age", "customer_city")
+    payments, cardholders = load(spark, data_dir, "daily_transactions"), load(spark, data_dir, "cardholders")
+    return with_review_context(errors, payments, cardholders)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

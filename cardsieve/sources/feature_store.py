@@ -70,7 +70,7 @@ class FeatureStore:
         If the table holds all these rows already it is left as it is, its ``outcome`` column included.
         """
         current, features = self.describe(name), materialize(features)
-        require_primary_key([features], current.keys)
+        require_primary_key(features, current.keys)
         stored = self.read(name, current.version)
         merged = upsert(stored, features, current.keys, outcome)
         if features.exceptAll(stored.select(*features.columns)).isEmpty():

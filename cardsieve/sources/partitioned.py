@@ -3,21 +3,20 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize
-
 
 def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable[date]) -> DataFrame:
-    """Make ``rows`` the contents of the given dates, leave all other dates alone, and return the whole table."""
-    spark, dates = rows.sparkSession, set(dates)
-    rows = materialize(rows)
-    filled = set(rows.agg(F.collect_set(column)).first()[0])
-    if not filled <= dates:
-        raise ValueError(f"the rows have dates that are not to be replaced: {sorted(filled - dates)}")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    """Make ``rows`` the contents of the given dates, leave all other dates alone, and return the whole table.
+
+    A row of another date fails the write before anything is replaced.
+    """
+    dates, written = set(dates), Observation()
+    expected = F.assert_true(F.col(column).isin(dates), "the rows have a date that is not to be replaced")
+    checked = rows.where(expected.isNull()).observe(written, F.collect_set(column).alias("dates"))
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     # Spark replaces only the partitions that it has rows for.
-    for day in dates - filled:
+    for day in dates - set(written.get["dates"]):
         rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={day}")
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

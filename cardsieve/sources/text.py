@@ -20,13 +20,13 @@ def _writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows and return the folder as read back."""
     _writer(rows, path, mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """UTF-8 CSV with a header in each file. Null is written as nothing and empty text as two quotes."""
     _writer(rows, path, mode).options(**RFC_4180, **ISO_INSTANTS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(
         path, lineSep="\n"

@@ -9,14 +9,13 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.columns import Names, as_names
-from cardsieve.operators.joins import require_primary_key
+from cardsieve.operators.joins import require_primary_key, stack
 from cardsieve.operators.ordering import latest_per_key
 from cardsieve.operators.updates import apply_updates, upsert
 from cardsieve.sources.catalog import register_table
@@ -127,7 +126,7 @@ class VersionedTable:
         described = [self.describe(version) for version in versions]
         if not described or any(merge.operation != "MERGE" for merge in described):
             raise ValueError(f"versions {list(versions)} are not a series of merges")
-        return self._stack({merge.version: (merge.changes, merge.rule["schema"]) for merge in described}, "version")
+        return stack({merge.version: self._scan(merge.changes, merge.rule["schema"]) for merge in described}, "version")
 
     def history(self) -> DataFrame:
         """``version``, ``operation`` and ``committed_at`` of every version."""
@@ -147,10 +146,6 @@ class VersionedTable:
     def _scan(self, part: str, schema: str) -> DataFrame:
         return self.spark.read.schema(_schema(schema)).parquet(f"{self.folder}/{part}")
 
-    def _stack(self, parts: Mapping[int, tuple[str, str]], number: str) -> DataFrame:
-        numbered = [self._scan(*part).withColumn(number, F.lit(value)) for value, part in parts.items()]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
-
     def _rows(self, version: Version) -> DataFrame:
         rule, first_merge = version.rule, version.version - len(version.merges) + 1
         # Only a snapshot that has merges folded in stores the version of each row.
@@ -158,8 +153,8 @@ class VersionedTable:
         snapshot = stored.withColumn(ROW_VERSION, F.expr(f"coalesce({ROW_VERSION}, {first_merge - 1})"))
         if not version.merges:
             return snapshot
-        parts = {number: (part, rule["schema"]) for number, part in enumerate(version.merges, first_merge)}
-        updates = self._stack(parts, ROW_VERSION)
+        parts = {number: self._scan(part, rule["schema"]) for number, part in enumerate(version.merges, first_merge)}
+        updates = stack(parts, ROW_VERSION)
         if len(parts) > 1:
             updates = latest_per_key(updates, rule["keys"], [*rule["newer_by"], ROW_VERSION])
         updates = updates.select(*rule["keys"], *rule["columns"], ROW_VERSION)
@@ -171,7 +166,7 @@ class VersionedTable:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{part}")
         if keys:
-            require_primary_key([self._scan(part, rows.schema.json())], keys)
+            require_primary_key(self._scan(part, rows.schema.json()), keys)
         return part
 
     def _commit(self, draft: Version, previous: Version | None, step: Step | None, notes: Mapping | None) -> Version:

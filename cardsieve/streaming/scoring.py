@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.cluster import cached
-from cardsieve.operators.enrichment import with_payment_details
+from cardsieve.models.registry import Choice
+from cardsieve.operators.enrichment import payment_details
 from cardsieve.operators.joins import lookup, narrow_to
 from cardsieve.operators.monitoring import ALERT_THRESHOLD, scored_only
 from cardsieve.sources.versioned import Step
@@ -26,13 +27,14 @@ def score_payments(
     feature_table: str,
     folder: str,
     every: str | None = REFRESH,
+    version: Choice = None,
 ) -> StreamingQuery:
     """Append each payment with ``has_features``, its fraud probability ``fraud_score`` and ``model_version``.
 
-    The latest model is loaded at the start; features are those published when a batch arrives. A feature
+    The chosen model is loaded at the start; features are those published when a batch arrives. A feature
     table that does not match the model is refused before the stream starts.
     """
-    version = workspace.models.describe(model_name).version
+    version = workspace.models.describe(model_name, version).version
     model = workspace.models.load(model_name, version)
     model.inputs.require_columns(workspace.features.read(feature_table))
     added = ["_known IS NOT NULL AS has_features", "fraud_score", f"{version} AS model_version"]
@@ -66,11 +68,12 @@ def raise_alerts(
     A copy may come any time later, so no watermark could ever expire a state of seen scorings. The alert
     table itself is the memory, and only its part from the batch's oldest score on is read.
     """
+    customer_ids = payments.select("transaction_id", "customer_id")
 
     def alert(batch: DataFrame, step: Step) -> None:
         alerts = _not_yet_raised(batch.distinct(), folder) if step[1] else batch.distinct()
-        owners = narrow_to(payments.select("transaction_id", "customer_id"), batch, "transaction_id")
-        with cached(with_payment_details(alerts, owners, ["customer_id"])) as owned:
+        owners = payment_details(narrow_to(customer_ids, batch, "transaction_id"), ["customer_id"])
+        with cached(lookup(alerts, owners, "transaction_id", key_source=batch)) as owned:
             described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
             append_once(described.select(*owned.columns, *customer_features.drop("customer_id").columns), folder, step)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.draws import uniform_draw
 from cardsieve.sources.feeds import as_lines
 
 # A backlog is worked off in batches of at most this many files.
@@ -38,8 +39,8 @@ def stream_lines(spark: SparkSession, path: str, files: int = FILES_PER_BATCH) -
 
 
 def deal(rows: DataFrame, batches: int) -> list[DataFrame]:
-    """Split a table into batches that together hold every row once, without regard to time."""
-    batch = F.pmod(F.xxhash64(*rows.columns), batches)
+    """Split a table into batches that together hold every row once, by a draw on its first column."""
+    batch = F.floor(uniform_draw(rows.columns[0], "batch") * batches)
     return [rows.where(batch == number) for number in range(batches)]
 
 

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 
 from cardsieve.sources.tables import SCHEMAS
 
-AMOUNTS = [0.0, -0.0, 0.1, 0.2, -0.3, 50.0, 100.0, 300.0, 500.0, 500.01, 800.0, 900.0, 1000.0, 1000.01, 12345678.91, None]
+BOUNDARY_AMOUNTS = [50.0, 100.0, 300.0, 500.0, 500.01, 800.0, 900.0, 1000.0, 1000.01]
+AMOUNTS = [0.0, -0.0, 0.1, 0.2, -0.3, *BOUNDARY_AMOUNTS, 12345678.91, None]
 TEXTS = ["", " ", "NULL", 'say "hi", ok', "back\\slash\\", "two\nlines", "cr\r\nlf", "é", "é", "～", "😀", None]
 SCORES = [0.0, 500.0, 700.0, 800.0, 800.0001, 900.0, 1000.0, float("nan"), None]
 INSTANTS = [

@@ -2,9 +2,11 @@ import os
 import time
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsieve.sources.tables import SCHEMAS
 from cardsieve.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 
@@ -37,6 +39,7 @@ def shuffling_spark(spark):
     """A session that takes the paths meant for large tables, in a time zone other than UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 
@@ -53,6 +56,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"), f"test_{uuid.uuid4().hex}")

@@ -4,8 +4,11 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsieve.sources.tables import SCHEMAS
 
@@ -28,7 +31,9 @@ def tuples(table) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    return [tuple(row) for row in table] if isinstance(table, list) else [tuple(row.values()) for row in table.to_pylist()]
+    if isinstance(table, list):
+        return [tuple(row) for row in table]
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def _order(row: tuple) -> tuple:
@@ -50,6 +55,12 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
+    expected = duck(data_dir).sql(statement).to_arrow_table()
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_same_rows(actual, expected)
+
+
 def table_of(spark, layout: str, rows: list[dict]) -> DataFrame:
     """A table in a standard layout; columns that a row leaves out are null."""
     return spark.createDataFrame(rows, SCHEMAS[layout])
@@ -65,7 +76,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def pairwise_auc(scores_and_labels) -> float:
-    """The area under the ROC curve by its definition."""
+    """The share of fraud/genuine pairs in which the fraud scores higher, ties counting half."""
     frauds = [score for score, label in scores_and_labels if label == 1]
-    genuine = [score for score, label in scores_and_labels if label == 0]
-    return sum((f > g) + (f == g) / 2 for f in frauds for g in genuine) / (len(frauds) * len(genuine))
+    genuine = np.array([score for score, label in scores_and_labels if label == 0])
+    won = sum((fraud > genuine).sum() + (fraud == genuine).sum() / 2 for fraud in frauds)
+    return won / (len(frauds) * len(genuine))

@@ -47,7 +47,8 @@ def test_label_job_resumes_after_a_failed_merge(spark, workspace, awkward_dir):
     assert table.describe().version == 1
 
     report = labels.report_label_maturity(workspace, payments, late)
-    assert sorted(row[:2] for row in report["history"].collect()) == [(0, "WRITE"), (1, "MERGE"), (2, "MERGE"), (3, "MERGE")]
+    history = sorted(row[:2] for row in report["history"].collect())
+    assert history == [(0, "WRITE"), (1, "MERGE"), (2, "MERGE"), (3, "MERGE")]
     assert report["preview"].count() == 10 and report["bad_records"].first().row_count == payments.count()
     timeline = labels.stored_timeline(table)
     assert_same_rows(timeline, label_timeline(payments, changes_from_reports(late), range(4)))
@@ -63,7 +64,8 @@ def test_merging_a_batch_again_changes_no_label(spark, workspace):
     batch = table_of(spark, "label_updates", [(1, "a", 30, True), (2, "a", 30, None), (3, "unknown", 30, True)])
     for reported in (batch, batch, batch.limit(0)):
         labels.merge_label_batch(table, reported)
-    assert [row[3:] for row in sorted(labels.audit(table).collect())[1:]] == [(2, 3, 1, 2, 2), (2, 3, 1, 2, 0), (2, 0, 0, 0, 0)]
+    merges = sorted(labels.audit(table).collect())[1:]
+    assert [row[3:] for row in merges] == [(2, 3, 1, 2, 2), (2, 3, 1, 2, 0), (2, 0, 0, 0, 0)]
     assert tuples(labels.repeated_reports(table, 1)) == [("a", 2)]
 
 

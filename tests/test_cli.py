@@ -68,6 +68,7 @@ def test_detection_resumes_without_redoing_finished_stages(spark, data_dir, tmp_
     assert first.total_count == load(spark, data_dir, "card_transactions").count()
     assert first.fraud_detection_rate > 1.5 * first.flagged_count / first.total_count
     assert (second.total_count, second.detected_count) == (2 * first.total_count, 2 * first.detected_count)
-    assert workspace.table("card_payments").describe().version == workspace.features.describe("card_features").version == 0
+    assert workspace.table("card_payments").describe().version == 0
+    assert workspace.features.describe("card_features").version == 0
     assert workspace.table("card_payments").read().count() > first.total_count
     assert len(workspace.models.versions(detection.MODEL)) == workspace.runs.read().count() == 1

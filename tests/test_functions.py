@@ -14,7 +14,8 @@ from tests.support import at
 
 
 def evaluate(spark, column, kind, values):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(column).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(column).collect()]
 
 
 def test_money_cancels_exactly_and_keeps_fractions_of_cents(spark):
@@ -62,14 +63,18 @@ def test_calendar_is_utc_in_any_session(shuffling_spark):
         ("double", {"-1.50": -1.5, "3": 3.0, "1.0E7": 1e7}, ["NaN", "Infinity", "1e999", "12,40", "1d", "0x10", ""]),
         (
             "timestamp",
-            {"2025-03-01T10:00:00": datetime(2025, 3, 1, 10), "2025-03-01T10:00:00.1234567Z": datetime(2025, 3, 1, 10, 0, 0, 123456)},
+            {
+                "2025-03-01T10:00:00": datetime(2025, 3, 1, 10),
+                "2025-03-01T10:00:00.1234567Z": datetime(2025, 3, 1, 10, 0, 0, 123456),
+            },
             ["2025-02-30T10:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-03-01T10:00:00+01:00", "now"],
         ),
         ("boolean", {"true": True, "0": False}, ["perhaps"]),
     ],
 )
 def test_strict_parsing(shuffling_spark, kind, readable, unreadable):
-    parsed = evaluate(shuffling_spark, parsing.parse_as("x", DataType.fromDDL(kind)), "string", [*readable, *unreadable])
+    reader = parsing.parse_as("x", DataType.fromDDL(kind))
+    parsed = evaluate(shuffling_spark, reader, "string", [*readable, *unreadable])
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 
@@ -86,6 +91,7 @@ def test_csv_fields_undo_the_standard_writer(spark):
 
 def test_display_text(spark):
     amounts = [1250.5, -3.0, -0.0, 12345678.9, None]
-    assert evaluate(spark, display.money_text("x"), "double", amounts) == ["£1250.50", "£-3.00", "£0.00", "£12345678.90", None]
+    texts = ["£1250.50", "£-3.00", "£0.00", "£12345678.90", None]
+    assert evaluate(spark, display.money_text("x"), "double", amounts) == texts
     assert evaluate(spark, display.money_text("x", "$", grouped=True), "double", [1250.5]) == ["$1,250.50"]
     assert evaluate(spark, display.percent_text("x", 1), "double", [0.125]) == ["12.5%"]

@@ -15,7 +15,13 @@ from tests.support import assert_same_rows, tuples
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 700), st.integers(1, 4), st.integers(1, 30), st.sampled_from([2, 10, 10**6]))
+@given(
+    seed=st.integers(0, 10**6),
+    size=st.integers(1, 700),
+    width=st.integers(1, 4),
+    count=st.integers(1, 30),
+    values=st.sampled_from([2, 10, 10**6]),
+)
 def test_search_within_a_task_equals_brute_force(seed, size, width, count, values):
     generator = np.random.default_rng(seed)
     points = generator.integers(values, size=(size, width)).astype(float)
@@ -45,7 +51,8 @@ def test_neighbours_across_many_cells_equal_brute_force(shuffling_spark):
     )
     ids = [f"{'😀～'[number % 2]}{number:04d}" for number in generator.permutation(len(points))]
     rows = [(key, *point) for key, point in zip(ids, points.tolist())]
-    table = shuffling_spark.createDataFrame([*rows, ("incomplete", 0.0, None)], "transaction_id string, x double, y double")
+    schema = "transaction_id string, x double, y double"
+    table = shuffling_spark.createDataFrame([*rows, ("incomplete", 0.0, None)], schema)
     expected = {
         key: sorted(pair for pair in zip(distances.tolist(), ids) if pair[1] != key)[:7]
         for key, distances in zip(ids, kdtree.length(points - points[:, None]))
@@ -72,13 +79,15 @@ def test_contributions_are_means_over_all_orderings(spark):
         mixed = [[own[i] if i in features else row[i] for i in range(3)] for row in background]
         return np.mean([a * b * c + max(a, c) for a, b, c in mixed])
 
+    orders = list(permutations(range(3)))
     gains = [
-        np.mean([worth(order[: order.index(i) + 1]) - worth(order[: order.index(i)]) for order in permutations(range(3))])
+        np.mean([worth(order[: order.index(i) + 1]) - worth(order[: order.index(i)]) for order in orders])
         for i in range(3)
     ]
     ranks = np.argsort(np.argsort(-np.abs(gains))) + 1
     rows = spark.createDataFrame([("t", *own), ("incomplete", 1.0, None, 1.0)], ["transaction_id", "a", "b", "c"])
-    explained = shapley.contributions(rows, ["a", "b", "c"], shapley.formula_scorer("a * b * c + greatest(a, c)"), background)
+    scorer = shapley.formula_scorer("a * b * c + greatest(a, c)")
+    explained = shapley.contributions(rows, ["a", "b", "c"], scorer, background)
     assert_same_rows(explained, [("t", *entry, worth(range(3)), worth([])) for entry in zip("abc", own, gains, ranks)])
 
 

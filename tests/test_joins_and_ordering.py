@@ -59,11 +59,16 @@ def test_merged_features_do_not_depend_on_table_order(spark):
 
 @pytest.mark.parametrize(
     ("rows", "schema", "complaint"),
-    [([(1, 1), (1, 2)], "id int, b int", "keys"), ([(None, 1)], "id int, b int", "keys"), ([], "id int, A int", "names")],
+    [
+        ([(1, 1), (1, 2)], "id int, b int", "keys"),
+        ([(None, 1)], "id int, b int", "keys"),
+        ([], "id int, A int", "names"),
+    ],
 )
 def test_merging_refuses_bad_feature_tables(spark, rows, schema, complaint):
+    sound = spark.createDataFrame([(1, 1)], "id int, a int")
     with pytest.raises(ValueError, match=complaint):
-        joins.merge_features([spark.createDataFrame([(1, 1)], "id int, a int"), spark.createDataFrame(rows, schema)], "id")
+        joins.merge_features([sound, spark.createDataFrame(rows, schema)], "id")
 
 
 def test_updates_overwrite_matches_and_insert_nothing(spark):
@@ -74,11 +79,14 @@ def test_updates_overwrite_matches_and_insert_nothing(spark):
     assert_same_rows(merged.where("id > 2"), [(3, None, "updated"), (4, 0, "kept"), (9, 1, "inserted")])
 
 
-def test_key_ranges_rise_with_the_key_and_split_a_dense_cluster(spark):
-    rows = spark.range(20_000).selectExpr("IF(id % 10 = 0, id * 1000, 5 + id / 1e9) AS value")
-    ranges = [number for _, number in sorted(tuples(ordering.with_key_range(rows, ["value"], "range")))]
-    assert ranges == sorted(ranges)
-    assert max(map(ranges.count, set(ranges))) < 0.12 * len(ranges)
+def test_running_totals_split_a_dense_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(20_000).selectExpr("IF(id % 10 = 0, id * 1000, 5 + id / 1e9) AS value")
+    ranked = ordering.running_totals(rows, "value", {"rows": F.count("*")})
+    assert [before for _, _, before, _ in sorted(tuples(ranked))] == list(range(20_000))
+    assert largest_partition_share(ranked.where("rows_before >= 0")) < 0.12
 
 
 def test_running_totals_by_brute_force(shuffling_spark):
@@ -139,7 +147,8 @@ def test_history_by_brute_force(shuffling_spark, monkeypatch, hot_weight, copies
 
 @pytest.mark.parametrize("micros", ["id * 1000000000", "id", "0"], ids=["all year", "in one burst", "at one instant"])
 def test_history_spreads_a_hot_key(fixed_spark, micros):
-    rows = fixed_spark.range(0, 40_000, 1, 32).selectExpr("id % 2 * id AS card", f"timestamp_micros({micros}) ts", "1 one")
+    columns = ["id % 2 * id AS card", f"timestamp_micros({micros}) AS ts", "1 AS one"]
+    rows = fixed_spark.range(0, 40_000, 1, 32).selectExpr(*columns)
     measured = with_history(rows, "card", "ts", {"so_far": PastSum("one")})
     assert largest_partition_share(measured.where("so_far > 0")) < 0.3
 
@@ -149,4 +158,5 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert "Partial" in physical_plan(ordering.last_per_key(rows, "key", "id", 2))
     assert_same_rows(ordering.last_per_key(rows, "key", "id", 2), [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
     assert "TakeOrdered" in physical_plan(ordering.newest(rows, 3, "id"))
-    assert "rangepartitioning" not in physical_plan(ordering.newest(rows, 3, "id").selectExpr("key + 1 AS k").groupBy().sum())
+    summed = ordering.newest(rows, 3, "id").selectExpr("key + 1 AS k").groupBy().sum()
+    assert "rangepartitioning" not in physical_plan(summed)

@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from math import exp
+from math import exp, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def rows(spark):
         x, colour = generator.random(), generator.choice(["red", *["green", "", " blue"] * 8])
         label = int(generator.random() < (0.35 if x > 0.9 or colour == "red" else 0.01))
         made.append((number, x, generator.random(), colour, label, "test" if number % 3 == 0 else "train"))
-    odd = [(-1, None, 0.5, "red", 1, "train"), (-2, float("nan"), 0.5, "red", 1, "train"), (-3, 0.5, 0.5, None, 0, "test")]
+    odd = [(-1, None, 0.5, "red", 1, "train"), (-2, nan, 0.5, "red", 1, "train"), (-3, 0.5, 0.5, None, 0, "test")]
     schema = "transaction_id int, x double, noise double, colour string, is_fraud int, split string"
     return spark.createDataFrame([*made, *odd, (-4, 0.5, 0.5, "unseen", None, "test")], schema).cache()
 
@@ -64,7 +64,8 @@ def test_rare_fraud_is_ranked_on_held_out_rows(spark, model, rows):
 def test_rows_without_a_feature_are_kept_unscored(model, rows):
     scored = {row.transaction_id: row for row in model.score(rows.where("transaction_id < 0")).collect()}
     for key in (-1, -2, -3):
-        assert (scored[key].scorable, scored[key].probability, scored[key].score, scored[key].prediction) == (False, None, None, None)
+        row = scored[key]
+        assert (row.scorable, row.probability, row.score, row.prediction) == (False, None, None, None)
     assert scored[-4].scorable and scored[-4].score == 1000 * scored[-4].probability
 
 
@@ -85,6 +86,22 @@ def test_registered_versions_score_as_the_fitted_models_did(spark, workspace, bo
             workspace.models.load(name, version)
 
 
+def test_a_stage_stays_on_its_version_until_another_is_promoted(workspace, boosted, forest):
+    registry = workspace.models
+    registry.register("planted", forest)
+    with pytest.raises(LookupError, match="stage production"):
+        registry.load("planted", "production")
+    registry.promote("planted", "production")
+    registry.register("planted", boosted)
+    registry.promote("planted", "staging")
+    assert [registry.load("planted", stage).kind for stage in ("production", "staging")] == ["forest", "boosted"]
+    for choice, version in (("staging", 2), (1, 1)):
+        registry.promote("planted", "production", choice)
+        assert registry.describe("planted", "production").version == version
+    with pytest.raises(LookupError):
+        registry.promote("planted", "production", 3)
+
+
 def test_trees_keep_to_their_limits(boosted):
     assert boosted.trees.getNumTrees == PARAMS.rounds
     assert all((tree.numNodes + 1) // 2 <= PARAMS.num_leaves for tree in boosted.trees.trees)
@@ -112,7 +129,8 @@ def test_training_needs_rows(rows):
 
 
 def test_boosting_stops_when_there_is_nothing_to_learn(rows):
-    assert fit_boosted(training_set(rows, ["noise"]), Boosting(learning_rate=0.3), stop_early=True).trees.getNumTrees < 15
+    model = fit_boosted(training_set(rows, ["noise"]), Boosting(learning_rate=0.3), stop_early=True)
+    assert model.trees.getNumTrees < 15
 
 
 def test_learning_curve_equals_models_fitted_for_fewer_trees(data, rows):
@@ -155,7 +173,10 @@ def test_run_log(workspace):
     workspace.runs.append(parent)
     workspace.runs.append(Run("trial", {}, {"auc": None}, parent.run_id))
     logged = workspace.runs.read().orderBy("recorded_at").select("name", "parent_id", "params", "metrics")
-    assert logged.collect() == [("search", None, {"depth": "3"}, {"auc": 0.75}), ("trial", parent.run_id, {}, {"auc": None})]
+    assert logged.collect() == [
+        ("search", None, {"depth": "3"}, {"auc": 0.75}),
+        ("trial", parent.run_id, {}, {"auc": None}),
+    ]
 
 
 def test_model_explanations_add_up(model, rows):

@@ -15,7 +15,8 @@ AS_OF = date(2025, 4, 29)
 
 
 def test_types_are_normalised_without_failing(spark):
-    rows = spark.createDataFrame([("2025-01-01T10:00:00", True, "0742"), ("soon", None, "x")], "ts string, label boolean, mcc string")
+    texts = [("2025-01-01T10:00:00", True, "0742"), ("soon", None, "x")]
+    rows = spark.createDataFrame(texts, "ts string, label boolean, mcc string")
     typed = cleaning.normalize_types(rows, StructType.fromDDL("ts timestamp, label int"))
     assert typed.collect() == [(datetime(2025, 1, 1, 10), 1, "0742"), (None, None, "x")]
 
@@ -30,7 +31,8 @@ def test_own_quality_rules(spark):
 def test_samples_nest_and_ignore_the_layout(spark):
     rows = spark.range(2000).selectExpr("id AS transaction_id")
     half = set(tuples(sampling.sample_rows(rows, 0.5)))
-    assert set(tuples(sampling.sample_rows(rows, 0.1))) < half == set(tuples(sampling.sample_rows(rows.repartition(5), 0.5)))
+    assert set(tuples(sampling.sample_rows(rows, 0.1))) < half
+    assert half == set(tuples(sampling.sample_rows(rows.repartition(5), 0.5)))
     assert half != set(tuples(sampling.sample_rows(rows, 0.5, seed=1)))
     with pytest.raises(ValueError):
         sampling.sample_rows(rows, 50)

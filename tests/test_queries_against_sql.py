@@ -3,16 +3,15 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsieve.plans import all_queries, plain_sql
-from tests.support import assert_same_rows, duck
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, shuffling_spark, data_dir, awkward_dir):
+def results(request, spark, shuffling_spark, data_dir, awkward_dir, empty_dir):
     """Starts the selected queries a few at a time; on small tables each of them mostly waits."""
-    settings = {"standard": (spark, data_dir), "awkward": (shuffling_spark, awkward_dir)}
+    settings = {"standard": (spark, data_dir), "awkward": (shuffling_spark, awkward_dir), "empty": (spark, empty_dir)}
     queries = all_queries()
 
     def run(name, tables):
@@ -24,10 +23,7 @@ def results(request, spark, shuffling_spark, data_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["standard", "awkward"])
+@pytest.mark.parametrize("tables", ["standard", "awkward", "empty"])
 @pytest.mark.parametrize("name", plain_sql())
 def test_query_matches_its_sql(results, name, tables):
-    actual, folder = results[name, tables].result()
-    expected = duck(folder).sql(plain_sql()[name]).to_arrow_table()
-    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(actual, expected)
+    assert_matches_sql(*results[name, tables].result(), plain_sql()[name])

@@ -149,7 +149,8 @@ def test_recent_detection_summary(tables):
 
 def test_half_sample(tables):
     result = tables.run("half_sample")
-    assert_same_rows(result.drop("sampled"), tables.sql("SELECT transaction_id, amount, is_fraud FROM daily_transactions"))
+    payments = tables.sql("SELECT transaction_id, amount, is_fraud FROM daily_transactions")
+    assert_same_rows(result.drop("sampled"), payments)
     draws = set(tuples(result.select("transaction_id", "sampled")))
     assert len(dict(draws)) == len(draws)
     assert abs(sum(dict(draws).values()) - len(draws) / 2) <= 3 * sqrt(len(draws))
@@ -210,7 +211,9 @@ def test_relabel_and_compare_versions(tables):
     )
     assert (row.rows_v0, row.rows_v1, row.frauds_v0) == (rows, rows, frauds)
     assert (row.unlabelled_v0, row.unlabelled_v1, row.over_900_count) == (rows - labelled, 0, large)
-    copies = tables.sql("SELECT count(*) FROM web_transactions WHERE (amount > 900) IS NOT TRUE GROUP BY transaction_id")
+    copies = tables.sql(
+        "SELECT count(*) FROM web_transactions WHERE (amount > 900) IS NOT TRUE GROUP BY transaction_id"
+    )
     deviation = sqrt(0.03 * 0.97 * sum(count**2 for (count,) in copies))
     assert row.frauds_v1 >= large and abs(row.frauds_v1 - large - 0.03 * (rows - large)) <= 3 + 6 * deviation
 
@@ -220,7 +223,8 @@ def test_version_history(tables):
     copies, labels = Counter(key for key, _ in payments), dict(payments)
     expected = [(0, "WRITE", len(payments), 0, 0, 0, 0)]
     for version in (1, 2, 3):
-        batch = f"SELECT transaction_id, is_fraud FROM label_updates WHERE label_day = {30 * version} ORDER BY update_id"
+        day = 30 * version
+        batch = f"SELECT transaction_id, is_fraud FROM label_updates WHERE label_day = {day} ORDER BY update_id"
         reports = tables.sql(batch)
         known = {key: label for key, label in reports if key in labels}
         changed = sum(copies[key] for key, label in known.items() if label != labels[key])

@@ -15,7 +15,8 @@ LABELS = [1, 1, 0, 1, 0, 1, 1, 0, 0, 1]
 @pytest.fixture(scope="module")
 def log(spark):
     rows = [(number, at(days=2 * number), *row) for number, row in enumerate(zip(SCORES, AMOUNTS, LABELS))]
-    return spark.createDataFrame(rows, "transaction_id int, ts timestamp, score double, amount double, is_fraud int").cache()
+    schema = "transaction_id int, ts timestamp, score double, amount double, is_fraud int"
+    return spark.createDataFrame(rows, schema).cache()
 
 
 def test_headline_counts(log):
@@ -29,7 +30,8 @@ def test_thresholds_are_strict_and_unscored_fraud_stays_in_the_rates(log):
 
 
 def test_refunds_that_cancel_give_a_zero_rate(spark):
-    rows = spark.createDataFrame([(999.0, 0.1, 1), (1.0, 0.2, 1), (1.0, -0.3, 1)], "score double, amount double, is_fraud int")
+    frauds = [(999.0, 0.1, 1), (1.0, 0.2, 1), (1.0, -0.3, 1)]
+    rows = spark.createDataFrame(frauds, "score double, amount double, is_fraud int")
     assert monitoring.detection_report(rows, [800]).first().fraud_value_detection_rate == 0
 
 
@@ -71,9 +73,11 @@ def test_auc_weights_stand_for_copies(log):
 def test_an_empty_log(log):
     empty = log.where("transaction_id < 0")
     assert tuples(monitoring.headline_counts(empty)) == [(0,) * 5]
-    assert [row[1:] for row in tuples(monitoring.detection_report(empty).select(*monitoring.SWEEP_COLUMNS))] == [(0,) * 5] * 5
+    sweep = monitoring.detection_report(empty).select(*monitoring.SWEEP_COLUMNS)
+    assert [row[1:] for row in tuples(sweep)] == [(0,) * 5] * 5
     assert tuples(evaluation.confusion(empty)) == [(0,) * 7]
     assert tuples(evaluation.area_under_roc(empty)) == [(0, 0, None)]
     assert tuples(evaluation.decline_detection(empty)) == [(0, 0, None, 0, 0, 0, 0)]
-    for report in (monitoring.histogram, monitoring.daily_workload, evaluation.precision_recall, evaluation.weekly_thresholds):
+    listings = [monitoring.histogram, monitoring.daily_workload]
+    for report in (*listings, evaluation.precision_recall, evaluation.weekly_thresholds):
         assert report(empty).isEmpty()

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardsieve import cluster
@@ -34,7 +35,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_text_formats_lose_nothing(shuffling_spark, tmp_path):
     values = [*TEXTS, "\r", "#", "﻿", '""', "text"]
-    rows = [(value, at(microseconds=n), date(2025, 1, n + 1), n / 3, n % 2 == 0, value) for n, value in enumerate(values)]
+    rows = [
+        (value, at(microseconds=n), date(2025, 1, n + 1), n / 3, n % 2 == 0, value) for n, value in enumerate(values)
+    ]
     schema = "text string, ts timestamp, day date, number double, flag boolean, last string"
     table = shuffling_spark.createDataFrame([*rows, (None,) * 6], schema)
     text.write_csv(table, f"{tmp_path}/csv")
@@ -60,7 +63,7 @@ def test_writes_that_would_lose_data_are_refused(spark, tmp_path):
     folder = tmp_path / "with blank"
     stored = text.write_parquet(spark.range(3), str(folder))
     with pytest.raises(ValueError, match="read from it"):
-        text.write_parquet(stored.where("id > 0"), str(folder))
+        text.write_parquet(stored.where("id > 0"), str(folder), "overwrite")
     assert stored.count() == 3
     (folder / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="belongs to a stream"):
@@ -101,8 +104,9 @@ def test_replacing_dates_leaves_the_others(spark, tmp_path):
     replace_dates(rows, str(tmp_path), "day", [one, two, three])
     rerun = spark.createDataFrame([(two, 2)], rows.schema)
     assert_same_rows(replace_dates(rerun, str(tmp_path), "day", [two, three]), [(one, 1), (two, 2)])
-    with pytest.raises(ValueError):
-        replace_dates(rerun, str(tmp_path), "day", [one])
+    with pytest.raises(SparkRuntimeException, match="not to be replaced"):
+        replace_dates(rows, str(tmp_path), "day", [one])
+    assert_same_rows(replace_dates(rerun.limit(0), str(tmp_path), "day", [one]), [(two, 2)])
 
 
 def test_journal_counts_records_and_never_replaces_one(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_scores_land_once(spark, tmp_path, folder):
     feed.deliver(scored("a", 5, 1), scored("a", 5, 1))
     feed.deliver(scored("late", 0, "nan"))
     feed.drain()
-    assert_same_rows(spark.read.parquet(folder).select("transaction_id", "score"), [("a", 1.0), ("a", 1.0), ("late", None)])
+    landed = spark.read.parquet(folder).select("transaction_id", "score")
+    assert_same_rows(landed, [("a", 1.0), ("a", 1.0), ("late", None)])
 
 
 def test_json_files_are_picked_up_while_the_job_runs(spark, tmp_path, folder):
@@ -66,7 +67,8 @@ def test_json_files_are_picked_up_while_the_job_runs(spark, tmp_path, folder):
     running = landing.land_web_feed(stream_lines(spark, str(inbox)), folder, every="100 milliseconds")
     try:
         # The second line of the first file is cut off on purpose.
-        for name, lines in (("old", '{"transaction_id": "a"}\n{"trans'), ("new", '{"transaction_id": "b", "country": "UK"}')):
+        deliveries = {"old": '{"transaction_id": "a"}\n{"trans', "new": '{"transaction_id": "b", "country": "UK"}'}
+        for name, lines in deliveries.items():
             files.publish_text(spark, f"{inbox}/{name}.json", lines)
             deadline = time.monotonic() + 60
             while len(list(Path(folder).glob("_progress/commits/[0-9]*"))) < len(list(inbox.glob("*.json"))):
@@ -74,7 +76,8 @@ def test_json_files_are_picked_up_while_the_job_runs(spark, tmp_path, folder):
                 time.sleep(0.1)
     finally:
         running.stop()
-    assert_same_rows(landing.accepted_payments(spark, folder).select("transaction_id", "country"), [("a", None), ("b", "UK")])
+    accepted = landing.accepted_payments(spark, folder)
+    assert_same_rows(accepted.select("transaction_id", "country"), [("a", None), ("b", "UK")])
     assert tuples(landing.quarantined_lines(spark, folder)) == [("old.json", '{"trans', "malformed")]
 
 
@@ -83,7 +86,8 @@ def test_counts_survive_a_crash_between_their_two_reports(spark, tmp_path, folde
     feed.deliver({"channel": "online", "is_fraud": 1}, {"channel": None, "is_fraud": None})
     assert_same_rows(monitors.read_report(spark, folder, "labels"), [(1, 1), (None, 1)])
     feed.deliver_with_crash({"channel": "online", "is_fraud": 1}, {"channel": "instore", "is_fraud": 1})
-    assert tuples(monitors.read_report(spark, folder, "channels")) == [(None, None, 1), ("instore", 1, 1), ("online", 1, 2)]
+    channels = tuples(monitors.read_report(spark, folder, "channels"))
+    assert channels == [(None, None, 1), ("instore", 1, 1), ("online", 1, 2)]
     assert_same_rows(monitors.read_report(spark, folder, "labels"), [(1, 3), (None, 1)])
 
 

@@ -33,7 +33,8 @@ def cases(spark, data_dir):
 def test_shop_forest(spark, workspace, data_dir):
     scored = training.train_shop_forest(workspace, load(spark, data_dir, "web_transactions")).collect()
     (run,) = workspace.runs.read().collect()
-    assert run.metrics["training_accuracy"] == pytest.approx(sum(r.prediction == r.is_fraud for r in scored) / len(scored))
+    correct = sum(row.prediction == row.is_fraud for row in scored)
+    assert run.metrics["training_accuracy"] == pytest.approx(correct / len(scored))
     assert abs(sum(row.probability - row.is_fraud for row in scored)) < 0.01 * len(scored)
     assert pairwise_auc([(row.probability, row.is_fraud) for row in scored]) > 0.65
     assert (run.params["trees"], workspace.models.describe("shop_forest").run_id) == ("50", run.run_id)
@@ -55,7 +56,8 @@ def test_card_search(spark, workspace, card_payments):
     assert [int(row.trial_no) for row in exported] == [trial.trial_no for trial in best_first]
     parent, *children = sorted(workspace.runs.read().collect(), key=lambda run: run.parent_id is not None)
     assert [run.parent_id for run in children] == [workspace.models.describe("card_model").run_id] * 3
-    assert (parent.metrics["val_auc"], int(parent.params["num_leaves"])) == (best_first[0].val_auc, best_first[0].num_leaves)
+    assert parent.metrics["val_auc"] == best_first[0].val_auc
+    assert int(parent.params["num_leaves"]) == best_first[0].num_leaves
 
 
 def test_customer_search(spark, workspace, data_dir):
@@ -87,7 +89,8 @@ def test_scoring_a_table_by_model_name(workspace, cases):
 
 
 def test_champion_and_challenger(workspace, cases):
-    champion, challenger = training.challenge_champion(workspace, cases, CASE_FEATURES, "cases", Forest(10), SHORT).collect()
+    report = training.challenge_champion(workspace, cases, CASE_FEATURES, "cases", Forest(10), SHORT)
+    champion, challenger = report.collect()
     per_label = [row["count"] for row in usable_rows(cases, CASE_FEATURES).groupBy("is_fraud").count().collect()]
     held_out = sum(ceil(3 * count / 10) for count in per_label)
     assert champion[1:3] == challenger[1:3] == (sum(per_label) - held_out, held_out)
