@@ -15,7 +15,7 @@ from cardsieve.jobs.training import held_out_auc
 from cardsieve.models.model import SCORE_SCALE
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, fit_boosted, training_set
-from cardsieve.operators.card_features import MODEL_FEATURES
+from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES
 from cardsieve.operators.monitoring import THRESHOLDS
 from cardsieve.operators.sampling import train_and_test, with_stratified_split
 from cardsieve.sources.feeds import card_feed_schema, parse_card_feed
@@ -62,7 +62,7 @@ def prepare_release(
 
     later = with_stratified_split(payments.where(~early & F.isnotnull("is_fraud")), 0.2, params.seed)
     rows = card_training_rows(workspace, later, EARLY_FEATURES, keep=["split"])
-    data = training_set(rows, MODEL_FEATURES)
+    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS)
     model = fit_boosted(data, params, stop_early=True)
     cuts = F.percentile_approx("score", [1 - rate for rate in DECLINE_RATES])
     thresholds = model.score(train_and_test(rows)[1]).agg(cuts).first()[0] or map(float, THRESHOLDS)

@@ -17,7 +17,7 @@ from cardsieve.models.registry import Choice, ModelVersion
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, Forest, TrainingSet, fit_boosted, fit_forest, training_set, usable_rows
 from cardsieve.operators import evaluation
-from cardsieve.operators.card_features import MODEL_FEATURES, complete_payments
+from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, complete_payments
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
 from cardsieve.operators.sampling import in_sample, train_and_test, with_stratified_split
@@ -86,7 +86,7 @@ def train_card_booster(
     the logged figures overstate live quality. ``jobs.detection`` trains without that leak.
     """
     rows = _split_card_rows(workspace, payments, feature_table, params.seed)
-    data = training_set(rows, MODEL_FEATURES, for_subsampling=params.subsample < 1)
+    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=params.subsample < 1)
     model = fit_boosted(data, params, stop_early=True)
     scored = model.score(rows)
     metrics = {
@@ -115,7 +115,8 @@ def tune_card_booster(
 ) -> DataFrame:
     """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
     rows = _split_card_rows(workspace, payments, feature_table, base.seed)
-    data = training_set(rows, MODEL_FEATURES, for_subsampling="subsample" in space or base.subsample < 1)
+    subsampled = "subsample" in space or base.subsample < 1
+    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=subsampled)
     search = tuning.random_search(
         data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base, stop_early=True
     )

@@ -1,7 +1,7 @@
 """A trained fraud model: its inputs and its trees."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,13 +31,20 @@ SCORE_SCALE = 1000
 
 @dataclass(frozen=True)
 class Inputs:
-    """The feature columns of a model in order, and the categories of the categorical ones."""
+    """The feature columns of a model in order, and how to read them.
+
+    ``categories`` lists the values of each categorical feature. ``defaults`` has the value that stands in
+    for a numeric feature that may be missing. Both are saved with the model, so every scorer reads rows alike.
+    """
 
     features: list[str]
     categories: dict[str, list[str]]
+    defaults: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()) -> "Inputs":
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], categorical: Sequence[str], defaults: Mapping[str, float]
+    ) -> "Inputs":
         kinds = feature_kinds(rows, features, categorical)
         categories = {name: [] for name, kind in kinds.items() if kind == "categorical"}
         if categories:
@@ -45,7 +52,7 @@ class Inputs:
             frequent = top_per_key(counts, "feature", [F.desc("count"), "value"], MAX_BINS - 1, "place")
             for name, value in sorted(frequent.select("feature", "value").collect()):
                 categories[name].append(value)
-        return cls(list(features), categories)
+        return cls(list(features), categories, dict(defaults))
 
     def require_columns(self, rows: DataFrame) -> None:
         """Refuse a table that lacks a feature or has text where the model was trained on numbers."""
@@ -58,23 +65,27 @@ class Inputs:
             raise ValueError(f"the feature columns {', '.join(texts)} must be numeric")
 
     def complete(self) -> Column:
-        """Whether a row has every feature."""
+        """Whether a row has every feature that has no default."""
         return all_of(
             F.isnotnull(name if name in self.categories else without_nan(F.col(name).cast("double")))
             for name in self.features
+            if name not in self.defaults
         )
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector."""
         self.require_columns(rows)
-        coded, codes = rows, {name: f"_code_{name}" for name in self.categories}
-        if codes:
-            coded = StringIndexerModel.from_arrays_of_labels(
-                list(self.categories.values()), list(codes), list(codes.values()), handleInvalid="keep"
-            ).transform(rows)
-        columns = [codes.get(name, name) for name in self.features]
+        read_as = {name: f"_input_{name}" for name in (*self.categories, *self.defaults)}
+        prepared = rows.withColumns(
+            {read_as[name]: F.coalesce(without_nan(name), F.lit(value)) for name, value in self.defaults.items()}
+        )
+        if self.categories:
+            names, labels = list(self.categories), list(self.categories.values())
+            codes = [read_as[name] for name in names]
+            prepared = StringIndexerModel.from_arrays_of_labels(labels, names, codes, "keep").transform(prepared)
+        columns = [read_as.get(name, name) for name in self.features]
         assembler = VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep")
-        return assembler.transform(coded).drop(*codes.values())
+        return assembler.transform(prepared).drop(*read_as.values())
 
 
 def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Random forests and gradient-boosted trees, fitted by MLlib on all rows where they lie."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -84,10 +84,16 @@ def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def training_set(
-    rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = (), for_subsampling: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    categorical: Sequence[str] = (),
+    defaults: Mapping[str, float] | None = None,
+    for_subsampling: bool = False,
 ) -> TrainingSet:
     """Prepare the usable rows for fitting. If there is a ``split`` column, its 'test' rows are held out.
 
+    ``defaults`` stand in for missing values of the features they name, in training and in scoring.
+
     A subsample or bootstrap takes a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
     of weight w into about the square root of w pieces, so that a tree sees a share of its payments.
     """
@@ -95,7 +101,7 @@ def training_set(
     keys = [*features, "is_fraud", "held_out"]
     pieces = f"IF(held_out, 1, least(floor(sqrt(weight)), {MAX_PIECES}))" if for_subsampling else "1"
     weighted = materialize(
-        usable_rows(rows, features)
+        usable_rows(rows.fillna(dict(defaults)) if defaults else rows, features)
         .withColumn("held_out", held_out)
         .groupBy(*keys)
         .agg(F.count("*").alias("weight"))
@@ -107,7 +113,7 @@ def training_set(
     ).first()
     if not train_weight:
         raise ValueError("there are no labelled rows with all features to train on")
-    inputs = Inputs.fit(weighted.where("NOT held_out"), features, categorical)
+    inputs = Inputs.fit(weighted.where("NOT held_out"), features, categorical, defaults or {})
     # A fixed placement and order makes the fit independent of how the input happened to be stored.
     tasks = _tasks(rows, count)
     arranged = weighted.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece").drop("piece")

@@ -28,6 +28,9 @@ MODEL_FEATURES = (
     "avg_amount_60d",
 )
 
+# A card or category without any label has no fraud ratio. The model reads that as no known fraud.
+MODEL_DEFAULTS = {"fraud_ratio": 0.0, "fraud_ratio_per_mcc": 0.0}
+
 # A percentile of n values is off by at most n / PERCENTILE_ACCURACY places.
 PERCENTILE_ACCURACY = 2500
 

@@ -13,10 +13,7 @@ UNKNOWN_CATEGORY = "Unknown"
 def with_dimensions(
     payments: DataFrame, cards: DataFrame, cardholders: DataFrame, cities: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Add the card as issued, the customer, home and city coordinates and the category name.
-
-    No lookup adds or removes a payment. Cities are joined to customers first, which is the smaller table.
-    """
+    """Add the card as issued, the customer, home and city coordinates and the category name to each payment."""
     people = cardholders.selectExpr(
         "customer_id",
         "first_name AS customer_first_name",
@@ -28,13 +25,14 @@ def with_dimensions(
     )
     dimensions = {
         "card_id": cards.selectExpr("card_id", "card_type AS issued_card_type"),
-        "customer_id": lookup(people, cities.selectExpr("city", "lat AS city_lat", "lon AS city_lon"), "city"),
+        "customer_id": people,
         "mcc": categories.select("mcc", "merchant_category"),
     }
     widened = payments
     for key, dimension in dimensions.items():
         widened = lookup(widened, dimension, key, key_source=payments)
-    return widened.withColumn("merchant_category", F.coalesce("merchant_category", F.lit(UNKNOWN_CATEGORY)))
+    located = lookup(widened, cities.selectExpr("city", "lat AS city_lat", "lon AS city_lon"), "city")
+    return located.withColumn("merchant_category", F.coalesce("merchant_category", F.lit(UNKNOWN_CATEGORY)))
 
 
 def payment_details(payments: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -61,6 +61,15 @@ def test_neighbours_across_many_cells_equal_brute_force(shuffling_spark):
     assert {row.transaction_id: row.neighbors for row in found} == expected | {"incomplete": []}
 
 
+def test_slack_misses_few_true_neighbours_even_with_tiny_cells(spark):
+    points = np.random.default_rng(2).normal(size=(1500, 3))
+    table = spark.createDataFrame([(n, *point) for n, point in enumerate(points.tolist())], ["transaction_id", *"xyz"])
+    tenth = np.sort(kdtree.length(points - points[:, None]), axis=1)[:, 10]
+    found = with_neighbors(table, table, list("xyz"), slack=0.5, cell_rows=50).collect()
+    true = [neighbor.distance <= tenth[row.transaction_id] for row in found for neighbor in row.neighbors]
+    assert len(true) == 10 * len(points) and np.mean(true) > 0.95
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_small_table_lists_all_others(spark, size):
     table = spark.range(size).selectExpr("id AS transaction_id", "id AS x")

@@ -69,6 +69,16 @@ def test_rows_without_a_feature_are_kept_unscored(model, rows):
     assert scored[-4].scorable and scored[-4].score == 1000 * scored[-4].probability
 
 
+def test_a_default_stands_in_for_a_missing_feature_also_after_saving(workspace, rows):
+    data = training_set(rows, FEATURES, defaults={"x": 0.95})
+    assert data.train_weight == 2002
+    workspace.models.register("planted", fit_boosted(data, replace(PARAMS, rounds=2)))
+    model, incomplete = workspace.models.load("planted"), rows.where("transaction_id IN (-1, -2)")
+    scored = model.score(incomplete)
+    assert scored.where("scorable AND x IS NULL").count() == 1
+    assert_same_rows(scored.drop("x"), model.score(incomplete.withColumn("x", F.lit(0.95))).drop("x"))
+
+
 def test_input_that_does_not_match_the_model_is_refused(model, rows):
     with pytest.raises(ValueError, match="lacks the feature columns x"):
         model.score(rows.drop("x"))

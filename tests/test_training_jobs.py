@@ -46,6 +46,8 @@ def test_card_booster(workspace, card_payments):
     assert_same_rows(*(table.select("transaction_id", "is_fraud") for table in (scored, labelled)))
     auc = pairwise_auc(tuples(scored.where("split = 'test'").select("probability", "is_fraud")))
     assert auc > 0.7 and workspace.runs.read().first().metrics["test_auc"] == pytest.approx(auc)
+    never_labelled = workspace.features.read("card_features").where("fraud_ratio IS NULL")
+    assert {row.scorable for row in workspace.models.load("card_model").score(never_labelled).collect()} == {True}
 
 
 def test_card_search(spark, workspace, card_payments):
