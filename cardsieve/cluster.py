@@ -82,6 +82,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= min(ONE_TASK_BYTES, _broadcast_limit(rows.sparkSession))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks ``rows`` are worth, up to the number of shuffle partitions."""
+    return min(_estimated_bytes(rows) // ONE_TASK_BYTES + 1, shuffle_partitions(rows.sparkSession))
+
+
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Store a summary of a large table, so that its true size decides how it is joined.
 

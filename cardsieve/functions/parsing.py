@@ -1,10 +1,10 @@
 """Strict readers for text from outside. What does not parse becomes null and never fails a job."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType, TimestampType
 
 from cardsieve.functions.columns import ColumnOrName, as_column
 
@@ -68,28 +68,27 @@ def csv_value(field: ColumnOrName) -> Column:
     return F.when(field.startswith('"'), F.when(length > 2, unquoted)).when(length > 0, field)
 
 
-def json_object(line: ColumnOrName, keys: Iterable[str]) -> Column:
-    """The given keys of a line as a struct of variants, or null unless the line is exactly one JSON object.
+def json_object(line: ColumnOrName, keys: Mapping[str, DataType]) -> Column:
+    """The given keys of a line as a struct for ``json_value``, or null unless the line is exactly one JSON object.
 
     Spark stops reading after the first JSON value and ignores what follows. The line is therefore read as
     the first element of an array that ends in the line's hash; trailing text displaces or breaks that end.
     """
-    seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{key}` variant" for key in [*keys, "_seal"])
-    parsed = F.from_json(sealed, f"array<struct<{fields}>>", STRICT_JSON)
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    # Only a variant tells the number 1 from the text "1".
+    fields = [f"`{key}` {'variant' if isinstance(kind, NumericType) else 'string'}" for key, kind in keys.items()]
+    parsed = F.from_json(sealed, f"array<struct<{', '.join(fields)}, _seal string>>", STRICT_JSON)
 
     def first_if_sealed(items: Column) -> Column:
-        return F.when(F.get(items, 1)["_seal"].try_cast("bigint") == seal, F.get(items, 0))
+        return F.when(F.get(items, 1)["_seal"] == seal, F.get(items, 0))
 
     return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
 
 
 def json_value(value: Column, data_type: DataType) -> Column:
-    """A variant as a value of the given type. Numbers must be JSON numbers, and integers have no fraction."""
-    kind = F.schema_of_variant(value)
-    if isinstance(data_type, IntegralType):
-        return F.when(kind == "BIGINT", value.try_cast(data_type))
-    if isinstance(data_type, FractionalType):
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast(data_type))
-    return parse_as(value.try_cast("string"), data_type)
+    """A field of ``json_object`` in its type. Numbers must be JSON numbers, and integers have no fraction."""
+    if not isinstance(data_type, NumericType):
+        return parse_as(value, data_type)
+    accepted = "^BIGINT" if isinstance(data_type, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
+    return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(data_type))

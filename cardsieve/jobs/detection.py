@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.jobs.features import CARD_FEATURES, card_training_rows, publish_card_features
-from cardsieve.jobs.training import held_out_auc
+from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
+from cardsieve.jobs.training import CardFit, fit_card_booster
 from cardsieve.models.model import SCORE_SCALE
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, fit_boosted, training_set
-from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES
+from cardsieve.models.training import Boosting
 from cardsieve.operators.monitoring import THRESHOLDS
-from cardsieve.operators.sampling import train_and_test, with_stratified_split
+from cardsieve.operators.sampling import train_and_test
 from cardsieve.sources.feeds import card_feed_schema, parse_card_feed
 from cardsieve.streaming.monitors import read_report, watch_detection
 from cardsieve.streaming.scoring import score_payments
@@ -40,6 +39,12 @@ def in_earliest(payments: DataFrame, share: float) -> Column:
     return F.isnotnull("ts") & (F.col("ts") <= F.timestamp_micros(F.lit(end)))
 
 
+def _alert_thresholds(fit: CardFit, features: DataFrame) -> list[float]:
+    scored = fit.model.with_looked_up_probability(train_and_test(fit.payments)[1], features, "card_number")
+    cuts = F.percentile_approx(F.col("probability") * SCORE_SCALE, [1 - rate for rate in DECLINE_RATES])
+    return sorted(set(scored.agg(cuts).first()[0] or map(float, THRESHOLDS)))
+
+
 def prepare_release(
     workspace: Workspace, raw_lines: DataFrame, history: DataFrame, release: int = 1, params: Boosting = Boosting()
 ) -> None:
@@ -58,19 +63,13 @@ def prepare_release(
     payments = table.read(stored.version)
     early = in_earliest(payments, 0.5)
     publish_card_features(workspace, payments, CARD_FEATURES, step)
-    publish_card_features(workspace, payments.where(early), EARLY_FEATURES, step)
-
-    later = with_stratified_split(payments.where(~early & F.isnotnull("is_fraud")), 0.2, params.seed)
-    rows = card_training_rows(workspace, later, EARLY_FEATURES, keep=["split"])
-    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS)
-    model = fit_boosted(data, params, stop_early=True)
-    cuts = F.percentile_approx("score", [1 - rate for rate in DECLINE_RATES])
-    thresholds = model.score(train_and_test(rows)[1]).agg(cuts).first()[0] or map(float, THRESHOLDS)
+    early_features = publish_card_features(workspace, payments.where(early), EARLY_FEATURES, step)
 
-    settings = asdict(params) | {"data_version": stored.version}
-    run = Run(MODEL, settings, {"test_auc": held_out_auc(model, data)})
+    fit = fit_card_booster(workspace, payments.where(~early), params, EARLY_FEATURES)
+    thresholds = _alert_thresholds(fit, early_features)
+    run = Run(MODEL, asdict(params) | {"data_version": stored.version}, fit.metrics)
     workspace.runs.append(run)
-    workspace.models.register(MODEL, model, run.run_id, release=release, thresholds=sorted(set(thresholds)))
+    workspace.models.register(MODEL, fit.model, run.run_id, release=release, thresholds=thresholds)
 
 
 def _monitor_folder(workspace: Workspace) -> str:

@@ -30,12 +30,9 @@ def publish_card_features(
     return workspace.features.read(name)
 
 
-def card_training_rows(
-    workspace: Workspace, payments: DataFrame, name: str = CARD_FEATURES, keep: Sequence[str] = ()
-) -> DataFrame:
+def card_training_rows(workspace: Workspace, payments: DataFrame, name: str = CARD_FEATURES) -> DataFrame:
     """The label and the card's published features for each complete, labelled payment, without the card number."""
-    labelled = card_features.complete_payments(payments).where("is_fraud IS NOT NULL")
-    labels = labelled.select(*keep, "is_fraud", "card_number")
+    labels = card_features.labelled_payments(payments).select("is_fraud", "card_number")
     return workspace.features.attach(labels, {name: card_features.MODEL_FEATURES}).drop("card_number")
 
 

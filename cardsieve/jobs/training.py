@@ -1,23 +1,23 @@
 """Training, tuning and comparing models. Every job logs its runs and registers the model it ends with."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize, side_by_side
-from cardsieve.jobs.features import CARD_FEATURES, card_training_rows, write_customer_model_input
+from cardsieve.cluster import materialize, side_by_side, with_known_size
+from cardsieve.jobs.features import CARD_FEATURES, write_customer_model_input
 from cardsieve.jobs.reports import Tables, deliver
 from cardsieve.models import tuning
 from cardsieve.models.curves import learning_curve
-from cardsieve.models.model import VECTOR, FraudModel
+from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import Choice, ModelVersion
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, Forest, TrainingSet, fit_boosted, fit_forest, training_set, usable_rows
 from cardsieve.operators import evaluation
-from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, complete_payments
+from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, labelled_payments
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
 from cardsieve.operators.sampling import in_sample, train_and_test, with_stratified_split
@@ -41,12 +41,12 @@ def _auc(scored: DataFrame, weight: str | None = None) -> float | None:
     return evaluation.area_under_roc(scored, "probability", weight=weight).first().roc_auc
 
 
-def _accuracy(scored: DataFrame) -> float:
-    return evaluation.confusion(scored, "probability", 0.5).first().accuracy
+def _accuracy(scored: DataFrame, weight: str | None = None) -> float:
+    return evaluation.confusion(scored, "probability", 0.5, weight).first().accuracy
 
 
-def held_out_auc(model: FraudModel, data: TrainingSet) -> float | None:
-    return _auc(model.with_probability(data.rows.where("held_out").drop(VECTOR)), "weight")
+def _held_out_auc(model: FraudModel, data: TrainingSet) -> float | None:
+    return _auc(model.with_probability(data.holdout), "weight")
 
 
 def holdout_metrics(model: FraudModel, holdout: DataFrame, decline_rate: float = evaluation.DECLINE_RATE) -> Metrics:
@@ -67,10 +67,37 @@ def train_shop_forest(
     return scored
 
 
-def _split_card_rows(workspace: Workspace, payments: DataFrame, feature_table: str, seed: int) -> DataFrame:
-    """The card model's rows with a fifth held out. The split is drawn before the features are joined on."""
-    split = with_stratified_split(complete_payments(payments).where("is_fraud IS NOT NULL"), 0.2, seed)
-    return card_training_rows(workspace, split, feature_table, keep=["transaction_id", "split"])
+def _split_card_payments(payments: DataFrame, seed: int) -> DataFrame:
+    return with_stratified_split(labelled_payments(payments), 0.2, seed)
+
+
+def _card_training_set(workspace: Workspace, split: DataFrame, feature_table: str, subsampled: bool) -> TrainingSet:
+    """All payments of a card have the same features, so they are counted before these are looked up."""
+    counted = with_known_size(split.groupBy("card_number", "is_fraud", "split").agg(F.count("*").alias("weight")))
+    rows = workspace.features.attach(counted, {feature_table: MODEL_FEATURES})
+    return training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=subsampled)
+
+
+@dataclass(frozen=True)
+class CardFit:
+    """A card model, its figures on the holdout, and the ``payments`` it was given with their ``split``."""
+
+    model: FraudModel
+    metrics: Metrics
+    payments: DataFrame
+
+
+def fit_card_booster(workspace: Workspace, payments: DataFrame, params: Boosting, feature_table: str) -> CardFit:
+    """Fit on published card features with a fifth of the labelled payments held out, stopping early."""
+    split = _split_card_payments(payments, params.seed)
+    data = _card_training_set(workspace, split, feature_table, params.subsample < 1)
+    model = fit_boosted(data, params, stop_early=True)
+    metrics = {
+        "test_auc": _held_out_auc(model, data),
+        "test_accuracy": _accuracy(model.with_probability(data.holdout), "weight"),
+        "rounds_kept": model.trees.getNumTrees,
+    }
+    return CardFit(model, metrics, split)
 
 
 def train_card_booster(
@@ -79,23 +106,15 @@ def train_card_booster(
     name: str = "card_model",
     params: Boosting = Boosting(),
     feature_table: str = CARD_FEATURES,
-) -> DataFrame:
-    """Train on published card features, stopping early, and return the labelled payments scored.
+) -> CardFit:
+    """Fit the card model, log the run and register the model.
 
     If the features were built from these same payments, their fraud ratios contain the held-out labels and
     the logged figures overstate live quality. ``jobs.detection`` trains without that leak.
     """
-    rows = _split_card_rows(workspace, payments, feature_table, params.seed)
-    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=params.subsample < 1)
-    model = fit_boosted(data, params, stop_early=True)
-    scored = model.score(rows)
-    metrics = {
-        "test_auc": held_out_auc(model, data),
-        "test_accuracy": _accuracy(train_and_test(scored)[1]),
-        "rounds_kept": model.trees.getNumTrees,
-    }
-    _keep(workspace, name, model, Run(name, asdict(params), metrics))
-    return scored
+    fit = fit_card_booster(workspace, payments, params, feature_table)
+    _keep(workspace, name, fit.model, Run(name, asdict(params), fit.metrics))
+    return fit
 
 
 def _search_runs(name: str, search: tuning.Search) -> list[Run]:
@@ -114,11 +133,10 @@ def tune_card_booster(
     feature_table: str = CARD_FEATURES,
 ) -> DataFrame:
     """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
-    rows = _split_card_rows(workspace, payments, feature_table, base.seed)
     subsampled = "subsample" in space or base.subsample < 1
-    data = training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=subsampled)
+    data = _card_training_set(workspace, _split_card_payments(payments, base.seed), feature_table, subsampled)
     search = tuning.random_search(
-        data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base, stop_early=True
+        data, space, trials, lambda model: {"val_auc": _held_out_auc(model, data)}, "val_auc", base, stop_early=True
     )
     _keep(workspace, name, search.best.model, *_search_runs(name, search))
     report = search.report(workspace.spark, data.total_weight)

@@ -13,9 +13,10 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import all_of
+from cardsieve.functions.columns import Names, all_of, as_names
 from cardsieve.functions.numbers import without_nan
 from cardsieve.operators.encoding import category_values, feature_kinds
+from cardsieve.operators.joins import lookup
 from cardsieve.operators.ordering import top_per_key
 
 VECTOR = "_features"
@@ -29,6 +30,11 @@ MAX_BINS = 255
 SCORE_SCALE = 1000
 
 
+def prediction(probability: str = "probability") -> Column:
+    """1 where fraud is more likely than not, else 0."""
+    return (F.col(probability) > 0.5).cast("int")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The feature columns of a model in order, and how to read them.
@@ -116,13 +122,23 @@ class FraudModel:
         output = vector_to_array(F.col(OUTPUT))[1] if self.kind == "boosted" else F.col(OUTPUT)
         return predicted.withColumn(name, F.when(self.inputs.complete(), output)).drop(VECTOR, OUTPUT)
 
+    def with_looked_up_probability(
+        self, rows: DataFrame, features: DataFrame, keys: Names, name: str = "probability"
+    ) -> DataFrame:
+        """Add ``has_features`` and the fraud probability to rows whose inputs all come from a feature table.
+
+        The table is scored and then joined, so a card costs one scoring however many payments it has.
+        """
+        scores = self.with_probability(features, name).select(*as_names(keys), F.lit(True).alias("has_features"), name)
+        return lookup(rows, scores, keys).select(*rows.columns, F.isnotnull("has_features").alias("has_features"), name)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``scorable``, ``probability``, ``score`` (0 to 1000) and ``prediction`` (1 above one half)."""
         return self.with_probability(rows).withColumns(
             {
                 "scorable": self.inputs.complete(),
                 "score": F.col("probability") * SCORE_SCALE,
-                "prediction": (F.col("probability") > 0.5).cast("int"),
+                "prediction": prediction(),
             }
         )
 

@@ -72,6 +72,11 @@ class TrainingSet:
     def total_weight(self) -> int:
         return self.train_weight + self.test_weight
 
+    @property
+    def holdout(self) -> DataFrame:
+        """The held-out rows, ready to be scored."""
+        return self.rows.where("held_out").drop(VECTOR)
+
 
 def _tasks(rows: DataFrame, count: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -90,9 +95,10 @@ def training_set(
     defaults: Mapping[str, float] | None = None,
     for_subsampling: bool = False,
 ) -> TrainingSet:
-    """Prepare the usable rows for fitting. If there is a ``split`` column, its 'test' rows are held out.
+    """Prepare the usable rows for fitting.
 
-    ``defaults`` stand in for missing values of the features they name, in training and in scoring.
+    If there is a ``split`` column, its 'test' rows are held out; a ``weight`` column says how often each row
+    counts. ``defaults`` stand in for missing values of the features they name, in training and in scoring.
 
     A subsample or bootstrap takes a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
     of weight w into about the square root of w pieces, so that a tree sees a share of its payments.
@@ -104,7 +110,7 @@ def training_set(
         usable_rows(rows.fillna(dict(defaults)) if defaults else rows, features)
         .withColumn("held_out", held_out)
         .groupBy(*keys)
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("weight" if "weight" in rows.columns else F.lit(1)).alias("weight"))
         .selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
         .withColumn("weight", F.expr(f"(weight + piece) DIV {pieces}"))
     )

@@ -40,6 +40,11 @@ def complete_payments(payments: DataFrame) -> DataFrame:
     return payments.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
 
 
+def labelled_payments(payments: DataFrame) -> DataFrame:
+    """The complete payments that a model can learn from."""
+    return complete_payments(payments).where("is_fraud IS NOT NULL")
+
+
 def category_rates(payments: DataFrame, category: str = "mcc") -> DataFrame:
     """Frauds over payments per category. Unlabelled payments stay in the denominator."""
     counts = payments.groupBy(category).agg(F.count("*").alias("tx_count"), F.sum("is_fraud").alias("fraud_count"))

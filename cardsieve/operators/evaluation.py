@@ -26,25 +26,29 @@ def labelled_scores(log: DataFrame, score: str = "score") -> DataFrame:
     return scored_only(log, score).where("is_fraud IS NOT NULL")
 
 
+def _count(condition: str, weight: str | None = None) -> Column:
+    return F.expr(f"coalesce(sum({weight or 1}) FILTER (WHERE {condition}), 0)")
+
+
 def _class_counts(weight: str | None = None) -> dict[str, Column]:
-    return {
-        "frauds": F.expr(f"sum(IF(is_fraud = 1, {weight or 1}, 0))"),
-        "genuine": F.expr(f"sum(IF(is_fraud = 0, {weight or 1}, 0))"),
-    }
+    return {"frauds": _count("is_fraud = 1", weight), "genuine": _count("is_fraud = 0", weight)}
 
 
 def _fraud_cents() -> Column:
     return or_zero(F.sum(F.when(F.col("is_fraud") == 1, cents("amount"))))
 
 
-def confusion(log: DataFrame, score: str = "score", cutoff: float = 500) -> DataFrame:
-    """Confusion counts, accuracy, precision and recall when scores above ``cutoff`` predict fraud."""
-    predicted = labelled_scores(log, score).select((F.col(score) > cutoff).alias("alert"), "is_fraud")
-    counts = predicted.selectExpr(
-        "count_if(alert AND is_fraud = 1) AS true_positives",
-        "count_if(alert AND is_fraud = 0) AS false_positives",
-        "count_if(NOT alert AND is_fraud = 0) AS true_negatives",
-        "count_if(NOT alert AND is_fraud = 1) AS false_negatives",
+def confusion(log: DataFrame, score: str = "score", cutoff: float = 500, weight: str | None = None) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall when scores above ``cutoff`` predict fraud.
+
+    ``weight`` names a column that says how often a row counts.
+    """
+    predicted = labelled_scores(log, score).withColumn("_alert", F.col(score) > cutoff)
+    counts = predicted.agg(
+        _count("_alert AND is_fraud = 1", weight).alias("true_positives"),
+        _count("_alert AND is_fraud = 0", weight).alias("false_positives"),
+        _count("NOT _alert AND is_fraud = 0", weight).alias("true_negatives"),
+        _count("NOT _alert AND is_fraud = 1", weight).alias("false_negatives"),
     )
     return counts.withColumns(
         {
@@ -105,7 +109,7 @@ def decline_detection(
     value = F.col(score)
     order = {"_falling": F.when(value > high, float("-inf")).when(value < low, float("inf")).otherwise(-value)}
     order |= {f"_{name}": F.when(value.between(low, high), F.col(name)) for name in ties}
-    measures = {"payments": F.count("*"), "frauds": _class_counts()["frauds"], "cents": _fraud_cents()}
+    measures = {"payments": F.count("*"), "frauds": _count("is_fraud = 1"), "cents": _fraud_cents()}
     steps = running_totals(rows.withColumns(order), list(order), measures)
 
     taken = steps.withColumn("taken", F.expr(f"greatest(0, least(payments, {declined}L - payments_before))"))

@@ -1,14 +1,15 @@
-"""Streaming jobs, replayed over the stored tables.
+"""Streaming jobs, run over the stored tables.
 
-Each query delivers a table in batches, stops and resumes its job between them, and returns the final result.
+Each query delivers a table to its job in several batches and returns the result after the last of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cardsieve.cluster import materialize
 from cardsieve.jobs import detection
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.jobs.training import train_card_booster
@@ -17,40 +18,45 @@ from cardsieve.operators.customer_features import feature_grid, window_features
 from cardsieve.operators.monitoring import MONITOR_COLUMNS, SWEEP_COLUMNS
 from cardsieve.plans import AS_OF
 from cardsieve.sources import catalog, feeds
-from cardsieve.sources.tables import load
-from cardsieve.sources.text import write_parquet
+from cardsieve.sources.tables import load, schema_of, table_path
 from cardsieve.streaming import landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, read_appended
-from cardsieve.streaming.sources import deal, replay, small_state_session, stream_table
+from cardsieve.streaming.sources import deal, replay, small_state_session, stream_stored, stream_table
 from cardsieve.workspace import Workspace
 
 SHOP_COLUMNS = ("transaction_id", "ts", "amount", "merchant_id", "channel", "is_fraud")
 
 
-def _replayed(rows: DataFrame, job: Callable[..., StreamingQuery], workspace: Workspace | None = None) -> str:
-    """Replay ``rows`` through a streaming job and return the folder with its results."""
-    workspace = workspace or Workspace.scratch(rows.sparkSession)
-    replay(rows, workspace.path("inbox"), partial(job, folder=workspace.path("results"), every=DRAIN))
-    return workspace.path("results")
+def _stream(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()) -> DataFrame:
+    declared = schema_of(table)
+    schema = StructType([declared[name] for name in columns or declared.names])
+    return stream_stored(spark, table_path(data_dir, table), schema, Workspace.scratch(spark).path("batches"))
+
+
+def _results_folder(spark: SparkSession) -> str:
+    return Workspace.scratch(spark).path("results")
 
 
 def land_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score log as landed from a stream: every row exactly once, across restarts."""
-    scores = load(spark, data_dir, "scored_transactions")
-    return spark.read.schema(scores.schema).parquet(_replayed(scores, landing.land_scores))
+    """The score log as landed by a job that is stopped between batches: every row exactly once."""
+    scores, workspace = load(spark, data_dir, "scored_transactions"), Workspace.scratch(spark)
+    folder = workspace.path("scores")
+    replay(scores, workspace.path("inbox"), partial(landing.land_scores, folder=folder, every=DRAIN))
+    return spark.read.schema(scores.schema).parquet(folder)
 
 
 def ingest_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the shop's JSON feed as landed: typed if it was accepted, with a status if not."""
-    lines = feeds.load_feed(spark, data_dir, "web_json")
-    landed = spark.read.schema(feeds.parse_web_feed(lines).schema).parquet(_replayed(lines, landing.land_web_feed))
-    return landed.select("line_id", "status", *feeds.WEB_FEED_COLUMNS)
+    lines, folder = _stream(spark, data_dir, "feed_lines").where("feed = 'web_json'"), _results_folder(spark)
+    landing.land_web_feed(lines, folder, DRAIN).awaitTermination()
+    shown = StructType([*StructType.fromDDL("line_id bigint, status string"), *feeds.web_feed_schema()])
+    return spark.read.schema(shown).parquet(folder).select(*shown.names)
 
 
 def live_high_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop payments with the high-amount feature, added as they arrive."""
-    payments = load(spark, data_dir, "web_transactions").select(*SHOP_COLUMNS)
-    folder = _replayed(payments, landing.land_payment_features)
+    payments, folder = _stream(spark, data_dir, "web_transactions", SHOP_COLUMNS), _results_folder(spark)
+    landing.land_payment_features(payments, folder, DRAIN).awaitTermination()
     return spark.read.schema(with_high_amount(payments).schema).parquet(folder)
 
 
@@ -77,20 +83,23 @@ def live_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live histogram of the amounts of shop payments."""
-    payments = load(small_state_session(spark), data_dir, "web_transactions").select(*SHOP_COLUMNS)
-    folder = _replayed(payments, monitors.watch_amounts, Workspace.scratch(spark))
+    payments = _stream(small_state_session(spark), data_dir, "web_transactions", ["amount"])
+    folder = _results_folder(spark)
+    monitors.watch_amounts(payments, folder, DRAIN).awaitTermination()
     return monitors.read_report(spark, folder, "histogram")
 
 
 def live_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, missed frauds and detection by threshold over everything a score stream has delivered."""
-    folder = _replayed(load(spark, data_dir, "scored_transactions"), monitors.watch_detection)
+    scores, folder = _stream(spark, data_dir, "scored_transactions"), _results_folder(spark)
+    monitors.watch_detection(scores, folder, every=DRAIN).awaitTermination()
     return monitors.read_report(spark, folder, "detection").select(*MONITOR_COLUMNS)
 
 
 def live_recent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection figures over the newest 1,000 payments of a score stream."""
-    folder = _replayed(load(spark, data_dir, "scored_transactions"), monitors.watch_recent_detection)
+    scores, folder = _stream(spark, data_dir, "scored_transactions"), _results_folder(spark)
+    monitors.watch_recent_detection(scores, folder, every=DRAIN).awaitTermination()
     return monitors.read_report(spark, folder, "detection").select(
         "total_count",
         "fraud_count",
@@ -103,10 +112,10 @@ def live_recent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per card, kept up from a stream of its payments."""
-    payments = load(spark, data_dir, "card_transactions").select(
-        "transaction_id", "card_number", "ts", "amount", "mcc", "merchant_name", "is_fraud"
-    )
-    return monitors.read_report(spark, _replayed(payments, monitors.watch_cards), "cards").select(
+    columns = ["card_number", "ts", "amount", "mcc", "merchant_name", "is_fraud"]
+    payments, folder = _stream(spark, data_dir, "card_transactions", columns), _results_folder(spark)
+    monitors.watch_cards(payments, folder, DRAIN).awaitTermination()
+    return monitors.read_report(spark, folder, "cards").select(
         "card_number",
         "transaction_count",
         "avg_amount",
@@ -118,22 +127,20 @@ def live_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored payments after a stream of label reports, out of order, has been merged into them."""
-    workspace = Workspace.scratch(spark)
-    table = workspace.table("payments")
+    """Stored payments after a stream of label reports, in any order, has been merged into them."""
+    table = Workspace.scratch(spark).table("payments")
     landing.store_for_label_reports(table, load(spark, data_dir, "daily_transactions"))
-    merge = partial(landing.merge_label_reports, table=table, every=DRAIN)
-    replay(load(spark, data_dir, "label_updates"), workspace.path("inbox"), merge)
+    landing.merge_label_reports(_stream(spark, data_dir, "label_updates"), table, DRAIN).awaitTermination()
     return table.read().select("transaction_id", "amount", "is_fraud", *landing.REPORT_ORDER)
 
 
 def live_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each high score on a stream, with the customer's 30-day spending."""
-    payments, workspace = load(spark, data_dir, "daily_transactions"), Workspace.scratch(spark)
-    spending = window_features(payments, AS_OF, feature_grid([30], ["tx_count", "avg_amount"]))
-    stored = write_parquet(spending, workspace.path("spending"))
-    alert = partial(scoring.raise_alerts, payments=payments, customer_features=stored)
-    return read_appended(spark, _replayed(load(spark, data_dir, "scored_transactions"), alert, workspace))
+    payments = load(spark, data_dir, "daily_transactions")
+    spending = materialize(window_features(payments, AS_OF, feature_grid([30], ["tx_count", "avg_amount"])))
+    scores, folder = _stream(spark, data_dir, "scored_transactions"), _results_folder(spark)
+    scoring.raise_alerts(scores, payments, spending, folder, every=DRAIN).awaitTermination()
+    return read_appended(spark, folder)
 
 
 def live_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +148,10 @@ def live_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, workspace = load(spark, data_dir, "card_transactions"), Workspace.scratch(spark)
     publish_card_features(workspace, payments)
     train_card_booster(workspace, payments, "card_model")
-    score = partial(scoring.score_payments, workspace=workspace, model_name="card_model", feature_table=CARD_FEATURES)
-    arrivals = payments.select("transaction_id", "card_number", "amount", "merchant_name")
-    return read_appended(spark, _replayed(arrivals, score, workspace)).drop("model_version")
+    columns = ["transaction_id", "card_number", "amount", "merchant_name"]
+    arrivals, folder = _stream(spark, data_dir, "card_transactions", columns), workspace.path("scored")
+    scoring.score_payments(arrivals, workspace, "card_model", CARD_FEATURES, folder, DRAIN).awaitTermination()
+    return read_appended(spark, folder).drop("model_version")
 
 
 def raw_to_live_detection(spark: SparkSession, data_dir: str) -> DataFrame:

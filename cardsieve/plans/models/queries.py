@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.jobs import training as jobs
-from cardsieve.jobs.features import publish_card_features
+from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.jobs.labels import store_label_versions
+from cardsieve.models.model import prediction
 from cardsieve.models.training import fit_boosted, training_set
 from cardsieve.models.tuning import CARD_SPACE
 from cardsieve.operators import trials
@@ -51,8 +52,10 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_card_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register boosted trees on published card features, and return both sides of the split, scored."""
-    scored = jobs.train_card_booster(*_with_card_features(spark, data_dir))
-    return scored.select("transaction_id", "is_fraud", "split", "probability", "prediction")
+    workspace, payments = _with_card_features(spark, data_dir)
+    fit = jobs.train_card_booster(workspace, payments)
+    scored = fit.model.with_looked_up_probability(fit.payments, workspace.features.read(CARD_FEATURES), "card_number")
+    return scored.select("transaction_id", "is_fraud", "split", "probability", prediction().alias("prediction"))
 
 
 def tune_card_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:

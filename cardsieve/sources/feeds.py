@@ -104,9 +104,10 @@ def parse_json_lines(
     """
     key_of = {name: (keys or {}).get(name, name) for name in schema.names}
     raw = {name: F.col("_object")[key] for name, key in key_of.items()}
+    body = json_object("raw_line", {key_of[field.name]: field.dataType for field in schema})
     typed = (
         lines.where("raw_line != ''")
-        .withColumn("_object", _once(json_object("raw_line", key_of.values())))
+        .withColumn("_object", _once(body))
         .select("*", *[json_value(raw[field.name], field.dataType).alias(field.name) for field in schema])
     )
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]

@@ -52,9 +52,14 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a standard table lies, as a file or as a folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A standard table from ``<data_dir>/<table>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """A standard table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_source(spark: SparkSession, source: str, like: str | None = None) -> DataFrame:

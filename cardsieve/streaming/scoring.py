@@ -37,14 +37,11 @@ def score_payments(
     version = workspace.models.describe(model_name, version).version
     model = workspace.models.load(model_name, version)
     model.inputs.require_columns(workspace.features.read(feature_table))
-    added = ["_known IS NOT NULL AS has_features", "fraud_score", f"{version} AS model_version"]
 
     def score(batch: DataFrame, step: Step) -> None:
         keys, features = workspace.features.select(feature_table, model.inputs.features)
-        # All inputs belong to the card, so it is scored once however many of its payments arrive.
-        scores = model.with_probability(narrow_to(features, batch, keys), "fraud_score")
-        scored = lookup(batch, scores.select(*keys, F.lit(True).alias("_known"), "fraud_score"), keys)
-        append_once(scored.select(*batch.columns, *map(F.expr, added)), folder, step)
+        scored = model.with_looked_up_probability(batch, narrow_to(features, batch, keys), keys, "fraud_score")
+        append_once(scored.withColumn("model_version", F.lit(version)), folder, step)
 
     return commit_batches(payments, f"{folder}/_progress", score, every=every)
 

@@ -1,14 +1,17 @@
 """Folders and tables as streams: first what they hold, then what is added."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardsieve.cluster import tasks_for
 from cardsieve.functions.draws import uniform_draw
 from cardsieve.sources.feeds import as_lines
+from cardsieve.sources.text import write_parquet
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -29,6 +32,18 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType | str, file
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
 
 
+def stream_stored(spark: SparkSession, path: str, schema: StructType, spare_folder: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about ``batches`` batches, to rebuild a job's results from history.
+
+    The files are read where they lie. But a batch takes whole files, so a table of too few is first spread
+    over more of them in ``spare_folder``.
+    """
+    stored = spark.read.schema(schema).parquet(path)
+    if len(stored.inputFiles()) < batches:
+        stored, path = write_parquet(stored.repartition(batches * tasks_for(stored)), spare_folder), spare_folder
+    return stream_folder(spark, path, schema, ceil(len(stored.inputFiles()) / batches))
+
+
 def stream_table(spark: SparkSession, name: str, files: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.option("maxFilesPerTrigger", files).table(name)
 
@@ -45,7 +60,7 @@ def deal(rows: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def replay(rows: DataFrame, inbox: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
-    """Run a streaming job over a stored table, to rebuild its results or to try it on history.
+    """Run a streaming job the way a schedule would, stopping it after every delivery.
 
     The rows land in ``inbox`` batch by batch. After each, ``start`` is given the inbox as a stream and must
     return a query that stops once it has caught up; the next start resumes from its saved progress.

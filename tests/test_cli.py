@@ -5,11 +5,14 @@ import pytest
 
 from cardsieve import cli
 from cardsieve.jobs import detection
+from cardsieve.plans import plain_sql
 from cardsieve.sources import feeds
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import write_csv
 from cardsieve.streaming.monitors import read_report
+from cardsieve.streaming.sinks import read_appended
 from cardsieve.workspace import Workspace
+from tests.support import assert_same_rows, duck, tuples
 
 
 def run(command, *flags, **options):
@@ -50,14 +53,86 @@ def test_recent_detection_with_own_threshold_and_size(spark, data_dir, tmp_path)
     assert (report.threshold, report.total_count) == (650, 300)
 
 
+def raw_files(spark, data_dir, feed, folder: Path) -> Path:
+    feeds.load_feed(spark, data_dir, feed).select("raw_line").write.text(str(folder / feed))
+    return folder / feed
+
+
+def test_raw_feeds(spark, data_dir, tmp_path):
+    cards, scores, shop = (raw_files(spark, data_dir, feed, tmp_path) for feed in ("card_csv", "score_csv", "web_json"))
+    run("load-card-feed", input=cards, clean=tmp_path / "clean", quarantine=tmp_path / "quarantine")
+    run("score-report", input=scores, output=tmp_path / "report")
+    run("land-web-feed", "--drain", inbox=shop, output=tmp_path / "shop")
+
+    def expected(query, column):
+        return duck(data_dir).sql(f"SELECT {column} FROM ({plain_sql()[query]})").fetchone()[0]
+
+    assert spark.read.parquet(f"{tmp_path}/clean").count() == expected("ingest_card_csv", "count_if(status = 'ok')")
+    report = spark.read.parquet(f"{tmp_path}/report/detection")
+    assert report.first().total_count == expected("score_monitor_report", "total_count")
+    assert spark.read.parquet(f"{tmp_path}/shop").count() == expected("ingest_json_stream", "count(*)")
+
+
+def test_labels_in_batches_and_from_a_stream_end_alike(spark, data_dir, tmp_path):
+    shared = {"workspace": tmp_path, "source": f"{data_dir}/daily_transactions.parquet"}
+    reports = f"{data_dir}/label_updates.parquet"
+    run("mature-labels", reports=reports, **shared)
+    run("merge-labels", "--drain", inbox=inbox_with(tmp_path, reports), **shared)
+    tables = [Workspace(spark, str(tmp_path)).table(name).read() for name in ("payments", "live_payments")]
+    assert_same_rows(*[table.select("transaction_id", "is_fraud") for table in tables])
+
+
+def test_customer_features_feed_the_alerts(spark, data_dir, tmp_path):
+    source, inbox = f"{data_dir}/daily_transactions.parquet", f"{data_dir}/scored_transactions.parquet"
+    run("backfill-customers", source=source, dates="2025-04-29", output=tmp_path / "past")
+    run("refresh-customers", source=source, workspace=tmp_path, as_of="2025-04-29", name="spending")
+    folders = {"workspace": tmp_path, "inbox": inbox_with(tmp_path, inbox), "output": tmp_path / "alerts"}
+    run("raise-alerts", "--drain", source=source, features="spending", threshold=900, **folders)
+    alerts, past = read_appended(spark, f"{tmp_path}/alerts"), spark.read.parquet(f"{tmp_path}/past").drop("as_of")
+    assert alerts.selectExpr("min(score)").first()[0] > 900
+    assert set() < set(tuples(alerts.where("tx_count_30d > 0").select(*past.columns))) <= set(tuples(past))
+
+
+def test_case_files_for_named_payments(spark, data_dir, tmp_path):
+    chosen = load(spark, data_dir, "case_transactions").dropna().first().transaction_id
+    tables = {"source": f"{data_dir}/case_transactions.parquet", "cardholders": f"{data_dir}/cardholders.parquet"}
+    run("investigate", ids=chosen, formula="2 * feature2", output=tmp_path, **tables)
+    explained = spark.read.parquet(f"{tmp_path}/contributions").where("contribution != 0")
+    assert [row[:2] for row in explained.collect()] == [(chosen, "feature2")]
+
+
+def test_live_scoring_stays_on_the_promoted_model(spark, data_dir, tmp_path):
+    source, workspace = f"{data_dir}/card_transactions.parquet", Workspace(spark, str(tmp_path))
+    run("publish-cards", workspace=tmp_path, source=source)
+    run("train-cards", workspace=tmp_path, source=source, params='{"rounds": 2}')
+    run("promote", workspace=tmp_path)
+    space = '{"max_depth": [1, 2], "subsample": {"low": 0.6, "high": 1}}'
+    run("tune-cards", workspace=tmp_path, source=source, params='{"rounds": 2}', space=space, trials=2)
+    folders = {"inbox": inbox_with(tmp_path, source), "output": tmp_path / "live"}
+    run("score-live", "--drain", workspace=tmp_path, version="production", **folders)
+    run("score", workspace=tmp_path, source="table:cardsieve.card_features", version=1)
+
+    live = read_appended(spark, f"{tmp_path}/live").where("has_features").select("card_number", "fraud_score")
+    assert_same_rows(live.distinct(), workspace.table("scored").read().select("card_number", "probability"))
+    assert workspace.models.describe("card_model").version == 2
+
+
+def test_other_models_take_their_parameters(spark, data_dir, tmp_path):
+    run("train-forest", workspace=tmp_path, source=f"{data_dir}/web_transactions.parquet", params='{"trees": 3}')
+    search = {"as_of": "2025-04-29", "params": '{"rounds": 2}', "trials": 1, "decline_rate": 0.1}
+    run("tune-customers", workspace=tmp_path, source=f"{data_dir}/daily_transactions.parquet", **search)
+    models = Workspace(spark, str(tmp_path)).models
+    assert [models.load(name).trees.getNumTrees for name in ("shop_forest", "customer_model")] == [3, 2]
+
+
 def test_detection_resumes_without_redoing_finished_stages(spark, data_dir, tmp_path, monkeypatch):
-    feeds.load_feed(spark, data_dir, "card_csv").select("raw_line").write.text(f"{tmp_path}/raw")
+    raw = raw_files(spark, data_dir, "card_csv", tmp_path)
     history, workspace = f"{data_dir}/card_transactions.parquet", Workspace(spark, f"{tmp_path}/workspace")
-    options = {"workspace": workspace.root, "raw": tmp_path / "raw", "source": history, "params": '{"rounds": 3}'}
+    options = {"workspace": workspace.root, "raw": raw, "source": history, "params": '{"rounds": 3}'}
     options["inbox"] = inbox_with(tmp_path, history)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(detection, "fit_boosted", lambda *_, **__: 1 / 0)
+        patch.setattr(detection, "fit_card_booster", lambda *_, **__: 1 / 0)
         run("detect", "--drain", **options)
     run("detect", "--drain", **options)
     first = detection.current_detection(workspace).orderBy("threshold").first()

@@ -8,11 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.training import Forest, fit_forest
+from cardsieve.operators import monitoring
+from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.sources import files
-from cardsieve.sources.tables import SCHEMAS
+from cardsieve.sources.feeds import load_feed, parse_web_feed
+from cardsieve.sources.tables import SCHEMAS, load
 from cardsieve.streaming import landing, monitors, scoring
-from cardsieve.streaming.sinks import DRAIN, read_appended
-from cardsieve.streaming.sources import stream_folder, stream_lines
+from cardsieve.streaming.sinks import DRAIN, commit_batches, read_appended
+from cardsieve.streaming.sources import replay, stream_folder, stream_lines, stream_stored
 from tests.support import assert_same_rows, at, table_of, tuples
 
 
@@ -52,6 +55,41 @@ def scored(key, minute, score, label=1):
     return key, at(minutes=minute), float(score), 10.0, label
 
 
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_stored_table_is_streamed_in_batches_and_copied_only_if_it_must_be(spark, tmp_path, folder, file_count):
+    table, sizes = spark.range(0, 60, 1, file_count), []
+    table.write.parquet(f"{tmp_path}/table")
+    stream = stream_stored(spark, f"{tmp_path}/table", table.schema, f"{tmp_path}/spare")
+    commit_batches(stream, folder, lambda batch, _: sizes.append(batch.count()), every=DRAIN).awaitTermination()
+    assert sizes == [20, 20, 20]
+    assert (tmp_path / "spare").exists() == (file_count == 1)
+
+
+@pytest.mark.parametrize(
+    ("layout", "job", "report", "in_batch"),
+    [
+        ("web_transactions", monitors.watch_amounts, "histogram", monitoring.fixed_histogram),
+        ("scored_transactions", monitors.watch_detection, "detection", monitoring.detection_report),
+    ],
+    ids=["amounts", "detection"],
+)
+def test_a_restarted_monitor_equals_the_batch_report(spark, awkward_dir, folder, layout, job, report, in_batch):
+    rows = load(spark, awkward_dir, layout)
+    replay(rows, f"{folder}-inbox", partial(job, folder=folder, every=DRAIN))
+    assert_same_rows(monitors.read_report(spark, folder, report), in_batch(rows))
+
+
+def test_restarts_add_and_lose_no_payment_and_no_line(spark, awkward_dir, tmp_path):
+    payments, lines = load(spark, awkward_dir, "web_transactions"), load_feed(spark, awkward_dir, "web_json")
+    jobs = {
+        "features": (payments, landing.land_payment_features, with_high_amount(payments)),
+        "lines": (lines, landing.land_web_feed, parse_web_feed(lines).drop("raw_line")),
+    }
+    for name, (rows, job, expected) in jobs.items():
+        replay(rows, f"{tmp_path}/{name}-inbox", partial(job, folder=f"{tmp_path}/{name}", every=DRAIN))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").select(*expected.columns), expected)
+
+
 def test_scores_land_once(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path, "scored_transactions", partial(landing.land_scores, folder=folder))
     feed.deliver(scored("a", 5, 1), scored("a", 5, 1))

@@ -9,7 +9,7 @@ from cardsieve.jobs import training
 from cardsieve.jobs.features import publish_card_features
 from cardsieve.jobs.labels import store_label_versions
 from cardsieve.models.training import Boosting, Forest, usable_rows
-from cardsieve.operators.card_features import complete_payments
+from cardsieve.operators.card_features import MODEL_FEATURES, complete_payments
 from cardsieve.operators.cases import CASE_FEATURES
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import read_csv
@@ -41,12 +41,18 @@ def test_shop_forest(spark, workspace, data_dir):
 
 
 def test_card_booster(workspace, card_payments):
-    scored = training.train_card_booster(workspace, card_payments, params=SHORT)
+    fit = training.train_card_booster(workspace, card_payments, params=SHORT)
+    scored = fit.model.score(workspace.features.attach(fit.payments, {"card_features": MODEL_FEATURES}))
+    cards = workspace.features.read("card_features")
+    looked_up = fit.model.with_looked_up_probability(fit.payments, cards, "card_number")
+    assert_same_rows(*(table.select("transaction_id", "probability") for table in (scored, looked_up)))
     labelled = complete_payments(card_payments).where("is_fraud IS NOT NULL")
     assert_same_rows(*(table.select("transaction_id", "is_fraud") for table in (scored, labelled)))
     auc = pairwise_auc(tuples(scored.where("split = 'test'").select("probability", "is_fraud")))
     assert auc > 0.7 and workspace.runs.read().first().metrics["test_auc"] == pytest.approx(auc)
-    never_labelled = workspace.features.read("card_features").where("fraud_ratio IS NULL")
+    accuracy = scored.where("split = 'test'").selectExpr("avg(int(prediction = is_fraud))").first()[0]
+    assert fit.metrics["test_accuracy"] == pytest.approx(accuracy)
+    never_labelled = cards.where("fraud_ratio IS NULL")
     assert {row.scorable for row in workspace.models.load("card_model").score(never_labelled).collect()} == {True}
 
 
