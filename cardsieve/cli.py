@@ -88,14 +88,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_parquet(result, args.output) if args.output else result
 
 
-@command(
-    option("--input", "the raw CSV files"),
-    option("--clean", "folder of the clean table"),
-    option("--quarantine", "folder of the unusable lines"),
-)
+@command(option("--input", "the raw CSV files"), OUTPUT)
 def load_card_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the raw card feed into a clean table and a quarantine."""
-    loaded = reports.load_card_feed(feeds.read_lines(spark, args.input), args.clean, args.quarantine)
+    loaded = reports.load_card_feed(feeds.read_lines(spark, args.input), args.output)
     return loaded["quarantine"].groupBy("status").count()
 
 
@@ -133,6 +129,12 @@ def publish_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@command(WORKSPACE, option("--name", "name of the feature table"))
+def list_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the features of a published table, with their coverage and the table's description and tags."""
+    return _workspace(spark, args).features.list_features(args.name)
+
+
 @command(WORKSPACE, SOURCE, AS_OF, name_option(features.MONTHLY_FEATURES))
 def refresh_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the 30-day customer features as of a date."""
@@ -155,6 +157,12 @@ def mature_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     return labels.report_label_maturity(_workspace(spark, args), payments, late, name=args.name)["curve"]
 
 
+@command(WORKSPACE, option("--name", "name of the payment table", default="payments"))
+def audit_labels(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the versions that mature-labels stored, with what each merge received, matched and changed."""
+    return labels.audit(_workspace(spark, args).table(args.name)).orderBy("version")
+
+
 @command(
     SOURCE,
     option("--cardholders", "the customer profiles"),
@@ -175,7 +183,7 @@ def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register the baseline forest on shop payments."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "web_transactions")
     training.train_shop_forest(workspace, payments, args.name, Forest(**args.params))
-    return workspace.runs.read()
+    return training.model_history(workspace, args.name)
 
 
 @command(WORKSPACE, SOURCE, PARAMS, FEATURE_TABLE, name_option("card_model"))
@@ -183,7 +191,7 @@ def train_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register boosted trees on published card features."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "card_transactions")
     training.train_card_booster(workspace, payments, args.name, Boosting(**args.params), args.features)
-    return workspace.runs.read()
+    return training.model_history(workspace, args.name)
 
 
 @command(
@@ -214,22 +222,28 @@ def tune_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     PARAMS,
     option("--decline-rate", "share of payments that may be declined", type=float, default=evaluation.DECLINE_RATE),
     option("--trials", "number of settings to try", type=int, default=10),
+    option("--sample", "share of payments to use; by default all", type=float, default=None),
     name_option("customer_model"),
 )
 def tune_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the customer model's parameters for the most fraud value caught."""
     payments, base = read_source(spark, args.source, "daily_transactions"), Boosting(**args.params)
-    return training.tune_customer_booster(
-        _workspace(spark, args), payments, args.as_of, args.decline_rate, args.trials, name=args.name, base=base
-    )["trials"]
+    search = {"decline_rate": args.decline_rate, "trials": args.trials, "name": args.name, "sample": args.sample}
+    return training.tune_customer_booster(_workspace(spark, args), payments, args.as_of, base=base, **search)["trials"]
+
+
+@command(WORKSPACE, MODEL)
+def list_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the versions of a registered model, with the parameters and metrics of their runs."""
+    return training.model_history(_workspace(spark, args), args.model)
 
 
 @command(WORKSPACE, MODEL, VERSION, option("--stage", "the stage to point at it", default="production"))
 def promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Put a version of a registered model into a stage, and show the run that produced it."""
     workspace = _workspace(spark, args)
-    runs, promoted = workspace.runs.read(), workspace.models.promote(args.model, args.stage, args.version)
-    return runs.where(runs.run_id == promoted.run_id)
+    promoted = workspace.models.promote(args.model, args.stage, args.version)
+    return training.model_history(workspace, args.model).where(f"version = {promoted.version}")
 
 
 @command(WORKSPACE, SOURCE, MODEL, VERSION, name_option("scored"))

@@ -48,9 +48,8 @@ def store_label_versions(
 
 def _since_last_write(table: VersionedTable) -> tuple[DataFrame, DataFrame, list[int]]:
     """The rows of the last full write, the label changes merged since, and the numbers of these versions."""
-    versions = [table.describe().version]
-    while table.describe(versions[0]).operation != "WRITE":
-        versions.insert(0, versions[0] - 1)
+    latest = table.describe()
+    versions = list(range(latest.last_write, latest.version + 1))
     payments = table.read(versions[0])
     if len(versions) > 1:
         return payments, table.changes(versions[1:]), versions

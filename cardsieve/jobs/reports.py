@@ -3,47 +3,46 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize, side_by_side
 from cardsieve.operators import monitoring
 from cardsieve.operators.ordering import newest
-from cardsieve.sources.feeds import parse_card_feed, parse_score_log, score_log_schema
+from cardsieve.sources.feeds import parse_card_feed, parse_score_log, score_log_schema, without_accepted_text
 from cardsieve.sources.text import write_parquet
 
 Tables = dict[str, DataFrame]
 
 
-def _replace_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Make each table the contents of its path, and return them as read back."""
-    spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, lambda path: write_parquet(tables[path], path, "overwrite"), tables)
-
-
 def deliver(tables: Mapping[str, DataFrame], folder: str) -> Tables:
     """Replace ``<folder>/<name>`` with each table, and return them as read back."""
-    return dict(zip(tables, _replace_all({f"{folder}/{name}": table for name, table in tables.items()})))
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(tables[name], f"{folder}/{name}", "overwrite")
+
+    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, write, tables)))
 
 
-def load_card_feed(lines: DataFrame, clean_path: str, quarantine_path: str) -> Tables:
-    """Replace the ``clean`` table with the usable lines of the card feed and the ``quarantine`` with the rest.
+def load_card_feed(lines: DataFrame, folder: str) -> Tables:
+    """Replace ``<folder>/table=clean`` with the usable lines of the card feed and ``table=quarantine`` with the rest.
 
-    A quarantined line keeps its raw text, its status and whatever could be parsed.
+    The two are partitions of one write, so the feed is read and parsed once. A quarantined line keeps its
+    raw text, its status and whatever could be parsed.
     """
-    parsed = parse_card_feed(lines)
-    outputs = {
-        clean_path: parsed.where("status = 'ok'").drop("status", "raw_line"),
-        quarantine_path: parsed.where("status != 'ok'"),
+    table = F.expr("IF(status = 'ok', 'clean', 'quarantine')")
+    parsed = without_accepted_text(parse_card_feed(lines)).withColumn("table", table)
+    stored = write_parquet(parsed, folder, "overwrite", partition_by=["table"])
+    return {
+        "clean": stored.where("table = 'clean'").drop("table", "status", "raw_line"),
+        "quarantine": stored.where("table = 'quarantine'").drop("table"),
     }
-    clean, quarantine = _replace_all(outputs)
-    return {"clean": clean, "quarantine": quarantine}
 
 
 def report_on_score_log(lines: DataFrame, folder: str, bins: int = 50, recent: int = 50) -> Tables:
     """Replace the monitoring report: ``detection``, ``histogram``, ``newest`` rows and ``unreadable`` lines."""
     fields = score_log_schema().names
     origin = [name for name in lines.columns if name != "raw_line"]
-    kept_text = "IF(status = 'ok', NULL, raw_line) AS raw_line"
-    parsed = materialize(parse_score_log(lines).selectExpr(*origin, kept_text, "status", *fields))
+    parsed = materialize(without_accepted_text(parse_score_log(lines)))
     log = parsed.where("status = 'ok'").select(*fields)
     report = {
         "detection": monitoring.detection_report(log),

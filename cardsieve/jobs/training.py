@@ -20,7 +20,7 @@ from cardsieve.operators import evaluation
 from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, labelled_payments
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
-from cardsieve.operators.sampling import in_sample, train_and_test, with_stratified_split
+from cardsieve.operators.sampling import in_sample, sample_rows, train_and_test, with_stratified_split
 from cardsieve.sources.text import write_csv
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.workspace import Workspace
@@ -37,6 +37,14 @@ def _keep(workspace: Workspace, name: str, model: FraudModel, run: Run, *details
     return workspace.models.register(name, model, run.run_id)
 
 
+def model_history(workspace: Workspace, name: str) -> DataFrame:
+    """The versions of a model, newest first, each with the parameters and metrics of its run."""
+    versions = [(saved.version, saved.kind, saved.run_id) for saved in workspace.models.versions(name)]
+    registered = workspace.spark.createDataFrame(versions, "version int, kind string, run_id string")
+    described = registered.join(workspace.runs.read(), "run_id", "left")
+    return described.select("version", "kind", "recorded_at", "metrics", "params", "run_id").orderBy(F.desc("version"))
+
+
 def _auc(scored: DataFrame, weight: str | None = None) -> float | None:
     return evaluation.area_under_roc(scored, "probability", weight=weight).first().roc_auc
 
@@ -154,13 +162,17 @@ def tune_customer_booster(
     space: tuning.SearchSpace = tuning.CUSTOMER_SPACE,
     name: str = "customer_model",
     base: Boosting = Boosting(),
+    sample: float | None = None,
 ) -> Tables:
     """Search for the most fraud value caught at the decline rate, then refit and register the winner.
 
-    Delivers the ``trials``, the rows per label (``labels``) and the final model's ``importances``.
+    Delivers the ``trials``, the rows per label (``labels``) and the final model's ``importances``. For a
+    cheaper run, ``sample`` is the share of payments to use; their features still come from all payments.
     """
     spark = workspace.spark
     table, features = write_customer_model_input(workspace, payments, as_of)
+    if sample is not None:
+        table = sample_rows(table, sample, base.seed)
     rows = with_stratified_split(table, 0.3, base.seed)
     data, holdout = training_set(rows, features), train_and_test(rows)[1]
 

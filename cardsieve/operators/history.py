@@ -107,6 +107,7 @@ def _over_slices(
     by_day = sliced(source.where(hot), F.unix_micros(time) - micros_into_day(time))
     days, daily = _collapse(by_day, [key, "_slice", "_micros"], measures)
     elsewhere = F.struct(*named({name: m.elsewhere(all_slices, own_slice) for name, m in daily.items()}))
+    # Within a day, slices take their turns in the order of their times of day.
     stand_ins = days.withColumn("_turn", F.expr("_micros + bigint(_slice)")).select(
         key, "_slice", "_micros", elsewhere.alias("_elsewhere")
     )

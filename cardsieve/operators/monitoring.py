@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import with_known_size
 from cardsieve.functions.columns import Names, as_names, named
 from cardsieve.functions.numbers import cents, money_where, or_zero, share, without_nan
 from cardsieve.functions.times import utc_date
@@ -111,9 +112,9 @@ def detection_report(
 
 def daily_workload(log: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Alerts per UTC date and threshold, from the first date of the log to its last, quiet days included."""
-    daily = detection_report(log.withColumn("alert_date", utc_date("ts")), thresholds, by="alert_date")
+    daily = with_known_size(detection_report(log.withColumn("alert_date", utc_date("ts")), thresholds, by="alert_date"))
     calendar = (
-        log.agg(F.sequence(utc_date(F.min("ts")), utc_date(F.max("ts"))).alias("dates"))
+        daily.agg(F.sequence(F.min("alert_date"), F.max("alert_date")).alias("dates"))
         .select(F.explode("dates").alias("alert_date"))
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
     )

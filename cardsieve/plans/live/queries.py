@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardsieve.cluster import materialize
+from cardsieve.cluster import materialize, tasks_for
 from cardsieve.jobs import detection
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.jobs.training import train_card_booster
@@ -18,7 +18,7 @@ from cardsieve.operators.customer_features import feature_grid, window_features
 from cardsieve.operators.monitoring import MONITOR_COLUMNS, SWEEP_COLUMNS
 from cardsieve.plans import AS_OF
 from cardsieve.sources import catalog, feeds
-from cardsieve.sources.tables import load, schema_of, table_path
+from cardsieve.sources.tables import load, table_path
 from cardsieve.streaming import landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, read_appended
 from cardsieve.streaming.sources import deal, replay, small_state_session, stream_stored, stream_table
@@ -27,10 +27,11 @@ from cardsieve.workspace import Workspace
 SHOP_COLUMNS = ("transaction_id", "ts", "amount", "merchant_id", "channel", "is_fraud")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()) -> DataFrame:
-    declared = schema_of(table)
-    schema = StructType([declared[name] for name in columns or declared.names])
-    return stream_stored(spark, table_path(data_dir, table), schema, Workspace.scratch(spark).path("batches"))
+def _stream(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A standard table as a stream. No job's state outgrows the table, so its size sets the number of state stores."""
+    stored = load(spark, data_dir, table)
+    session, schema = small_state_session(spark, tasks_for(stored)), stored.select(*columns).schema
+    return stream_stored(session, table_path(data_dir, table), schema, Workspace.scratch(spark).path("batches"))
 
 
 def _results_folder(spark: SparkSession) -> str:

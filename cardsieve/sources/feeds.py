@@ -119,6 +119,11 @@ def parse_json_lines(
     )
 
 
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Keep ``raw_line`` only for the lines that were set aside, where someone will have to look at it."""
+    return parsed.withColumn("raw_line", F.expr("IF(status = 'ok', NULL, raw_line)"))
+
+
 def parse_card_feed(lines: DataFrame) -> DataFrame:
     return parse_csv_lines(lines, card_feed_schema(), REQUIRED_COLUMNS)
 

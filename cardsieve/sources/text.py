@@ -20,9 +20,11 @@ def _writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
+) -> DataFrame:
     """Write the rows and return the folder as read back."""
-    _writer(rows, path, mode).parquet(path)
+    _writer(rows, path, mode).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

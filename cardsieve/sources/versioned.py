@@ -21,7 +21,7 @@ from cardsieve.operators.updates import apply_updates, upsert
 from cardsieve.sources.catalog import register_table
 from cardsieve.sources.journal import Journal
 
-# After this many merges the table is written out in full, which bounds the work of reading it.
+# This many sets of changes are combined into one, which bounds the folders that a reader has to open.
 MAX_PENDING_MERGES = 32
 
 ROW_VERSION = "_row_version"
@@ -30,21 +30,36 @@ ROW_VERSION = "_row_version"
 Step = tuple[str, int]
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How changes of the given ``schema`` apply to the rows; see ``VersionedTable.merge``."""
+
+    keys: list[str]
+    columns: list[str]
+    newer_by: list[str]
+    insert: bool
+    schema: str
+
+
 @dataclass(frozen=True)
 class Version:
-    """One version: the folder of its ``snapshot``, and the ``merges`` to apply to it by ``rule``."""
+    """One version: the folder of its ``snapshot``, and the folders of the ``merges`` to apply to it by ``rule``."""
 
     version: int
     operation: str
     schema: str
     snapshot: str
+    last_write: int
     merges: list[str] = field(default_factory=list)
-    rule: dict | None = None
-    changes: str | None = None
-    progress: dict[str, int] = field(default_factory=dict)
+    rule: MergeRule | None = None
     notes: dict = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
     committed_micros: int = 0
 
+    @classmethod
+    def from_record(cls, record: dict) -> "Version":
+        return cls(**record | {"rule": record["rule"] and MergeRule(**record["rule"])})
+
 
 class VersionedTable:
     """A table with versions numbered from 0, for one writer and any number of readers.
@@ -60,15 +75,17 @@ class VersionedTable:
 
     def latest(self) -> Version | None:
         record = self._journal.last()
-        return record and Version(**record)
+        return Version.from_record(record) if record else None
 
     def describe(self, version: int | None = None) -> Version:
         """The given version or the latest; ``LookupError`` if it does not exist."""
-        return Version(**self._journal.read(max(len(self._journal) - 1, 0) if version is None else version))
+        return Version.from_record(self._journal.read(max(len(self._journal) - 1, 0) if version is None else version))
 
     def has_committed(self, step: Step | None) -> bool:
-        latest = step and self.latest()
-        return bool(latest) and step[1] <= latest.progress.get(step[0], step[1] - 1)
+        if step is None or (latest := self.latest()) is None:
+            return False
+        writer, number = step
+        return writer in latest.progress and number <= latest.progress[writer]
 
     def write(
         self, rows: DataFrame, step: Step | None = None, keys: Names = (), notes: Mapping | None = None
@@ -76,8 +93,10 @@ class VersionedTable:
         """Replace the rows, and the schema with them. ``keys``, if given, must be a primary key."""
         if self.has_committed(step):
             return self.describe()
-        previous, snapshot = self.latest(), self._store(rows, keys)
-        return self._commit(Version(0, "WRITE", rows.schema.json(), snapshot), previous, step, notes)
+        previous = self.latest()
+        number = previous.version + 1 if previous else 0
+        written = Version(number, "WRITE", rows.schema.json(), self._store(rows, keys), number, notes=dict(notes or {}))
+        return self._commit(written, previous, step)
 
     def merge(
         self,
@@ -95,6 +114,8 @@ class VersionedTable:
         update that is greatest in those columns wins, whichever was merged first. Columns of ``updates``
         outside ``columns`` are only stored, for ``changes``. ``check_keys`` may be turned off for updates
         that come straight from an aggregation by key.
+
+        The rows are rewritten only if the merge before this one was made by another rule.
         """
         if self.has_committed(step):
             return self.describe()
@@ -105,13 +126,12 @@ class VersionedTable:
         if not offered.items() <= stored.items() or (insert and (offered != stored or newer_by)):
             raise ValueError(f"cannot merge columns {offered} into {stored} in this way")
 
-        rule = {"keys": keys, "columns": columns, "newer_by": list(newer_by), "insert": insert}
-        rule["schema"] = updates.schema.toNullable().json()
-        changes, base = self._store(updates, keys if check_keys else ()), previous
-        if previous.merges and (previous.rule != rule or len(previous.merges) >= MAX_PENDING_MERGES):
-            base = replace(previous, snapshot=self._store(self._rows(previous)), merges=[])
-        merged = replace(base, operation="MERGE", merges=[*base.merges, changes], rule=rule, changes=changes)
-        return self._commit(merged, previous, step, previous.notes)
+        number = previous.version + 1
+        rule = MergeRule(keys, columns, list(newer_by), insert, updates.schema.toNullable().json())
+        changes = self._store(updates.withColumn(ROW_VERSION, F.lit(number)), keys if check_keys else ())
+        base = self._ready_for(previous, rule)
+        merged = replace(base, version=number, operation="MERGE", merges=[*base.merges, changes], rule=rule)
+        return self._commit(merged, previous, step)
 
     def read(self, version: int | None = None, changed_in: str | None = None) -> DataFrame:
         """The rows as they stood at a version, by default the latest.
@@ -126,7 +146,8 @@ class VersionedTable:
         described = [self.describe(version) for version in versions]
         if not described or any(merge.operation != "MERGE" for merge in described):
             raise ValueError(f"versions {list(versions)} are not a series of merges")
-        return stack({merge.version: self._scan(merge.changes, merge.rule["schema"]) for merge in described}, "version")
+        given = {merge.version: self._scan(merge.merges[-1:], merge.rule.schema) for merge in described}
+        return stack(given, "version").drop(ROW_VERSION)
 
     def history(self) -> DataFrame:
         """``version``, ``operation`` and ``committed_at`` of every version."""
@@ -143,38 +164,44 @@ class VersionedTable:
         location = f"{self.folder}/{latest.snapshot}"
         register_table(self.spark, name, location, _schema(latest.schema), description, properties)
 
-    def _scan(self, part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(_schema(schema)).parquet(f"{self.folder}/{part}")
+    def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
+        """Stored rows with their ``ROW_VERSION``, which is null for the rows of a full write."""
+        reader = self.spark.read.schema(_schema(schema).add(ROW_VERSION, "integer"))
+        return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
+
+    def _winning_changes(self, version: Version) -> DataFrame:
+        rule, changes = version.rule, self._scan(version.merges, version.rule.schema)
+        return latest_per_key(changes, rule.keys, [*rule.newer_by, ROW_VERSION]) if len(version.merges) > 1 else changes
 
     def _rows(self, version: Version) -> DataFrame:
-        rule, first_merge = version.rule, version.version - len(version.merges) + 1
-        # Only a snapshot that has merges folded in stores the version of each row.
-        stored = self._scan(version.snapshot, _schema(version.schema).add(ROW_VERSION, "integer").json())
-        snapshot = stored.withColumn(ROW_VERSION, F.expr(f"coalesce({ROW_VERSION}, {first_merge - 1})"))
+        snapshot = self._scan([version.snapshot], version.schema).fillna({ROW_VERSION: version.last_write})
         if not version.merges:
             return snapshot
-        parts = {number: self._scan(part, rule["schema"]) for number, part in enumerate(version.merges, first_merge)}
-        updates = stack(parts, ROW_VERSION)
-        if len(parts) > 1:
-            updates = latest_per_key(updates, rule["keys"], [*rule["newer_by"], ROW_VERSION])
-        updates = updates.select(*rule["keys"], *rule["columns"], ROW_VERSION)
-        if rule["insert"]:
-            return upsert(snapshot, updates, rule["keys"])
-        return apply_updates(snapshot, updates, rule["keys"], rule["newer_by"])
+        rule = version.rule
+        updates = self._winning_changes(version).select(*rule.keys, *rule.columns, ROW_VERSION)
+        if rule.insert:
+            return upsert(snapshot, updates, rule.keys)
+        return apply_updates(snapshot, updates, rule.keys, rule.newer_by)
+
+    def _ready_for(self, version: Version, rule: MergeRule) -> Version:
+        """The same rows, stored so that one more merge by ``rule`` can be added."""
+        if version.merges and version.rule != rule:
+            return replace(version, snapshot=self._store(self._rows(version)), merges=[])
+        if len(version.merges) >= MAX_PENDING_MERGES:
+            return replace(version, merges=[self._store(self._winning_changes(version))])
+        return version
 
     def _store(self, rows: DataFrame, keys: Names = ()) -> str:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{part}")
         if keys:
-            require_primary_key(self._scan(part, rows.schema.json()), keys)
+            require_primary_key(self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{part}"), keys)
         return part
 
-    def _commit(self, draft: Version, previous: Version | None, step: Step | None, notes: Mapping | None) -> Version:
+    def _commit(self, draft: Version, previous: Version | None, step: Step | None) -> Version:
         version = replace(
             draft,
-            version=previous.version + 1 if previous else 0,
             progress=(previous.progress if previous else {}) | dict([step] if step else []),
-            notes=dict(notes or {}),
             committed_micros=max(time.time_ns() // 1000, previous.committed_micros if previous else 0),
         )
         self._journal.write(version.version, asdict(version))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import with_clean_score
 from cardsieve.operators.ordering import latest_per_key
-from cardsieve.sources.feeds import WEB_FEED_COLUMNS, parse_web_feed
+from cardsieve.sources.feeds import WEB_FEED_COLUMNS, parse_web_feed, without_accepted_text
 from cardsieve.sources.tables import schema_of
 from cardsieve.sources.versioned import Step, VersionedTable
 from cardsieve.streaming.sinks import REFRESH, append_rows, commit_batches
@@ -30,10 +30,8 @@ def land_web_feed(lines: DataFrame, folder: str, every: str | None = REFRESH) ->
     """Land JSON lines of both layouts, partitioned by status.
 
     Accepted and quarantined lines share one sink, so a batch is parsed once and committed to both at once.
-    The raw text is kept for quarantined lines only.
     """
-    parsed = parse_web_feed(lines).withColumn("raw_line", F.expr("IF(status = 'ok', NULL, raw_line)"))
-    return append_rows(parsed, folder, every, partition_by=["status"])
+    return append_rows(without_accepted_text(parse_web_feed(lines)), folder, every, partition_by=["status"])
 
 
 def accepted_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ Lookups are made batch by batch: a large table is first narrowed to the keys of
 scanned but not shuffled every few seconds.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +16,10 @@ from cardsieve.operators.enrichment import payment_details
 from cardsieve.operators.joins import lookup, narrow_to
 from cardsieve.operators.monitoring import ALERT_THRESHOLD, scored_only
 from cardsieve.sources.versioned import Step
-from cardsieve.streaming.sinks import REFRESH, append_once, commit_batches, read_appended
+from cardsieve.streaming.sinks import REFRESH, append_once, commit_batches
 from cardsieve.workspace import Workspace
 
-ALERT_KEY = ("transaction_id", "ts")
+log = logging.getLogger(__name__)
 
 
 def score_payments(
@@ -46,10 +48,14 @@ def score_payments(
     return commit_batches(payments, f"{folder}/_progress", score, every=every)
 
 
-def _not_yet_raised(alerts: DataFrame, folder: str) -> DataFrame:
-    oldest = F.lit(alerts.agg(F.min(F.unix_micros("ts"))).first()[0]).cast("bigint")
-    raised = read_appended(alerts.sparkSession, folder).where(F.col("ts") >= F.timestamp_micros(oldest))
-    return alerts.join(narrow_to(raised.select(*ALERT_KEY), alerts, ALERT_KEY), list(ALERT_KEY), "left_anti")
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes; for output mode 'update'.
+
+    Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle. The current time
+    is that of the batch, also when the batch is replayed.
+    """
+    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return batches.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
 
 
 def raise_alerts(
@@ -62,17 +68,20 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append one alert per scoring above the threshold, with the payment's customer and their features.
 
-    A copy may come any time later, so no watermark could ever expire a state of seen scorings. The alert
-    table itself is the memory, and only its part from the batch's oldest score on is read.
+    A copy may come any time later, so no watermark is set and the state holds an entry for every alert.
+    Give a long-running job the RocksDB state store.
     """
     customer_ids = payments.select("transaction_id", "customer_id")
+    features = customer_features.drop("customer_id").columns
 
     def alert(batch: DataFrame, step: Step) -> None:
-        alerts = _not_yet_raised(batch.distinct(), folder) if step[1] else batch.distinct()
-        owners = payment_details(narrow_to(customer_ids, batch, "transaction_id"), ["customer_id"])
-        with cached(lookup(alerts, owners, "transaction_id", key_source=batch)) as owned:
-            described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
-            append_once(described.select(*owned.columns, *customer_features.drop("customer_id").columns), folder, step)
-
-    high = scored_only(scores).where(F.col("score") > threshold).select(*ALERT_KEY, "score", "amount")
-    return commit_batches(high, f"{folder}/_progress", alert, every=every)
+        with cached(batch) as alerts:
+            # Counting also moves Spark's state on when the batch is a replay and nothing gets written.
+            log.info("batch %d: %d alerts", step[1], alerts.count())
+            owners = payment_details(narrow_to(customer_ids, alerts, "transaction_id"), ["customer_id"])
+            with cached(lookup(alerts, owners, "transaction_id")) as owned:
+                described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
+                append_once(described.select(*owned.columns, *features), folder, step)
+
+    high = scored_only(scores).where(F.col("score") > threshold).select("transaction_id", "ts", "score", "amount")
+    return commit_batches(first_arrivals(high), f"{folder}/_progress", alert, "update", every)

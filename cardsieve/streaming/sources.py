@@ -11,19 +11,21 @@ from pyspark.sql.types import StructType
 from cardsieve.cluster import tasks_for
 from cardsieve.functions.draws import uniform_draw
 from cardsieve.sources.feeds import as_lines
-from cardsieve.sources.text import write_parquet
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
 
 def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSession:
-    """A sibling session to read a stream with, if it is aggregated into only a handful of groups.
+    """A copy of the session to read a stream with, if its state is too small for the usual shuffle partitions.
 
     A stream keeps one state store per shuffle partition and commits each of them in every batch. The rows
     are still read and pre-aggregated by as many tasks as there are input splits.
     """
     session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
@@ -39,9 +41,11 @@ def stream_stored(spark: SparkSession, path: str, schema: StructType, spare_fold
     over more of them in ``spare_folder``.
     """
     stored = spark.read.schema(schema).parquet(path)
-    if len(stored.inputFiles()) < batches:
-        stored, path = write_parquet(stored.repartition(batches * tasks_for(stored)), spare_folder), spare_folder
-    return stream_folder(spark, path, schema, ceil(len(stored.inputFiles()) / batches))
+    files = len(stored.inputFiles())
+    if files < batches:
+        path, files = spare_folder, batches * tasks_for(stored)
+        stored.repartition(files).write.parquet(path)
+    return stream_folder(spark, path, schema, ceil(files / batches))
 
 
 def stream_table(spark: SparkSession, name: str, files: int = FILES_PER_BATCH) -> DataFrame:

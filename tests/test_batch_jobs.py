@@ -13,9 +13,9 @@ from tests.support import assert_same_rows, table_of, tuples
 
 
 def test_card_feed_is_split_the_same_way_on_a_rerun(spark, awkward_dir, tmp_path):
-    lines, paths = feeds.load_feed(spark, awkward_dir, "card_csv"), (f"{tmp_path}/clean", f"{tmp_path}/quarantine")
-    first = {name: tuples(table) for name, table in reports.load_card_feed(lines, *paths).items()}
-    again = reports.load_card_feed(lines, *paths)
+    lines, folder = feeds.load_feed(spark, awkward_dir, "card_csv"), f"{tmp_path}/cards"
+    first = {name: tuples(table) for name, table in reports.load_card_feed(lines, folder).items()}
+    again = reports.load_card_feed(lines, folder)
     for name, rows in first.items():
         assert_same_rows(again[name], rows)
     assert again["clean"].columns == ["line_id", "file_name", *feeds.card_feed_schema().names]

@@ -1,3 +1,4 @@
+import re
 import shutil
 from pathlib import Path
 
@@ -38,12 +39,14 @@ def test_query(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sweep").count() == 5
 
 
-def test_customer_features_from_csv_files(spark, data_dir, tmp_path):
+def test_customer_features_from_csv_files(spark, data_dir, tmp_path, capsys):
     write_csv(load(spark, data_dir, "daily_transactions"), f"{tmp_path}/csv")
     options = {"workspace": tmp_path, "source": f"csv:{tmp_path}/csv", "as_of": "2025-03-01", "metrics": "tx_count"}
     run("publish-customers", "--windows", "3", "10", **options)
     assert spark.table("cardsieve.customer_features").columns == ["customer_id", "tx_count_3d", "tx_count_10d"]
     assert Workspace(spark, str(tmp_path)).features.describe("customer_features").tags["window_sizes"] == "3,10"
+    run("list-features", workspace=tmp_path, name="customer_features")
+    assert "tx_count_10d|bigint" in capsys.readouterr().out
 
 
 def test_recent_detection_with_own_threshold_and_size(spark, data_dir, tmp_path):
@@ -60,23 +63,26 @@ def raw_files(spark, data_dir, feed, folder: Path) -> Path:
 
 def test_raw_feeds(spark, data_dir, tmp_path):
     cards, scores, shop = (raw_files(spark, data_dir, feed, tmp_path) for feed in ("card_csv", "score_csv", "web_json"))
-    run("load-card-feed", input=cards, clean=tmp_path / "clean", quarantine=tmp_path / "quarantine")
+    run("load-card-feed", input=cards, output=tmp_path / "cards")
     run("score-report", input=scores, output=tmp_path / "report")
     run("land-web-feed", "--drain", inbox=shop, output=tmp_path / "shop")
 
     def expected(query, column):
-        return duck(data_dir).sql(f"SELECT {column} FROM ({plain_sql()[query]})").fetchone()[0]
+        return duck(data_dir).sql(f"SELECT {column} FROM ({plain_sql()[query]})").fetchall()[0][0]
 
-    assert spark.read.parquet(f"{tmp_path}/clean").count() == expected("ingest_card_csv", "count_if(status = 'ok')")
+    clean = spark.read.parquet(f"{tmp_path}/cards/table=clean")
+    assert clean.count() == expected("ingest_card_csv", "count_if(status = 'ok')")
     report = spark.read.parquet(f"{tmp_path}/report/detection")
     assert report.first().total_count == expected("score_monitor_report", "total_count")
     assert spark.read.parquet(f"{tmp_path}/shop").count() == expected("ingest_json_stream", "count(*)")
 
 
-def test_labels_in_batches_and_from_a_stream_end_alike(spark, data_dir, tmp_path):
+def test_labels_in_batches_and_from_a_stream_end_alike(spark, data_dir, tmp_path, capsys):
     shared = {"workspace": tmp_path, "source": f"{data_dir}/daily_transactions.parquet"}
     reports = f"{data_dir}/label_updates.parquet"
     run("mature-labels", reports=reports, **shared)
+    run("audit-labels", workspace=tmp_path)
+    assert re.findall("WRITE|MERGE", capsys.readouterr().out) == ["WRITE", "MERGE", "MERGE", "MERGE"]
     run("merge-labels", "--drain", inbox=inbox_with(tmp_path, reports), **shared)
     tables = [Workspace(spark, str(tmp_path)).table(name).read() for name in ("payments", "live_payments")]
     assert_same_rows(*[table.select("transaction_id", "is_fraud") for table in tables])
@@ -101,7 +107,7 @@ def test_case_files_for_named_payments(spark, data_dir, tmp_path):
     assert [row[:2] for row in explained.collect()] == [(chosen, "feature2")]
 
 
-def test_live_scoring_stays_on_the_promoted_model(spark, data_dir, tmp_path):
+def test_live_scoring_stays_on_the_promoted_model(spark, data_dir, tmp_path, capsys):
     source, workspace = f"{data_dir}/card_transactions.parquet", Workspace(spark, str(tmp_path))
     run("publish-cards", workspace=tmp_path, source=source)
     run("train-cards", workspace=tmp_path, source=source, params='{"rounds": 2}')
@@ -114,15 +120,19 @@ def test_live_scoring_stays_on_the_promoted_model(spark, data_dir, tmp_path):
 
     live = read_appended(spark, f"{tmp_path}/live").where("has_features").select("card_number", "fraud_score")
     assert_same_rows(live.distinct(), workspace.table("scored").read().select("card_number", "probability"))
-    assert workspace.models.describe("card_model").version == 2
+    capsys.readouterr()
+    run("list-models", workspace=tmp_path)
+    assert re.search(r"2\|boosted.*val_auc.*\n.*1\|boosted.*test_auc", capsys.readouterr().out)
 
 
 def test_other_models_take_their_parameters(spark, data_dir, tmp_path):
     run("train-forest", workspace=tmp_path, source=f"{data_dir}/web_transactions.parquet", params='{"trees": 3}')
-    search = {"as_of": "2025-04-29", "params": '{"rounds": 2}', "trials": 1, "decline_rate": 0.1}
+    search = {"as_of": "2025-04-29", "params": '{"rounds": 2}', "trials": 1, "decline_rate": 0.1, "sample": 0.5}
     run("tune-customers", workspace=tmp_path, source=f"{data_dir}/daily_transactions.parquet", **search)
-    models = Workspace(spark, str(tmp_path)).models
-    assert [models.load(name).trees.getNumTrees for name in ("shop_forest", "customer_model")] == [3, 2]
+    workspace = Workspace(spark, str(tmp_path))
+    assert [workspace.models.load(name).trees.getNumTrees for name in ("shop_forest", "customer_model")] == [3, 2]
+    used = spark.read.parquet(f"{tmp_path}/reports/customer_model/trials").first().input_rows
+    assert used == pytest.approx(workspace.table("customer_model_input").read().count() / 2, rel=0.1)
 
 
 def test_detection_resumes_without_redoing_finished_stages(spark, data_dir, tmp_path, monkeypatch):

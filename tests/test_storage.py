@@ -155,7 +155,7 @@ def test_a_step_is_committed_once(spark, workspace):
     assert (table.describe().version, tuples(table.read())) == (1, [(1, 1)])
 
 
-def test_folding_merges_into_a_snapshot_changes_no_version(spark, workspace, monkeypatch):
+def test_combining_merges_changes_no_version(spark, workspace, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_MERGES", 2)
     table, current = workspace.table("payments"), {key: (0, 0) for key in range(4)}
     table.write(labelled(spark, *[(key, 0) for key in current]))
@@ -167,6 +167,8 @@ def test_folding_merges_into_a_snapshot_changes_no_version(spark, workspace, mon
         expected.append(dict(current))
     for number, rows in enumerate(expected):
         assert_same_rows(table.read(number, changed_in="changed_in"), [(key, *row) for key, row in rows.items()])
+    assert table.describe(3).snapshot == table.describe(0).snapshot
+    assert tuples(table.changes([3])) == [(2, 0, 3)]
 
 
 def test_feature_tables_keep_their_metadata(spark, workspace):
