@@ -24,14 +24,14 @@ def deliver(tables: Mapping[str, DataFrame], folder: str) -> Tables:
 
 
 def load_card_feed(lines: DataFrame, folder: str) -> Tables:
-    """Replace ``<folder>/table=clean`` with the usable lines of the card feed and ``table=quarantine`` with the rest.
+    """Replace ``<folder>/card_feed``: usable lines go to its ``table=clean``, the rest to ``table=quarantine``.
 
     The two are partitions of one write, so the feed is read and parsed once. A quarantined line keeps its
     raw text, its status and whatever could be parsed.
     """
     table = F.expr("IF(status = 'ok', 'clean', 'quarantine')")
     parsed = without_accepted_text(parse_card_feed(lines)).withColumn("table", table)
-    stored = write_parquet(parsed, folder, "overwrite", partition_by=["table"])
+    stored = write_parquet(parsed, f"{folder}/card_feed", "overwrite", partition_by=["table"])
     return {
         "clean": stored.where("table = 'clean'").drop("table", "status", "raw_line"),
         "quarantine": stored.where("table = 'quarantine'").drop("table"),

@@ -19,7 +19,7 @@ from cardsieve.workspace import Workspace
 
 def ingest_card_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw card feed into a clean table and a quarantine, and show where every line went."""
-    loaded = load_card_feed(feeds.load_feed(spark, data_dir, "card_csv"), Workspace.scratch(spark).path("card_feed"))
+    loaded = load_card_feed(feeds.load_feed(spark, data_dir, "card_csv"), Workspace.scratch(spark).path("feeds"))
     accepted = loaded["clean"].withColumn("status", F.lit("ok"))
     return accepted.unionByName(loaded["quarantine"].drop("raw_line")).select(
         "line_id",

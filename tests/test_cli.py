@@ -63,14 +63,14 @@ def raw_files(spark, data_dir, feed, folder: Path) -> Path:
 
 def test_raw_feeds(spark, data_dir, tmp_path):
     cards, scores, shop = (raw_files(spark, data_dir, feed, tmp_path) for feed in ("card_csv", "score_csv", "web_json"))
-    run("load-card-feed", input=cards, output=tmp_path / "cards")
+    run("load-card-feed", input=cards, output=tmp_path)
     run("score-report", input=scores, output=tmp_path / "report")
     run("land-web-feed", "--drain", inbox=shop, output=tmp_path / "shop")
 
     def expected(query, column):
         return duck(data_dir).sql(f"SELECT {column} FROM ({plain_sql()[query]})").fetchall()[0][0]
 
-    clean = spark.read.parquet(f"{tmp_path}/cards/table=clean")
+    clean = spark.read.parquet(f"{tmp_path}/card_feed/table=clean")
     assert clean.count() == expected("ingest_card_csv", "count_if(status = 'ok')")
     report = spark.read.parquet(f"{tmp_path}/report/detection")
     assert report.first().total_count == expected("score_monitor_report", "total_count")

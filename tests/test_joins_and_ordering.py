@@ -28,6 +28,15 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(fixed_spark, hot_key):
     assert largest_partition_share(joined) < 0.25 < 0.5 < largest_partition_share(rows.join(table, "key", "left"))
 
 
+def test_a_salted_lookup_can_be_recomputed_in_part(fixed_spark):
+    rows = fixed_spark.range(0, 20_000, 1, 32).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
+    joined = joins.lookup(rows, fixed_spark.range(10_000).toDF("key"), "key")
+    placed = joined.select("id", F.spark_partition_id())
+    assert "_salt" in physical_plan(joined)
+    assert_same_rows(placed, placed.select("*"))
+    assert joined._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(shuffling_spark, how):
     rows = shuffling_spark.range(300).selectExpr("id % 3 AS a", "nullif(string(id % 7), '0') AS b")

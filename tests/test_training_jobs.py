@@ -1,6 +1,8 @@
 """The training jobs end to end, with short ensembles: what they report, log and register."""
 
+import uuid
 from datetime import date
+from functools import partial
 from math import ceil
 
 import pytest
@@ -13,25 +15,42 @@ from cardsieve.operators.card_features import MODEL_FEATURES, complete_payments
 from cardsieve.operators.cases import CASE_FEATURES
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import read_csv
+from cardsieve.workspace import Workspace
 from tests.support import assert_same_rows, pairwise_auc, tuples
 
 SHORT = Boosting(rounds=4)
 
 
+@pytest.fixture(params=[False, True], ids=["standard", "awkward"])
+def awkward(request):
+    """The awkward tables have labels strewn at random: figures must add up there, but there is little to learn."""
+    return request.param
+
+
+@pytest.fixture
+def table(awkward, spark, shuffling_spark, data_dir, awkward_dir):
+    return partial(load, shuffling_spark, awkward_dir) if awkward else partial(load, spark, data_dir)
+
+
+@pytest.fixture
+def workspace(table, tmp_path):
+    return Workspace(table("cities").sparkSession, str(tmp_path), f"test_{uuid.uuid4().hex}")
+
+
 @pytest.fixture
-def card_payments(spark, workspace, data_dir):
-    payments = load(spark, data_dir, "card_transactions")
+def card_payments(workspace, table):
+    payments = table("card_transactions")
     publish_card_features(workspace, payments)
     return payments
 
 
 @pytest.fixture
-def cases(spark, data_dir):
-    return load(spark, data_dir, "case_transactions")
+def cases(table):
+    return table("case_transactions")
 
 
-def test_shop_forest(spark, workspace, data_dir):
-    scored = training.train_shop_forest(workspace, load(spark, data_dir, "web_transactions")).collect()
+def test_shop_forest(workspace, table):
+    scored = training.train_shop_forest(workspace, table("web_transactions")).collect()
     (run,) = workspace.runs.read().collect()
     correct = sum(row.prediction == row.is_fraud for row in scored)
     assert run.metrics["training_accuracy"] == pytest.approx(correct / len(scored))
@@ -40,7 +59,7 @@ def test_shop_forest(spark, workspace, data_dir):
     assert (run.params["trees"], workspace.models.describe("shop_forest").run_id) == ("50", run.run_id)
 
 
-def test_card_booster(workspace, card_payments):
+def test_card_booster(workspace, card_payments, awkward):
     fit = training.train_card_booster(workspace, card_payments, params=SHORT)
     scored = fit.model.score(workspace.features.attach(fit.payments, {"card_features": MODEL_FEATURES}))
     cards = workspace.features.read("card_features")
@@ -49,7 +68,8 @@ def test_card_booster(workspace, card_payments):
     labelled = complete_payments(card_payments).where("is_fraud IS NOT NULL")
     assert_same_rows(*(table.select("transaction_id", "is_fraud") for table in (scored, labelled)))
     auc = pairwise_auc(tuples(scored.where("split = 'test'").select("probability", "is_fraud")))
-    assert auc > 0.7 and workspace.runs.read().first().metrics["test_auc"] == pytest.approx(auc)
+    assert awkward or auc > 0.7
+    assert workspace.runs.read().first().metrics["test_auc"] == pytest.approx(auc)
     accuracy = scored.where("split = 'test'").selectExpr("avg(int(prediction = is_fraud))").first()[0]
     assert fit.metrics["test_accuracy"] == pytest.approx(accuracy)
     never_labelled = cards.where("fraud_ratio IS NULL")
@@ -68,8 +88,8 @@ def test_card_search(spark, workspace, card_payments):
     assert int(parent.params["num_leaves"]) == best_first[0].num_leaves
 
 
-def test_customer_search(spark, workspace, data_dir):
-    payments = load(spark, data_dir, "daily_transactions")
+def test_customer_search(workspace, table):
+    payments = table("daily_transactions")
     report = training.tune_customer_booster(workspace, payments, date(2025, 4, 29), 0.1, trials=2, base=SHORT)
     best = max(sorted(report["trials"].collect()), key=lambda trial: trial.fraud_value_detection_rate)
     refit = workspace.runs.read().where("name = 'refit'").first()
@@ -108,11 +128,11 @@ def test_champion_and_challenger(workspace, cases):
     assert workspace.runs.read().count() == 2
 
 
-def test_training_on_data_versions(spark, workspace, data_dir):
-    table = workspace.table("payments")
-    store_label_versions(table, load(spark, data_dir, "daily_transactions"), load(spark, data_dir, "label_updates"))
-    early, mature = training.train_on_versions(workspace, table, [0, 3], params=Forest(10)).collect()
-    assert mature.fraud_rows == usable_rows(table.read(3), training.PAYMENT_FEATURES).where("is_fraud = 1").count()
-    assert early.fraud_rows < mature.fraud_rows and early.mean_probability < mature.mean_probability
+def test_training_on_data_versions(workspace, table, awkward):
+    stored = workspace.table("payments")
+    store_label_versions(stored, table("daily_transactions"), table("label_updates"))
+    early, mature = training.train_on_versions(workspace, stored, [0, 3], params=Forest(10)).collect()
+    assert mature.fraud_rows == usable_rows(stored.read(3), training.PAYMENT_FEATURES).where("is_fraud = 1").count()
+    assert awkward or (early.fraud_rows < mature.fraud_rows and early.mean_probability < mature.mean_probability)
     assert {run.params["data_version"] for run in workspace.runs.read().collect()} == {"0", "3"}
     assert len(workspace.models.versions("payment_forest")) == 2
