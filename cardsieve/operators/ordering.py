@@ -43,7 +43,8 @@ def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column]
     )
     steps_of_range = Window.partitionBy("_block").orderBy(*order)
     before = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, steps_of_range) for name in measures}
-    return blocks.join(offsets, "_block").withColumns(before).drop("_block")
+    # The window needs this shuffle anyway. Left alone, Spark may broadcast the steps to the offsets' one task.
+    return blocks.join(offsets.hint("shuffle_hash"), "_block").withColumns(before).drop("_block")
 
 
 def top_per_key(rows: DataFrame, keys: Names, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
@@ -70,4 +71,6 @@ def newest(rows: DataFrame, count: int, order: Names = ("ts", "transaction_id"))
     """The ``count`` rows of the table that are greatest in ``order``, with ``recency`` 1 for the greatest."""
     descending = [F.desc(name) for name in as_names(order)]
     kept = rows.orderBy(*descending).limit(count)
-    return kept.select(F.row_number().over(Window.orderBy(*descending)).alias("recency"), *rows.columns)
+    numbered = kept.select(F.row_number().over(Window.orderBy(*descending)).alias("recency"), *rows.columns)
+    # The filter keeps later projections from slipping between sort and limit, which would sort the whole table.
+    return numbered.where(F.col("recency") <= count)

@@ -96,6 +96,7 @@ def test_running_totals_split_a_dense_cluster(spark):
     ranked = ordering.running_totals(rows, "value", {"rows": F.count("*")})
     assert [before for _, _, before, _ in sorted(tuples(ranked))] == list(range(20_000))
     assert largest_partition_share(ranked.where("rows_before >= 0")) < 0.12
+    assert "Broadcast" not in physical_plan(ranked)
 
 
 def test_running_totals_by_brute_force(shuffling_spark):

@@ -13,6 +13,8 @@ BUDGETS = {
     "monitor_kpis": (1, 1),
     "classification_metrics": (1, 1),
     "most_recent_scores": (1, 0),
+    "recent_detection_summary": (1, 0),
+    "recent_score_histograms": (1, 0),
     "rule_risk_scores": (1, 0),
     "any_rule_flags": (1, 0),
     "stratified_split": (1, 0),
