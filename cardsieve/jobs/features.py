@@ -32,8 +32,8 @@ def publish_card_features(
 
 def card_training_rows(workspace: Workspace, payments: DataFrame, name: str = CARD_FEATURES) -> DataFrame:
     """The label and the card's published features for each complete, labelled payment, without the card number."""
-    labels = card_features.labelled_payments(payments).select("is_fraud", "card_number")
-    return workspace.features.attach(labels, {name: card_features.MODEL_FEATURES}).drop("card_number")
+    labels = card_features.labelled_payments(payments).select("transaction_id", "is_fraud", "card_number")
+    return workspace.features.attach(labels, {name: card_features.MODEL_FEATURES}).drop("transaction_id", "card_number")
 
 
 def _customer_tags(features: Sequence[Feature], owner: str, source: str) -> dict[str, str]:

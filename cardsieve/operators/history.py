@@ -132,9 +132,8 @@ def with_history(
     source = rows if source is None else source
     if fits_one_task(source):
         return _over_whole_keys(rows, key, time, measures)
-    hashed = skew.key_hash(source, key)
-    probes = {"key": F.expr(hashed), "instant": F.xxhash64(key, time), "clock": micros_into_day(time)}
-    sample = skew.row_sample(source, probes)
+    hashed, clock = skew.key_hash(source, key), micros_into_day(time)
+    sample = skew.row_sample(source, {"key": F.expr(hashed), "clock": clock, "both": F.xxhash64(key, clock)})
     hot_keys = skew.hot_values(source, sample["key"])
     if not len(hot_keys):
         return _over_whole_keys(rows, key, time, measures)
@@ -142,10 +141,10 @@ def with_history(
     hot, slices = skew.is_among(hashed, hot_keys), min(2 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     clocks = np.unique(sample["clock"][np.isin(sample["key"], hot_keys)])
     borders = np.unique(clocks[np.arange(1, slices) * len(clocks) // slices])
-    if not len(skew.hot_values(source, sample["instant"])):
+    if not len(skew.hot_values(source, sample["both"], share_of_task=1)):
         return _over_slices(rows, source, key, time, measures, hot, borders)
 
-    # No slice can split a flood of rows at one instant, so instants are measured once and joined back.
+    # No slice can split a flood of rows at one time of day, so instants are measured once and joined back.
     instants, restated = _collapse(source, [key, time], measures)
     instants = materialize(instants)
     measured = _over_slices(instants, instants, key, time, restated, hot, borders).select(key, time, *measures)

@@ -23,9 +23,9 @@ def lookup(
     """Join ``rows`` to a table that has one row, or a few, per key.
 
     A table within the broadcast limit is broadcast. A larger one is joined by shuffle, with the rows of hot
-    keys (null among them) dealt over many tasks and their table rows repeated for each. The salt is the
-    number of the partition a row comes from: it separates even identical rows, and a retried task gives the
-    same salt again.
+    keys (null among them) dealt over many tasks and their table rows repeated for each. The salt is a hash of
+    the payment's id, if the rows have one, and of the partition a row comes from. That separates even
+    identical rows, and a retried task gives the same salt again.
 
     ``key_source`` is searched for hot keys in place of ``rows``, for when ``rows`` is costly to compute.
     """
@@ -38,7 +38,8 @@ def lookup(
     if hot is None:
         return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    origin = F.hash(F.spark_partition_id(), *(["transaction_id"] if "transaction_id" in rows.columns else []))
+    dealt = rows.withColumn("_salt", F.when(hot, F.pmod(origin, salts)).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

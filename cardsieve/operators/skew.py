@@ -42,11 +42,11 @@ def key_hash(rows: DataFrame, keys: Names) -> str:
     return "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in as_names(keys)))
 
 
-def hot_values(rows: DataFrame, sampled: np.ndarray) -> np.ndarray:
+def hot_values(rows: DataFrame, sampled: np.ndarray, share_of_task: float = HOT_SHARE_OF_TASK) -> np.ndarray:
     """The hot ones among sampled key hashes; there are 8192 at most."""
     tasks = min(shuffle_partitions(rows.sparkSession), MAX_SAMPLE_ROWS // SAMPLES_PER_TASK)
     values, counts = np.unique(sampled, return_counts=True)
-    return values[counts >= max(3, HOT_SHARE_OF_TASK * len(sampled) / tasks)]
+    return values[counts >= max(3, share_of_task * len(sampled) / tasks)]
 
 
 def is_among(hashed: str, values: np.ndarray) -> Column:

@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsieve.cluster import tasks_for
@@ -15,6 +15,9 @@ from cardsieve.sources.feeds import as_lines
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips, without a word, a late file that was last changed a week before the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSession:
     """A copy of the session to read a stream with, if its state is too small for the usual shuffle partitions.
@@ -30,8 +33,12 @@ def small_state_session(spark: SparkSession, partitions: int = 2) -> SparkSessio
     return session
 
 
+def _reader(spark: SparkSession, files: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=MAX_FILE_AGE)
+
+
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, files: int = FILES_PER_BATCH) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
+    return _reader(spark, files).schema(schema).parquet(path)
 
 
 def stream_stored(spark: SparkSession, path: str, schema: StructType, spare_folder: str, batches: int = 3) -> DataFrame:
@@ -49,12 +56,12 @@ def stream_stored(spark: SparkSession, path: str, schema: StructType, spare_fold
 
 
 def stream_table(spark: SparkSession, name: str, files: int = FILES_PER_BATCH) -> DataFrame:
-    return spark.readStream.option("maxFilesPerTrigger", files).table(name)
+    return _reader(spark, files).table(name)
 
 
 def stream_lines(spark: SparkSession, path: str, files: int = FILES_PER_BATCH) -> DataFrame:
     """Text files as ``file_name`` and ``raw_line``."""
-    return as_lines(spark.readStream.option("maxFilesPerTrigger", files).text(path))
+    return as_lines(_reader(spark, files).text(path))
 
 
 def deal(rows: DataFrame, batches: int) -> list[DataFrame]:

@@ -28,6 +28,12 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(fixed_spark, hot_key):
     assert largest_partition_share(joined) < 0.25 < 0.5 < largest_partition_share(rows.join(table, "key", "left"))
 
 
+def test_lookup_spreads_a_hot_key_that_is_stored_in_one_place(fixed_spark):
+    rows = fixed_spark.range(0, 20_000, 1, 1).selectExpr("id AS transaction_id", "greatest(id, 10000) AS key")
+    joined = joins.lookup(rows, fixed_spark.range(20_000).selectExpr("id AS key", "id AS value"), "key", "inner")
+    assert largest_partition_share(joined) < 0.25
+
+
 def test_a_salted_lookup_can_be_recomputed_in_part(fixed_spark):
     rows = fixed_spark.range(0, 20_000, 1, 32).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
     joined = joins.lookup(rows, fixed_spark.range(10_000).toDF("key"), "key")
@@ -155,7 +161,11 @@ def test_history_by_brute_force(shuffling_spark, monkeypatch, hot_weight, copies
     assert_same_rows(measured, [row + expected[row[:2]] for row in rows])
 
 
-@pytest.mark.parametrize("micros", ["id * 1000000000", "id", "0"], ids=["all year", "in one burst", "at one instant"])
+@pytest.mark.parametrize(
+    "micros",
+    ["id * 1000000000", "id", "0", "id % 999 * 86400000000"],
+    ids=["all year", "in one burst", "at one instant", "every midnight"],
+)
 def test_history_spreads_a_hot_key(fixed_spark, micros):
     columns = ["id % 2 * id AS card", f"timestamp_micros({micros}) AS ts", "1 AS one"]
     rows = fixed_spark.range(0, 40_000, 1, 32).selectExpr(*columns)

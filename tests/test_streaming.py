@@ -1,5 +1,6 @@
 """Streams across restarts, replayed batches and late rows."""
 
+import os
 import time
 from functools import partial
 from pathlib import Path
@@ -99,6 +100,16 @@ def test_scores_land_once(spark, tmp_path, folder):
     assert_same_rows(landed, [("a", 1.0), ("a", 1.0), ("late", None)])
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, age in (("fresh", 0), ("restored", 400 * 86_400)):
+        (inbox / name).write_text(f'{{"transaction_id": "{name}"}}')
+        os.utime(inbox / name, (time.time() - age,) * 2)
+        landing.land_web_feed(stream_lines(spark, str(inbox)), folder, DRAIN).awaitTermination()
+    assert {row.transaction_id for row in landing.accepted_payments(spark, folder).collect()} == {"fresh", "restored"}
+
+
 def test_json_files_are_picked_up_while_the_job_runs(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
