@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve import plans
-from cardsieve.jobs import detection, features, investigation, labels, reports, training
+from cardsieve.jobs import card_model, detection, features, investigation, labels, reports, training
 from cardsieve.models import tuning
 from cardsieve.models.training import Boosting, Forest
 from cardsieve.operators import cases, customer_features, evaluation, monitoring, shapley
@@ -183,15 +183,15 @@ def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register the baseline forest on shop payments."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "web_transactions")
     training.train_shop_forest(workspace, payments, args.name, Forest(**args.params))
-    return training.model_history(workspace, args.name)
+    return workspace.model_history(args.name)
 
 
 @command(WORKSPACE, SOURCE, PARAMS, FEATURE_TABLE, name_option("card_model"))
 def train_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register boosted trees on published card features."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "card_transactions")
-    training.train_card_booster(workspace, payments, args.name, Boosting(**args.params), args.features)
-    return training.model_history(workspace, args.name)
+    card_model.train_card_booster(workspace, payments, args.name, Boosting(**args.params), args.features)
+    return workspace.model_history(args.name)
 
 
 @command(
@@ -212,7 +212,7 @@ def tune_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the card model's parameters for the best AUC."""
     payments, base = read_source(spark, args.source, "card_transactions"), Boosting(**args.params)
     workspace = _workspace(spark, args)
-    return training.tune_card_booster(workspace, payments, args.space, args.trials, args.name, base, args.features)
+    return card_model.tune_card_booster(workspace, payments, args.space, args.trials, args.name, base, args.features)
 
 
 @command(
@@ -235,7 +235,7 @@ def tune_customers(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(WORKSPACE, MODEL)
 def list_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the versions of a registered model, with the parameters and metrics of their runs."""
-    return training.model_history(_workspace(spark, args), args.model)
+    return _workspace(spark, args).model_history(args.model)
 
 
 @command(WORKSPACE, MODEL, VERSION, option("--stage", "the stage to point at it", default="production"))
@@ -243,7 +243,7 @@ def promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Put a version of a registered model into a stage, and show the run that produced it."""
     workspace = _workspace(spark, args)
     promoted = workspace.models.promote(args.model, args.stage, args.version)
-    return training.model_history(workspace, args.model).where(f"version = {promoted.version}")
+    return workspace.model_history(args.model).where(f"version = {promoted.version}")
 
 
 @command(WORKSPACE, SOURCE, MODEL, VERSION, name_option("scored"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.jobs.card_model import CardFit, fit_card_booster
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
-from cardsieve.jobs.training import CardFit, fit_card_booster
 from cardsieve.models.model import SCORE_SCALE
 from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting

@@ -18,16 +18,19 @@ from cardsieve.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def merge_label_batch(table: VersionedTable, reports: DataFrame, step: Step | None = None) -> Version:
+def merge_label_batch(
+    table: VersionedTable, reports: DataFrame, step: Step | None = None, rewrite: bool = False
+) -> Version:
     """Merge a batch of reports as a new version: the newest report on a payment overwrites its label.
 
     The number of payments that the batch reports more than once is logged; ``repeated_reports`` lists them.
+    With ``rewrite`` the merged table is written with all its columns, instead of the changed labels alone.
     """
     if table.has_committed(step):
         return table.describe()
     seen = Observation()
     winners = labels.winning_reports(reports).observe(seen, F.expr("count_if(report_count > 1) AS repeated"))
-    merged = table.merge(winners, "transaction_id", step, columns=["is_fraud"], check_keys=False)
+    merged = table.merge(winners, "transaction_id", step, columns=["is_fraud"], check_keys=False, rewrite=rewrite)
     log.info("version %d: %d payments were reported more than once", merged.version, seen.get["repeated"])
     return merged
 

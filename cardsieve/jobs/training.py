@@ -1,67 +1,31 @@
-"""Training, tuning and comparing models. Every job logs its runs and registers the model it ends with."""
+"""Training, tuning and comparing models of payments. Every job logs its runs and registers the model it ends with."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize, side_by_side, with_known_size
-from cardsieve.jobs.features import CARD_FEATURES, write_customer_model_input
+from cardsieve.cluster import materialize, side_by_side
+from cardsieve.jobs.features import write_customer_model_input
 from cardsieve.jobs.reports import Tables, deliver
 from cardsieve.models import tuning
 from cardsieve.models.curves import learning_curve
+from cardsieve.models.metrics import Metrics, accuracy, auc, holdout_metrics
 from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import Choice, ModelVersion
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, Forest, TrainingSet, fit_boosted, fit_forest, training_set, usable_rows
+from cardsieve.models.training import Boosting, Forest, fit_boosted, fit_forest, training_set, usable_rows
 from cardsieve.operators import evaluation
-from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, labelled_payments
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
 from cardsieve.operators.sampling import in_sample, sample_rows, train_and_test, with_stratified_split
-from cardsieve.sources.text import write_csv
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.workspace import Workspace
 
 SHOP_FEATURES = ("amount", "merchant_id", "high_amount")
 PAYMENT_FEATURES = ("amount", "card_type", "entry_type")
-DETECTION_RATES = ("fraud_detection_rate", "fraud_value_detection_rate")
-
-Metrics = dict[str, float | None]
-
-
-def _keep(workspace: Workspace, name: str, model: FraudModel, run: Run, *details: Run) -> ModelVersion:
-    workspace.runs.append(run, *details)
-    return workspace.models.register(name, model, run.run_id)
-
-
-def model_history(workspace: Workspace, name: str) -> DataFrame:
-    """The versions of a model, newest first, each with the parameters and metrics of its run."""
-    versions = [(saved.version, saved.kind, saved.run_id) for saved in workspace.models.versions(name)]
-    registered = workspace.spark.createDataFrame(versions, "version int, kind string, run_id string")
-    described = registered.join(workspace.runs.read(), "run_id", "left")
-    return described.select("version", "kind", "recorded_at", "metrics", "params", "run_id").orderBy(F.desc("version"))
-
-
-def _auc(scored: DataFrame, weight: str | None = None) -> float | None:
-    return evaluation.area_under_roc(scored, "probability", weight=weight).first().roc_auc
-
-
-def _accuracy(scored: DataFrame, weight: str | None = None) -> float:
-    return evaluation.confusion(scored, "probability", 0.5, weight).first().accuracy
-
-
-def _held_out_auc(model: FraudModel, data: TrainingSet) -> float | None:
-    return _auc(model.with_probability(data.holdout), "weight")
-
-
-def holdout_metrics(model: FraudModel, holdout: DataFrame, decline_rate: float = evaluation.DECLINE_RATE) -> Metrics:
-    """AUC, and the shares of fraud count and value caught by declining the riskiest payments."""
-    scored = materialize(model.with_probability(holdout).select("transaction_id", "is_fraud", "amount", "probability"))
-    caught = evaluation.decline_detection(scored, decline_rate, "probability").select(*DETECTION_RATES).first()
-    return {"roc_auc": _auc(scored), **caught.asDict()}
 
 
 def train_shop_forest(
@@ -71,88 +35,10 @@ def train_shop_forest(
     rows = usable_rows(with_high_amount(payments), SHOP_FEATURES)
     model = fit_forest(rows, SHOP_FEATURES, params)
     scored = model.score(rows)
-    _keep(workspace, name, model, Run(name, asdict(params), {"training_accuracy": _accuracy(scored)}))
+    workspace.register_model(name, model, Run(name, asdict(params), {"training_accuracy": accuracy(scored)}))
     return scored
 
 
-def _split_card_payments(payments: DataFrame, seed: int) -> DataFrame:
-    return with_stratified_split(labelled_payments(payments), 0.2, seed)
-
-
-def _card_training_set(workspace: Workspace, split: DataFrame, feature_table: str, subsampled: bool) -> TrainingSet:
-    """All payments of a card have the same features, so they are counted before these are looked up."""
-    counted = with_known_size(split.groupBy("card_number", "is_fraud", "split").agg(F.count("*").alias("weight")))
-    rows = workspace.features.attach(counted, {feature_table: MODEL_FEATURES})
-    return training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=subsampled)
-
-
-@dataclass(frozen=True)
-class CardFit:
-    """A card model, its figures on the holdout, and the ``payments`` it was given with their ``split``."""
-
-    model: FraudModel
-    metrics: Metrics
-    payments: DataFrame
-
-
-def fit_card_booster(workspace: Workspace, payments: DataFrame, params: Boosting, feature_table: str) -> CardFit:
-    """Fit on published card features with a fifth of the labelled payments held out, stopping early."""
-    split = _split_card_payments(payments, params.seed)
-    data = _card_training_set(workspace, split, feature_table, params.subsample < 1)
-    model = fit_boosted(data, params, stop_early=True)
-    metrics = {
-        "test_auc": _held_out_auc(model, data),
-        "test_accuracy": _accuracy(model.with_probability(data.holdout), "weight"),
-        "rounds_kept": model.trees.getNumTrees,
-    }
-    return CardFit(model, metrics, split)
-
-
-def train_card_booster(
-    workspace: Workspace,
-    payments: DataFrame,
-    name: str = "card_model",
-    params: Boosting = Boosting(),
-    feature_table: str = CARD_FEATURES,
-) -> CardFit:
-    """Fit the card model, log the run and register the model.
-
-    If the features were built from these same payments, their fraud ratios contain the held-out labels and
-    the logged figures overstate live quality. ``jobs.detection`` trains without that leak.
-    """
-    fit = fit_card_booster(workspace, payments, params, feature_table)
-    _keep(workspace, name, fit.model, Run(name, asdict(params), fit.metrics))
-    return fit
-
-
-def _search_runs(name: str, search: tuning.Search) -> list[Run]:
-    parent = Run(name, asdict(search.best.params), search.best.metrics | {"best_trial": search.best.number})
-    trials = [Run(f"trial {each.number}", asdict(each.params), each.metrics, parent.run_id) for each in search.trials]
-    return [parent, *trials]
-
-
-def tune_card_booster(
-    workspace: Workspace,
-    payments: DataFrame,
-    space: tuning.SearchSpace = tuning.CARD_SPACE,
-    trials: int = 25,
-    name: str = "card_model",
-    base: Boosting = Boosting(),
-    feature_table: str = CARD_FEATURES,
-) -> DataFrame:
-    """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
-    subsampled = "subsample" in space or base.subsample < 1
-    data = _card_training_set(workspace, _split_card_payments(payments, base.seed), feature_table, subsampled)
-    search = tuning.random_search(
-        data, space, trials, lambda model: {"val_auc": _held_out_auc(model, data)}, "val_auc", base, stop_early=True
-    )
-    _keep(workspace, name, search.best.model, *_search_runs(name, search))
-    report = search.report(workspace.spark, data.total_weight)
-    best_first = report.coalesce(1).sortWithinPartitions(F.desc("val_auc"), "trial_no")
-    write_csv(best_first, workspace.path(f"reports/{name}_trials"), "overwrite")
-    return report
-
-
 def tune_customer_booster(
     workspace: Workspace,
     payments: DataFrame,
@@ -180,10 +66,10 @@ def tune_customer_booster(
         return holdout_metrics(model, holdout, decline_rate)
 
     search = tuning.random_search(data, space, trials, measure, "fraud_value_detection_rate", base)
-    parent, *trial_runs = _search_runs(name, search)
+    parent, *trial_runs = search.runs(name)
     final = fit_boosted(data, search.best.params)
     refit = Run("refit", asdict(search.best.params), measure(final), parent.run_id)
-    _keep(workspace, name, final, refit, parent, *trial_runs)
+    workspace.register_model(name, final, refit, parent, *trial_runs)
     report = {
         "trials": search.report(spark, data.total_weight),
         "labels": count_labels(table),
@@ -205,7 +91,7 @@ def trace_learning(
         Run("boosting step", {"round_no": number}, {"train_auc": train, "valid_auc": valid}, run.run_id)
         for number, (train, valid) in points
     ]
-    _keep(workspace, name, curve.model, run, *steps)
+    workspace.register_model(name, curve.model, run, *steps)
     return workspace.spark.createDataFrame(
         [(number, data.total_weight, *aucs, number == curve.best_round) for number, aucs in points],
         "round_no int, input_rows bigint, train_auc double, valid_auc double, is_best boolean",
@@ -217,7 +103,8 @@ def train_booster(
 ) -> ModelVersion:
     """Train boosted trees on all usable rows and register them."""
     data = training_set(rows.select(*features, "is_fraud"), features)
-    return _keep(workspace, name, fit_boosted(data, params), Run(name, asdict(params), {"rows": data.train_weight}))
+    run = Run(name, asdict(params), {"rows": data.train_weight})
+    return workspace.register_model(name, fit_boosted(data, params), run)
 
 
 def score_table(workspace: Workspace, rows: DataFrame, name: str, target: str, version: Choice = None) -> DataFrame:
@@ -250,7 +137,7 @@ def challenge_champion(
 
     results = side_by_side(workspace.spark, enter, entrants)
     model, winner = max(results, key=lambda result: result[1].metrics["fraud_value_detection_rate"])
-    _keep(workspace, name, model, winner, *[run for _, run in results if run is not winner])
+    workspace.register_model(name, model, winner, *[run for _, run in results if run is not winner])
     return workspace.spark.createDataFrame(
         [(run.name, data.train_weight, data.test_weight, *run.metrics.values(), run is winner) for _, run in results],
         """model_name string, train_rows bigint, test_rows bigint, roc_auc double, fraud_detection_rate double,
@@ -275,12 +162,12 @@ def train_on_versions(
         model = fit_forest(rows.where(~held_out), features, params)
         scored = materialize(model.with_probability(mature).select("is_fraud", "probability"))
         counts = rows.selectExpr("count(*) AS labelled_rows", "count_if(is_fraud = 1) AS fraud_rows").first()
-        quality = {"mean_probability": scored.agg(F.avg("probability")).first()[0], "roc_auc": _auc(scored)}
+        quality = {"mean_probability": scored.agg(F.avg("probability")).first()[0], "roc_auc": auc(scored)}
         return model, Run(name, asdict(params) | {"data_version": version}, counts.asDict() | quality)
 
     results = side_by_side(workspace.spark, fit, versions)
     for model, run in results:
-        _keep(workspace, name, model, run)
+        workspace.register_model(name, model, run)
     return workspace.spark.createDataFrame(
         [(run.params["data_version"], *run.metrics.values()) for _, run in results],
         "version int, labelled_rows bigint, fraud_rows bigint, mean_probability double, roc_auc double",

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cluster import side_by_side
 from cardsieve.functions.draws import DEFAULT_SEED
+from cardsieve.models.metrics import Metrics
 from cardsieve.models.model import FraudModel
+from cardsieve.models.runs import Run
 from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
 
 MAX_AT_ONCE = 16
@@ -50,7 +52,7 @@ CUSTOMER_SPACE = {
 class Trial:
     number: int
     params: Boosting
-    metrics: dict[str, float | None]
+    metrics: Metrics
     model: FraudModel
 
 
@@ -67,6 +69,12 @@ class Search:
         """The earliest trial wins a tie."""
         return max(self.trials, key=lambda trial: -inf if (value := trial.metrics[self.objective]) is None else value)
 
+    def runs(self, name: str) -> list[Run]:
+        """For the run log: a parent that repeats the best trial, followed by every trial."""
+        parent = Run(name, asdict(self.best.params), self.best.metrics | {"best_trial": self.best.number})
+        trials = [Run(f"trial {each.number}", asdict(each.params), each.metrics, parent.run_id) for each in self.trials]
+        return [parent, *trials]
+
     def report(self, spark: SparkSession, input_rows: int) -> DataFrame:
         """One row per trial: the searched values, the metrics and ``is_best``."""
         kinds = {name: type(value) for name, value in asdict(Boosting()).items()}
@@ -107,7 +115,7 @@ def random_search(
     data: TrainingSet,
     space: SearchSpace,
     trials: int,
-    measure: Callable[[FraudModel], dict[str, float | None]],
+    measure: Callable[[FraudModel], Metrics],
     objective: str,
     base: Boosting = Boosting(),
     stop_early: bool = False,

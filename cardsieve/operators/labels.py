@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import Names, as_names, named
-from cardsieve.functions.numbers import money_sum, percentage
+from cardsieve.functions.numbers import money_sum, money_where, percentage
 from cardsieve.operators.joins import lookup, stack
-from cardsieve.operators.monitoring import THRESHOLDS, detection_report, label_figures
+from cardsieve.operators.monitoring import THRESHOLDS, detection_report
 
 # Days after the first load on which batches of label reports are merged.
 LABEL_DAYS = (30, 60, 90)
@@ -91,6 +91,16 @@ def transitions(timeline: DataFrame, old: int, new: int) -> DataFrame:
     return pairs.agg(F.count("*").alias("tx_count"), money_sum("amount").alias("total_amount"))
 
 
+def _label_figures(inside: Column, label: Column) -> dict[str, Column]:
+    """Aggregates that describe a true/false/unknown label among the rows where ``inside`` holds."""
+    return {
+        "row_count": F.count_if(inside),
+        "fraud_count": F.count_if(inside & label),
+        "unlabelled_count": F.count_if(inside & label.isNull()),
+        "fraud_amount": money_where(inside & label, "amount"),
+    }
+
+
 def cutoff_views(timeline: DataFrame, cutoff: date, version: int) -> DataFrame:
     """Label counts of the latest version cut off at a date, beside those of the version that existed then.
 
@@ -99,9 +109,9 @@ def cutoff_views(timeline: DataFrame, cutoff: date, version: int) -> DataFrame:
     observed = F.col("transaction_date") <= cutoff
     then, now = F.col(label_at(version)), F.col(label_at(max(timeline_versions(timeline))))
     views = {
-        "latest_until_cutoff": label_figures(observed, now),
-        f"version_{version}_until_cutoff": label_figures(observed, then),
-        f"version_{version}": label_figures(F.lit(True), then),
+        "latest_until_cutoff": _label_figures(observed, now),
+        f"version_{version}_until_cutoff": _label_figures(observed, then),
+        f"version_{version}": _label_figures(F.lit(True), then),
     }
     return _one_row_each(timeline, "view_name", views)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import with_known_size
 from cardsieve.functions.columns import Names, as_names, named
-from cardsieve.functions.numbers import cents, money_where, or_zero, share, without_nan
+from cardsieve.functions.numbers import cents, or_zero, share, without_nan
 from cardsieve.functions.times import utc_date
 from cardsieve.operators.ordering import latest_per_key
 
@@ -206,13 +206,3 @@ def misclassified(log: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFra
     latest = latest_per_key(scored_only(log), "transaction_id", "ts")
     wrong = latest.where(F.col("is_fraud") == F.when(alerted, 0).otherwise(1))
     return wrong.withColumn("error_type", F.when(alerted, "false_positive").otherwise("false_negative"))
-
-
-def label_figures(inside: Column, label: Column) -> dict[str, Column]:
-    """Aggregates that describe a true/false/unknown label among the rows where ``inside`` holds."""
-    return {
-        "row_count": F.count_if(inside),
-        "fraud_count": F.count_if(inside & label),
-        "unlabelled_count": F.count_if(inside & label.isNull()),
-        "fraud_amount": money_where(inside & label, "amount"),
-    }

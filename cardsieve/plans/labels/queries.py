@@ -38,7 +38,8 @@ def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments, merge the day-30 reports into them, and show which rows were matched."""
     payments, reports = _inputs(spark, data_dir)
     table = Workspace.scratch(spark).table("payments")
-    jobs.store_label_versions(table, payments, reports, label_days=[30])
+    table.write(payments)
+    jobs.merge_label_batch(table, reports.where("label_day = 30"), rewrite=True)
     return table.read(changed_in="changed_in").select(*SHOWN, F.expr("changed_in = 1 AS matched"))
 
 

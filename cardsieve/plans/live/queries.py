@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from cardsieve.cluster import materialize, tasks_for
 from cardsieve.jobs import detection
+from cardsieve.jobs.card_model import train_card_booster
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
-from cardsieve.jobs.training import train_card_booster
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.customer_features import feature_grid, window_features
 from cardsieve.operators.monitoring import MONITOR_COLUMNS, SWEEP_COLUMNS

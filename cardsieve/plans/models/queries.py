@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.jobs import card_model
 from cardsieve.jobs import training as jobs
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.jobs.labels import store_label_versions
@@ -53,14 +54,14 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_card_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register boosted trees on published card features, and return both sides of the split, scored."""
     workspace, payments = _with_card_features(spark, data_dir)
-    fit = jobs.train_card_booster(workspace, payments)
+    fit = card_model.train_card_booster(workspace, payments)
     scored = fit.model.with_looked_up_probability(fit.payments, workspace.features.read(CARD_FEATURES), "card_number")
     return scored.select("transaction_id", "is_fraud", "split", "probability", prediction().alias("prediction"))
 
 
 def tune_card_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 25 settings of the card model, register the best by validation AUC, and list the trials."""
-    return jobs.tune_card_booster(*_with_card_features(spark, data_dir))
+    return card_model.tune_card_booster(*_with_card_features(spark, data_dir))
 
 
 def tune_customer_model_value(spark: SparkSession, data_dir: str) -> DataFrame:

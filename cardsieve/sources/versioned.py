@@ -43,7 +43,10 @@ class MergeRule:
 
 @dataclass(frozen=True)
 class Version:
-    """One version: the folder of its ``snapshot``, and the folders of the ``merges`` to apply to it by ``rule``."""
+    """One version: the folder of its ``snapshot``, and the folders of the ``merges`` to apply to it by ``rule``.
+
+    ``changes`` is the folder with what this version's own merge was given.
+    """
 
     version: int
     operation: str
@@ -52,6 +55,7 @@ class Version:
     last_write: int
     merges: list[str] = field(default_factory=list)
     rule: MergeRule | None = None
+    changes: str | None = None
     notes: dict = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     committed_micros: int = 0
@@ -107,6 +111,7 @@ class VersionedTable:
         newer_by: Sequence[str] = (),
         insert: bool = False,
         check_keys: bool = True,
+        rewrite: bool = False,
     ) -> Version:
         """Update ``columns`` (by default all of ``updates``) in the rows whose key is in ``updates``.
 
@@ -115,7 +120,8 @@ class VersionedTable:
         outside ``columns`` are only stored, for ``changes``. ``check_keys`` may be turned off for updates
         that come straight from an aggregation by key.
 
-        The rows are rewritten only if the merge before this one was made by another rule.
+        With ``rewrite`` the merged table is written out in full, for readers that need plain files. Otherwise
+        the rows are rewritten only if the merge before this one was made by another rule.
         """
         if self.has_committed(step):
             return self.describe()
@@ -130,8 +136,9 @@ class VersionedTable:
         rule = MergeRule(keys, columns, list(newer_by), insert, updates.schema.toNullable().json())
         changes = self._store(updates.withColumn(ROW_VERSION, F.lit(number)), keys if check_keys else ())
         base = self._ready_for(previous, rule)
-        merged = replace(base, version=number, operation="MERGE", merges=[*base.merges, changes], rule=rule)
-        return self._commit(merged, previous, step)
+        merges = [*base.merges, changes]
+        merged = replace(base, version=number, operation="MERGE", merges=merges, rule=rule, changes=changes)
+        return self._commit(self._rewritten(merged) if rewrite else merged, previous, step)
 
     def read(self, version: int | None = None, changed_in: str | None = None) -> DataFrame:
         """The rows as they stood at a version, by default the latest.
@@ -146,7 +153,7 @@ class VersionedTable:
         described = [self.describe(version) for version in versions]
         if not described or any(merge.operation != "MERGE" for merge in described):
             raise ValueError(f"versions {list(versions)} are not a series of merges")
-        given = {merge.version: self._scan(merge.merges[-1:], merge.rule.schema) for merge in described}
+        given = {merge.version: self._scan([merge.changes], merge.rule.schema) for merge in described}
         return stack(given, "version").drop(ROW_VERSION)
 
     def history(self) -> DataFrame:
@@ -160,7 +167,7 @@ class VersionedTable:
         """Point a catalog name at the latest version, which must have been written in full."""
         latest = self.describe()
         if latest.merges:
-            raise ValueError("a catalog name needs plain files: write the merged rows as a version first")
+            raise ValueError("a catalog name needs plain files: merge with rewrite=True")
         location = f"{self.folder}/{latest.snapshot}"
         register_table(self.spark, name, location, _schema(latest.schema), description, properties)
 
@@ -183,10 +190,13 @@ class VersionedTable:
             return upsert(snapshot, updates, rule.keys)
         return apply_updates(snapshot, updates, rule.keys, rule.newer_by)
 
+    def _rewritten(self, version: Version) -> Version:
+        return replace(version, snapshot=self._store(self._rows(version)), merges=[])
+
     def _ready_for(self, version: Version, rule: MergeRule) -> Version:
         """The same rows, stored so that one more merge by ``rule`` can be added."""
         if version.merges and version.rule != rule:
-            return replace(version, snapshot=self._store(self._rows(version)), merges=[])
+            return self._rewritten(version)
         if len(version.merges) >= MAX_PENDING_MERGES:
             return replace(version, merges=[self._store(self._winning_changes(version))])
         return version

@@ -3,11 +3,12 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cluster import shared_folder
-from cardsieve.models.registry import ModelRegistry
-from cardsieve.models.runs import RunLog
+from cardsieve.models.model import FraudModel
+from cardsieve.models.registry import ModelRegistry, ModelVersion
+from cardsieve.models.runs import Run, RunLog
 from cardsieve.sources.catalog import create_database
 from cardsieve.sources.feature_store import FeatureStore
 from cardsieve.sources.versioned import VersionedTable
@@ -42,3 +43,18 @@ class Workspace:
         """``name`` within the workspace's database, which is created on first use."""
         create_database(self.spark, self.database, self.path("database"))
         return f"{self.database}.{name}"
+
+    def register_model(self, name: str, model: FraudModel, run: Run, *related: Run) -> ModelVersion:
+        """Log the run that produced a model, with any related runs, and save the model as a new version."""
+        self.runs.append(run, *related)
+        return self.models.register(name, model, run.run_id)
+
+    def model_history(self, name: str) -> DataFrame:
+        """The versions of a model, newest first, each with the parameters and metrics of its run."""
+        versions = [(saved.version, saved.kind, saved.run_id) for saved in self.models.versions(name)]
+        return (
+            self.spark.createDataFrame(versions, "version int, kind string, run_id string")
+            .join(self.runs.read(), "run_id", "left")
+            .select("version", "kind", "recorded_at", "metrics", "params", "run_id")
+            .orderBy("version", ascending=False)
+        )

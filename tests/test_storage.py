@@ -147,6 +147,19 @@ def test_interrupted_and_refused_commits_leave_no_version(spark, workspace):
     assert_same_rows(table.read(), rows)
 
 
+def test_only_a_rewritten_merge_can_be_given_a_name(spark, workspace):
+    table, name = workspace.table("payments"), workspace.catalog_name("payments")
+    table.write(labelled(spark, (1, 0), (2, 0), (3, 0)))
+    table.merge(labelled(spark, (1, 1)), "id")
+    with pytest.raises(ValueError, match="plain files"):
+        table.register(name)
+    table.merge(labelled(spark, (2, None)), "id", rewrite=True)
+    table.register(name)
+    assert_same_rows(spark.table(name), [(1, 1), (2, None), (3, 0)])
+    assert_same_rows(table.read(changed_in="changed_in"), [(1, 1, 1), (2, None, 2), (3, 0, 0)])
+    assert tuples(table.changes([2])) == [(2, None, 2)]
+
+
 def test_a_step_is_committed_once(spark, workspace):
     for _ in range(2):
         table = workspace.table("payments")

@@ -7,7 +7,7 @@ from math import ceil
 
 import pytest
 
-from cardsieve.jobs import training
+from cardsieve.jobs import card_model, training
 from cardsieve.jobs.features import publish_card_features
 from cardsieve.jobs.labels import store_label_versions
 from cardsieve.models.training import Boosting, Forest, usable_rows
@@ -60,7 +60,7 @@ def test_shop_forest(workspace, table):
 
 
 def test_card_booster(workspace, card_payments, awkward):
-    fit = training.train_card_booster(workspace, card_payments, params=SHORT)
+    fit = card_model.train_card_booster(workspace, card_payments, params=SHORT)
     scored = fit.model.score(workspace.features.attach(fit.payments, {"card_features": MODEL_FEATURES}))
     cards = workspace.features.read("card_features")
     looked_up = fit.model.with_looked_up_probability(fit.payments, cards, "card_number")
@@ -77,7 +77,7 @@ def test_card_booster(workspace, card_payments, awkward):
 
 
 def test_card_search(spark, workspace, card_payments):
-    trials = training.tune_card_booster(workspace, card_payments, trials=3, base=SHORT).collect()
+    trials = card_model.tune_card_booster(workspace, card_payments, trials=3, base=SHORT).collect()
     best_first = sorted(trials, key=lambda trial: (-trial.val_auc, trial.trial_no))
     assert [trial.is_best for trial in best_first] == [True, False, False]
     exported = read_csv(spark, workspace.path("reports/card_model_trials")).collect()
