@@ -3,6 +3,7 @@
 ``every`` is the time between batches. ``DRAIN`` works off what is waiting and then stops.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,15 @@ def commit_batches(
     mode: str = "append",
     every: str | None = REFRESH,
 ) -> StreamingQuery:
-    """Give each batch to ``commit``, with the step by which a ``VersionedTable`` knows a replayed batch."""
+    """Give each batch to ``commit``, with the step by which a ``VersionedTable`` knows a replayed batch.
+
+    The step names the query by the id in its checkpoint. That stays the same across restarts, and changes
+    when a stream begins anew and numbers its batches from 0 again.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        commit(batch, (checkpoint, number))
+        query = json.loads(files.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        commit(batch, (query, number))
 
     return _writer(stream, checkpoint, every).outputMode(mode).foreachBatch(on_batch).start()
 
@@ -63,7 +69,8 @@ def commit_aggregate(
 
 def append_once(rows: DataFrame, folder: str, step: Step) -> None:
     """Append the rows of a step to a Parquet folder, unless an earlier attempt has done so."""
-    spark, target = rows.sparkSession, f"{folder}/batch-{step[1]:010d}"
+    writer, number = step
+    spark, target = rows.sparkSession, f"{folder}/batch-{number:010d}-{writer}"
     if not files.exists(spark, target):
         draft = files.draft_beside(target)
         rows.write.parquet(draft)

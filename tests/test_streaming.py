@@ -178,6 +178,16 @@ def test_a_late_report_never_undoes_a_newer_one(spark, tmp_path, workspace, monk
     assert table.describe().version == 3
 
 
+def test_a_stream_that_begins_anew_is_not_taken_for_a_replay(spark, tmp_path, workspace):
+    table = workspace.table("payments")
+    landing.store_for_label_reports(table, table_of(spark, "daily_transactions", [{"transaction_id": "a"}]))
+    feed = Feed(spark, tmp_path, "label_updates", partial(landing.merge_label_reports, table=table))
+    feed.deliver((1, "a", 30, False))
+    Path(table.folder, "report_progress").rename(Path(table.folder, "earlier_progress"))
+    feed.deliver((2, "a", 60, True))
+    assert tuples(table.read().select("is_fraud", "update_id")) == [(True, 2)]
+
+
 def test_an_alert_is_raised_once_however_late_its_copy(shuffling_spark, tmp_path, folder):
     spark = shuffling_spark
     payments = table_of(spark, "daily_transactions", [{"transaction_id": "a", "customer_id": "c"}] * 2)
