@@ -6,7 +6,7 @@ Trials do not depend on each other, so they run side by side, each as a distribu
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from math import inf, prod
+from math import ceil, inf, prod
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,9 @@ from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
 MAX_AT_ONCE = 16
 CACHED_ROWS_PER_CORE = 100_000
 
+# Fits that run side by side keep the cores busy together, so each does with fewer and larger tasks.
+MIN_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Between:
@@ -126,9 +129,10 @@ def random_search(
     where a single fit mostly waits for its next job, and two on a table that fills the cluster.
     """
     spark = data.rows.sparkSession
+    shared = replace(data, rows=data.rows.coalesce(ceil(data.row_count / MIN_TASK_ROWS)))
 
     def attempt(numbered: tuple[int, Boosting]) -> Trial:
-        model = fit_boosted(data, numbered[1], stop_early)
+        model = fit_boosted(shared, numbered[1], stop_early)
         return Trial(*numbered, measure(model), model)
 
     at_once = max(2, min(MAX_AT_ONCE, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.row_count))

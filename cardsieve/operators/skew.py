@@ -14,6 +14,7 @@ from cardsieve.functions.columns import Names, as_names, named
 
 SAMPLES_PER_TASK = 128
 MAX_SAMPLE_ROWS = 1 << 18
+SLOTS_PER_SPLIT = 1024
 THINNING = 0.05
 
 # A key is hot if it holds this part of what a task should get.
@@ -23,13 +24,15 @@ HOT_SHARE_OF_TASK = 0.25
 def row_sample(rows: DataFrame, columns: Mapping[str, Column]) -> dict[str, np.ndarray]:
     """Integer columns of at most ``MAX_SAMPLE_ROWS`` random rows, in one pass and without counting the rows.
 
-    Rows are thrown into a fixed number of slots, and each slot keeps that with the lowest ticket.
+    Rows are thrown into a fixed number of slots, and each slot keeps that with the lowest ticket. An input
+    split uses only some of the slots, so it adds little to the shuffle however many rows it has.
     """
     slots = min(SAMPLES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SAMPLE_ROWS)
     sample = (
         rows.sample(THINNING, seed=0)
         .select(*named(columns), F.expr("xxhash64(monotonically_increasing_id()) AS _ticket"))
-        .groupBy(F.expr(f"pmod(_ticket, {slots})"))
+        .withColumn("_slot", F.expr(f"pmod(hash(spark_partition_id()) + pmod(_ticket, {SLOTS_PER_SPLIT}), {slots})"))
+        .groupBy("_slot")
         .agg(*[F.expr(f"min_by({name}, _ticket) AS {name}") for name in columns])
         .toArrow()
     )

@@ -34,12 +34,21 @@ def test_lookup_spreads_a_hot_key_that_is_stored_in_one_place(fixed_spark):
     assert largest_partition_share(joined) < 0.25
 
 
-def test_a_salted_lookup_can_be_recomputed_in_part(fixed_spark):
+def test_hot_keys_are_judged_by_the_number_of_tasks(spark):
+    session = spark.newSession()
+    keys = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 ELSE id END AS key"
+    rows = session.range(0, 2_000_000, 1, 100).selectExpr(keys)
+    for tasks, expected in ((8, [(-1,)]), (1000, [(-1,), (-2,)])):
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        assert_same_rows(rows.where(skew.hot_key_test(rows, "key")).distinct(), expected)
+
+
+def test_a_salted_lookup_places_rows_alike_when_it_is_computed_again(fixed_spark):
     rows = fixed_spark.range(0, 20_000, 1, 32).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
     joined = joins.lookup(rows, fixed_spark.range(10_000).toDF("key"), "key")
-    placed = joined.select("id", F.spark_partition_id())
+    first, again = (joined.select("id", F.spark_partition_id()) for _ in range(2))
     assert "_salt" in physical_plan(joined)
-    assert_same_rows(placed, placed.select("*"))
+    assert_same_rows(first, again)
     assert joined._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
 
 
