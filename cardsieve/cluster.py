@@ -87,6 +87,15 @@ def tasks_for(rows: DataFrame) -> int:
     return min(_estimated_bytes(rows) // ONE_TASK_BYTES + 1, shuffle_partitions(rows.sparkSession))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` over several tasks if one input split holds them all, ahead of work that is costly per row."""
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    if not ONE_TASK_BYTES < size <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(min(size // ONE_TASK_BYTES + 1, shuffle_partitions(spark)))
+
+
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Store a summary of a large table, so that its true size decides how it is joined.
 

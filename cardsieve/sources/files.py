@@ -43,17 +43,21 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} has been written by someone else")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     draft = draft_beside(path)
     system, located = _locate(spark, draft)
     stream = system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
 def require_safe_target(rows: DataFrame, path: str, mode: str) -> None:
     """Refuse the two writes that lose data on plain files without saying so.
 
