@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cardsieve.llm.arrays import bounds_of, ranges
+from cardsieve.llm.arrays import bounds_of, ranges, scramble
 
 # What separates words. All are ASCII, so splitting the bytes of UTF-8 never cuts a character.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -19,6 +19,10 @@ BLANK_CLASS = r"\x20\x09-\x0D"
 LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 _BASE = 0xD1342543DE82EF95
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+# Words of more bytes than this are hashed one by one.
+_LONG_WORD = 64
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -28,8 +32,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 class Words:
     """The words of several texts, end to end. A null text has none.
 
-    ``bounds`` says where each text's words begin, and ``ids`` where each word stands in ``vocabulary``. Words
-    lie from ``starts`` to ``ends`` in the bytes ``content``, in which the texts begin at ``offsets``.
+    ``bounds`` says where each text's words begin. Words lie from ``starts`` to ``ends`` in the bytes ``content``,
+    in which the texts begin at ``offsets``.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = BLANKS, lower: bool = True):
@@ -43,11 +47,23 @@ class Words:
         self.starts = np.flatnonzero(within & ~joined[:-1])
         self.ends = np.flatnonzero(within & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
-        letters = self.content.translate(LOWER_CASE if lower else None, separators)
+        self._separators, self._case = separators, LOWER_CASE if lower else None
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        letters = self.content.translate(self._case, self._separators)
         buffers = [None, pa.py_buffer(bounds_of(self.ends - self.starts)), pa.py_buffer(letters)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
-        self.ids = encoded.indices.to_numpy()
-        self.vocabulary = encoded.dictionary
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words, as bytes."""
+        return self._encoded.dictionary
+
+    @property
+    def ids(self) -> np.ndarray:
+        """Where each word stands in ``vocabulary``."""
+        return self._encoded.indices.to_numpy()
 
     @property
     def counts(self) -> np.ndarray:
@@ -65,13 +81,25 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.vocabulary_hashes[self.ids]
+        """A 64-bit hash of each word, taken eight bytes at a time for all words together."""
+        letters = self.content.translate(self._case) + bytes(8)
+        eights = np.ndarray(len(self.content) + 1, "<u8", letters, strides=(1,))
+        lengths = self.ends - self.starts
+        first = eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
+        hashes, longer = scramble(first ^ lengths.view(np.uint64) * np.uint64(_BASE)), np.flatnonzero(lengths > 8)
+        for offset in range(8, _LONG_WORD, 8):
+            more = eights[self.starts[longer] + offset] & _LOW_BYTES.take(lengths[longer] - offset, mode="clip")
+            hashes[longer] = scramble(hashes[longer] ^ more)
+            longer = longer[lengths[longer] > offset + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(letters[self.starts[word] : self.ends[word]])
+        return hashes
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        sums = np.zeros(len(self.ids) + 1, np.uint64)
-        np.cumsum(self.hashes * _powers(_BASE, len(self.ids)), out=sums[1:])
-        return sums, _powers(pow(_BASE, -1, 1 << 64), len(self.ids))
+        sums = np.zeros(len(self.starts) + 1, np.uint64)
+        np.cumsum(self.hashes * _powers(_BASE, len(self.starts)), out=sums[1:])
+        return sums, _powers(pow(_BASE, -1, 1 << 64), len(self.starts))
 
     def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each run of words, the same wherever the run stands. For runs of up to 100 words."""
