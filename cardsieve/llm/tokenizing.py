@@ -16,7 +16,8 @@ from cardsieve.llm.words import BLANKS, Words
 REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 32
 
-_BYTES_PER_CALL = 1 << 13
+# The library takes twice as long per word when it is given thousands at once.
+_BYTES_PER_CALL = 512
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
