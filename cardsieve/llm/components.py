@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.steps import store
 from cardsieve.llm.tasks import Batches, map_partitions
-from cardsieve.operators.joins import lookup
 
 LINKS = "node bigint, other bigint"
 
@@ -57,7 +56,7 @@ def _leaders(links: DataFrame, draw: int) -> DataFrame:
 def renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node that is not listed is its own."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    return lookup(rows, names, column).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:

@@ -8,6 +8,9 @@ Texts are dealt to tiles of bounded size, and a tile answers with about one link
    a cost in proportion to its size.
 3. A bucket that still spans several groups is finished exactly: its members outside the largest group meet all
    its other members. Members of the largest group need not meet each other again.
+
+A bucket or family may hold a third of all texts. Its rows are only ever aggregated, or joined to a stored table
+with one row per key, a join whose large partitions adaptive execution splits.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,7 +28,6 @@ from cardsieve.llm.minhash import Similarity
 from cardsieve.llm.steps import store
 from cardsieve.llm.tasks import Batches, map_partitions, text_slices
 from cardsieve.llm.words import Words
-from cardsieve.operators.joins import lookup
 
 # A tile is one or two chunks. A text weighs its shingles plus a fixed part, so a chunk has about 1024 texts at most.
 CHUNK_WEIGHT = 1 << 18
@@ -81,7 +83,7 @@ def _verify_partition(similarity: Similarity, batches: Batches) -> Batches:
 
 def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts within each of their ``tiles``, and merge the components of those that are similar."""
-    rows = lookup(dealt, texts.select("node", "text"), "node", "inner")
+    rows = dealt.join(texts.select("node", "text"), "node")
     tiles = rows.select(F.explode("tiles").alias("tile"), "component", "text").repartition("tile")
     links = map_partitions(tiles.sortWithinPartitions("tile"), partial(_verify_partition, similarity), LINKS)
     return connected_components(links)
@@ -96,7 +98,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     weight = (F.col("size") + TEXT_WEIGHT).alias("weight")
     placed = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("family"), F.count("*").alias("members"))
-    return store(lookup(placed, store(buckets.where("members > 1").drop("members")), "bucket", "inner"))
+    return store(placed.join(store(buckets.where("members > 1").drop("members")), "bucket"))
 
 
 def _overlapping_tiles(members: DataFrame, chunk_weight: int) -> DataFrame:
@@ -106,7 +108,7 @@ def _overlapping_tiles(members: DataFrame, chunk_weight: int) -> DataFrame:
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
     visited = F.when(F.pmod(F.hash("node"), 8) == 0, F.shiftright(chunk, 1)).otherwise(chunk)
     tiles = F.array_distinct(F.array(F.xxhash64("family", chunk), F.xxhash64("family", visited)))
-    dealt = lookup(homes, families, "family", "inner")
+    dealt = homes.join(families, "family")
     return store(dealt.select("node", F.col("node").alias("component"), tiles.alias("tiles")))
 
 
@@ -119,7 +121,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_weight: in
     parts = placed.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("family")
     split = store(parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1"))
-    waiting = store(lookup(placed, split, "bucket", "inner").select("family", "node", "component", "weight").distinct())
+    waiting = store(placed.join(split, "bucket").select("family", "node", "component", "weight").distinct())
     outside, weight = F.col("component") != F.col("family"), F.col("weight")
     families = waiting.groupBy("family").agg(
         _chunks(F.when(outside, weight), chunk_weight).alias("outer"),
@@ -131,7 +133,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_weight: in
     met = F.sequence(F.lit(0).cast("bigint"), F.when(outside, outer + inner).otherwise(outer) - 1)
     tiles = F.transform(met, lambda other: F.xxhash64("family", F.least(chunk, other), F.greatest(chunk, other)))
     tiles = F.when(F.col("fits_a_tile"), F.array("family")).otherwise(tiles)
-    return store(lookup(waiting, store(families), "family", "inner").select("node", "component", tiles.alias("tiles")))
+    return store(waiting.join(store(families), "family").select("node", "component", tiles.alias("tiles")))
 
 
 def similar_groups(

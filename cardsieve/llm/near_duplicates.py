@@ -47,7 +47,7 @@ def _keepers(docs: DataFrame, similarity: Similarity, chunk_weight: int) -> Data
     signed = store(texts.select(row_key(), sign("text").alias("signed")).select("key", "signed.*"))
     worded = signed.where("size > 0").withColumnRenamed("key", "origin")
     groups = similar_groups(worded, partial(_texts, docs), similarity, chunk_weight)
-    grouped = store(lookup(signed.drop("buckets"), groups, "fingerprint").drop("fingerprint"))
+    grouped = store(signed.drop("buckets").join(groups, "fingerprint", "left").drop("fingerprint"))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("keeper")
     keepers = store(grouped.where(F.isnotnull("group")).groupBy("group").agg(first))
     return lookup(grouped, keepers, "group").select("key", "size", F.coalesce("keeper", "key").alias("keeper"))

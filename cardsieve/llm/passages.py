@@ -78,7 +78,7 @@ def _paragraphs(words: Words, repeats: Repeats) -> pa.Array:
 
 def _anchors(words: Words, repeats: Repeats) -> pa.Array:
     """The runs that have the least hash in some stretch. Equal stretches choose the same one, the first on a tie."""
-    firsts = np.arange(max(0, len(words.ids) - repeats.anchor_words + 1))
+    firsts = np.arange(max(0, len(words.starts) - repeats.anchor_words + 1))
     hashes = words.run_hashes(firsts, firsts + repeats.anchor_words)
     least = (hashes >> 32 << 32) | firsts.astype(np.uint64)
     covered, choices = 1, repeats.passage_words - repeats.anchor_words + 1
@@ -131,7 +131,7 @@ def _stretches(repeats: Repeats, texts: pa.Array, anchors: pa.Array) -> pa.Array
 def _in_several_documents(occurrences: DataFrame, column: str) -> DataFrame:
     document = F.xxhash64("key")
     spread_out = occurrences.groupBy(column).agg((F.min(document) < F.max(document)).alias("shared"))
-    return lookup(occurrences, store(spread_out.where("shared").select(column)), column, "left_semi")
+    return occurrences.join(store(spread_out.where("shared").select(column)), column, "left_semi")
 
 
 def _later(occurrences: DataFrame) -> DataFrame:
@@ -139,14 +139,14 @@ def _later(occurrences: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("key.doc_id"), "key")
     ends = occurrences.groupBy("group").agg(F.min(rank)["key"].alias("keeper"), F.max(rank)["key"].alias("last"))
     keepers = store(ends.where(F.col("keeper") != F.col("last")).drop("last"))
-    return lookup(occurrences, keepers, "group", "inner").where(F.col("key") != F.col("keeper"))
+    return occurrences.join(keepers, "group").where(F.col("key") != F.col("keeper"))
 
 
 def _repeated_paragraphs(texts: DataFrame, scanned: DataFrame, repeats: Repeats) -> DataFrame:
     paragraphs = scanned.select("key", F.inline("paragraphs"))
     signed = paragraphs.withColumn("origin", F.struct("key", "start", "end"))
     groups = similar_groups(signed, partial(_paragraph_texts, texts), repeats.similar)
-    grouped = lookup(paragraphs.select("key", "start", "end", "fingerprint"), groups, "fingerprint", "inner")
+    grouped = paragraphs.select("key", "start", "end", "fingerprint").join(groups, "fingerprint")
     return _later(store(grouped.drop("fingerprint"))).select("key", "start", "end")
 
 
