@@ -1,12 +1,11 @@
 """An index of the lines seen so far: sorted runs of line hashes, kept in levels.
 
-A run is a Parquet table, bucketed and sorted by hash, so a batch is merge-joined with it bucket by bucket and the
-runs themselves are never shuffled. A batch adds a run at level 0. A level with ``fanout`` runs is compacted into one
+A run is a Parquet table, bucketed and sorted by hash, so a batch is merge-joined with it bucket by bucket
+without shuffling the run. A batch adds a run at level 0. A level with ``fanout`` runs is compacted into one
 run of the next, which keeps the number of runs, and of times a hash is rewritten, logarithmic in the batches.
 """
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,6 @@ from cardsieve.sources.files import qualified
 from cardsieve.sources.journal import Journal
 
 
-def _combined(runs: list[DataFrame]) -> DataFrame:
-    totals = [F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner")]
-    return reduce(DataFrame.unionByName, runs).groupBy("line_hash").agg(*totals)
-
-
 class LineRuns:
     """The runs under ``folder``, which a later application can open again. One writer at a time is assumed.
 
@@ -57,6 +51,12 @@ class LineRuns:
         finally:
             self.spark.sql(f"DROP TABLE {alias}")
 
+    def _merged(self, names: list[str]) -> DataFrame:
+        """Runs are read as plain files here: Spark 4.1 takes a union of bucketed scans to be grouped when it is not."""
+        rows = self.spark.read.schema(self.state["schema"]).parquet(*[f"{self.folder}/{name}" for name in names])
+        buckets = rows.repartition(self.state["buckets"], "line_hash")
+        return buckets.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
+
     def runs(self) -> list[DataFrame]:
         return [self._read(name) for level in self.levels for name in level]
 
@@ -93,7 +93,7 @@ class LineRuns:
         for level in self.levels:
             level, arriving = level + arriving, []
             if len(level) >= self.fanout:
-                level, arriving = [], [self._write(_combined([self._read(name) for name in level]))]
+                level, arriving = [], [self._write(self._merged(level))]
             levels.append(level)
         return [*levels, arriving] if arriving else levels
 
@@ -101,4 +101,4 @@ class LineRuns:
         """Each ``line_hash`` so far, with its ``n_docs`` and its ``owner``."""
         if not self.levels:
             raise LookupError(f"{self.folder} has no batch yet")
-        return _combined(self.runs())
+        return self._merged([name for level in self.levels for name in level])
