@@ -8,7 +8,7 @@ null language or source is a group of its own. Values on a fence are kept, and r
 columns play no part, and an empty table gives an empty result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +70,11 @@ def _key() -> Column:
     return F.struct(F.xxhash64("text").alias("text_hash"), "lang", "source")
 
 
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once per row, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _sorted_windows(words: Column) -> Column:
     """Each 3 consecutive words and their position, equal ones adjacent. The hash only makes comparisons short."""
 
@@ -107,11 +112,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _let(_let(words, _sorted_windows), _words_in_repeats),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
-    split = texts.withColumns(parts).withColumn("windows", _sorted_windows(words))
+    split = texts.withColumns(parts)
     return split.select("doc_id", "key", *[count.cast("bigint").alias(name) for name, count in counts.items()])
 
 
