@@ -74,11 +74,6 @@ class Words:
         """The number of the text that each of these words belongs to."""
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time for all words together."""
