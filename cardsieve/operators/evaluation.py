@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize
-from cardsieve.functions.columns import Names, as_names, named
-from cardsieve.functions.numbers import cents, or_zero, share, whole_share
+from cardsieve.functions.columns import Names, as_names, holds, named
+from cardsieve.functions.numbers import cents, or_zero, share, whole_share, without_nan
 from cardsieve.functions.times import utc_week_start
 from cardsieve.operators.monitoring import scored_only
 from cardsieve.operators.ordering import running_totals
 
 DECLINE_RATE = 0.05
 
+CONFUSION_COUNTS = {
+    "true_positives": "_alert AND is_fraud = 1",
+    "false_positives": "_alert AND is_fraud = 0",
+    "true_negatives": "NOT _alert AND is_fraud = 0",
+    "false_negatives": "NOT _alert AND is_fraud = 1",
+}
+
 # The accuracy of the sketch that finds the band of scores in which a cut must lie.
 BAND_ACCURACY = 2500
 
@@ -44,15 +51,15 @@ def confusion(log: DataFrame, score: str = "score", cutoff: float = 500, weight:
     ``weight`` names a column that says how often a row counts.
     """
     predicted = labelled_scores(log, score).withColumn("_alert", F.col(score) > cutoff)
-    counts = predicted.agg(
-        _count("_alert AND is_fraud = 1", weight).alias("true_positives"),
-        _count("_alert AND is_fraud = 0", weight).alias("false_positives"),
-        _count("NOT _alert AND is_fraud = 0", weight).alias("true_negatives"),
-        _count("NOT _alert AND is_fraud = 1", weight).alias("false_negatives"),
-    )
+    counts = [_count(condition, weight).alias(name) for name, condition in CONFUSION_COUNTS.items()]
+    return with_confusion_rates(predicted.agg(*counts))
+
+
+def with_confusion_rates(counts: DataFrame) -> DataFrame:
+    """Add accuracy, precision and recall to the ``CONFUSION_COUNTS``."""
     return counts.withColumns(
         {
-            "accuracy": share(F.expr("true_positives + true_negatives"), F.expr(" + ".join(counts.columns))),
+            "accuracy": share(F.expr("true_positives + true_negatives"), F.expr(" + ".join(CONFUSION_COUNTS))),
             "precision_rate": share("true_positives", F.expr("true_positives + false_positives")),
             "recall_rate": share("true_positives", F.expr("true_positives + false_negatives")),
         }
@@ -87,13 +94,8 @@ def precision_recall(log: DataFrame, score: str = "score") -> DataFrame:
     )
 
 
-def decline_detection(
-    log: DataFrame, rate: float = DECLINE_RATE, score: str = "score", ties: Sequence[str] = ("transaction_id",)
-) -> DataFrame:
-    """The fraud count and value caught by declining the highest-scored ``rate`` of the rows, rounded down.
-
-    Equal scores are declined in the order of ``ties``. Rows equal in these too must be copies; the cut may
-    fall among them.
+def _decline_steps(log: DataFrame, rate: float, score: str, ties: Sequence[str]) -> DataFrame:
+    """Groups of rows in the order in which they are declined, each with how many of its ``payments`` are ``taken``.
 
     A percentile sketch, whose error is bounded, gives a narrow band of scores that holds the cut. Rows above
     and below the band collapse into one step each, so only the band is shuffled and ranked.
@@ -110,9 +112,40 @@ def decline_detection(
     order = {"_falling": F.when(value > high, float("-inf")).when(value < low, float("inf")).otherwise(-value)}
     order |= {f"_{name}": F.when(value.between(low, high), F.col(name)) for name in ties}
     measures = {"payments": F.count("*"), "frauds": _count("is_fraud = 1"), "cents": _fraud_cents()}
-    steps = running_totals(rows.withColumns(order), list(order), measures)
+    steps = running_totals(rows.withColumns(order), list(order), measures | {"lowest_score": F.min(value)})
+    return steps.withColumn("taken", F.expr(f"greatest(0, least(payments, {declined}L - payments_before))"))
+
 
-    taken = steps.withColumn("taken", F.expr(f"greatest(0, least(payments, {declined}L - payments_before))"))
+def with_declined(
+    rows: DataFrame, eligible: Column, rate: float = DECLINE_RATE, score: str = "score", tie: str = "transaction_id"
+) -> DataFrame:
+    """Add ``declined``: true for the ``eligible`` rows that ``decline_detection`` declines, and for no others."""
+    steps = _decline_steps(rows.where(eligible), rate, score, [tie])
+    last = steps.where("taken > 0").orderBy(F.desc("payments_before")).first()
+    if last is None:
+        return rows.withColumn("declined", F.lit(False))
+    value, last_id = without_nan(score), last[f"_{tie}"]
+    in_turn = F.lit(True) if last_id is None else F.col(tie) <= last_id
+    declined = eligible & ((value > last.lowest_score) | (value == last.lowest_score) & in_turn)
+    flagged = rows.withColumn("declined", holds(declined))
+    if last.taken == last.payments:
+        return flagged
+    at_cut = holds(F.col("declined") & (value == last.lowest_score) & (F.col(tie) == last_id))
+    copies = materialize(flagged.where(at_cut).withColumn("_copy", F.monotonically_increasing_id()))
+    numbered = running_totals(copies, "_copy", {"copies": F.count("*")})
+    spared = numbered.where(F.col("copies_before") == last.taken).first()["_copy"]
+    return flagged.where(~at_cut).union(copies.withColumn("declined", F.col("_copy") < spared).drop("_copy"))
+
+
+def decline_detection(
+    log: DataFrame, rate: float = DECLINE_RATE, score: str = "score", ties: Sequence[str] = ("transaction_id",)
+) -> DataFrame:
+    """The fraud count and value caught by declining the highest-scored ``rate`` of the rows, rounded down.
+
+    Equal scores are declined in the order of ``ties``. Rows equal in these too must be copies; the cut may
+    fall among them.
+    """
+    taken = _decline_steps(log, rate, score, ties)
     caught = {
         name: F.expr(f"coalesce(sum(IF(taken = payments, {name}, {name} / payments * taken)), 0)")
         for name in ("frauds", "cents")
@@ -120,7 +153,7 @@ def decline_detection(
     figures = {
         "scored_count": or_zero(F.sum("payments")),
         "declined_count": or_zero(F.sum("taken")),
-        "cutoff_score": 0 - F.expr("max(_falling) FILTER (WHERE taken > 0)"),
+        "cutoff_score": F.expr("min(lowest_score) FILTER (WHERE taken > 0)"),
         "fraud_count": or_zero(F.sum("frauds")),
         "detected_count": caught["frauds"].cast("bigint"),
         "fraud_detection_rate": share(caught["frauds"], F.sum("frauds")),

@@ -1,5 +1,6 @@
 """Monitoring and evaluation on a log small enough to work out by hand."""
 
+import random
 from datetime import date
 
 import pytest
@@ -81,3 +82,17 @@ def test_an_empty_log(log):
     listings = [monitoring.histogram, monitoring.daily_workload]
     for report in (*listings, evaluation.precision_recall, evaluation.weekly_thresholds):
         assert report(empty).isEmpty()
+
+
+@pytest.mark.parametrize("tied", [False, True])
+@pytest.mark.parametrize(("size", "rate"), [(0, 0.05), (1, 1.0), (21, 0.05), (100, 0.29), (1019, 0.05), (2600, 0.5)])
+def test_declining_takes_the_first_rows_of_a_sorted_list(spark, size, rate, tied):
+    generator = random.Random(size)
+    ids = [generator.randrange(9) if tied else number for number in range(size)]
+    rows = [(key, float(key % 3) if tied else generator.random(), float(key), key % 2) for key in ids]
+    declined = sorted(rows, key=lambda row: (-row[1], row[0]))[: int(size * rate)]
+    scores = spark.createDataFrame(rows, "transaction_id int, score double, amount double, is_fraud int").cache()
+    found = evaluation.decline_detection(scores, rate).select("declined_count", "cutoff_score", "detected_count")
+    assert tuples(found) == [(len(declined), declined[-1][1] if declined else None, sum(row[3] for row in declined))]
+    flagged = tuples(evaluation.with_declined(scores, scores.amount >= 0, rate))
+    assert len(flagged) == size and sorted(row[:4] for row in flagged if row[4]) == sorted(declined)
