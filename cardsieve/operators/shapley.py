@@ -23,7 +23,8 @@ from cardsieve.functions.draws import DEFAULT_SEED
 Scorer = Callable[[DataFrame], DataFrame]
 Background = Sequence[Sequence[float | str]]
 
-MAX_EXACT_FEATURES = 10
+# Exact values score every one of the 2**n feature sets.
+MAX_EXACT_FEATURES = 14
 MAX_FEATURES = 62
 NEGLIGIBLE = 1e-9
 
@@ -39,7 +40,7 @@ def mean_background(rows: DataFrame, features: Sequence[str]) -> Background:
     return [[mean or 0.0 for mean in means]]
 
 
-def _set_weights(width: int, orderings: int, seed: int) -> dict[int, list[float]]:
+def _set_weights(width: int, orderings: int | None, seed: int) -> dict[int, list[float]]:
     """For each feature set, as a bit mask, how much its worth counts towards each feature's contribution."""
     weights: dict[int, list[float]] = defaultdict(lambda: [0.0] * width)
 
@@ -47,7 +48,7 @@ def _set_weights(width: int, orderings: int, seed: int) -> dict[int, list[float]
         weights[others | 1 << feature][feature] += weight
         weights[others][feature] -= weight
 
-    if width <= MAX_EXACT_FEATURES:
+    if orderings is None:
         for others in range(1 << width):
             for feature in range(width):
                 if not others >> feature & 1:
@@ -75,16 +76,19 @@ def contributions(
     scorer: Scorer,
     background: Background,
     key: str = "transaction_id",
-    orderings: int = 64,
+    orderings: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One row per payment and feature, for payments that have all features. Keys must be unique.
 
     A payment's contributions add up to its ``score`` minus ``base_value``, the background's mean score, and
-    are ranked by magnitude. They are exact up to ``MAX_EXACT_FEATURES`` features; beyond that they are
-    averaged over random ``orderings`` of the features (Strumbelj and Kononenko, 2014). ``feature_value`` is
-    text if any of the features is.
+    are ranked by magnitude. They are exact, unless an estimate from so many random ``orderings`` of the features
+    is asked for (Strumbelj and Kononenko, 2014). ``feature_value`` is text if any of the features is.
     """
+    if orderings is None and len(features) > MAX_EXACT_FEATURES:
+        raise ValueError(f"exact values for {len(features)} features cost too much: pass orderings for an estimate")
+    if orderings is not None and orderings < 1:
+        raise ValueError("an estimate needs at least one ordering")
     if not 0 < len(features) <= MAX_FEATURES or not background:
         raise ValueError(f"explanations need 1 to {MAX_FEATURES} features and a background row")
     places = range(len(features))

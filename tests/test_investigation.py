@@ -101,10 +101,12 @@ def test_contributions_are_means_over_all_orderings(spark):
 
 
 def test_many_features_are_explained_from_sampled_orderings(spark):
-    names = [f"x{number}" for number in range(12)]
+    names = [f"x{number}" for number in range(18)]
     rows = spark.range(1).selectExpr("id AS transaction_id", *[f"3 AS {name}" for name in names])
     scorer = shapley.formula_scorer(" + ".join(f"{weight} * {name}" for weight, name in enumerate(names)))
-    explained = shapley.contributions(rows, names, scorer, [[1.0] * 12], orderings=4)
+    with pytest.raises(ValueError, match="pass orderings"):
+        shapley.contributions(rows, names, scorer, [[1.0] * 18])
+    explained = shapley.contributions(rows, names, scorer, [[1.0] * 18], orderings=4)
     assert_same_rows(explained.select("feature", "contribution"), [(name, 2.0 * w) for w, name in enumerate(names)])
 
 
