@@ -12,8 +12,9 @@ INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?"
 ISO_INSTANT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z?"
 
-# One RFC 4180 field. Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# One RFC 4180 field; in one that does not begin with a quote, quotes are ordinary characters. Possessive
+# quantifiers keep matching linear, and off the stack, on very long lines.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

@@ -112,7 +112,13 @@ def parse_json_lines(
     )
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
     mistyped = [F.isnull(name) & holds(F.schema_of_variant(raw[name]) != "VOID") for name in numbers]
-    invalid = any_of([*map(F.isnull, required), *mistyped])
+    # A value that cannot be read as a variant, such as an object with a repeated key, looks like a missing key.
+    nested = F.col("raw_line").like("%{%{%")
+    unreadable = [
+        F.isnull(raw[name]) & nested & F.isnotnull(F.get_json_object("raw_line", f"$['{key_of[name]}']"))
+        for name in numbers
+    ]
+    invalid = any_of([*map(F.isnull, required), *mistyped, *unreadable])
     status = F.when(F.isnull("_object"), "malformed").when(invalid, "invalid").otherwise("ok")
     return typed.withColumn("status", status).selectExpr(
         *lines.columns, "status", *[f"IF(status = 'ok', `{name}`, NULL) AS `{name}`" for name in schema.names]

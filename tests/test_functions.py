@@ -87,6 +87,7 @@ def test_csv_fields_undo_the_standard_writer(spark):
     expected = [[field or None for field in record] for record in records]
     assert evaluate(spark, values, "string", lines.getvalue().splitlines()) == expected
     assert evaluate(spark, values, "string", ["a,b,c", "a,b,c,d,e", 'a,b,c,"d', 'a,b,"c"c,d']) == [None] * 4
+    assert evaluate(spark, values, "string", ['a,The "Best" Cafe,"c",d']) == [["a", 'The "Best" Cafe', "c", "d"]]
 
 
 def test_display_text(spark):
