@@ -69,17 +69,17 @@ def refresh_customer_features(
     """Upsert the 30-day features as of a date; the first refresh publishes the table.
 
     Customers without recent payments keep their older row. ``as_of`` is the date of a row's values and
-    ``outcome`` says what the last refresh did to it.
+    ``outcome`` says what the last refresh did to it. A refresh for the same date or an earlier one changes nothing.
     """
-    features = customer_features.window_features(payments, as_of)
+    features, step = customer_features.window_features(payments, as_of), ("refresh", as_of.toordinal())
     dated = features.select("customer_id", F.lit(as_of).alias("as_of"), *features.columns[1:])
     if workspace.features.exists(name):
-        workspace.features.upsert(name, dated, outcome="outcome")
+        workspace.features.upsert(name, dated, outcome="outcome", step=step)
     else:
         tags = _customer_tags(customer_features.MONTH_FEATURES, owner, source)
         description = "Spending of each customer over 30 days, as of their last active refresh"
         inserted = dated.withColumn("outcome", F.lit("inserted"))
-        workspace.features.publish(name, inserted, "customer_id", description, tags)
+        workspace.features.publish(name, inserted, "customer_id", description, tags, step)
     return workspace.features.read(name)
 
 

@@ -64,18 +64,23 @@ class FeatureStore:
         self._table(name).register(self.catalog_name(name), latest.description, properties)
         return latest
 
-    def upsert(self, name: str, features: DataFrame, outcome: str | None = None) -> FeatureTable:
+    def upsert(
+        self, name: str, features: DataFrame, outcome: str | None = None, step: Step | None = None
+    ) -> FeatureTable:
         """Replace the rows that ``features`` has keys for and add its others, keeping description and tags.
 
-        If the table holds all these rows already it is left as it is, its ``outcome`` column included.
+        If ``step`` or a later one has been committed, the table is left as it is, its ``outcome`` column included.
+        Without a step, a repeat is told by the table holding all these rows already, which takes a comparison.
         """
+        if self._table(name).has_committed(step):
+            return self._register(name)
         current, features = self.describe(name), materialize(features)
         require_primary_key(features, current.keys)
         stored = self.read(name, current.version)
         merged = upsert(stored, features, current.keys, outcome)
-        if features.exceptAll(stored.select(*features.columns)).isEmpty():
+        if step is None and not features.isEmpty() and features.exceptAll(stored.select(*features.columns)).isEmpty():
             return self._register(name)
-        return self.publish(name, merged, current.keys, current.description, current.tags)
+        return self.publish(name, merged, current.keys, current.description, current.tags, step)
 
     def exists(self, name: str) -> bool:
         return self._table(name).latest() is not None
