@@ -40,6 +40,14 @@ def repeated_reports(table: VersionedTable, version: int) -> DataFrame:
     return table.changes([version]).where("report_count > 1").select("transaction_id", "report_count")
 
 
+def apply_label_batch(workspace: Workspace, reports: DataFrame, name: str = "payments") -> DataFrame:
+    """Merge one batch into stored payments and write them out whole. Delivers and returns the ids it repeats."""
+    table = workspace.table(name)
+    version = merge_label_batch(table, reports, rewrite=True).version
+    report = {"repeated_ids": repeated_reports(table, version)}
+    return deliver(report, workspace.path(f"reports/{name}_merge_{version}"))["repeated_ids"]
+
+
 def store_label_versions(
     table: VersionedTable, payments: DataFrame, reports: DataFrame, label_days: Sequence[int] = labels.LABEL_DAYS
 ) -> None:
@@ -86,6 +94,24 @@ def audit(table: VersionedTable) -> DataFrame:
     )
 
 
+def maturity_tables(table: VersionedTable, label_days: Sequence[int] = labels.LABEL_DAYS) -> Tables:
+    """The tables of the maturity report. Only the curve joins all payments to their changes.
+
+    Merges change nothing but labels, so bad records are counted, and the preview's ids picked, in the first load.
+    """
+    payments, changes, versions = _since_last_write(table)
+    curve = labels.maturity(labels.label_timeline(payments, changes, versions))
+    label_day = F.get(F.lit([0, *sorted(label_days)]), "version").alias("label_day")
+    shown = F.col("transaction_id").isin([row[0] for row in preview(payments, ["transaction_id"]).collect()])
+    few = labels.label_timeline(payments.where(shown), changes.where(shown), versions)
+    return {
+        "curve": curve.select("version", label_day, *curve.columns[1:]),
+        "history": table.history(),
+        "bad_records": count_bad_records(payments),
+        "preview": preview(few.withColumn("is_fraud", F.col(labels.label_at(versions[-1])))),
+    }
+
+
 def report_label_maturity(
     workspace: Workspace,
     payments: DataFrame,
@@ -96,16 +122,7 @@ def report_label_maturity(
     """Store the versions, then deliver the maturity ``curve``, the ``history``, ``bad_records`` and a ``preview``."""
     table = workspace.table(name)
     store_label_versions(table, payments, reports, label_days)
-    curve = labels.maturity(stored_timeline(table))
-    label_day = F.get(F.lit([0, *sorted(label_days)]), "version").alias("label_day")
-    latest = table.read()
-    report = {
-        "curve": curve.select("version", label_day, *curve.columns[1:]),
-        "history": table.history(),
-        "bad_records": count_bad_records(latest),
-        "preview": preview(latest),
-    }
-    return deliver(report, workspace.path(f"reports/{name}_maturity"))
+    return deliver(maturity_tables(table, label_days), workspace.path(f"reports/{name}_maturity"))
 
 
 def store_and_relabel(workspace: Workspace, payments: DataFrame, name: str = "shop_payments") -> VersionedTable:

@@ -22,24 +22,23 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "daily_transactions"), load(spark, data_dir, "label_updates")
 
 
-def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of all four versions, straight from the reports; comparing them needs no stored copy."""
-    payments, reports = _inputs(spark, data_dir)
-    return labels.label_timeline(payments, labels.changes_from_reports(reports), range(len(labels.LABEL_DAYS) + 1))
-
-
 def _stored_versions(spark: SparkSession, data_dir: str) -> VersionedTable:
     table = Workspace.scratch(spark).table("payments")
     jobs.store_label_versions(table, *_inputs(spark, data_dir))
     return table
 
 
+def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.stored_timeline(_stored_versions(spark, data_dir))
+
+
 def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments, merge the day-30 reports into them, and show which rows were matched."""
     payments, reports = _inputs(spark, data_dir)
-    table = Workspace.scratch(spark).table("payments")
+    workspace = Workspace.scratch(spark)
+    table = workspace.table("payments")
     table.write(payments)
-    jobs.merge_label_batch(table, reports.where("label_day = 30"), rewrite=True)
+    jobs.apply_label_batch(workspace, reports.where("label_day = 30"), "payments")
     return table.read(changed_in="changed_in").select(*SHOWN, F.expr("changed_in = 1 AS matched"))
 
 
@@ -77,7 +76,9 @@ def cutoff_versus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_by_label_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's detection rates as they look with each version's labels."""
-    return labels.detection_by_version(load(spark, data_dir, "scored_transactions"), _timeline(spark, data_dir))
+    payments, reports = _inputs(spark, data_dir)
+    timeline = labels.label_timeline(payments, labels.changes_from_reports(reports), range(len(labels.LABEL_DAYS) + 1))
+    return labels.detection_by_version(load(spark, data_dir, "scored_transactions"), timeline)
 
 
 def relabel_and_compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
