@@ -86,15 +86,26 @@ def spending_aggregates() -> dict[str, Column]:
 def summarize_cards(payments: DataFrame, days: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """One row of features per card: its whole history, and its state as of its latest payment.
 
-    The trailing means are needed at one instant per card only, so they are conditional aggregates rather
-    than windows, and a busy card is reduced in every task before anything is shuffled by card.
+    The payments are scanned twice. The first pass outlines cards and categories together, and its counts say
+    which are hot. The trailing means are needed at one instant per card only, so in the second they are conditional
+    aggregates rather than windows, and a busy card is reduced in every task before anything is shuffled by card.
     """
+    views = "stack(2, card_number, merchant_name, NULL, NULL, NULL, mcc) AS (card_number, merchant_name, mcc)"
     # Merchants are counted in this pass: beside a distinct count, Spark would keep a percentile sketch for
     # every pair of card and merchant.
-    outline = payments.groupBy("card_number").agg(
-        F.max(F.unix_micros("ts")).alias("_latest"), F.count_distinct("merchant_name").alias("unique_merchants")
+    outline = with_known_size(
+        payments.selectExpr("unix_micros(ts) AS micros", "is_fraud", views)
+        .groupBy("card_number", "mcc")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("micros").alias("_latest"),
+            F.count_distinct("merchant_name").alias("unique_merchants"),
+            F.try_divide(F.sum("is_fraud"), F.count("*")).alias("fraud_ratio_per_mcc"),
+        )
     )
-    aged = lookup(payments, outline, "card_number", "inner").withColumns(
+    by_card, by_category = outline.where("mcc IS NULL"), outline.where("card_number IS NULL")
+    latest = by_card.select("card_number", "_latest", "unique_merchants")
+    aged = lookup(payments, latest, "card_number", "inner", key_counts=by_card).withColumns(
         {"_age": F.expr("_latest - unix_micros(ts)"), "_cents": cents("amount")}
     )
     trailing = {
@@ -106,7 +117,7 @@ def summarize_cards(payments: DataFrame, days: Sequence[int] = TRAILING_DAYS) ->
         F.avg("is_fraud").alias("fraud_ratio"),
         F.expr("max_by(mcc, struct(transaction_id, mcc)) FILTER (WHERE _age = 0) AS mcc"),
     )
-    cards = lookup(history, with_known_size(category_rates(payments)), "mcc", key_source=payments)
+    cards = lookup(history, by_category.select("mcc", "fraud_ratio_per_mcc"), "mcc", key_counts=by_category)
     return cards.select(
         "card_number",
         "transaction_count",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import fits_broadcast, materialize, shuffle_partitions
 from cardsieve.functions.columns import Names, any_of, as_names
-from cardsieve.operators.skew import hot_key_test, key_hash
+from cardsieve.operators.skew import counted_hot_key_test, hot_key_test, key_hash
 
 MAX_SALTS = 4096
 
@@ -18,7 +18,12 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Names, how: str = "left", key_source: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Names,
+    how: str = "left",
+    key_source: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a few, per key.
 
@@ -28,13 +33,15 @@ def lookup(
     identical rows, and a retried task gives the same salt again.
 
     ``key_source`` is searched for hot keys in place of ``rows``, for when ``rows`` is costly to compute.
+    ``key_counts`` has each key's ``row_count``, if that is known; then no rows are searched.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = as_names(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_key_test(rows if key_source is None else key_source, keys)
+    searched = rows if key_source is None else key_source
+    hot = hot_key_test(searched, keys) if key_counts is None else counted_hot_key_test(key_counts, keys)
     if hot is None:
         return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)

@@ -45,11 +45,14 @@ def key_hash(rows: DataFrame, keys: Names) -> str:
     return "xxhash64({})".format(", ".join(f"try_cast(`{key}` AS {types[key]})" for key in as_names(keys)))
 
 
+def _tasks(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), MAX_SAMPLE_ROWS // SAMPLES_PER_TASK)
+
+
 def hot_values(rows: DataFrame, sampled: np.ndarray, share_of_task: float = HOT_SHARE_OF_TASK) -> np.ndarray:
     """The hot ones among sampled key hashes; there are 8192 at most."""
-    tasks = min(shuffle_partitions(rows.sparkSession), MAX_SAMPLE_ROWS // SAMPLES_PER_TASK)
     values, counts = np.unique(sampled, return_counts=True)
-    return values[counts >= max(3, share_of_task * len(sampled) / tasks)]
+    return values[counts >= max(3, share_of_task * len(sampled) / _tasks(rows))]
 
 
 def is_among(hashed: str, values: np.ndarray) -> Column:
@@ -63,3 +66,12 @@ def hot_key_test(rows: DataFrame, keys: Names) -> Column | None:
     hashed = key_hash(rows, keys)
     hot = hot_values(rows, row_sample(rows, {"hashed": F.expr(hashed)})["hashed"])
     return is_among(hashed, hot) if len(hot) else None
+
+
+def counted_hot_key_test(counts: DataFrame, keys: Names) -> Column | None:
+    """As ``hot_key_test``, from a table that has each key's ``row_count`` already."""
+    total = counts.agg(F.sum("row_count")).first()[0] or 0
+    hashed = key_hash(counts, keys)
+    busy = counts.where(F.col("row_count") >= max(3, HOT_SHARE_OF_TASK * total / _tasks(counts)))
+    hot = busy.selectExpr(f"{hashed} AS hashed").toArrow()["hashed"].to_numpy()
+    return is_among(hashed, hot) if len(hot) else None
