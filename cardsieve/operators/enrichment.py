@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import fits_broadcast, materialize
 from cardsieve.operators.joins import lookup
 
+SEGMENTS = ("card_type", "entry_type", "mcc", "city", "age_band")
 UNKNOWN_CATEGORY = "Unknown"
 
 
@@ -45,6 +47,13 @@ def with_payment_details(scores: DataFrame, payments: DataFrame, columns: Sequen
     return lookup(scores, payment_details(payments, columns), "transaction_id")
 
 
+def with_segments(scores: DataFrame, payments: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """Add the ``SEGMENTS`` of each scored payment and its customer; null where they are not known."""
+    paid = with_payment_details(scores, payments, ["customer_id", "card_type", "entry_type", "mcc"])
+    customers = cardholders.selectExpr("customer_id", "city", "floor(age / 10) * 10 AS age_band")
+    return lookup(paid if fits_broadcast(customers) else materialize(paid), customers, "customer_id")
+
+
 def with_review_context(errors: DataFrame, payments: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Add what an analyst needs to judge each of the distinct payments in ``errors``: where, how and by whom."""
     details = payment_details(payments, ["customer_id", "merchant", "entry_type"])

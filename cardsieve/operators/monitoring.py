@@ -70,11 +70,16 @@ def headline_counts(log: DataFrame, missed_below: float = MISSED_BELOW) -> DataF
 
 
 def detection_report(
-    log: DataFrame, thresholds: Sequence[float] = THRESHOLDS, by: Names = (), missed_below: float = MISSED_BELOW
+    log: DataFrame,
+    thresholds: Sequence[float] = THRESHOLDS,
+    by: Names = (),
+    missed_below: float = MISSED_BELOW,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group and threshold: the headline counts, the alerts raised and the fraud they caught.
 
-    All thresholds are measured in a single aggregation. Unscored frauds stay in both rates' denominators.
+    All thresholds are measured in a single aggregation, with any ``extra`` aggregates. Unscored frauds stay in both
+    rates' denominators.
     """
     by = as_names(by)
     at_thresholds = ", ".join(
@@ -92,6 +97,7 @@ def detection_report(
         .groupBy(*by)
         .agg(
             *_headline_counts(missed_below),
+            *extra,
             F.expr("coalesce(sum(_fraud_cents), 0) AS _fraud_cents"),
             F.expr(f"array({at_thresholds}) AS _thresholds"),
         )
@@ -110,6 +116,23 @@ def detection_report(
     )
 
 
+def segment_detection(log: DataFrame, dimensions: Sequence[str], thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """The detection report per ``dimension`` and ``segment``, null included, with what it costs genuine payments.
+
+    ``precision_rate`` and ``genuine_decline_rate`` leave unlabelled payments out.
+    """
+    measured = ["score", "amount", "is_fraud"]
+    texts = log.select(*measured, *[F.col(name).cast("string") for name in dimensions])
+    segments = texts.unpivot(measured, list(dimensions), "dimension", "segment")
+    genuine = F.expr("count_if(is_fraud = 0) AS _genuine")
+    rates = {
+        "precision_rate": share("detected_count", F.expr("detected_count + false_alert_count")),
+        "genuine_decline_rate": share("false_alert_count", "_genuine"),
+    }
+    report = detection_report(segments, thresholds, ["dimension", "segment"], extra=[genuine])
+    return report.withColumns(rates).drop("_genuine")
+
+
 def daily_workload(log: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Alerts per UTC date and threshold, from the first date of the log to its last, quiet days included."""
     daily = with_known_size(detection_report(log.withColumn("alert_date", utc_date("ts")), thresholds, by="alert_date"))

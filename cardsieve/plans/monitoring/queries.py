@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.display import money_text, percent_text
 from cardsieve.jobs.reports import report_on_score_log
 from cardsieve.operators import evaluation, monitoring
-from cardsieve.operators.enrichment import with_payment_details, with_review_context
+from cardsieve.operators.enrichment import SEGMENTS, with_payment_details, with_review_context, with_segments
 from cardsieve.operators.ordering import newest
 from cardsieve.sources.catalog import select_where
 from cardsieve.sources.feeds import load_feed
@@ -73,6 +73,25 @@ def daily_alert_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_workload(_log(spark, data_dir))
 
 
+def detection_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where fraud is caught and genuine payments are declined: by card type, entry type, category, city and age."""
+    payments, cardholders = load(spark, data_dir, "daily_transactions"), load(spark, data_dir, "cardholders")
+    report = monitoring.segment_detection(with_segments(_log(spark, data_dir), payments, cardholders), SEGMENTS)
+    return report.selectExpr(
+        "dimension",
+        "segment",
+        "threshold",
+        "total_count AS tx_count",
+        "fraud_count",
+        "flagged_count",
+        "detected_count",
+        "fraud_detection_rate",
+        "fraud_value_detection_rate",
+        "precision_rate",
+        "genuine_decline_rate",
+    )
+
+
 def score_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score distribution of each entry type and card type."""
     segment = ["entry_type", "card_type"]
