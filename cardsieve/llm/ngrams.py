@@ -39,8 +39,9 @@ PACKED_COUNTS = "shard int, packed binary"
 class Vocabulary:
     """The ids of words, low for frequent ones, and the rule that sends a context to a shard.
 
-    All that a trigram's probability needs, bar the unigram, hangs on its middle word, so that word picks the
-    shard. A word too frequent for one shard has several ``homes``, among which the first word picks.
+    ``ids`` go with the ascending ``hashes``, and end with that for any other word. All that a trigram's probability
+    needs, bar the unigram, hangs on its middle word, so that word picks the shard. A word too frequent for one shard
+    has several ``homes``, among which the first word picks.
     """
 
     hashes: np.ndarray
@@ -55,10 +56,14 @@ class Vocabulary:
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First, middle and last ids, and how many trigrams each text has: one per word, and one for its end."""
         words = Words(texts, SEPARATORS)
-        ids = np.append(self.ids, UNKNOWN)[find(self.hashes, words.vocabulary_hashes.view(np.int64))]
+        hashed = pa.array(words.hashes.view(np.int64)).dictionary_encode()
+        # Looking up in ascending order is several times faster.
+        order = np.argsort(hashed.dictionary.to_numpy())
+        ids = np.empty(len(order), np.int64)
+        ids[order] = self.ids[find(self.hashes, hashed.dictionary.to_numpy()[order])]
         bounds = bounds_of(words.counts + 3)
         padded = np.full(bounds[-1], BEGIN, np.int64)
-        padded[ranges(bounds[:-1] + 2, words.counts)] = ids[words.ids]
+        padded[ranges(bounds[:-1] + 2, words.counts)] = ids[hashed.indices.to_numpy()]
         padded[bounds[1:] - 1] = END
         sizes = words.counts + (words.counts > 0)
         starts = ranges(bounds[:-1], sizes)
@@ -74,8 +79,8 @@ class Vocabulary:
 
 def _count_words(batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        words = Words(batch["text"], SEPARATORS)
-        yield pa.record_batch({"word": words.vocabulary_hashes.view(np.int64), "uses": np.bincount(words.ids)})
+        words, uses = np.unique(Words(batch["text"], SEPARATORS).hashes.view(np.int64), return_counts=True)
+        yield pa.record_batch({"word": words, "uses": uses})
 
 
 def learn_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
@@ -95,7 +100,8 @@ def learn_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     homes = np.clip(np.ceil(uses_by_id * (4 * shards / max(total, 1))), 1, shards).astype(np.int32)
     hashes = kept["word"].to_numpy()
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], (order + FIRST_WORD).astype(np.int32), homes, shards, int(words[beyond].sum()))
+    ids = np.append(order + FIRST_WORD, UNKNOWN).astype(np.int32)
+    return Vocabulary(hashes[order], ids, homes, shards, int(words[beyond].sum()))
 
 
 def dealt(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
