@@ -5,18 +5,25 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import with_known_size
+from cardsieve.cluster import materialize, with_known_size
 from cardsieve.jobs.features import CARD_FEATURES
 from cardsieve.models import tuning
-from cardsieve.models.metrics import Metrics, accuracy, held_out_auc
+from cardsieve.models.metrics import Metrics, accuracy, auc, held_out_auc
 from cardsieve.models.model import FraudModel
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, TrainingSet, fit_boosted, training_set
+from cardsieve.models.training import PATIENT, Boosting, TrainingSet, fit_boosted, fit_with_curve, training_set
+from cardsieve.operators import card_features
 from cardsieve.operators.card_features import MODEL_DEFAULTS, MODEL_FEATURES, labelled_payments
-from cardsieve.operators.sampling import with_stratified_split
+from cardsieve.operators.sampling import with_stratified_split, with_time_split
 from cardsieve.sources.text import write_csv
 from cardsieve.workspace import Workspace
 
+# Trials stop on the held-out loss, which MLlib watches while it fits. Give ``patience`` to stop them on the AUC.
+TRIAL_BASE = Boosting(least_gain=0.1)
+
+# What a card's first payment has in place of a history: below every real value, so that trees can split it off.
+NO_HISTORY = -1e30
+
 
 @dataclass(frozen=True)
 class CardFit:
@@ -39,10 +46,10 @@ def _card_training_set(workspace: Workspace, split: DataFrame, feature_table: st
 
 
 def fit_card_booster(workspace: Workspace, payments: DataFrame, params: Boosting, feature_table: str) -> CardFit:
-    """Fit on published card features with a fifth of the labelled payments held out, stopping early."""
+    """Fit on published card features with a fifth of the labelled payments held out."""
     split = _split_card_payments(payments, params.seed)
     data = _card_training_set(workspace, split, feature_table, params.subsample < 1)
-    model = fit_boosted(data, params, stop_early=True)
+    model = fit_boosted(data, params)
     metrics = {
         "test_auc": held_out_auc(model, data),
         "test_accuracy": accuracy(model.with_probability(data.holdout), "weight"),
@@ -55,7 +62,7 @@ def train_card_booster(
     workspace: Workspace,
     payments: DataFrame,
     name: str = "card_model",
-    params: Boosting = Boosting(),
+    params: Boosting = PATIENT,
     feature_table: str = CARD_FEATURES,
 ) -> CardFit:
     """Fit the card model, log the run and register the model.
@@ -74,17 +81,45 @@ def tune_card_booster(
     space: tuning.SearchSpace = tuning.CARD_SPACE,
     trials: int = 25,
     name: str = "card_model",
-    base: Boosting = Boosting(),
+    base: Boosting = TRIAL_BASE,
     feature_table: str = CARD_FEATURES,
 ) -> DataFrame:
     """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
     subsampled = "subsample" in space or base.subsample < 1
     data = _card_training_set(workspace, _split_card_payments(payments, base.seed), feature_table, subsampled)
     search = tuning.random_search(
-        data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base, stop_early=True
+        data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base
     )
     workspace.register_model(name, search.best.model, *search.runs(name))
     report = search.report(workspace.spark, data.total_weight)
     best_first = report.repartition(1).sortWithinPartitions(F.desc("val_auc"), "trial_no")
     write_csv(best_first, workspace.path(f"reports/{name}_trials"), "overwrite")
     return report
+
+
+def train_point_in_time_booster(
+    workspace: Workspace, payments: DataFrame, name: str = "point_in_time_model", params: Boosting = PATIENT
+) -> DataFrame:
+    """Train on features of strictly earlier payments, stop on later payments and test on the latest.
+
+    Three fifths of the labelled payments are learnt from, and a fifth each validates and tests. The model is
+    registered as of its best round. Returns all of them with their ``split``, scored.
+    """
+    complete = card_features.complete_payments(payments)
+    complete = complete.select("transaction_id", "is_fraud", *card_features.REQUIRED_COLUMNS)
+    described = materialize(card_features.with_prior_features(complete).where("is_fraud IS NOT NULL"))
+    features = [column for column in described.columns if column not in complete.columns]
+    rows = with_time_split(described, train=0.6, valid=0.8)
+    known = rows.where("split != 'test'").replace("valid", "test", "split")
+    defaults = {feature: NO_HISTORY for feature in features if feature != "prior_count"}
+    curve = fit_with_curve(training_set(known, features, defaults=defaults), params)
+    scored = curve.model.with_probability(rows)
+    latest = scored.where("split = 'test'")
+    stop = {"best_round": curve.best_round, "last_round": curve.last_round}
+    run = Run(name, asdict(params), {"test_auc": auc(latest), "test_accuracy": accuracy(latest)} | stop)
+    steps = [
+        Run("boosting step", {"round_no": number}, {"valid_auc": value}, run.run_id)
+        for number, value in enumerate(curve.valid_auc, 1)
+    ]
+    workspace.register_model(name, curve.model, run, *steps)
+    return scored.withColumns({column: F.lit(value) for column, value in stop.items()})

@@ -6,7 +6,7 @@ feature tables, a registered model, and the saved progress of two streams.
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,9 @@ from cardsieve.jobs.card_model import CardFit, fit_card_booster
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
 from cardsieve.models.model import SCORE_SCALE
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting
+from cardsieve.models.training import PATIENT, Boosting
 from cardsieve.operators.monitoring import THRESHOLDS
-from cardsieve.operators.sampling import train_and_test
+from cardsieve.operators.sampling import in_earliest, train_and_test
 from cardsieve.sources.feeds import card_feed_schema, parse_card_feed
 from cardsieve.streaming.monitors import read_report, watch_detection
 from cardsieve.streaming.scoring import score_payments
@@ -32,25 +32,19 @@ SCORED = "live/scored_payments"
 DECLINE_RATES = (0.01, 0.02, 0.05, 0.1, 0.2)
 
 
-def in_earliest(payments: DataFrame, share: float) -> Column:
-    """A condition for the first ``share`` of the time that the payments span; false for a payment without one."""
-    first, last = payments.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    end = 0 if first is None else first + int((last - first) * share)
-    return F.isnotnull("ts") & (F.col("ts") <= F.timestamp_micros(F.lit(end)))
-
-
 def _alert_thresholds(fit: CardFit, features: DataFrame) -> list[float]:
+    """One threshold per decline rate. ``features`` must be those that live payments will be scored with."""
     scored = fit.model.with_looked_up_probability(train_and_test(fit.payments)[1], features, "card_number")
     cuts = F.percentile_approx(F.col("probability") * SCORE_SCALE, [1 - rate for rate in DECLINE_RATES])
-    return sorted(set(scored.agg(cuts).first()[0] or map(float, THRESHOLDS)))
+    return scored.agg(cuts).first()[0] or list(map(float, THRESHOLDS))
 
 
 def prepare_release(
-    workspace: Workspace, raw_lines: DataFrame, history: DataFrame, release: int = 1, params: Boosting = Boosting()
+    workspace: Workspace, raw_lines: DataFrame, history: DataFrame, release: int = 1, params: Boosting = PATIENT
 ) -> None:
     """Store ``history`` with the usable raw lines, publish card features and register a model.
 
-    The model learns the labels of the later half of the period from features of the earlier half, just as
+    The model learns the labels of the later half of the payments from features of the earlier half, just as
     it will have to judge new payments from features of the past. A higher ``release`` does all this anew.
     """
     if any(saved.notes["release"] >= release for saved in workspace.models.versions(MODEL)):
@@ -61,15 +55,14 @@ def prepare_release(
     stored = table.write(history.select(*columns).unionByName(parsed.where("status = 'ok'").select(*columns)), step)
 
     payments = table.read(stored.version)
-    early = in_earliest(payments, 0.5)
-    publish_card_features(workspace, payments, CARD_FEATURES, step)
-    early_features = publish_card_features(workspace, payments.where(early), EARLY_FEATURES, step)
+    (early,) = in_earliest(payments, 0.5)
+    live_features = publish_card_features(workspace, payments, CARD_FEATURES, step)
+    publish_card_features(workspace, payments.where(early), EARLY_FEATURES, step)
 
     fit = fit_card_booster(workspace, payments.where(~early), params, EARLY_FEATURES)
-    thresholds = _alert_thresholds(fit, early_features)
+    thresholds = _alert_thresholds(fit, live_features)
     run = Run(MODEL, asdict(params) | {"data_version": stored.version}, fit.metrics)
-    workspace.runs.append(run)
-    workspace.models.register(MODEL, fit.model, run.run_id, release=release, thresholds=thresholds)
+    workspace.register_model(MODEL, fit.model, run, release=release, thresholds=thresholds)
 
 
 def _monitor_folder(workspace: Workspace) -> str:
@@ -83,7 +76,7 @@ def run_detection(
     history: DataFrame,
     arrivals: DataFrame,
     release: int = 1,
-    params: Boosting = Boosting(),
+    params: Boosting = PATIENT,
     every: str | None = REFRESH,
 ) -> list[StreamingQuery]:
     """Prepare the release, then start two queries: one scores the stream ``arrivals``, one monitors the scores."""
@@ -95,9 +88,16 @@ def run_detection(
     columns = "model_version int, fraud_score double, amount double, is_fraud int"
     scored = stream_folder(workspace.spark, appended_batches(folder), columns).where(f"model_version = {saved.version}")
     scores = scored.withColumn("score", F.col("fraud_score") * SCORE_SCALE)
-    return [scoring, watch_detection(scores, _monitor_folder(workspace), saved.notes["thresholds"], every)]
+    thresholds = sorted(set(saved.notes["thresholds"]))
+    return [scoring, watch_detection(scores, _monitor_folder(workspace), thresholds, every)]
 
 
 def current_detection(workspace: Workspace) -> DataFrame:
-    """The detection report over everything that the latest model has scored so far."""
-    return read_report(workspace.spark, _monitor_folder(workspace), "detection")
+    """Detection over all that the latest model has scored so far: one row per ``decline_rate`` aimed at.
+
+    Where many payments have one score, several rates share a threshold.
+    """
+    aims = zip(DECLINE_RATES, workspace.models.describe(MODEL).notes["thresholds"])
+    rates = F.array_compact(F.array(*[F.when(F.col("threshold") == threshold, rate) for rate, threshold in aims]))
+    report = read_report(workspace.spark, _monitor_folder(workspace), "detection")
+    return report.select(F.explode(rates).alias("decline_rate"), "*")

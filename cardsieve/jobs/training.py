@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize, side_by_side
-from cardsieve.jobs.features import write_customer_model_input
+from cardsieve.jobs.features import CUSTOMER_FEATURES, write_customer_model_input
 from cardsieve.jobs.reports import Tables, deliver
 from cardsieve.models import tuning
-from cardsieve.models.curves import learning_curve
+from cardsieve.models.curves import auc_by_round
 from cardsieve.models.metrics import Metrics, accuracy, auc, holdout_metrics
-from cardsieve.models.model import FraudModel
+from cardsieve.models.model import VECTOR, FraudModel
 from cardsieve.models.registry import Choice, ModelVersion
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, Forest, fit_boosted, fit_forest, training_set, usable_rows
+from cardsieve.models.training import (
+    PATIENT,
+    Boosting,
+    Forest,
+    fit_boosted,
+    fit_forest,
+    fit_with_curve,
+    training_set,
+    usable_rows,
+)
 from cardsieve.operators import evaluation
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.monitoring import count_labels
@@ -29,11 +38,15 @@ PAYMENT_FEATURES = ("amount", "card_type", "entry_type")
 
 
 def train_shop_forest(
-    workspace: Workspace, payments: DataFrame, name: str = "shop_forest", params: Forest = Forest()
+    workspace: Workspace,
+    payments: DataFrame,
+    name: str = "shop_forest",
+    params: Forest = Forest(),
+    features: Sequence[str] = SHOP_FEATURES,
 ) -> DataFrame:
     """Train the baseline forest on all usable shop payments and return them scored. Nothing is held out."""
-    rows = usable_rows(with_high_amount(payments), SHOP_FEATURES)
-    model = fit_forest(rows, SHOP_FEATURES, params)
+    rows = usable_rows(with_high_amount(payments), features)
+    model = fit_forest(rows, features, params)
     scored = model.score(rows)
     workspace.register_model(name, model, Run(name, asdict(params), {"training_accuracy": accuracy(scored)}))
     return scored
@@ -78,13 +91,45 @@ def tune_customer_booster(
     return deliver(report, workspace.path(f"reports/{name}"))
 
 
+def train_on_feature_table(
+    workspace: Workspace,
+    payments: DataFrame,
+    feature_table: str = CUSTOMER_FEATURES,
+    name: str = "customer_feature_model",
+    params: Boosting = Boosting(),
+    decline_rate: float = evaluation.DECLINE_RATE,
+) -> Tables:
+    """Train boosted trees on every feature of a published table, with 30% held out, and register them.
+
+    Delivers the ``scored`` payments, among which the riskiest held-out ones are ``declined``, the rows per label
+    (``labels``) and the model's ``importances``.
+    """
+    published = workspace.features.describe(feature_table)
+    features = workspace.features.read(feature_table).drop(*published.keys).columns
+    own = payments.select("transaction_id", *published.keys, "amount", "is_fraud")
+    usable = materialize(usable_rows(workspace.features.attach(own, {feature_table: features}), [*features, "amount"]))
+    rows = with_stratified_split(usable, 0.3, params.seed)
+    model = fit_boosted(training_set(rows, features), params)
+    metrics = holdout_metrics(model, train_and_test(rows)[1], decline_rate)
+    run = Run(name, asdict(params) | {"decline_rate": decline_rate}, metrics)
+    workspace.register_model(name, model, run, feature_table=feature_table, feature_version=published.version)
+    scored = materialize(model.with_probability(rows).drop(*features))
+    report = {
+        "scored": evaluation.with_declined(scored, F.col("split") == "test", decline_rate, "probability"),
+        "labels": count_labels(usable),
+        "importances": model.importances(workspace.spark),
+    }
+    return deliver(report, workspace.path(f"reports/{name}"))
+
+
 def trace_learning(
-    workspace: Workspace, rows: DataFrame, features: Sequence[str], name: str, params: Boosting = Boosting()
+    workspace: Workspace, rows: DataFrame, features: Sequence[str], name: str, params: Boosting = PATIENT
 ) -> DataFrame:
     """Boost with a fifth held out, log both AUCs of every round and register the model of the best round."""
     data = training_set(with_stratified_split(usable_rows(rows, features), 0.2, params.seed), features)
-    curve = learning_curve(data, params)
-    points = list(enumerate(zip(curve.train_auc, curve.valid_auc), 1))
+    curve = fit_with_curve(data, params)
+    train_auc = auc_by_round(curve.last_model, data.rows.where("NOT held_out").drop(VECTOR))
+    points = list(enumerate(zip(train_auc, curve.valid_auc), 1))
     best = {"best_round": curve.best_round, "valid_auc": curve.valid_auc[curve.best_round - 1]}
     run = Run(name, asdict(params), best)
     steps = [
@@ -108,9 +153,9 @@ def train_booster(
 
 
 def score_table(workspace: Workspace, rows: DataFrame, name: str, target: str, version: Choice = None) -> DataFrame:
-    """Score every row with a registered model and store the result as a new version of table ``target``."""
+    """Score every row with a registered model, and store it with its ``model_version`` in table ``target``."""
     saved, table = workspace.models.describe(name, version), workspace.table(target)
-    scored = workspace.models.load(name, saved.version).score(rows)
+    scored = workspace.models.load(name, saved.version).score(rows).withColumn("model_version", F.lit(saved.version))
     return table.read(table.write(scored, notes={"model": name, "model_version": saved.version}).version)
 
 
@@ -133,7 +178,7 @@ def challenge_champion(
 
     def enter(role: str) -> tuple[FraudModel, Run]:
         model = fit_forest(train, features, champion) if role == "champion" else fit_boosted(data, challenger)
-        return model, Run(role, asdict(entrants[role]), holdout_metrics(model, holdout))
+        return model, Run(role, asdict(entrants[role]) | model.shape(), holdout_metrics(model, holdout))
 
     results = side_by_side(workspace.spark, enter, entrants)
     model, winner = max(results, key=lambda result: result[1].metrics["fraud_value_detection_rate"])

@@ -1,54 +1,56 @@
 """How a boosted model's AUC develops round by round, and where to stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.models.model import VECTOR, FraudModel
-from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
+from cardsieve.models.model import FraudModel
 from cardsieve.operators.evaluation import area_under_roc
 
-PATIENCE = 10
+# So many rounds are measured in one pass, in which each row is ranked once per round.
+BLOCK_ROUNDS = 10
 
 
 @dataclass(frozen=True)
 class LearningCurve:
-    """Training and validation AUC of every round up to the stop, and the model as of ``best_round``."""
+    """The validation AUC of every round up to the stop, and the model as of ``best_round``."""
 
-    train_auc: list[float | None]
     valid_auc: list[float | None]
     best_round: int
     model: FraudModel
-
-
-def stopping_point(valid_auc: Sequence[float | None], patience: int = PATIENCE) -> tuple[int, int]:
-    """The best round (the earliest of equals) and the last: ``patience`` rounds after it, or the end."""
-    best = 1
-    for number, auc in enumerate(valid_auc, 1):
-        if (auc or 0.0) > (valid_auc[best - 1] or 0.0):
-            best = number
-        if number - best >= patience:
-            return best, number
-    return best, len(valid_auc)
-
-
-def auc_by_round(model: FraudModel, data: TrainingSet) -> tuple[list[float | None], list[float | None]]:
-    """Exact training and validation AUC of every leading part of the model, from one scoring of the rows."""
-    margins = model.with_margins(data.rows.drop(VECTOR)).select("held_out", "is_fraud", "weight", "margins")
-    staged = margins.select("*", F.posexplode_outer("margins").alias("place", "margin"))
-    measured = area_under_roc(staged, "margin", by=["held_out", "place"], weight="weight").collect()
-    auc = {(row.held_out, row.place): row.roc_auc for row in measured}
-    rounds = range(model.trees.getNumTrees)
-    return [auc.get((False, place)) for place in rounds], [auc.get((True, place)) for place in rounds]
-
-
-def learning_curve(data: TrainingSet, params: Boosting = Boosting(), patience: int = PATIENCE) -> LearningCurve:
-    """Boost, and keep the model as it was when validation AUC last rose within ``patience`` rounds.
-
-    MLlib cannot watch AUC while it boosts, so all trees are fitted and measured, and the later ones cut off.
-    """
-    model = fit_boosted(data, params)
-    train_auc, valid_auc = auc_by_round(model, data)
-    best, last = stopping_point(valid_auc, patience)
-    return LearningCurve(train_auc[:last], valid_auc[:last], best, model.first_trees(data.rows.sparkSession, best))
+    last_model: FraudModel
+
+    @property
+    def last_round(self) -> int:
+        return len(self.valid_auc)
+
+
+def until_patience_ends(aucs: Iterable[float | None], patience: int) -> tuple[int, list[float | None]]:
+    """The best round (the earliest of equals), and the AUCs up to ``patience`` rounds after it. No more are read."""
+    best, seen = 1, []
+    for auc in aucs:
+        seen.append(auc)
+        if (auc or 0.0) > (seen[best - 1] or 0.0):
+            best = len(seen)
+        if len(seen) - best >= patience:
+            break
+    return best, seen
+
+
+def auc_by_round(model: FraudModel, rows: DataFrame) -> Iterator[float | None]:
+    """The exact AUC on weighted ``rows`` after each tree. A block of rounds is measured only when it is reached."""
+    steps = model.leaf_steps(rows.sparkSession)
+    for first in range(0, len(steps), BLOCK_ROUNDS):
+        leading = steps[: first + BLOCK_ROUNDS]
+        margins = model.with_margins(rows, leading, skip=first)
+        staged = margins.select("is_fraud", "weight", F.posexplode_outer("margins").alias("place", "margin"))
+        measured = area_under_roc(staged, "margin", by="place", weight="weight").select("place", "roc_auc")
+        yield from map(dict(measured.collect()).get, range(len(leading) - first))
+
+
+def follow_auc(model: FraudModel, holdout: DataFrame, patience: int) -> LearningCurve:
+    """Cut a fitted model back to where its AUC last rose within ``patience`` rounds; MLlib cannot watch it itself."""
+    best, aucs = until_patience_ends(auc_by_round(model, holdout), patience)
+    return LearningCurve(aucs, best, *(model.first_trees(holdout.sparkSession, count) for count in (best, len(aucs))))

@@ -1,29 +1,28 @@
 """A trained fraud model: its inputs and its trees."""
 
-import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import materialize, shared_folder
 from cardsieve.functions.columns import Names, all_of, as_names
 from cardsieve.functions.numbers import without_nan
-from cardsieve.operators.encoding import category_values, feature_kinds
+from cardsieve.operators.encoding import feature_kinds, smoothed_fraud_rates
 from cardsieve.operators.joins import lookup
-from cardsieve.operators.ordering import top_per_key
 
 VECTOR = "_features"
 OUTPUT = "_output"
 
-# Trees split a feature into at most this many bins. A category needs a bin of its own, so only the most
-# frequent ones are told apart; all rarer and unseen categories share the last bin.
+# Trees choose the splits of a feature among so many of its quantiles.
 MAX_BINS = 255
 
 # A probability times this is a score on the scale that monitors use.
@@ -39,26 +38,31 @@ def prediction(probability: str = "probability") -> Column:
 class Inputs:
     """The feature columns of a model in order, and how to read them.
 
-    ``categories`` lists the values of each categorical feature. ``defaults`` has the value that stands in
-    for a numeric feature that may be missing. Both are saved with the model, so every scorer reads rows alike.
+    A ``categorical`` feature is read as the fraud rate of its value among the training rows. The table ``rates`` has
+    one for every value, however many there are, and a value never seen takes the ``overall_rate``. ``defaults`` has
+    the value that stands in for a numeric feature that may be missing. All this is saved with the model, so every
+    scorer reads rows alike.
     """
 
     features: list[str]
-    categories: dict[str, list[str]]
+    categorical: list[str]
     defaults: dict[str, float]
+    overall_rate: float
+    rates: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], categorical: Sequence[str], defaults: Mapping[str, float]
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        categorical: Sequence[str],
+        defaults: Mapping[str, float],
+        overall_rate: float,
     ) -> "Inputs":
-        kinds = feature_kinds(rows, features, categorical)
-        categories = {name: [] for name, kind in kinds.items() if kind == "categorical"}
-        if categories:
-            counts = category_values(rows, list(categories)).groupBy("feature", "value").count()
-            frequent = top_per_key(counts, "feature", [F.desc("count"), "value"], MAX_BINS - 1, "place")
-            for name, value in sorted(frequent.select("feature", "value").collect()):
-                categories[name].append(value)
-        return cls(list(features), categories, dict(defaults))
+        """``rows`` are the training rows, with ``is_fraud`` and a ``weight``."""
+        names = [name for name, kind in feature_kinds(rows, features, categorical).items() if kind == "categorical"]
+        rates = materialize(smoothed_fraud_rates(rows, names, overall_rate)) if names else None
+        return cls(list(features), names, dict(defaults), overall_rate, rates)
 
     def require_columns(self, rows: DataFrame) -> None:
         """Refuse a table that lacks a feature or has text where the model was trained on numbers."""
@@ -66,14 +70,14 @@ class Inputs:
         if missing:
             raise ValueError(f"the input lacks the feature columns {', '.join(missing)}")
         kinds = feature_kinds(rows, self.features)
-        texts = [name for name, kind in kinds.items() if kind == "categorical" and name not in self.categories]
+        texts = [name for name, kind in kinds.items() if kind == "categorical" and name not in self.categorical]
         if texts:
             raise ValueError(f"the feature columns {', '.join(texts)} must be numeric")
 
     def complete(self) -> Column:
         """Whether a row has every feature that has no default."""
         return all_of(
-            F.isnotnull(name if name in self.categories else without_nan(F.col(name).cast("double")))
+            F.isnotnull(name if name in self.categorical else without_nan(F.col(name).cast("double")))
             for name in self.features
             if name not in self.defaults
         )
@@ -81,27 +85,22 @@ class Inputs:
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector."""
         self.require_columns(rows)
-        read_as = {name: f"_input_{name}" for name in (*self.categories, *self.defaults)}
+        read_as = {name: f"_input_{name}" for name in (*self.categorical, *self.defaults)}
         prepared = rows.withColumns(
             {read_as[name]: F.coalesce(without_nan(name), F.lit(value)) for name, value in self.defaults.items()}
         )
-        if self.categories:
-            names, labels = list(self.categories), list(self.categories.values())
-            codes = [read_as[name] for name in names]
-            prepared = StringIndexerModel.from_arrays_of_labels(labels, names, codes, "keep").transform(prepared)
+        for name in self.categorical:
+            value = F.col("value").try_cast(rows.schema[name].dataType).alias(name)
+            rates = self.rates.where(F.col("feature") == name).select(value, F.col("rate").alias(read_as[name]))
+            prepared = lookup(prepared, rates, name, key_source=rows).fillna({read_as[name]: self.overall_rate})
         columns = [read_as.get(name, name) for name in self.features]
         assembler = VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep")
-        return assembler.transform(prepared).drop(*read_as.values())
-
-
-def _leaf_values(tree: DecisionTreeRegressionModel) -> np.ndarray:
-    """A tree's outputs by leaf number. PySpark shows them only in the tree's description."""
-    return np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float)
+        return assembler.transform(prepared).select(*rows.columns, VECTOR)
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Scores tables and streams alike, inside the JVM."""
+    """Scores tables, and the batches of streams, inside the JVM."""
 
     inputs: Inputs
     trees: GBTClassificationModel | RandomForestRegressionModel
@@ -142,15 +141,31 @@ class FraudModel:
             }
         )
 
-    def with_margins(self, rows: DataFrame) -> DataFrame:
-        """Add ``margins``: a boosted model's raw output after its first tree, after its first two, and so on."""
-        steps = [weight * _leaf_values(tree) for tree, weight in zip(self.trees.trees, self.trees.treeWeights)]
+    def shape(self) -> dict[str, int]:
+        """What was actually fitted: the number of trees, and the most levels and leaves that any of them has."""
+        trees = self.trees.trees
+        return {
+            "fitted_trees": len(trees),
+            "fitted_depth": max(tree.depth for tree in trees),
+            "fitted_leaves": max((tree.numNodes + 1) // 2 for tree in trees),
+        }
+
+    def leaf_steps(self, spark: SparkSession) -> list[np.ndarray]:
+        """What each tree adds to a boosted model's raw output, by leaf number, from the saved table of nodes."""
+        path = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
+        self.trees.save(path)
+        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        leaves = np.array(sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect()))
+        return [weight * leaves[leaves[:, 0] == tree, 2] for tree, weight in enumerate(self.trees.treeWeights)]
+
+    def with_margins(self, rows: DataFrame, steps: Sequence[np.ndarray], skip: int = 0) -> DataFrame:
+        """Add ``margins``: the raw output after each of the leading ``leaf_steps`` given, bar the first ``skip``."""
 
         @F.arrow_udf("array<double>")
         def margins(leaves: pa.Array) -> pa.Array:
-            reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(steps))
-            totals = np.column_stack([step[leaf] for step, leaf in zip(steps, reached.T)]).cumsum(axis=1)
-            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * len(steps), totals.ravel())
+            reached = leaves.flatten().to_numpy().astype(int).reshape(len(leaves), -1)
+            totals = np.column_stack([step[leaf] for step, leaf in zip(steps, reached.T)]).cumsum(axis=1)[:, skip:]
+            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * totals.shape[1], totals.ravel())
 
         routed = self.trees.transform(self.inputs.assemble(rows), {self.trees.leafCol: "_leaves"})
         return routed.select(*rows.columns, margins(vector_to_array(F.col("_leaves"))).alias("margins"))

@@ -1,11 +1,12 @@
 """Trained models by name and version, and stages such as 'production' that point at a version."""
 
+import time
 import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.model import FraudModel, Inputs
 from cardsieve.sources.journal import Journal
@@ -29,6 +30,17 @@ class ModelVersion:
     notes: dict
 
 
+@dataclass(frozen=True)
+class StageChange:
+    """A stage took ``version``. ``earlier`` are the holders that rollbacks would return it to, the next one last."""
+
+    stage: str
+    action: str
+    version: int
+    earlier: list[int]
+    changed_micros: int
+
+
 class ModelRegistry:
     """Versions count from 1 and are never replaced. A version appears only once it is completely saved."""
 
@@ -39,16 +51,31 @@ class ModelRegistry:
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{name}/history")
 
-    def _promotions(self, name: str, stage: str) -> Journal:
+    def _stage_journal(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.folder}/{name}/stage_changes")
+
+    def _stage_changes(self, name: str) -> list[StageChange]:
+        return [StageChange(**record) for record in self._stage_journal(name).read_all()]
+
+    def _holders(self, name: str, stage: str) -> list[int]:
+        """The versions that a stage has held and not been rolled back from, the present one last."""
         if not stage.isidentifier():
             raise ValueError(f"not the name of a stage: {stage!r}")
-        return Journal(self.spark, f"{self.folder}/{name}/stages/{stage}")
+        changes = [change for change in self._stage_changes(name) if change.stage == stage]
+        return [*changes[-1].earlier, changes[-1].version] if changes else []
+
+    def _change_stage(self, name: str, stage: str, action: str, holders: list[int]) -> None:
+        journal = self._stage_journal(name)
+        change = StageChange(stage, action, holders[-1], holders[:-1], time.time_ns() // 1000)
+        journal.write(len(journal), asdict(change))
 
     def register(self, name: str, model: FraudModel, run_id: str | None = None, **notes: object) -> ModelVersion:
-        files = f"{name}/trees/{uuid.uuid4().hex}"
+        files, inputs = f"{name}/trees/{uuid.uuid4().hex}", dict(vars(model.inputs))
         model.trees.save(f"{self.folder}/{files}")
+        if (rates := inputs.pop("rates")) is not None:
+            rates.write.parquet(f"{self.folder}/{files}/category_rates")
         journal = self._journal(name)
-        saved = ModelVersion(name, len(journal) + 1, model.kind, asdict(model.inputs), files, run_id, notes)
+        saved = ModelVersion(name, len(journal) + 1, model.kind, inputs, files, run_id, notes)
         journal.write(saved.version - 1, asdict(saved))
         return saved
 
@@ -56,18 +83,34 @@ class ModelRegistry:
         return [ModelVersion(**record) for record in self._journal(name).read_all()]
 
     def promote(self, name: str, stage: str, version: Choice = None) -> ModelVersion:
-        """Point a stage at a version. Promoting an earlier version rolls the stage back."""
-        saved, promotions = self.describe(name, version), self._promotions(name, stage)
-        promotions.write(len(promotions), {"version": saved.version})
+        """Point a stage at a version. Promoting the version that it holds already changes nothing."""
+        saved, holders = self.describe(name, version), self._holders(name, stage)
+        if holders[-1:] != [saved.version]:
+            self._change_stage(name, stage, "promote", [*holders, saved.version])
         return saved
 
+    def roll_back(self, name: str, stage: str) -> ModelVersion:
+        """Return a stage to its previous holder. A second rollback goes one further back."""
+        holders = self._holders(name, stage)[:-1]
+        if not holders:
+            raise LookupError(f"stage {stage} of model {name} has no previous holder")
+        self._change_stage(name, stage, "roll back", holders)
+        return self.describe(name, holders[-1])
+
+    def stage_history(self, name: str) -> DataFrame:
+        """Every promotion and rollback of a model, numbered from 1."""
+        changes = enumerate(self._stage_changes(name), 1)
+        rows = [(number, each.stage, each.action, each.version, each.changed_micros) for number, each in changes]
+        listed = self.spark.createDataFrame(rows, "change_no int, stage string, action string, version int, at bigint")
+        return listed.selectExpr("* EXCEPT (at)", "timestamp_micros(at) AS changed_at")
+
     def describe(self, name: str, version: Choice = None) -> ModelVersion:
         """The chosen version; ``LookupError`` if it does not exist."""
         if isinstance(version, str):
-            promoted = self._promotions(name, version).last()
-            if promoted is None:
+            holders = self._holders(name, version)
+            if not holders:
                 raise LookupError(f"model {name} has no version in stage {version}")
-            version = promoted["version"]
+            version = holders[-1]
         journal = self._journal(name)
         count = len(journal)
         wanted = count if version is None else version
@@ -77,4 +120,6 @@ class ModelRegistry:
 
     def load(self, name: str, version: Choice = None) -> FraudModel:
         saved = self.describe(name, version)
-        return FraudModel(Inputs(**saved.inputs), MODEL_CLASSES[saved.kind].load(f"{self.folder}/{saved.files}"))
+        folder = f"{self.folder}/{saved.files}"
+        rates = self.spark.read.parquet(f"{folder}/category_rates") if saved.inputs["categorical"] else None
+        return FraudModel(Inputs(**saved.inputs, rates=rates), MODEL_CLASSES[saved.kind].load(folder))

@@ -1,8 +1,8 @@
 """Random forests and gradient-boosted trees, fitted by MLlib on all rows where they lie."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from math import ceil
+from dataclasses import dataclass, replace
+from math import ceil, sqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import checkpoint, materialize
 from cardsieve.functions.draws import DEFAULT_SEED
+from cardsieve.models.curves import LearningCurve, follow_auc
 from cardsieve.models.model import MAX_BINS, OUTPUT, VECTOR, FraudModel, Inputs
 
 # Trees make a pass over the rows for every level, so tasks must be large enough to be worth starting.
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
-MAX_PIECES = 1000
+# The copies of a row are dealt to tasks in lots of at most this many.
+LOT_ROWS = 1000
 
-# A tree must lower the held-out loss by this share times the learning rate. Smaller gains go on long after
-# the ranking of payments, and with it the AUC, has stopped improving.
-LEAST_GAIN = 0.1
+# MLlib cannot go on with a fitted model. A fit that may stop early is first tried with so many times its patience.
+SHORT_FIT = 3
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,14 @@ class Forest:
 class Boosting:
     """Boosting parameters.
 
-    MLlib grows trees level by level, so ``num_leaves`` is kept by limiting the depth. ``min_child_weight`` is
-    the least number of rows in a leaf. ``subsample`` is the share of rows that a tree sees, and
-    ``colsample_bytree`` the share of features that a split chooses from.
+    ``min_child_weight`` is the least number of rows in a leaf. MLlib grows trees level by level; where ``max_depth``
+    would allow more than ``num_leaves`` leaves, each must also hold a share of the rows that rules this out.
+    ``subsample`` is the share of rows that a tree sees, and ``colsample_bytree`` the share of features that a split
+    chooses from.
+
+    All ``rounds`` are kept unless a stopping rule is set and rows are held out. With ``patience``, the model is kept
+    as of the best held-out AUC once so many rounds have not bettered it. With ``least_gain``, boosting ends when a
+    round lowers the held-out loss by less than that share times the learning rate; this needs no extra pass.
     """
 
     learning_rate: float = 0.05
@@ -47,19 +53,34 @@ class Boosting:
     min_child_weight: float = 1.0
     subsample: float = 1.0
     colsample_bytree: float = 1.0
+    patience: int | None = None
+    least_gain: float | None = None
     seed: int = DEFAULT_SEED
 
-    @property
-    def depth(self) -> int:
-        return min(self.max_depth, self.num_leaves.bit_length() - 1)
+    def __post_init__(self):
+        if self.num_leaves < 2 or (self.patience is not None and self.patience < 1):
+            raise ValueError("a tree needs two leaves, and patience is at least one round")
+
+    def least_leaf_share(self, rows: int) -> float:
+        """The share of all training rows that a leaf must hold."""
+        least = ceil(self.min_child_weight)
+        if 2**self.max_depth > self.num_leaves:
+            # The size of a subsample varies; it is six standard deviations above its mean once in a billion.
+            drawn = rows * self.subsample + 6 * sqrt(rows * self.subsample * (1 - self.subsample))
+            least = max(least, int(min(drawn, rows) / (self.num_leaves + 1)) + 1)
+        return min(max(least - 0.5, 0) / rows, 0.49)
+
+
+# The usual parameters, stopping when ten rounds have not raised the held-out AUC.
+PATIENT = Boosting(patience=10)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Distinct labelled feature rows with their ``weight``, stored once and ready for any number of fits.
+    """Labelled feature rows with their ``weight``, stored once and ready for any number of fits.
 
-    Features that describe a card or a customer repeat for all its payments, so this is often far smaller
-    than the table it was made from, and a flood of copies becomes a single row.
+    Unless fits will sample them, equal rows are one weighted row. Features that describe a card or a customer repeat
+    for all its payments, so this is often far smaller than the table it was made from.
     """
 
     inputs: Inputs
@@ -78,9 +99,9 @@ class TrainingSet:
         return self.rows.where("held_out").drop(VECTOR)
 
 
-def _tasks(rows: DataFrame, count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(count / MAX_TASK_ROWS), min(cores, ceil(count / MIN_TASK_ROWS)), 1)
+def _tasks(count: int) -> int:
+    """MLlib draws its random numbers per partition, so their number follows the rows alone, never the cluster."""
+    return ceil(max(count / MAX_TASK_ROWS, sqrt(count / MIN_TASK_ROWS)))
 
 
 def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -100,58 +121,74 @@ def training_set(
     If there is a ``split`` column, its 'test' rows are held out; a ``weight`` column says how often each row
     counts. ``defaults`` stand in for missing values of the features they name, in training and in scoring.
 
-    A subsample or bootstrap takes a weighted row as a whole. ``for_subsampling`` therefore cuts a training row
-    of weight w into about the square root of w pieces, so that a tree sees a share of its payments.
+    A subsample or bootstrap would take or leave a weighted row as a whole. With ``for_subsampling``, every training
+    payment is therefore a row of its own.
     """
     held_out = F.col("split") == "test" if "split" in rows.columns else F.lit(False)
     keys = [*features, "is_fraud", "held_out"]
-    pieces = f"IF(held_out, 1, least(floor(sqrt(weight)), {MAX_PIECES}))" if for_subsampling else "1"
+    copies = "IF(held_out, 1, weight)" if for_subsampling else "1"
     weighted = materialize(
         usable_rows(rows.fillna(dict(defaults)) if defaults else rows, features)
         .withColumn("held_out", held_out)
         .groupBy(*keys)
         .agg(F.sum("weight" if "weight" in rows.columns else F.lit(1)).alias("weight"))
-        .selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
-        .withColumn("weight", F.expr(f"(weight + piece) DIV {pieces}"))
     )
-    count, train_weight, test_weight = weighted.selectExpr(
-        "count(*)", "sum(IF(held_out, 0, weight))", "sum(IF(held_out, weight, 0))"
+    count, train_weight, test_weight, frauds = weighted.selectExpr(
+        f"sum({copies})",
+        "sum(IF(held_out, 0, weight))",
+        "sum(IF(held_out, weight, 0))",
+        "sum(IF(held_out, 0, weight * is_fraud))",
     ).first()
     if not train_weight:
         raise ValueError("there are no labelled rows with all features to train on")
-    inputs = Inputs.fit(weighted.where("NOT held_out"), features, categorical, defaults or {})
+    inputs = Inputs.fit(weighted.where("NOT held_out"), features, categorical, defaults or {}, frauds / train_weight)
     # A fixed placement and order makes the fit independent of how the input happened to be stored.
-    tasks = _tasks(rows, count)
-    arranged = weighted.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece").drop("piece")
+    arranged = (
+        weighted.selectExpr("*", f"explode(sequence(0, {copies} - 1, {LOT_ROWS})) AS lot")
+        .repartition(_tasks(count), *keys, "lot")
+        .sortWithinPartitions(*keys, "lot")
+        .selectExpr("*", f"explode(sequence(1, least({copies} - lot, {LOT_ROWS})))")
+        .select(*keys, F.expr(f"weight DIV {copies} AS weight"))
+    )
     return TrainingSet(inputs, checkpoint(inputs.assemble(arranged)), train_weight, test_weight, count)
 
 
-def fit_boosted(data: TrainingSet, params: Boosting = Boosting(), stop_early: bool = False) -> FraudModel:
-    """Fit on the rows that are not held out.
-
-    With ``stop_early``, boosting ends at the first round that no longer lowers the loss on the held-out rows
-    noticeably, and the model is kept as of its best round.
-    """
+def _boost(data: TrainingSet, params: Boosting) -> FraudModel:
     estimator = GBTClassifier(
         featuresCol=VECTOR,
         labelCol="is_fraud",
         weightCol="weight",
         maxIter=params.rounds,
         stepSize=params.learning_rate,
-        maxDepth=params.depth,
+        maxDepth=params.max_depth,
         maxBins=MAX_BINS,
-        minWeightFractionPerNode=min(max(ceil(params.min_child_weight) - 0.5, 0) / data.train_weight, 0.49),
+        minWeightFractionPerNode=params.least_leaf_share(data.train_weight),
         subsamplingRate=params.subsample,
         featureSubsetStrategy="all" if params.colsample_bytree >= 1 else repr(params.colsample_bytree),
         seed=params.seed,
     )
     rows = data.rows.where("NOT held_out")
-    if stop_early and data.test_weight:
-        estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate * LEAST_GAIN)
+    if params.least_gain is not None and data.test_weight:
+        estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate * params.least_gain)
         rows = data.rows
     return FraudModel.boosted(data.inputs, estimator.fit(rows))
 
 
+def fit_with_curve(data: TrainingSet, params: Boosting = PATIENT) -> LearningCurve:
+    """Boost while following the held-out AUC, and keep the model of its best round."""
+    patience = params.patience or params.rounds
+    if SHORT_FIT * patience < params.rounds:
+        curve = follow_auc(_boost(data, replace(params, rounds=SHORT_FIT * patience)), data.holdout, patience)
+        if curve.last_round < SHORT_FIT * patience or curve.last_round - curve.best_round >= patience:
+            return curve
+    return follow_auc(_boost(data, params), data.holdout, patience)
+
+
+def fit_boosted(data: TrainingSet, params: Boosting = Boosting()) -> FraudModel:
+    """Fit on the rows that are not held out, and stop as ``params`` say."""
+    return fit_with_curve(data, params).model if params.patience and data.test_weight else _boost(data, params)
+
+
 def fit_forest(
     rows: DataFrame, features: Sequence[str], params: Forest = Forest(), categorical: Sequence[str] = ()
 ) -> FraudModel:

@@ -6,7 +6,7 @@ Trials do not depend on each other, so they run side by side, each as a distribu
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from math import ceil, inf, prod
+from math import inf, prod
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,6 @@ from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
 MAX_AT_ONCE = 16
 CACHED_ROWS_PER_CORE = 100_000
 
-# Fits that run side by side keep the cores busy together, so each does with fewer and larger tasks.
-MIN_TASK_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Between:
@@ -75,7 +72,10 @@ class Search:
     def runs(self, name: str) -> list[Run]:
         """For the run log: a parent that repeats the best trial, followed by every trial."""
         parent = Run(name, asdict(self.best.params), self.best.metrics | {"best_trial": self.best.number})
-        trials = [Run(f"trial {each.number}", asdict(each.params), each.metrics, parent.run_id) for each in self.trials]
+        trials = [
+            Run(f"trial {each.number}", asdict(each.params) | each.model.shape(), each.metrics, parent.run_id)
+            for each in self.trials
+        ]
         return [parent, *trials]
 
     def report(self, spark: SparkSession, input_rows: int) -> DataFrame:
@@ -121,7 +121,6 @@ def random_search(
     measure: Callable[[FraudModel], Metrics],
     objective: str,
     base: Boosting = Boosting(),
-    stop_early: bool = False,
 ) -> Search:
     """Fit and ``measure`` a model for each of ``trials`` random settings.
 
@@ -129,10 +128,9 @@ def random_search(
     where a single fit mostly waits for its next job, and two on a table that fills the cluster.
     """
     spark = data.rows.sparkSession
-    shared = replace(data, rows=data.rows.coalesce(ceil(data.row_count / MIN_TASK_ROWS)))
 
     def attempt(numbered: tuple[int, Boosting]) -> Trial:
-        model = fit_boosted(shared, numbered[1], stop_early)
+        model = fit_boosted(data, numbered[1])
         return Trial(*numbered, measure(model), model)
 
     at_once = max(2, min(MAX_AT_ONCE, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.row_count))

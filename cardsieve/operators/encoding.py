@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.ordering import running_totals
 
+# A category's fraud rate is drawn towards the overall rate as if it had so many more payments at that rate.
+PRIOR_PAYMENTS = 20
+
 
 def feature_kinds(rows: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()) -> dict[str, str]:
     """'categorical' for text columns and for those listed in ``categorical``, 'continuous' for the rest."""
@@ -28,6 +31,14 @@ def category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("feature", "value", F.col("values_before").alias("code"))
 
 
+def smoothed_fraud_rates(rows: DataFrame, columns: Sequence[str], overall_rate: float) -> DataFrame:
+    """The fraud ``rate`` of each ``feature`` and ``value`` among labelled rows that count ``weight`` times each."""
+    texts = rows.select("is_fraud", "weight", *[F.col(name).cast("string") for name in columns])
+    frauds = F.sum(F.col("is_fraud") * F.col("weight")) + PRIOR_PAYMENTS * overall_rate
+    values = texts.unpivot(["is_fraud", "weight"], list(columns), "feature", "value")
+    return values.groupBy("feature", "value").agg((frauds / (F.sum("weight") + PRIOR_PAYMENTS)).alias("rate"))
+
+
 def with_feature_vector(rows: DataFrame, kinds: dict[str, str], codes: DataFrame) -> DataFrame:
     """Add ``features``, an array in the order of ``kinds``. A category without a code gives null."""
     encoded, entries = rows, []

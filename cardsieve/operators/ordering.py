@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import materialize
 from cardsieve.functions.columns import ColumnOrName, Names, as_names, named
-from cardsieve.functions.numbers import or_zero
+from cardsieve.functions.numbers import or_zero, whole_share
 
 
 def _sum_before(name: str, window: WindowSpec) -> Column:
@@ -47,6 +47,14 @@ def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column]
     return blocks.join(offsets.hint("shuffle_hash"), "_block").withColumns(before).drop("_block")
 
 
+def values_at_shares(rows: DataFrame, value: Column, shares: Sequence[float]) -> list:
+    """The value at each share of the ascending non-null values, its position rounded up; ``None`` without any."""
+    known = rows.select(value.alias("value")).where("value IS NOT NULL")
+    steps = running_totals(known, "value", {"rows": F.count("*")})
+    reached = [F.col("rows_before") < whole_share("rows_total", share, round_up=True) for share in shares]
+    return list(steps.agg(*[F.max(F.when(within, F.col("value"))) for within in reached]).first())
+
+
 def top_per_key(rows: DataFrame, keys: Names, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in column ``rank``.
 

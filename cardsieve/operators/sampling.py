@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import any_of
+from cardsieve.functions.columns import any_of, holds
 from cardsieve.functions.draws import DEFAULT_SEED, lottery_number, uniform_draw
 from cardsieve.functions.numbers import whole_share
+from cardsieve.operators.ordering import values_at_shares
 
 MAX_CLASSES = 100
 BITS_PER_PASS = 16
@@ -77,6 +78,21 @@ def with_stratified_split(
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
+def in_earliest(rows: DataFrame, *shares: float) -> list[Column]:
+    """For each share, a condition for that share of the rows by ``ts``, ties included; false without a time.
+
+    Counting rows, and not the time they span, keeps a stray date from moving the cut.
+    """
+    micros = F.unix_micros("ts")
+    return [holds(micros <= F.lit(last)) for last in values_at_shares(rows, micros, shares)]
+
+
+def with_time_split(rows: DataFrame, train: float, valid: float) -> DataFrame:
+    """Add ``split``: 'train' for the earliest share ``train`` of the rows, 'valid' up to ``valid``, then 'test'."""
+    training, validating = in_earliest(rows, train, valid)
+    return rows.withColumn("split", F.when(training, "train").when(validating, "valid").otherwise("test"))
+
+
 def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of a table that has a ``split`` column."""
     return rows.where("split = 'train'"), rows.where("split = 'test'")

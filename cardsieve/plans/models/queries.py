@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from cardsieve.jobs import card_model
 from cardsieve.jobs import training as jobs
-from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
+from cardsieve.jobs.features import CARD_FEATURES, publish_card_features, publish_customer_features
 from cardsieve.jobs.labels import store_label_versions
 from cardsieve.models.model import prediction
 from cardsieve.models.training import fit_boosted, training_set
 from cardsieve.models.tuning import CARD_SPACE
 from cardsieve.operators import trials
 from cardsieve.operators.cases import CASE_FEATURES
-from cardsieve.plans import AS_OF
+from cardsieve.operators.cleaning import with_high_amount
+from cardsieve.operators.drift import weekly_drift
+from cardsieve.operators.joins import stack
+from cardsieve.plans import AS_OF, FIRST_CUTOFF
 from cardsieve.sources.tables import load
 from cardsieve.sources.text import write_csv
 from cardsieve.workspace import Workspace
@@ -38,6 +41,9 @@ SHOP_SESSION_FEATURES = (
     "shipping_speed",
 )
 
+# The stage that each step fills, and with which version or stage; None rolls it back.
+STAGE_CHANGES = (("Production", 1), ("Staging", 2), ("Production", 3), ("Production", None), ("Production", "Staging"))
+
 
 def _with_card_features(spark: SparkSession, data_dir: str) -> tuple[Workspace, DataFrame]:
     workspace, payments = Workspace.scratch(spark), load(spark, data_dir, "card_transactions")
@@ -70,6 +76,40 @@ def tune_customer_model_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tune_customer_booster(Workspace.scratch(spark), payments, AS_OF)["trials"]
 
 
+def train_customer_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all 16 published customer features, and return the payments scored, with 5% of the holdout declined."""
+    workspace, payments = Workspace.scratch(spark), load(spark, data_dir, "daily_transactions")
+    publish_customer_features(workspace, payments, AS_OF)
+    return jobs.train_on_feature_table(workspace, payments)["scored"]
+
+
+def train_point_in_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the card model without hindsight, on the earliest payments, and return all three periods scored."""
+    payments = load(spark, data_dir, "card_transactions")
+    scored = card_model.train_point_in_time_booster(Workspace.scratch(spark), payments)
+    columns = ["transaction_id", "is_fraud", "prior_count", "split", "probability", "best_round", "last_round"]
+    return scored.select(*columns)
+
+
+def promote_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register three forests, move them through stages with one rollback, and score by stage after each change."""
+    workspace, name = Workspace.scratch(spark), "shop_forest"
+    inputs = ["amount", "merchant_id", "high_amount", "channel"]
+    payments = with_high_amount(load(spark, data_dir, "web_transactions")).select("transaction_id", "is_fraud", *inputs)
+    payments = payments.dropna(subset=inputs)
+    for width in (2, 3, 4):
+        jobs.train_shop_forest(workspace, payments, name, features=inputs[:width])
+    scored = {}
+    for step, (stage, version) in enumerate(STAGE_CHANGES, 1):
+        if version is None:
+            workspace.models.roll_back(name, stage)
+        else:
+            workspace.models.promote(name, stage, version)
+        scored[step] = jobs.score_table(workspace, payments.withColumn("stage", F.lit(stage)), name, "scored", stage)
+    columns = ["step_no", "stage", "model_version", "transaction_id", "is_fraud", "probability"]
+    return stack(scored, "step_no").select(*columns)
+
+
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation AUC after each added tree, up to the early stop."""
     payments = load(spark, data_dir, "case_transactions")
@@ -90,6 +130,11 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_boosted(data).importances(spark).withColumn("input_rows", F.lit(data.total_weight).cast("bigint"))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the shop model has moved, week by week, from what it was up to the end of January."""
+    return weekly_drift(load(spark, data_dir, "web_transactions"), SHOP_SESSION_FEATURES, FIRST_CUTOFF)
+
+
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest in use against a boosted challenger on one holdout; the winner is registered."""
     payments = load(spark, data_dir, "case_transactions")

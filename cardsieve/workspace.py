@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +45,10 @@ class Workspace:
         create_database(self.spark, self.database, self.path("database"))
         return f"{self.database}.{name}"
 
-    def register_model(self, name: str, model: FraudModel, run: Run, *related: Run) -> ModelVersion:
-        """Log the run that produced a model, with any related runs, and save the model as a new version."""
-        self.runs.append(run, *related)
-        return self.models.register(name, model, run.run_id)
+    def register_model(self, name: str, model: FraudModel, run: Run, *related: Run, **notes: object) -> ModelVersion:
+        """Save a model as a new version. Its run is logged with the shape of its trees, and with any related runs."""
+        self.runs.append(replace(run, params={**run.params, **model.shape()}), *related)
+        return self.models.register(name, model, run.run_id, **notes)
 
     def model_history(self, name: str) -> DataFrame:
         """The versions of a model, newest first, each with the parameters and metrics of its run."""

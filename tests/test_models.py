@@ -1,17 +1,27 @@
 """Models on rows with a planted signal: fraud is likely where x is high or the colour is red."""
 
 import random
-from dataclasses import replace
-from math import exp, nan
+from dataclasses import asdict, replace
+from math import ceil, exp, nan
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cardsieve.jobs.investigation import explain_model
 from cardsieve.models import curves, tuning
-from cardsieve.models.model import MAX_BINS
+from cardsieve.models.model import VECTOR
+from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, Forest, fit_boosted, fit_forest, training_set, usable_rows
+from cardsieve.models.training import (
+    Boosting,
+    Forest,
+    fit_boosted,
+    fit_forest,
+    fit_with_curve,
+    training_set,
+    usable_rows,
+)
 from tests.support import assert_same_rows, pairwise_auc, tuples
 
 FEATURES = ["x", "noise", "colour"]
@@ -112,24 +122,56 @@ def test_a_stage_stays_on_its_version_until_another_is_promoted(workspace, boost
         registry.promote("planted", "production", 3)
 
 
-def test_trees_keep_to_their_limits(boosted):
-    assert boosted.trees.getNumTrees == PARAMS.rounds
-    assert all((tree.numNodes + 1) // 2 <= PARAMS.num_leaves for tree in boosted.trees.trees)
-    assert [Boosting(num_leaves=leaves, max_depth=5).depth for leaves in (15, 31, 32, 127)] == [3, 4, 5, 5]
+def test_rollbacks_walk_back_through_a_stage_and_are_listed_in_a_later_run(spark, workspace, forest):
+    registry = workspace.models
+    for _ in range(3):
+        registry.promote("planted", "Production", registry.register("planted", forest).version)
+    assert [registry.roll_back("planted", "Production").version for _ in range(2)] == [2, 1]
+    for stage in ("Production", "Staging"):
+        with pytest.raises(LookupError, match="no previous holder"):
+            registry.roll_back("planted", stage)
+    listed = ModelRegistry(spark, registry.folder).stage_history("planted").select("action", "version")
+    assert tuples(listed) == [("promote", 1), ("promote", 2), ("promote", 3), ("roll back", 2), ("roll back", 1)]
+    assert registry.load("planted", 3).kind == "forest"
+
+
+def test_trees_reach_their_depth_within_their_leaves(workspace, boosted, rows):
+    sampled = fit_boosted(training_set(rows, FEATURES, for_subsampling=True), replace(PARAMS, subsample=0.6))
+    for model in (boosted, sampled):
+        shape = model.shape()
+        assert (shape["fitted_trees"], shape["fitted_depth"]) == (PARAMS.rounds, PARAMS.max_depth)
+        assert 8 < shape["fitted_leaves"] <= PARAMS.num_leaves
+    workspace.register_model("planted", boosted, Run("planted", asdict(PARAMS), {}))
+    logged = workspace.runs.read().first().params
+    assert (logged["fitted_depth"], logged["patience"], logged["least_gain"]) == ("6", "None", "None")
+
+
+def test_copies_become_weights_unless_they_will_be_sampled(rows):
+    flooded = rows.selectExpr("*", "explode(sequence(1, IF(transaction_id = 1, 2500, 1)))")
+    for copies, for_subsampling in ((1, False), (2500, True)):
+        data = training_set(flooded, FEATURES, for_subsampling=for_subsampling)
+        assert (data.train_weight, data.test_weight, data.row_count) == (4499, 1000, 2999 + copies)
+        stored = data.rows.selectExpr("count(*)", "sum(weight)", "max(weight)")
+        assert tuples(stored) == [(data.row_count, data.total_weight, 2500 // copies)]
 
 
-def test_copies_become_weights(rows):
-    flooded = rows.selectExpr("*", "explode(sequence(1, IF(transaction_id = 1, 1000, 1)))")
-    for pieces, for_subsampling in ((1, False), (31, True)):
-        data = training_set(flooded, FEATURES, for_subsampling=for_subsampling)
-        assert (data.train_weight, data.test_weight, data.row_count) == (2999, 1000, 2999 + pieces)
+def test_a_label_that_hangs_on_600_categories_is_learnt(spark, workspace):
+    many = spark.range(6000).selectExpr("string(id % 600) AS shop", "int(pmod(hash(id % 600), 2)) AS is_fraud")
+    for model in (fit_forest(many, ["shop"], Forest(trees=2)), fit_boosted(training_set(many, ["shop"]), PARAMS)):
+        workspace.models.register("shops", model)
+        for each in (model, workspace.models.load("shops")):
+            assert pairwise_auc(tuples(each.score(many).select("probability", "is_fraud"))) > 0.99
 
 
-def test_rare_categories_share_a_bin(spark):
-    many = spark.range(2000).selectExpr("IF(id % 2 = 0, 'common', string(id)) AS shop", "int(id % 2) AS is_fraud")
-    model = fit_forest(many, ["shop"], Forest(trees=2))
-    assert len(model.inputs.categories["shop"]) == MAX_BINS - 1
-    assert model.score(many).where("prediction != is_fraud").count() < 200
+def test_one_seed_gives_one_model_on_any_cluster(spark, monkeypatch):
+    def fitted(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        many = session.range(0, 60_000, 1, cores).selectExpr("hash(id) AS x", "int(id % 9 = 0) AS is_fraud")
+        return [tree.toDebugString.partition("\n")[2] for tree in fit_forest(many, ["x"], Forest(2, 3)).trees.trees]
+
+    assert fitted(2) == fitted(24)
 
 
 def test_training_needs_rows(rows):
@@ -138,22 +180,38 @@ def test_training_needs_rows(rows):
             fit(rows.where("transaction_id < 0"), FEATURES)
 
 
-def test_boosting_stops_when_there_is_nothing_to_learn(rows):
-    model = fit_boosted(training_set(rows, ["noise"]), Boosting(learning_rate=0.3), stop_early=True)
+@pytest.mark.parametrize("rule", [{"least_gain": 0.1}, {"patience": 3}])
+def test_boosting_stops_when_there_is_nothing_to_learn(rows, rule):
+    model = fit_boosted(training_set(rows, ["noise"]), Boosting(learning_rate=0.3, **rule))
     assert model.trees.getNumTrees < 15
 
 
-def test_learning_curve_equals_models_fitted_for_fewer_trees(data, rows):
-    curve = curves.learning_curve(data, PARAMS, patience=2)
+def test_stopping_loses_no_held_out_auc_and_measures_no_later_block(data, rows, monkeypatch):
+    params = Boosting(rounds=35, learning_rate=0.2, max_depth=2)
+    whole, measure, blocks = fit_boosted(data, params), curves.area_under_roc, []
+    monkeypatch.setattr(curves, "area_under_roc", lambda *args, **more: blocks.append(1) or measure(*args, **more))
+    curve = curves.follow_auc(whole, data.holdout, patience=5)
+    assert len(blocks) == ceil(curve.last_round / curves.BLOCK_ROUNDS) < 4
+    for stopped in (curve.model, fit_boosted(data, replace(params, least_gain=0.1))):
+        assert stopped.trees.getNumTrees < params.rounds
+        assert auc_on(stopped, rows, "test") > auc_on(whole, rows, "test") - 0.01
+
+
+def test_learning_curve_equals_models_fitted_for_fewer_trees(data, rows, monkeypatch):
+    monkeypatch.setattr(curves, "BLOCK_ROUNDS", 2)
+    curve = fit_with_curve(data, replace(PARAMS, patience=2))
+    train_auc = list(curves.auc_by_round(curve.last_model, data.rows.where("NOT held_out").drop(VECTOR)))
+    assert len(train_auc) == curve.last_round
     for trees in {1, 3, curve.best_round}:
         shorter = fit_boosted(data, replace(PARAMS, rounds=trees))
-        assert curve.train_auc[trees - 1] == pytest.approx(auc_on(shorter, rows, "train"))
+        assert train_auc[trees - 1] == pytest.approx(auc_on(shorter, rows, "train"))
         assert curve.valid_auc[trees - 1] == pytest.approx(auc_on(shorter, rows, "test"))
     assert auc_on(curve.model, rows, "test") == pytest.approx(max(curve.valid_auc))
 
 
-def test_the_last_margin_gives_the_probability(boosted, rows):
-    for row in boosted.with_probability(boosted.with_margins(rows.dropna().limit(20))).collect():
+def test_the_last_margin_gives_the_probability(spark, boosted, rows):
+    staged = boosted.with_margins(rows.dropna().limit(20), boosted.leaf_steps(spark))
+    for row in boosted.with_probability(staged).collect():
         assert 1 / (1 + exp(-2 * row.margins[-1])) == pytest.approx(row.probability)
 
 
@@ -162,7 +220,8 @@ def test_the_last_margin_gives_the_probability(boosted, rows):
     [([0.6, 0.7, 0.7, 0.6, 0.9], (2, 4)), ([0.6, 0.5, 0.7, 0.8], (4, 4)), ([None] * 5, (1, 3)), ([0.5], (1, 1))],
 )
 def test_stopping_point(aucs, expected):
-    assert curves.stopping_point(aucs, patience=2) == expected
+    best, seen = curves.until_patience_ends(aucs, patience=2)
+    assert (best, len(seen)) == expected
 
 
 def test_drawn_settings_differ_and_stay_in_the_space():

@@ -8,7 +8,7 @@ from math import ceil
 import pytest
 
 from cardsieve.jobs import card_model, training
-from cardsieve.jobs.features import publish_card_features
+from cardsieve.jobs.features import publish_card_features, publish_customer_features
 from cardsieve.jobs.labels import store_label_versions
 from cardsieve.models.training import Boosting, Forest, usable_rows
 from cardsieve.operators.card_features import MODEL_FEATURES, complete_payments
@@ -136,3 +136,26 @@ def test_training_on_data_versions(workspace, table, awkward):
     assert awkward or (early.fraud_rows < mature.fraud_rows and early.mean_probability < mature.mean_probability)
     assert {run.params["data_version"] for run in workspace.runs.read().collect()} == {"0", "3"}
     assert len(workspace.models.versions("payment_forest")) == 2
+
+
+def test_model_on_the_published_customer_table(workspace, table):
+    payments = table("daily_transactions")
+    published = publish_customer_features(workspace, payments, date(2025, 4, 29))
+    report = training.train_on_feature_table(workspace, payments, params=SHORT, decline_rate=0.1)
+    rows, saved = report["scored"].collect(), workspace.models.describe("customer_feature_model")
+    assert saved.inputs["features"] == published.columns[1:] and saved.notes["feature_table"] == "customer_features"
+    frauds = [row.declined for row in rows if row.split == "test" and row.is_fraud]
+    assert workspace.runs.read().first().metrics["fraud_detection_rate"] == pytest.approx(sum(frauds) / len(frauds))
+    assert sum(row.tx_count for row in report["labels"].collect()) == len(rows) and report["importances"].count() == 15
+
+
+def test_point_in_time_model_is_saved_as_of_its_best_round(workspace, table):
+    params = Boosting(rounds=4, patience=2)
+    rows = card_model.train_point_in_time_booster(workspace, table("card_transactions"), "past", params).collect()
+    times = {side: [row.ts for row in rows if row.split == side] for side in ("train", "valid", "test")}
+    assert max(times["train"]) == sorted(row.ts for row in rows)[ceil(3 * len(rows) / 5) - 1] < min(times["valid"])
+    assert max(times["valid"]) < min(times["test"])
+    steps = {int(run.params["round_no"]): run for run in workspace.runs.read().where("parent_id IS NOT NULL").collect()}
+    valid_auc = pairwise_auc([(row.probability, row.is_fraud) for row in rows if row.split == "valid"])
+    assert steps[rows[0].best_round].metrics["valid_auc"] == pytest.approx(valid_auc)
+    assert (workspace.models.load("past").trees.getNumTrees, len(steps)) == (rows[0].best_round, rows[0].last_round)
