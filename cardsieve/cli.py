@@ -8,6 +8,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve import plans
 from cardsieve.jobs import card_model, detection, features, investigation, labels, reports, training
 from cardsieve.models import tuning
-from cardsieve.models.training import Boosting, Forest
+from cardsieve.models.training import PATIENT, Boosting, Forest
 from cardsieve.operators import cases, customer_features, evaluation, monitoring, shapley
 from cardsieve.sources import feeds
 from cardsieve.sources.tables import SCHEMAS, read_source
 from cardsieve.sources.text import write_parquet
-from cardsieve.streaming import landing, monitors, scoring
+from cardsieve.streaming import feedback, landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, REFRESH
 from cardsieve.streaming.sources import small_state_session, stream_folder, stream_lines
 from cardsieve.workspace import Workspace
@@ -178,11 +179,17 @@ def investigate(spark: SparkSession, args: Namespace) -> DataFrame:
     return investigation.build_case_files(chosen, payments, cardholders, scorer, args.output)["cases"]
 
 
-@command(WORKSPACE, SOURCE, PARAMS, name_option("shop_forest"))
+@command(
+    WORKSPACE,
+    SOURCE,
+    PARAMS,
+    name_option("shop_forest"),
+    option("--columns", "the feature columns", nargs="+", default=training.SHOP_FEATURES),
+)
 def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register the baseline forest on shop payments."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "web_transactions")
-    training.train_shop_forest(workspace, payments, args.name, Forest(**args.params))
+    training.train_shop_forest(workspace, payments, args.name, Forest(**args.params), args.columns)
     return workspace.model_history(args.name)
 
 
@@ -190,7 +197,38 @@ def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and register boosted trees on published card features."""
     workspace, payments = _workspace(spark, args), read_source(spark, args.source, "card_transactions")
-    card_model.train_card_booster(workspace, payments, args.name, Boosting(**args.params), args.features)
+    card_model.train_card_booster(workspace, payments, args.name, replace(PATIENT, **args.params), args.features)
+    return workspace.model_history(args.name)
+
+
+@command(
+    WORKSPACE,
+    SOURCE,
+    PARAMS,
+    name_option("point_in_time_model"),
+    option("--patience", "rounds without a better validation AUC before stopping", type=int, default=PATIENT.patience),
+)
+def train_point_in_time(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and register the card model on features of earlier payments only."""
+    workspace, payments = _workspace(spark, args), read_source(spark, args.source, "card_transactions")
+    params = Boosting(**{"patience": args.patience} | args.params)
+    card_model.train_point_in_time_booster(workspace, payments, args.name, params)
+    return workspace.model_history(args.name)
+
+
+@command(
+    WORKSPACE,
+    SOURCE,
+    PARAMS,
+    name_option("customer_feature_model"),
+    option("--features", "name of the customer feature table", default=features.CUSTOMER_FEATURES),
+    option("--decline-rate", "share of the held-out payments to decline", type=float, default=evaluation.DECLINE_RATE),
+)
+def train_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and register boosted trees on every feature of a published customer table."""
+    workspace, payments = _workspace(spark, args), read_source(spark, args.source, "daily_transactions")
+    params = Boosting(**args.params)
+    training.train_on_feature_table(workspace, payments, args.features, args.name, params, args.decline_rate)
     return workspace.model_history(args.name)
 
 
@@ -210,8 +248,8 @@ def train_cards(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def tune_cards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the card model's parameters for the best AUC."""
-    payments, base = read_source(spark, args.source, "card_transactions"), Boosting(**args.params)
-    workspace = _workspace(spark, args)
+    workspace, payments = _workspace(spark, args), read_source(spark, args.source, "card_transactions")
+    base = replace(PATIENT if "patience" in args.params else card_model.TRIAL_BASE, **args.params)
     return card_model.tune_card_booster(workspace, payments, args.space, args.trials, args.name, base, args.features)
 
 
@@ -246,6 +284,27 @@ def promote(spark: SparkSession, args: Namespace) -> DataFrame:
     return workspace.model_history(args.model).where(f"version = {promoted.version}")
 
 
+@command(WORKSPACE, MODEL, option("--stage", "the stage to roll back", default="production"))
+def roll_back(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Return a stage to the version that held it before."""
+    registry = _workspace(spark, args).models
+    registry.roll_back(args.model, args.stage)
+    return registry.stage_history(args.model)
+
+
+@command(WORKSPACE, MODEL)
+def list_stages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every promotion and rollback of a registered model."""
+    return _workspace(spark, args).models.stage_history(args.model)
+
+
+@command(WORKSPACE, option("--reports", "one batch of label reports"), name_option("payments"))
+def apply_labels(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge one batch of label reports into stored payments, and list the ids that it repeats."""
+    batch = read_source(spark, args.reports, "label_updates")
+    return labels.apply_label_batch(_workspace(spark, args), batch, args.name)
+
+
 @command(WORKSPACE, SOURCE, MODEL, VERSION, name_option("scored"))
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a table that holds a registered model's feature columns."""
@@ -310,6 +369,21 @@ def raise_alerts(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     return [scoring.raise_alerts(scores, payments, spending, args.output, args.threshold, args.every)]
 
 
+@command(INBOX, option("--reports", "folder in which label reports land"), OUTPUT, THRESHOLD, *TRIGGER)
+def watch_feedback(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Keep each day's detection figures corrected as scores and late label reports land."""
+    scores = stream_folder(spark, args.inbox, SCHEMAS["scored_transactions"])
+    late = stream_folder(spark, args.reports, SCHEMAS["label_updates"])
+    return feedback.watch_feedback(scores, late, args.output, args.threshold, args.every)
+
+
+@command(WORKSPACE, option("--model", "name of the forest", default="shop_forest"), VERSION, INBOX, OUTPUT, *TRIGGER)
+def score_shop_live(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Score shop payments as they land, and keep their precision and recall current."""
+    arrivals, workspace = stream_folder(spark, args.inbox, SCHEMAS["web_transactions"]), _workspace(spark, args)
+    return [scoring.score_shop_payments(arrivals, workspace, args.model, args.output, args.every, args.version)]
+
+
 @command(WORKSPACE, MODEL, VERSION, FEATURE_TABLE, INBOX, OUTPUT, *TRIGGER)
 def score_live(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score card payments as they land."""
@@ -331,7 +405,7 @@ def score_live(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 def detect(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Go from raw card files to live scoring and monitoring; rerun to resume."""
     raw, history = feeds.read_lines(spark, args.raw), read_source(spark, args.source, "card_transactions")
-    arrivals, params = stream_folder(spark, args.inbox, SCHEMAS["card_transactions"]), Boosting(**args.params)
+    arrivals, params = stream_folder(spark, args.inbox, SCHEMAS["card_transactions"]), replace(PATIENT, **args.params)
     return detection.run_detection(_workspace(spark, args), raw, history, arrivals, args.release, params, args.every)
 
 

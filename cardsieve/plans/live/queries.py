@@ -13,15 +13,17 @@ from cardsieve.cluster import materialize, tasks_for
 from cardsieve.jobs import detection
 from cardsieve.jobs.card_model import train_card_booster
 from cardsieve.jobs.features import CARD_FEATURES, publish_card_features
+from cardsieve.jobs.training import train_shop_forest
 from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.customer_features import feature_grid, window_features
 from cardsieve.operators.monitoring import MONITOR_COLUMNS, SWEEP_COLUMNS
+from cardsieve.operators.sampling import in_earliest
 from cardsieve.plans import AS_OF
 from cardsieve.sources import catalog, feeds
 from cardsieve.sources.tables import load, table_path
-from cardsieve.streaming import landing, monitors, scoring
+from cardsieve.streaming import feedback, landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, read_appended
-from cardsieve.streaming.sources import deal, replay, small_state_session, stream_stored, stream_table
+from cardsieve.streaming.sources import deal, replay, replay_together, small_state_session, stream_stored, stream_table
 from cardsieve.workspace import Workspace
 
 SHOP_COLUMNS = ("transaction_id", "ts", "amount", "merchant_id", "channel", "is_fraud")
@@ -155,15 +157,38 @@ def live_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, folder).drop("model_version")
 
 
+def live_shop_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop payments scored on arrival by the production forest, from their own fields."""
+    workspace, folder = Workspace.scratch(spark), _results_folder(spark)
+    train_shop_forest(workspace, load(spark, data_dir, "web_transactions"), "shop_forest")
+    workspace.models.promote("shop_forest", "Production")
+    columns = ["transaction_id", "ts", "amount", "merchant_id", "is_fraud"]
+    arrivals = _stream(spark, data_dir, "web_transactions", columns)
+    scoring.score_shop_payments(arrivals, workspace, "shop_forest", folder, DRAIN, "Production").awaitTermination()
+    return read_appended(spark, f"{folder}/scored").select(
+        *columns, "high_amount", "scorable", "probability", "prediction"
+    )
+
+
+def live_feedback_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's detection figures, as corrected by fraud reports that arrive before or long after the scores."""
+    workspace, folder = Workspace.scratch(spark), _results_folder(spark)
+    session = small_state_session(spark, tasks_for(load(spark, data_dir, "scored_transactions")))
+    inboxes = {workspace.path(name): load(session, data_dir, name) for name in ("scored_transactions", "label_updates")}
+    replay_together(inboxes, lambda *streams: feedback.watch_feedback(*streams, folder, every=DRAIN)[-1])
+    return monitors.read_report(spark, folder, "feedback").drop("fraud_cents", "caught_cents")
+
+
 def raw_to_live_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw card files to live detection figures.
 
-    The raw feed and the first four fifths of the card payments' period are stored, summarised and learnt
+    The raw feed and the earliest four fifths of the card payments are stored, summarised and learnt
     from. The remaining payments then arrive as a stream, are scored, and make up the returned report:
-    one row for each threshold that was set to decline 1, 2, 5, 10 or 20% of the held-out payments.
+    one row for each ``decline_rate``, at the threshold that declines 1, 2, 5, 10 or 20% of the held-out payments.
     """
     payments, workspace = load(spark, data_dir, "card_transactions"), Workspace.scratch(spark)
-    past, raw_lines = detection.in_earliest(payments, 0.8), feeds.load_feed(spark, data_dir, "card_csv")
+    (past,), raw_lines = in_earliest(payments, 0.8), feeds.load_feed(spark, data_dir, "card_csv")
     job = partial(detection.run_detection, workspace, raw_lines, payments.where(past), every=DRAIN)
     replay(payments.where(~past), workspace.path("inbox"), lambda arrivals: job(arrivals)[-1])
-    return detection.current_detection(workspace).select(*SWEEP_COLUMNS, "total_count", "scored_count", "fraud_count")
+    report = detection.current_detection(workspace)
+    return report.select("decline_rate", *SWEEP_COLUMNS, "total_count", "scored_count", "fraud_count")

@@ -39,6 +39,7 @@ def draft_beside(path: str) -> str:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its name, so that readers see all of it or nothing. The name must be free."""
     system, target = _locate(spark, path)
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(f"{path} has been written by someone else")
 

@@ -4,22 +4,23 @@ Lookups are made batch by batch: a large table is first narrowed to the keys of
 scanned but not shuffled every few seconds.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.cluster import cached
 from cardsieve.models.registry import Choice
+from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.operators.enrichment import payment_details
+from cardsieve.operators.evaluation import CONFUSION_COUNTS, confusion, with_confusion_rates
 from cardsieve.operators.joins import lookup, narrow_to
 from cardsieve.operators.monitoring import ALERT_THRESHOLD, scored_only
-from cardsieve.sources.versioned import Step
-from cardsieve.streaming.sinks import REFRESH, append_once, commit_batches
+from cardsieve.sources.keyed import KeyedTable
+from cardsieve.sources.versioned import Step, VersionedTable
+from cardsieve.streaming.sinks import REFRESH, append_once, append_unseen, commit_batches
 from cardsieve.workspace import Workspace
 
-log = logging.getLogger(__name__)
+ALERT_KEY = ["transaction_id", "ts"]
 
 
 def score_payments(
@@ -42,20 +43,39 @@ def score_payments(
 
     def score(batch: DataFrame, step: Step) -> None:
         keys, features = workspace.features.select(feature_table, model.inputs.features)
-        scored = model.with_looked_up_probability(batch, narrow_to(features, batch, keys), keys, "fraud_score")
-        append_once(scored.withColumn("model_version", F.lit(version)), folder, step)
+        with cached(batch):
+            scored = model.with_looked_up_probability(batch, narrow_to(features, batch, keys), keys, "fraud_score")
+            append_once(scored.withColumn("model_version", F.lit(version)), folder, step)
 
     return commit_batches(payments, f"{folder}/_progress", score, every=every)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes; for output mode 'update'.
+def score_shop_payments(
+    payments: DataFrame,
+    workspace: Workspace,
+    model_name: str,
+    folder: str,
+    every: str | None = REFRESH,
+    version: Choice = None,
+) -> StreamingQuery:
+    """Score each payment by its own fields into ``<folder>/scored``, and keep the report ``quality``.
 
-    Unlike ``dropDuplicates``, an aggregation collapses a flood of copies before the shuffle. The current time
-    is that of the batch, also when the batch is replayed.
+    The report has the confusion counts, precision and recall of all labelled, scored payments so far. It gets a
+    version with every batch.
     """
-    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return batches.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
+    version = workspace.models.describe(model_name, version).version
+    model, quality = workspace.models.load(model_name, version), VersionedTable(workspace.spark, f"{folder}/quality")
+
+    def score(batch: DataFrame, step: Step) -> None:
+        with cached(model.score(with_high_amount(batch)).withColumn("model_version", F.lit(version))) as scored:
+            append_once(scored, f"{folder}/scored", step)
+            counts = confusion(scored, "probability", 0.5)
+            if quality.latest():
+                both = counts.unionByName(quality.read())
+                counts = with_confusion_rates(both.agg(*[F.sum(name).alias(name) for name in CONFUSION_COUNTS]))
+            quality.write(counts, step)
+
+    return commit_batches(payments, f"{folder}/_progress", score, every=every)
 
 
 def raise_alerts(
@@ -68,20 +88,18 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append one alert per scoring above the threshold, with the payment's customer and their features.
 
-    A copy may come any time later, so no watermark is set and the state holds an entry for every alert.
-    Give a long-running job the RocksDB state store.
+    What alerts need of ``payments`` and ``customer_features`` is stored by id when the job starts, so a batch reads
+    only the files of its own ids. A copy may come any time later. It has the ``ts`` of its original, and is dropped
+    by a look at the alerts of that date; the stream itself keeps no state.
     """
-    customer_ids = payments.select("transaction_id", "customer_id")
-    features = customer_features.drop("customer_id").columns
+    owners = payment_details(payments, ["customer_id"])
+    described = lookup(owners, customer_features, "customer_id", key_source=payments)
+    path = Workspace.scratch(payments.sparkSession).path("alert_context")
+    context = KeyedTable.write(described, "transaction_id", path, payments.count())
 
     def alert(batch: DataFrame, step: Step) -> None:
-        with cached(batch) as alerts:
-            # Counting also moves Spark's state on when the batch is a replay and nothing gets written.
-            log.info("batch %d: %d alerts", step[1], alerts.count())
-            owners = payment_details(narrow_to(customer_ids, alerts, "transaction_id"), ["customer_id"])
-            with cached(lookup(alerts, owners, "transaction_id")) as owned:
-                described = lookup(owned, narrow_to(customer_features, owned, "customer_id"), "customer_id")
-                append_once(described.select(*owned.columns, *features), folder, step)
-
-    high = scored_only(scores).where(F.col("score") > threshold).select("transaction_id", "ts", "score", "amount")
-    return commit_batches(first_arrivals(high), f"{folder}/_progress", alert, "update", every)
+        with cached(batch.dropDuplicates(ALERT_KEY)) as distinct, cached(context.attach(distinct)) as alerts:
+            append_unseen(alerts, folder, ALERT_KEY)
+
+    high = scored_only(scores).where(F.col("score") > threshold).select(*ALERT_KEY, "score", "amount")
+    return commit_batches(high, f"{folder}/_progress", alert, every=every)

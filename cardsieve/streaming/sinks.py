@@ -1,14 +1,17 @@
-"""Ways to end a stream in which every row takes effect exactly once, and readers never see part of a batch.
+"""Ways to end a stream in which every row takes effect exactly once, and readers never see unfinished files.
 
 ``every`` is the time between batches. ``DRAIN`` works off what is waiting and then stops.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsieve.functions.times import utc_date
 from cardsieve.sources import files
 from cardsieve.sources.versioned import Step, VersionedTable
 
@@ -77,6 +80,27 @@ def append_once(rows: DataFrame, folder: str, step: Step) -> None:
         files.publish(spark, draft, target)
 
 
+def append_unseen(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys``, ``ts`` among them, the folder does not hold yet.
+
+    The folder has a part for each UTC date of ``ts``, and only the dates of ``rows`` are read. A batch becomes
+    visible date by date; if it is interrupted, its replay adds just what is missing.
+    """
+    spark, day = rows.sparkSession, F.coalesce(utc_date("ts").cast("string"), F.lit("unknown"))
+    # This gives the folder its columns even before it has a row.
+    append_once(rows.limit(0), folder, ("columns", 0))
+    parts = {row[0]: f"{folder}/day-{row[0]}" for row in rows.select(day).distinct().collect()}
+    if held := [part for part in parts.values() if files.exists(spark, part)]:
+        earlier = spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(*held)
+        rows = rows.join(earlier, [rows[key].eqNullSafe(earlier[key]) for key in keys], "left_anti")
+    name = uuid.uuid4().hex
+    draft = f"{folder}/_drafts/{name}"
+    rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(draft)
+    for date, part in parts.items():
+        if files.exists(spark, f"{draft}/day={date}"):
+            files.publish(spark, f"{draft}/day={date}", f"{part}/{name}")
+
+
 def appended_batches(folder: str) -> str:
     """The path pattern of everything ``append_once`` has finished writing, for a stream to follow."""
     return f"{folder}/batch-*"

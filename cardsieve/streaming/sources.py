@@ -1,6 +1,6 @@
 """Folders and tables as streams: first what they hold, then what is added."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,13 @@ def replay(rows: DataFrame, inbox: str, start: Callable[[DataFrame], StreamingQu
     The rows land in ``inbox`` batch by batch. After each, ``start`` is given the inbox as a stream and must
     return a query that stops once it has caught up; the next start resumes from its saved progress.
     """
-    for batch in deal(rows, batches):
-        batch.write.mode("append").parquet(inbox)
-        start(stream_folder(rows.sparkSession, inbox, rows.schema)).awaitTermination()
+    replay_together({inbox: rows}, start, batches)
+
+
+def replay_together(tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], batches: int = 3) -> None:
+    """As ``replay``, for a job that reads several streams. ``tables`` has the rows for each inbox."""
+    for delivery in zip(*(deal(rows, batches) for rows in tables.values())):
+        for inbox, batch in zip(tables, delivery):
+            batch.write.mode("append").parquet(inbox)
+        streams = [stream_folder(rows.sparkSession, inbox, rows.schema) for inbox, rows in tables.items()]
+        start(*streams).awaitTermination()

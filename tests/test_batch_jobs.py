@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.jobs import features, labels, reports
 from cardsieve.operators.labels import changes_from_reports, label_timeline
+from cardsieve.operators.sampling import in_earliest
 from cardsieve.sources import feeds
 from cardsieve.sources.tables import load
-from tests.support import assert_same_rows, table_of, tuples
+from tests.support import assert_same_rows, at, table_of, tuples
 
 
 def test_card_feed_is_split_the_same_way_on_a_rerun(spark, awkward_dir, tmp_path):
@@ -87,6 +88,33 @@ def test_refreshing_features_again_changes_nothing(spark, workspace, data_dir):
     assert set(refreshed.tags) == {"use_case", "owner", "window_sizes", "source"}
 
 
+def test_a_refresh_without_recent_payments_keeps_every_row(spark, workspace, data_dir):
+    payments = load(spark, data_dir, "daily_transactions").where("transaction_date < '2025-03-30'")
+    published = features.refresh_customer_features(workspace, payments, date(2025, 3, 15))
+    refreshed = features.refresh_customer_features(workspace, payments, date(2025, 4, 29))
+    assert tuples(refreshed.groupBy("outcome").count()) == [("kept", published.count())]
+
+
+def test_ids_that_a_batch_repeats_are_delivered(spark, workspace):
+    workspace.table("payments").write(table_of(spark, "daily_transactions", [{"transaction_id": "a"}]))
+    batch = table_of(spark, "label_updates", [(1, "a", 30, True), (2, "a", 30, False), (3, "b", 30, True)])
+    labels.apply_label_batch(workspace, batch)
+    assert tuples(spark.read.parquet(workspace.path("reports/payments_merge_1/repeated_ids"))) == [("a", 2)]
+
+
+def test_an_object_is_no_amount_even_with_a_repeated_key(spark):
+    # These lines are broken on purpose.
+    values = ['"amount":{"x":1,"x":2}', '"amount":[{"x":1,"x":2}]', '"amount":null,"more":{"amount":{}}', '"amount":2']
+    lines = spark.createDataFrame([(f'{{"transaction_id":"a",{value}}}',) for value in values], ["raw_line"])
+    assert [row.status for row in feeds.parse_web_feed(lines).collect()] == ["invalid", "invalid", "ok", "ok"]
+
+
+def test_stray_dates_barely_move_a_split_in_time(spark):
+    times = [at(days=-20_000), *(at(hours=hour) for hour in range(98)), at(days=27_000), None]
+    payments = table_of(spark, "card_transactions", [{"ts": time} for time in times])
+    assert tuples(payments.select(*map(F.count_if, in_earliest(payments, 0.5, 0.805)))) == [(50, 81)]
+
+
 def test_model_input_lists_its_features(spark, workspace, data_dir):
     payments = load(spark, data_dir, "daily_transactions")
     table, names = features.write_customer_model_input(workspace, payments, date(2025, 4, 29))

@@ -3,9 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardsieve.jobs import labels
+from cardsieve.operators.card_features import complete_payments, summarize_cards
+from cardsieve.operators.cleaning import count_bad_records, preview
 from cardsieve.plans import all_queries
-from tests.support import physical_plan
+from cardsieve.sources import keyed
+from cardsieve.sources.tables import load
+from cardsieve.sources.versioned import VersionedTable
+from tests.support import assert_same_rows, physical_plan
 
 # The most table scans and shuffles that a query may take when nothing can be broadcast.
 BUDGETS = {
@@ -25,7 +32,8 @@ BUDGETS = {
     "customer_last_transactions": (1, 1),
     "shapley_contributions": (1, 1),
     "flag_confirmed_frauds": (2, 2),
-    "label_transitions": (2, 4),
+    "label_transitions": (4, 3),
+    "cutoff_versus_snapshot": (4, 3),
 }
 
 
@@ -57,3 +65,43 @@ def test_filters_and_column_choice_reach_the_scan(plan_of, name, columns, pushed
     filters, schema = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan_of(name)).groups()
     assert pushed in filters
     assert re.findall(r"(\w+):", schema) == columns.split()
+
+
+@pytest.mark.parametrize("name", ["label_transitions", "cutoff_versus_snapshot"])
+def test_versions_are_compared_as_stored(spark, data_dir, name):
+    files = all_queries()[name](spark, data_dir).inputFiles()
+    assert files and all("/tables/payments/" in path for path in files)
+
+
+def test_only_the_maturity_curve_joins_all_payments(shuffling_spark, data_dir, tmp_path):
+    table = VersionedTable(shuffling_spark, str(tmp_path))
+    inputs = [load(shuffling_spark, data_dir, name) for name in ("daily_transactions", "label_updates")]
+    labels.store_label_versions(table, *inputs)
+    report = labels.maturity_tables(table)
+    plans = {name: physical_plan(rows) for name, rows in report.items()}
+    assert plans["curve"].count("Join") == 1 and "Join" not in plans["bad_records"]
+    assert plans["preview"].count("FileScan") == plans["preview"].count("PushedFilters: [In(transaction_id")
+    assert_same_rows(report["preview"], preview(table.read()))
+    assert_same_rows(report["bad_records"], count_bad_records(table.read()))
+
+
+def test_card_features_read_the_payments_twice(shuffling_spark, data_dir):
+    read = shuffling_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    payments = complete_payments(load(shuffling_spark, data_dir, "card_transactions"))
+    summarize_cards(payments.mapInArrow(counted, payments.schema)).collect()
+    assert read.value == 2 * payments.count()
+
+
+def test_a_few_keys_read_a_few_files(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 50)
+    rows = shuffling_spark.range(1000).selectExpr("string(id) AS key", "id")
+    table, wanted = keyed.KeyedTable.write(rows, "key", f"{tmp_path}/ids", 1000), rows.where("id < 2")
+    opened = [part.select(F.input_file_name()).distinct().count() for part in (table.rows, table.files_for(wanted))]
+    assert opened[0] == 21 and opened[1] <= 2
+    assert_same_rows(table.attach(wanted.select("key")), wanted)

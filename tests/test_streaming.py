@@ -14,7 +14,7 @@ from cardsieve.operators.cleaning import with_high_amount
 from cardsieve.sources import files
 from cardsieve.sources.feeds import load_feed, parse_web_feed
 from cardsieve.sources.tables import SCHEMAS, load
-from cardsieve.streaming import landing, monitors, scoring
+from cardsieve.streaming import feedback, landing, monitors, scoring
 from cardsieve.streaming.sinks import DRAIN, commit_batches, read_appended
 from cardsieve.streaming.sources import replay, stream_folder, stream_lines, stream_stored
 from tests.support import assert_same_rows, at, table_of, tuples
@@ -199,6 +199,37 @@ def test_an_alert_is_raised_once_however_late_its_copy(shuffling_spark, tmp_path
     feed.deliver(scored("a", 1, 900), scored("a", 2, 950))
     alerts = read_appended(spark, folder).select("transaction_id", "score", "customer_id", "payments")
     assert_same_rows(alerts, [("a", 900.0, "c", 4), ("a", 950.0, "c", 4), ("b", 801.0, None, None)])
+    assert not Path(folder, "_progress/state").exists()
+
+
+def test_reports_correct_past_days_whenever_they_come(spark, tmp_path, folder):
+    def job(_, every):
+        streams = [stream_folder(spark, feed.inbox, SCHEMAS[feed.layout]) for feed in (scores, reports)]
+        return feedback.watch_feedback(*streams, folder, every=every)[-1]
+
+    def days():
+        report = monitors.read_report(spark, folder, "feedback").orderBy("score_date")
+        return tuples(report.select("tx_count", "relabelled_count", "true_alerts", "false_alerts"))
+
+    scores, reports = (Feed(spark, tmp_path / name, name, job) for name in ("scored_transactions", "label_updates"))
+    Path(scores.inbox).mkdir(parents=True)
+    reports.deliver((5, "early", 60, None))
+    scores.deliver_with_crash(scored("a", 0, 900), scored("a", 0, 900), scored("early", 2000, 900))
+    assert days() == [(2, 0, 2, 0), (1, 1, 0, 0)]
+    reports.deliver((1, "a", 30, False), (9, "early", 30, True))
+    assert days() == [(2, 2, 0, 2), (1, 1, 0, 0)]
+
+
+def test_shop_scores_and_their_quality_survive_a_crash(spark, tmp_path, workspace, folder):
+    history = with_high_amount(spark.range(1000).selectExpr("double(id) AS amount", "int(id > 500) AS is_fraud"))
+    workspace.models.register("shop", fit_forest(history, ["high_amount"], Forest(trees=2)))
+    job = partial(scoring.score_shop_payments, workspace=workspace, model_name="shop", folder=folder)
+    feed = Feed(spark, tmp_path, "web_transactions", job)
+    feed.deliver({"amount": 900.0, "is_fraud": 1}, {"amount": 900.0})
+    feed.deliver_with_crash({"amount": 900.0, "is_fraud": 0}, *[{"amount": 1.0, "is_fraud": 1}] * 3)
+    assert read_appended(spark, f"{folder}/scored").count() == 6
+    quality = monitors.read_report(spark, folder, "quality")
+    assert tuples(quality.select("precision_rate", "recall_rate")) == [(0.5, 0.25)]
 
 
 def test_live_scores_equal_batch_scores(spark, tmp_path, workspace, folder):
