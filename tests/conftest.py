@@ -1,16 +1,16 @@
 import os
+import sys
 import time
 import uuid
+from subprocess import Popen
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
 from cardsieve.sources.tables import SCHEMAS
 from cardsieve.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
@@ -18,20 +18,31 @@ def spark(tmp_path_factory):
     # Spark hands timestamps to Python in the zone of the process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .getOrCreate()
-    )
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("full_size") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def full_size_result(request, tmp_path_factory):
+    """Starts the queries that the selected ``full_size`` tests are named after, and says where a result lies."""
+    names = [item.name.removeprefix("test_") for item in request.session.items if item.get_closest_marker("full_size")]
+    if not names:
+        yield None
+        return
+    folder = tmp_path_factory.mktemp("full_size")
+
+    def result(name):
+        process.wait()
+        assert (folder / name / "_SUCCESS").exists(), (folder / "log").read_text()[-20_000:]
+        return str(folder / name)
+
+    command = [sys.executable, "-m", "tests.full_size", str(folder), *names]
+    with open(folder / "log", "w") as log, Popen(command, cwd=request.config.rootpath, stderr=log) as process:
+        yield result
+        process.terminate()
 
 
 @pytest.fixture(scope="session")

@@ -2,14 +2,13 @@
 
 import os
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cardsieve.plans import all_queries
+from cardsieve.plans import plain_sql
 from tests.support import assert_same_rows, duck, pairwise_auc
 
-pytestmark = pytest.mark.slow
+pytestmark = pytest.mark.full_size
 
 
 @pytest.fixture(scope="module")
@@ -17,21 +16,14 @@ def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, large_dir):
-    """Starts the query that each selected test is named after, a few at a time."""
-
-    def run(test):
-        return all_queries()[test.removeprefix("test_")](spark, large_dir).collect()
+@pytest.fixture
+def rows(request, spark, full_size_result):
+    """The result of the query that the test is named after."""
+    return spark.read.parquet(full_size_result(request.node.name.removeprefix("test_"))).collect()
 
-    pool = ThreadPoolExecutor(3)
-    yield {item.name: pool.submit(run, item.name) for item in request.session.items if item.module is request.module}
-    pool.shutdown(cancel_futures=True)
 
-
-@pytest.fixture
-def rows(request, results):
-    return results[request.node.name].result()
+def held_out_auc(rows):
+    return pairwise_auc([(row.probability, row.is_fraud) for row in rows if row.split == "test"])
 
 
 def only_best(rows, metric):
@@ -60,7 +52,7 @@ def test_train_card_model(rows):
     for label in (0, 1):
         assert abs(sides[label, "test"] - 0.2 * (sides[label, "test"] + sides[label, "train"])) < 1
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
-    assert pairwise_auc([(row.probability, row.is_fraud) for row in rows if row.split == "test"]) > 0.75
+    assert held_out_auc(rows) > 0.75
 
 
 def test_boosting_learning_curve(rows):
@@ -112,5 +104,43 @@ def test_live_card_scoring(rows, large_dir):
 
 
 def test_raw_to_live_detection(rows):
-    widest = min(rows)
+    assert sorted(row.decline_rate for row in rows) == [0.01, 0.02, 0.05, 0.1, 0.2]
+    for row in rows:
+        assert 0.5 * row.decline_rate < row.flagged_count / row.scored_count < 1.5 * row.decline_rate
+    widest = max(rows)
     assert widest.fraud_detection_rate > 1.5 * widest.flagged_count / widest.total_count
+
+
+def test_train_customer_feature_model(rows):
+    tested = sorted((-row.probability, row.transaction_id) for row in rows if row.split == "test")
+    assert sorted((-row.probability, row.transaction_id) for row in rows if row.declined) == tested[: len(tested) // 20]
+    assert len({(row.customer_id, row.probability) for row in rows}) == len({row.customer_id for row in rows})
+    assert held_out_auc(rows) > 0.58
+
+
+def test_train_point_in_time_model(rows, large_dir):
+    described = duck(large_dir).sql(plain_sql()["point_in_time_training_set"])
+    expected = described.select("transaction_id, is_fraud, prior_count").fetchall()
+    assert Counter(row[:3] for row in rows) == Counter(expected)
+    ((best, last),) = {(row.best_round, row.last_round) for row in rows}
+    assert last == min(100, best + 10) and all(0 <= row.probability <= 1 for row in rows)
+    assert held_out_auc(rows) > 0.72
+
+
+def test_promote_model_version(rows):
+    steps = defaultdict(list)
+    for row in rows:
+        steps[row.step_no, row.stage, row.model_version].append(row)
+    filled = [("Production", 1), ("Staging", 2), ("Production", 3), ("Production", 1), ("Production", 2)]
+    assert [step[1:] for step in sorted(steps)] == filled
+    scores = [frozenset((row.transaction_id, row.probability) for row in steps[step]) for step in sorted(steps)]
+    assert scores[:2] == scores[3:] and len(set(scores)) == 3
+    assert all(pairwise_auc([(row.probability, row.is_fraud) for row in step]) > 0.65 for step in steps.values())
+
+
+def test_live_shop_scoring(rows, large_dir):
+    arrived = duck(large_dir).sql("SELECT transaction_id, amount, merchant_id, is_fraud FROM web_transactions")
+    assert Counter((row[0], *row[2:5]) for row in rows) == Counter(arrived.fetchall())
+    assert all(row.scorable == (None not in row[2:4]) == (row.probability is not None) for row in rows)
+    assert len({(*row[2:4], row.probability) for row in rows}) == len({row[2:4] for row in rows})
+    assert pairwise_auc([(row.probability, row.is_fraud) for row in rows if row.scorable]) > 0.65

@@ -1,5 +1,6 @@
 """Every query that has a plain SQL statement returns what that statement returns."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_matches_sql
 def results(request, spark, shuffling_spark, data_dir, awkward_dir, empty_dir):
     """Starts the selected queries a few at a time; on small tables each of them mostly waits."""
     settings = {"standard": (spark, data_dir), "awkward": (shuffling_spark, awkward_dir), "empty": (spark, empty_dir)}
+    settings["small"] = spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     queries = all_queries()
 
     def run(name, tables):
@@ -23,7 +25,7 @@ def results(request, spark, shuffling_spark, data_dir, awkward_dir, empty_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["standard", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["standard", "small", "awkward", "empty"])
 @pytest.mark.parametrize("name", plain_sql())
 def test_query_matches_its_sql(results, name, tables):
     assert_matches_sql(*results[name, tables].result(), plain_sql()[name])
