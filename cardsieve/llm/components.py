@@ -70,7 +70,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     while links.count() > min(task_links, TASK_LINKS):
         merges.append(store(_leaders(links, len(merges))))
         merged = renamed(store(renamed(links, "node", merges[-1])), "other", merges[-1])
-        links = store(map_partitions(merged, _thin_partition, LINKS).distinct())
+        links = store(map_partitions(merged.where("node != other").distinct(), _thin_partition, LINKS))
     stars = map_partitions(links.coalesce(1), _thin_partition, LINKS)
     members = stars.select(F.explode(F.array("node", "other")).alias("node"), F.col("other").alias("component"))
     components = store(members.distinct())
