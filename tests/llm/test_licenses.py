@@ -28,7 +28,7 @@ def garbled(phrase: str, generator: random.Random) -> str:
 def test_every_match_within_the_edit_bound_is_found_with_its_least_edits(spark):
     notice, generator = Notice("reserved", "All rights reserved", 2), random.Random(0)
     around = ["", "al ", "x, ", " d", " e e"]
-    texts = [generator.choice(around) + garbled(notice.phrase, generator) + generator.choice(around) for _ in range(800)]
+    texts = [garbled(notice.phrase, generator).join(generator.choices(around, k=2)) for _ in range(800)]
     for row in scan_licenses(corpus(spark, enumerate(texts)), [notice]).collect():
         text, words = texts[row.doc_id], plain_words(texts[row.doc_id])
         spans = [" ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end)]

@@ -54,7 +54,7 @@ def test_shifted_coordinates_agree_like_independent_ones(size):
     pairs, own = 2000, size // 10
     elements = np.random.default_rng(size).integers(2**64, size=(pairs, size), dtype=np.uint64)
     sizes = np.full(pairs, size - own)
-    agree = signatures(elements[:, own:].ravel(), sizes, 240, 42) == signatures(elements[:, :-own].ravel(), sizes, 240, 42)
+    agree = np.equal(*(signatures(side.ravel(), sizes, 240, 42) for side in (elements[:, own:], elements[:, :-own])))
     assert agree.mean() == pytest.approx(0.8, abs=0.005)
     assert agree.mean(axis=1).var() == pytest.approx(0.8 * 0.2 / 240, rel=0.2)
     assert agree.reshape(pairs, -1, 6).all(axis=2).mean() == pytest.approx(0.8**6, abs=0.01)

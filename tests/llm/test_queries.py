@@ -4,8 +4,8 @@ import zlib
 from collections import Counter
 from functools import partial
 from itertools import accumulate
+from pathlib import Path
 
-import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -13,21 +13,17 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cardsieve.llm import queries
 from cardsieve.llm.steps import store
-from cardsieve.llm.tables import SCHEMAS
 from cardsieve.llm.tokenizing import read_tokenizer
 from tests.llm.support import Results, blank_words, corpus, lower, odd_rows, runs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duck
 
-WITH_SQL = ["near_duplicate_components", "line_removals", "benchmark_overlap", "license_notices", "quality_rule_verdicts"]
+WITH_SQL = sorted(path.stem for path in Path(queries.__file__).parent.glob("*.sql"))
 OTHERS = ["passage_removals", "document_perplexities", "source_mixture", "token_export"]
 
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    return connection
+    return duck(data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +51,8 @@ def results(spark, data_dir):
 def digests(doc_ids: list[int], texts: dict) -> list[tuple]:
     tokenizer = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER_FILE))
     encoded = [[*tokenizer.encode(texts[key], add_special_tokens=False).ids, queries.END_ID] for key in doc_ids]
-    starts = accumulate(map(len, encoded), initial=0)
-    return [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for key, start, ids in zip(doc_ids, starts, encoded)]
+    placed = zip(doc_ids, accumulate(map(len, encoded), initial=0), encoded)
+    return [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for key, start, ids in placed]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
