@@ -157,3 +157,16 @@ def test_detection_resumes_without_redoing_finished_stages(spark, data_dir, tmp_
     assert workspace.features.describe("card_features").version == 0
     assert workspace.table("card_payments").read().count() > first.total_count
     assert len(workspace.models.versions(detection.MODEL)) == workspace.runs.read().count() == 1
+
+
+def test_stages_and_live_shop_scoring(spark, data_dir, tmp_path, capsys):
+    source, model = f"{data_dir}/web_transactions.parquet", {"workspace": tmp_path, "model": "shop_forest"}
+    for columns in (["amount"], ["amount", "channel"]):
+        run("train-forest", "--columns", *columns, workspace=tmp_path, source=source, params='{"trees": 2}')
+        run("promote", **model)
+    run("roll-back", **model)
+    run("list-stages", **model)
+    assert re.search(r"production\|roll back\| +1\|", capsys.readouterr().out)
+    live = {"inbox": inbox_with(tmp_path, source), "output": tmp_path / "live", "version": "production"}
+    run("score-shop-live", "--drain", **model, **live)
+    assert tuples(read_appended(spark, f"{tmp_path}/live/scored").select("model_version").distinct()) == [(1,)]
