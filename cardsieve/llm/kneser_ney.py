@@ -177,7 +177,8 @@ class KneserNeyModel:
         return cls(vocabulary, unigrams, [_discounts_of(bigrams), _discounts_of(trigrams)], counts)
 
     def _questions(self, texts: DataFrame) -> DataFrame:
-        return map_partitions(texts, partial(_ask, self.vocabulary), _ASKED)
+        """The sort makes a retried task cut the same slices, and so send the same rows, as the one that was lost."""
+        return map_partitions(texts.sortWithinPartitions("text_hash"), partial(_ask, self.vocabulary), _ASKED)
 
     def _busy_shards(self, texts: DataFrame) -> DataFrame:
         """The shards that get over twice their share of questions, and how many ``copies`` would even that out."""
