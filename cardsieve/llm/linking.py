@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.arrays import bounds_of, distinct, owners, ranges, run_starts
 from cardsieve.llm.components import LINKS, connected_components, renamed, thinned
 from cardsieve.llm.minhash import Similarity
-from cardsieve.llm.steps import store
+from cardsieve.llm.steps import merge_join, store
 from cardsieve.llm.tasks import Batches, map_partitions, text_slices
 from cardsieve.llm.words import Words
 
@@ -83,7 +83,7 @@ def _verify_partition(similarity: Similarity, batches: Batches) -> Batches:
 
 def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts within each of their ``tiles``, and merge the components of those that are similar."""
-    rows = dealt.join(texts.select("node", "text"), "node")
+    rows = merge_join(dealt, texts.select("node", "text"), "node")
     tiles = rows.select(F.explode("tiles").alias("tile"), "component", "text").repartition("tile")
     links = map_partitions(tiles.sortWithinPartitions("tile"), partial(_verify_partition, similarity), LINKS)
     return connected_components(links)
@@ -98,7 +98,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     weight = (F.col("size") + TEXT_WEIGHT).alias("weight")
     placed = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("family"), F.count("*").alias("members"))
-    return store(placed.join(store(buckets.where("members > 1").drop("members")), "bucket"))
+    return store(merge_join(placed, store(buckets.where("members > 1").drop("members")), "bucket"))
 
 
 def _overlapping_tiles(members: DataFrame, chunk_weight: int) -> DataFrame:

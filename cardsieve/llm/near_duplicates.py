@@ -17,7 +17,7 @@ from cardsieve.cluster import spread
 from cardsieve.llm.arrays import bounds_of, distinct
 from cardsieve.llm.linking import CHUNK_WEIGHT, similar_groups
 from cardsieve.llm.minhash import Similarity, band_keys
-from cardsieve.llm.steps import keyed_rows, matching, row_key, store
+from cardsieve.llm.steps import keyed_rows, matching, merge_join, row_key, store
 from cardsieve.llm.tasks import per_text
 from cardsieve.llm.words import Words
 from cardsieve.operators.joins import lookup
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = _keepers(docs, similarity, CHUNK_WEIGHT).where(F.col("key") == F.col("keeper"))
     deliveries = store(kept.groupBy("key").count())
     rows = keyed_rows(docs)
-    single = lookup(rows, deliveries.where("count = 1").select("key"), "key", "left_semi")
+    single = merge_join(rows, deliveries.where("count = 1").select("key"), "key", "left_semi")
     repeated = deliveries.where("count > 1").select("key")
     if not repeated.isEmpty():
         single = single.unionByName(matching(rows, repeated, "key").dropDuplicates(["key"]))

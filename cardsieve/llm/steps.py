@@ -70,9 +70,19 @@ def keyed_rows(docs: DataFrame, key: Column | None = None) -> DataFrame:
     return docs.select(row_key() if key is None else key.alias("key"), F.struct("*").alias("row"))
 
 
+def merge_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored ``table`` that has one row per key and grows with the corpus.
+
+    It is never broadcast, so a trial on a small corpus runs the plan that the full one will. Adaptive execution
+    splits the partitions of hot keys.
+    """
+    return rows.join(table.hint("merge"), key, how)
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in column ``key`` of ``rejected``."""
-    return lookup(keyed_rows(docs, key), store(rejected.select("key").distinct()), "key", "left_anti").select("row.*")
+    keys = store(rejected.select("key").distinct())
+    return merge_join(keyed_rows(docs, key), keys, "key", "left_anti").select("row.*")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
