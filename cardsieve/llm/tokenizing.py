@@ -1,82 +1,101 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
+from array import array
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cardsieve.llm.arrays import bounds_of, portions, ranges
+from cardsieve.llm.arrays import bounds_of, ranges
 from cardsieve.llm.words import BLANKS, Words
 
 # A worker remembers the ids of so many words, in about 150 MB, and then starts afresh.
 REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 32
 
-# The library takes twice as long per word when it is given thousands at once.
-_BYTES_PER_CALL = 512
-
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _pick(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` sequences of ids end to end, and their bounds."""
+    sizes = np.diff(bounds)[chosen]
+    return ids[ranges(bounds[chosen], sizes)], bounds_of(sizes)
+
+
 class Encoder:
     """Encodes slices of texts, without special tokens, padding or truncation.
 
     Where the tokenizer drops white space, a text's ids are those of its words in turn. Then each distinct word
-    is encoded once, which is several times faster. Any other tokenizer gets the texts whole.
+    is encoded once, which is several times faster. Where it also lower-cases and sets punctuation apart, "Word,"
+    is looked up as "word" and ",". Both traits are tried out on the tokenizer; one without them gets the texts whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
         self.remembered: dict[bytes, bytes] = {}
         words = ["It's", "of", "the", "café,", "12", "(x)"]
         apart = [number for word in words for number in self._whole(word)]
         gaps = [blank * times for blank in BLANKS.decode() for times in (1, 2)]
         self.by_word = all(self._whole(gap + gap.join(words) + gap) == apart for gap in gaps)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        stem = self._whole(string.ascii_letters.lower())
+        self.by_stem = (
+            not any(token[:1].isalpha() for token in added)
+            and stem == [token.id for token in self.model.tokenize(string.ascii_letters.lower())]
+            and all(self._whole(string.ascii_letters + mark) == stem + self._whole(mark) for mark in string.punctuation)
+        )
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for part in portions(np.fromiter(map(len, words), np.int64, len(words)), _BYTES_PER_CALL):
-            spelt = [word.decode() for word in words[part]]
-            tokens = self.tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, np.uint32).tobytes()
-            bounds = 4 * np.searchsorted(tokens.word_ids, np.arange(len(spelt) + 1))
-            encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
+    def _encode_word(self, word: bytes) -> bytes:
+        """A stem would pass the normalizer and the splitter unchanged, so it goes straight to the model."""
+        if self.by_stem and word.isalpha():
+            return array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
+        return array("I", self._whole(word.decode())).tobytes()
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self.remembered.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         if len(self.remembered) + len(missing) > REMEMBERED_WORDS:
             self.remembered = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            encoded[place] = ids
+        for place in missing:
+            encoded[place] = self._encode_word(words[place])
             if len(words[place]) <= _REMEMBERED_BYTES:
-                self.remembered[words[place]] = ids
+                self.remembered[words[place]] = encoded[place]
         return encoded
 
+    def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        plain = pc.and_(pc.ascii_is_alpha(letters), self.by_stem)
+        stems = pc.if_else(plain, pc.ascii_lower(letters), words)
+        marks = pc.if_else(plain, pc.ascii_ltrim(words, string.ascii_letters), pa.scalar("", words.type))
+        pieces = pa.concat_arrays([stems, marks]).cast(pa.large_binary()).dictionary_encode()
+        encoded = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
+        in_turn = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, bounds = _pick(np.frombuffer(b"".join(encoded), np.uint32), bounds, in_turn)
+        return ids, bounds[::2]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each begin. A null text has none."""
         if not self.by_word:
             each = [np.array(self._whole(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words(texts, lower=False)
-        encoded = self._recall(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        in_text = sizes[words.ids]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(sizes)[words.ids], in_text)]
-        return ids, bounds_of(in_text)[words.bounds]
+        ids, bounds = _pick(*self._encode_vocabulary(words.vocabulary.cast(pa.large_string())), words.ids)
+        return ids, bounds[words.bounds]
 
 
 @lru_cache(maxsize=1)
