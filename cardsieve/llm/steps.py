@@ -18,6 +18,7 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "8",
     "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -18,6 +19,10 @@ from cardsieve.llm.words import BLANKS, Words
 REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 32
 
+# The letters that a stem is made of: those of ASCII, and the accented ones of Latin-1.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STEM = re.compile(f"[{_LETTERS}]+")
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
@@ -49,21 +54,28 @@ class Encoder:
         gaps = [blank * times for blank in BLANKS.decode() for times in (1, 2)]
         self.by_word = all(self._whole(gap + gap.join(words) + gap) == apart for gap in gaps)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        stem = self._whole(string.ascii_letters.lower())
-        self.by_stem = (
-            not any(token[:1].isalpha() for token in added)
-            and stem == [token.id for token in self.model.tokenize(string.ascii_letters.lower())]
-            and all(self._whole(string.ascii_letters + mark) == stem + self._whole(mark) for mark in string.punctuation)
+        self.spelling = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
+        stem = self._stem(_LETTERS)
+        self.by_stem = not any(token[:1].isalpha() for token in added) and all(
+            self._whole(_LETTERS + mark) == stem + self._whole(mark) == self._whole(_LETTERS.lower() + mark)
+            for mark in ["", *string.punctuation]
         )
 
+    def _as_model_input(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+    def _stem(self, letters: str) -> list[int]:
+        """A stem is never split and is normalized letter by letter, so it can go straight to the model."""
+        return [token.id for token in self.model.tokenize(letters.translate(self.spelling))]
+
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_word(self, word: bytes) -> bytes:
-        """A stem would pass the normalizer and the splitter unchanged, so it goes straight to the model."""
-        if self.by_stem and word.isalpha():
-            return array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        return array("I", self._whole(word.decode())).tobytes()
+        text = word.decode()
+        return array("I", self._stem(text) if self.by_stem and _STEM.fullmatch(text) else self._whole(text)).tobytes()
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self.remembered.get, words))
@@ -78,9 +90,9 @@ class Encoder:
 
     def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         letters = pc.ascii_rtrim(words, string.punctuation)
-        plain = pc.and_(pc.ascii_is_alpha(letters), self.by_stem)
-        stems = pc.if_else(plain, pc.ascii_lower(letters), words)
-        marks = pc.if_else(plain, pc.ascii_ltrim(words, string.ascii_letters), pa.scalar("", words.type))
+        plain = pc.and_(pc.match_substring_regex(letters, f"^{_STEM.pattern}$"), self.by_stem)
+        stems = pc.if_else(plain, pc.utf8_lower(letters), words)
+        marks = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), pa.scalar("", words.type))
         pieces = pa.concat_arrays([stems, marks]).cast(pa.large_binary()).dictionary_encode()
         encoded = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)

@@ -61,9 +61,9 @@ def test_any_stretch_decodes_from_its_checkpoints(ids, stride, steep, data):
 def test_ids_are_those_of_the_library_however_words_are_remembered(name, by_word, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 30)
     encoder, library = Encoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
-    bits = ["a", "The", "Σ", "İ", "e\u0301", "\u0301", "'s", "12", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = ["a", "The", "Éßÿ", "×", "Σ", "İ", "e\u0301", "\u0301", "'s", "12", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
     bits += "'!. \n\x0b\xa0\x1c\x00"
-    assert encoder.by_word == by_word
+    assert encoder.by_word == encoder.by_stem == by_word
 
     @given(st.lists(st.none() | st.lists(st.sampled_from(bits), max_size=12).map("".join), min_size=1, max_size=4))
     @settings(deadline=None)
