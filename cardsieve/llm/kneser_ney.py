@@ -1,12 +1,13 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts stay in shards.
 
-Only the vocabulary and its unigram probabilities, bounded by ``max_words``, reach the driver. Bigram and trigram
+Only the vocabulary and its unigram probabilities, bounded by ``max_words``, are collected. Bigram and trigram
 counts grow with the training text: none is pruned, and texts are scored by joining their trigrams to the shards.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import spread
+from cardsieve.cluster import shuffle_partitions, spread
 from cardsieve.llm import ngrams
-from cardsieve.llm.arrays import distinct, find, owners, ranges, run_starts
+from cardsieve.llm.arrays import distinct, find, owners, run_starts
 from cardsieve.llm.ngrams import BEGIN, ID_BITS, ID_MASK, MAX_VOCABULARY, PACKED_COUNTS, UNKNOWN
 from cardsieve.llm.packing import by_shard, pack, unpack
 from cardsieve.llm.steps import LARGE_ROWS, store
@@ -129,8 +130,11 @@ def _ask(vocabulary: Broadcast, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
-def _answer(unigrams: Broadcast, discount: list[np.ndarray], left_out: int, batches: Batches) -> Batches:
-    """Load each shard's counts, which come first, and let its questions stream past them."""
+def _costs(unigrams: np.ndarray, discount: list[np.ndarray], left_out: int, batches: Batches) -> Iterator[list]:
+    """Load each shard's counts, which come first, and let its questions stream past them.
+
+    A row of questions gives its texts, the two 32-bit halves of what their trigrams cost, and how many these are.
+    """
     for _, rows in ngrams.shard_rows(batches):
         orders = [_Order(*ngrams.added_up([]), taken) for taken in discount]
         for kind, same_kind in groupby(rows, itemgetter("kind")):
@@ -141,11 +145,31 @@ def _answer(unigrams: Broadcast, discount: list[np.ndarray], left_out: int, batc
                 hashes = np.frombuffer(row["texts"], np.int64)
                 keys, first, last = unpack(row["packed"], 2)
                 middle, text = np.divmod(keys, len(hashes))
-                chance = orders[_BIGRAMS].interpolate(middle, last, unigrams.value[last])
+                chance = orders[_BIGRAMS].interpolate(middle, last, unigrams[last])
                 chance = orders[_TRIGRAMS].interpolate(middle << ID_BITS | first, last, chance)
                 chance[last == UNKNOWN] /= left_out + 1
                 costs = np.bincount(text, np.rint(-np.log(chance) / _UNIT)).astype(np.int64)
-                yield pa.record_batch({"text_hash": hashes, "cost": costs, "trigrams": np.bincount(text)})
+                yield [hashes, *np.divmod(costs, 1 << 32), np.bincount(text)]
+
+
+def _answer(unigrams: Broadcast, discount: list[np.ndarray], left_out: int, tasks: int, batches: Batches) -> Batches:
+    """Add up the costs per text, and pack them for the one of so many ``tasks`` that totals each text."""
+    held, waiting = [], 0
+    for costs in chain(_costs(unigrams.value, discount, left_out, batches), [None]):
+        if held and (costs is None or waiting > ngrams.SHARD_WORDS):
+            hashes, *totals = ngrams.summed(held)
+            yield ngrams.dealt((hashes >> 32) % tasks, hashes, *totals)
+            held, waiting = [], 0
+        if costs is not None:
+            held.append(costs)
+            waiting += len(costs[0])
+
+
+def _perplexities(batches: Batches) -> Batches:
+    """A text that was asked for in several slices has that multiple of both its cost and its trigrams."""
+    for _, rows in ngrams.shard_rows(batches):
+        hashes, high, low, trigrams = ngrams.added_up((row["packed"] for row in rows), 3)
+        yield pa.record_batch({"text_hash": hashes, "perplexity": np.exp((high * 2.0**32 + low) / trigrams * _UNIT)})
 
 
 @dataclass(frozen=True)
@@ -198,11 +222,10 @@ class KneserNeyModel:
             questions.withColumn("copy", F.pmod(F.hash("texts"), copies)), allowMissingColumns=True
         )
         rows = ngrams.to_shards(rows.select("shard", "copy", "kind", "packed", "texts"), "kind")
-        answer = partial(_answer, self.unigrams, self.discounts, self.vocabulary.value.left_out)
-        answers = map_partitions(rows, answer, "text_hash bigint, cost bigint, trigrams bigint")
-        # A text that was asked for in several slices has that multiple of both sums.
-        mean_cost = F.sum(F.col("cost").cast("double")) / F.sum("trigrams") * _UNIT
-        return store(answers.groupBy("text_hash").agg(F.exp(mean_cost).alias("perplexity")))
+        tasks = shuffle_partitions(texts.sparkSession)
+        answer = partial(_answer, self.unigrams, self.discounts, self.vocabulary.value.left_out, tasks)
+        answers = ngrams.to_shards(map_partitions(rows, answer, PACKED_COUNTS).withColumn("copy", F.lit(0)))
+        return store(map_partitions(answers, _perplexities, "text_hash bigint, perplexity double"))
 
     def perplexities(self, docs: DataFrame, passes: int = 3) -> DataFrame:
         """``perplexity`` per word, the end of the text counting as one, for each ``text_hash`` (``xxhash64``).

@@ -104,28 +104,32 @@ def learn_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     return Vocabulary(hashes[order], ids, homes, shards, int(words[beyond].sum()))
 
 
-def dealt(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def dealt(shards: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     """Rows of ``PACKED_COUNTS`` that bring ascending ``keys`` and their ``counts`` to their ``shards``."""
-    rows = [{"shard": shard, "packed": pack(keys[places], counts[places])} for shard, places in by_shard(shards)]
+    rows = [
+        {"shard": shard, "packed": pack(*(column[places] for column in (keys, *counts)))}
+        for shard, places in by_shard(shards)
+    ]
     return pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("packed", pa.binary())]))
 
 
-def _summed(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    keys, counts = (np.concatenate(column) for column in zip(*parts))
+def summed(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """The distinct keys of several parts, ascending, and the totals of their further columns."""
+    keys, *counts = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
-    return [keys[order[starts]], np.add.reduceat(counts[order], starts)]
+    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in counts)]
 
 
-def added_up(packs: Iterable[bytes]) -> list[np.ndarray]:
+def added_up(packs: Iterable[bytes], counts: int = 1) -> list[np.ndarray]:
     """Ascending keys and their total counts. Memory follows the distinct keys, however many packs repeat them."""
-    parts, waiting = [[np.zeros(0, np.int64)] * 2], 0
+    parts, waiting = [[np.zeros(0, np.int64)] * (1 + counts)], 0
     for packed in packs:
-        parts.append(unpack(packed, 1))
+        parts.append(unpack(packed, counts))
         waiting += len(parts[-1][0])
         if waiting > SHARD_WORDS:
-            parts, waiting = [_summed(parts)], 0
-    return _summed(parts)
+            parts, waiting = [summed(parts)], 0
+    return summed(parts)
 
 
 def to_shards(rows: DataFrame, *order: str) -> DataFrame:
