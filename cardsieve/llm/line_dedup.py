@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import shared_folder, spread
 from cardsieve.llm.line_runs import LineRuns
-from cardsieve.llm.steps import keyed_rows, row_key, row_text, store, with_text
+from cardsieve.llm.steps import keyed_rows, merge_join, row_key, row_text, store, with_text
 from cardsieve.llm.words import BLANKS
 from cardsieve.operators.joins import lookup
 
@@ -55,7 +55,7 @@ def _stripped(docs: DataFrame, lines: DataFrame, runs: LineRuns, rule: Boilerpla
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "lost"), lambda number: parts[number])
     untouched = F.isnull("lost")
     return (
-        lookup(keyed_rows(docs), losses, "key")
+        merge_join(keyed_rows(docs), losses, "key", "left")
         .withColumn("lines", _split(row_text()))
         .select(
             "row",
