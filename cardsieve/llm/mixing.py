@@ -109,11 +109,14 @@ def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     capacity = F.when(wanted, F.col("supply") * recipe.max_epochs).otherwise(0)
     leaves = store(supplies.withColumn("domain", recipe.domain()).withColumn("capacity", capacity))
     total = F.floor(F.sum("supply") * recipe.corpus_share) if recipe.total_tokens is None else recipe.total_tokens
-    budgets = leaves.select(_path(0).alias("path"), F.least(F.lit(total), F.sum("capacity")).alias("budget"))
+    root_budget, budgets = leaves.select(F.least(F.lit(total), F.sum("capacity"))).first()[0] or 0, None
     for depth in depths:
         nodes = leaves.where("capacity > 0").groupBy(*LEVELS[:depth]).agg(F.sum("capacity").alias("capacity"))
         children = nodes.withColumns({"parent": _path(depth - 1), "path": _path(depth), "weight": recipe.weight(depth)})
-        budgets = _share_out(children.join(budgets.toDF("parent", "available"), "parent"))
+        if budgets is None:
+            budgets = _share_out(children.withColumn("available", F.lit(root_budget)))
+        else:
+            budgets = _share_out(children.join(budgets.toDF("parent", "available"), "parent"))
     funded = leaves.withColumn("path", _path(len(LEVELS))).join(budgets, "path", "left")
     return funded.select("leaf", *LEVELS, "supply", F.coalesce("budget", F.lit(0)).alias("budget"))
 
