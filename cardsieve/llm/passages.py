@@ -25,13 +25,12 @@ from cardsieve.cluster import spread
 from cardsieve.llm.arrays import bounds_of, distinct, merge_spans, ranges, run_starts
 from cardsieve.llm.linking import similar_groups
 from cardsieve.llm.minhash import Similarity, band_keys
-from cardsieve.llm.steps import keyed_rows, matching, row_key, row_text, store, with_text
+from cardsieve.llm.steps import keyed_rows, matching, merge_join, row_key, row_text, store, with_text
 from cardsieve.llm.tasks import per_text
 from cardsieve.llm.words import Words
-from cardsieve.operators.joins import lookup
 
 _SCANNED = """paragraphs array<struct<start: int, end: int, fingerprint: binary, size: bigint, buckets: array<bigint>>>,
-    anchors array<struct<start: int, anchor: bigint>>"""
+    contexts array<struct<start: int, end: int, anchor: bigint, group: bigint>>"""
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -76,8 +75,11 @@ def _paragraphs(words: Words, repeats: Repeats) -> pa.Array:
     return _by_text(words, starts, end=ends, fingerprint=words.fingerprints(starts, ends), size=sizes, buckets=buckets)
 
 
-def _anchors(words: Words, repeats: Repeats) -> pa.Array:
-    """The runs that have the least hash in some stretch. Equal stretches choose the same one, the first on a tie."""
+def _contexts(words: Words, repeats: Repeats) -> pa.Array:
+    """Spans of consecutive stretches whose least hash, their ``anchor``, is that of one and the same run.
+
+    Equal stretches have equal anchors, and equal spans are in one ``group``.
+    """
     firsts = np.arange(max(0, len(words.starts) - repeats.anchor_words + 1))
     hashes = words.run_hashes(firsts, firsts + repeats.anchor_words)
     least = (hashes >> 32 << 32) | firsts.astype(np.uint64)
@@ -85,15 +87,18 @@ def _anchors(words: Words, repeats: Repeats) -> pa.Array:
     while step := min(covered, choices - covered):
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    chosen = least[ranges(words.bounds[:-1], np.maximum(words.counts - repeats.passage_words + 1, 0))]
-    starts = chosen[run_starts(chosen)].astype(np.uint32).astype(np.int64)
-    return _by_text(words, starts, anchor=hashes[starts].view(np.int64))
+    stretches = ranges(words.bounds[:-1], np.maximum(words.counts - repeats.passage_words + 1, 0))
+    changes = run_starts(least[stretches])
+    starts = stretches[changes]
+    ends = starts + np.diff(changes, append=len(stretches)) + repeats.passage_words - 1
+    anchors, groups = hashes[least[starts].astype(np.uint32)], words.run_hashes(starts, ends)
+    return _by_text(words, starts, end=ends, anchor=anchors.view(np.int64), group=groups.view(np.int64))
 
 
 def _scan(repeats: Repeats, texts: pa.Array) -> pa.Array:
     words = Words(texts)
-    found = [_paragraphs(words, repeats), _anchors(words, repeats)]
-    return pa.StructArray.from_arrays(found, ["paragraphs", "anchors"])
+    found = [_paragraphs(words, repeats), _contexts(words, repeats)]
+    return pa.StructArray.from_arrays(found, ["paragraphs", "contexts"])
 
 
 def _positions(words: Words, lists: pa.Array, field: str) -> np.ndarray:
@@ -117,21 +122,18 @@ def _paragraph_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return matching(texts, spans, "key").select(excerpts("text", "spans").alias("found")).select(F.inline("found"))
 
 
-def _stretches(repeats: Repeats, texts: pa.Array, anchors: pa.Array) -> pa.Array:
-    """Every stretch that holds one of the ``anchors``, with a hash of all its words as its ``group``."""
-    words, width = Words(texts), repeats.passage_words
-    anchored = _positions(words, anchors, "start")
-    text = words.text_of(anchored)
-    earliest = np.maximum(anchored + repeats.anchor_words - width, words.bounds[text])
-    firsts, stops = merge_spans(earliest, np.minimum(anchored, words.bounds[text + 1] - width) + 1)
-    starts = ranges(firsts, stops - firsts)
+def _stretches(width: int, texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Every stretch within the ascending ``spans``, with a hash of all its words as its ``group``."""
+    words = Words(texts)
+    firsts = _positions(words, spans, "start")
+    starts = ranges(firsts, _positions(words, spans, "end") - firsts - width + 1)
     return _by_text(words, starts, group=words.run_hashes(starts, starts + width).view(np.int64))
 
 
 def _in_several_documents(occurrences: DataFrame, column: str) -> DataFrame:
     document = F.xxhash64("key")
     spread_out = occurrences.groupBy(column).agg((F.min(document) < F.max(document)).alias("shared"))
-    return occurrences.join(store(spread_out.where("shared").select(column)), column, "left_semi")
+    return merge_join(occurrences, store(spread_out.where("shared").select(column)), column, "left_semi")
 
 
 def _later(occurrences: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _later(occurrences: DataFrame) -> DataFrame:
     rank = F.struct(F.isnull("key.doc_id"), "key")
     ends = occurrences.groupBy("group").agg(F.min(rank)["key"].alias("keeper"), F.max(rank)["key"].alias("last"))
     keepers = store(ends.where(F.col("keeper") != F.col("last")).drop("last"))
-    return occurrences.join(keepers, "group").where(F.col("key") != F.col("keeper"))
+    return merge_join(occurrences, keepers, "group").where(F.col("key") != F.col("keeper"))
 
 
 def _repeated_paragraphs(texts: DataFrame, scanned: DataFrame, repeats: Repeats) -> DataFrame:
@@ -151,12 +153,18 @@ def _repeated_paragraphs(texts: DataFrame, scanned: DataFrame, repeats: Repeats)
 
 
 def _repeated_stretches(texts: DataFrame, scanned: DataFrame, repeats: Repeats) -> DataFrame:
-    shared = _in_several_documents(scanned.select("key", F.inline("anchors")), "anchor")
-    suspects = store(shared.groupBy("key").agg(F.collect_set(F.struct("start")).alias("anchors")))
-    around = per_text(texts.sparkSession, partial(_stretches, repeats), "array<struct<start: int, group: bigint>>")
-    found = matching(texts, suspects, "key").select("key", around("text", "anchors").alias("found"))
+    """A context that an earlier document has goes whole. Only different contexts of one anchor are taken apart."""
+    shared = store(_in_several_documents(scanned.select("key", F.inline("contexts")), "anchor"))
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key", F.struct("start", "end").alias("span"))).alias("first")
+    firsts = store(shared.groupBy("group", "anchor").agg(first).select("group", "anchor", "first.key", "first.span"))
+    copied = shared.join(firsts.select("group", F.col("key").alias("keeper")), "group").where("key != keeper")
+    spans = F.sort_array(F.collect_list("span")).alias("spans")
+    suspects = store(_in_several_documents(firsts, "anchor").groupBy("key").agg(spans))
+    width = repeats.passage_words
+    within = per_text(texts.sparkSession, partial(_stretches, width), "array<struct<start: int, group: bigint>>")
+    found = matching(texts, suspects, "key").select("key", within("text", "spans").alias("found"))
     later = _later(store(found.select("key", F.inline("found"))))
-    return later.select("key", "start", (F.col("start") + repeats.passage_words).alias("end"))
+    return copied.select("key", "start", "end").union(later.select("key", "start", F.col("start") + width))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -190,7 +198,7 @@ def _rewritten(docs: DataFrame, repeats: Repeats) -> DataFrame:
     removals = _repeated_paragraphs(texts, scanned, repeats).union(_repeated_stretches(texts, scanned, repeats))
     spans = store(removals.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     cut = per_text(spark, _cut, "text string, n_words bigint, removed array<struct<start: int, end: int>>")
-    result = lookup(keyed_rows(spread(docs)), spans, "key").select("row", cut(row_text(), "spans").alias("cut"))
+    result = merge_join(keyed_rows(docs), spans, "key", "left").select("row", cut(row_text(), "spans").alias("cut"))
     text = F.when(row_text().isNotNull(), F.col("cut.text")).alias("text")
     return result.select("row", text, "cut.n_words", "cut.removed")
 

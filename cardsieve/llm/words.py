@@ -97,7 +97,7 @@ class Words:
         return sums, _powers(pow(_BASE, -1, 1 << 64), len(self.starts))
 
     def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each run of words, the same wherever the run stands. For runs of up to 100 words."""
+        """A 64-bit hash of each run of words, the same wherever the run stands. For runs of up to 200 words."""
         sums, inverse_powers = self._polynomial
         return (sums[ends] - sums[starts]) * inverse_powers[starts]
 
