@@ -101,7 +101,7 @@ class TrainingSet:
 
 def _tasks(count: int) -> int:
     """MLlib draws its random numbers per partition, so their number follows the rows alone, never the cluster."""
-    return ceil(max(count / MAX_TASK_ROWS, sqrt(count / MIN_TASK_ROWS)))
+    return max(ceil(count / MAX_TASK_ROWS), round(sqrt(count / MIN_TASK_ROWS)))
 
 
 def usable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
