@@ -1,10 +1,15 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts stay in shards.
 
-Only the vocabulary and its unigram probabilities, bounded by ``max_words``, are collected. Bigram and trigram
-counts grow with the training text: none is pruned, and texts are scored by joining their trigrams to the shards.
+Only the head of frequent words and its unigram probabilities, bounded by ``head_words``, are collected. The counts
+of all other words, of bigrams and of trigrams grow with the training text: none is pruned, and texts are scored by
+joining their trigrams to the shards.
+
+A word's probability is its unigram probability times a lift that its context gives it. The lift depends on the
+unigram only after a bigram that was counted, so a shard needs the unigrams of just the words in its own bigrams.
+The unigram itself is charged one trigram later, where the word is in the middle and so has come to its home.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain, groupby
@@ -18,16 +23,17 @@ from pyspark.sql import functions as F
 
 from cardsieve.cluster import shuffle_partitions, spread
 from cardsieve.llm import ngrams
-from cardsieve.llm.arrays import distinct, find, owners, run_starts
-from cardsieve.llm.ngrams import BEGIN, ID_BITS, ID_MASK, MAX_VOCABULARY, PACKED_COUNTS, UNKNOWN
-from cardsieve.llm.packing import by_shard, pack, unpack
+from cardsieve.llm.arrays import find, owners, run_starts
+from cardsieve.llm.ngrams import BEGIN, END, FIRST_RARE, HEAD_WORDS, ID_BITS, PACKED_COUNTS, Counts, Grams
+from cardsieve.llm.packing import by_shard
 from cardsieve.llm.steps import LARGE_ROWS, store
 from cardsieve.llm.tasks import Batches, map_partitions, records, text_slices
 
 # Log probabilities are added as whole multiples of this, so that sums do not depend on the order of tasks.
 _UNIT = 2.0**-20
 
-_BIGRAMS, _TRIGRAMS, _QUESTIONS = range(3)
+# The kinds of rows, in the order in which a shard reads them. That of counts is the length of their n-grams.
+_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _QUESTIONS = range(1, 5)
 _ASKED = f"{PACKED_COUNTS}, texts binary, trigrams bigint"
 
 # The share of texts that is tried first, only to see which shards will be asked most.
@@ -47,70 +53,164 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.append(0.0, times / 2)
 
 
+@dataclass(frozen=True)
+class _Unigrams:
+    """The probability of a word by the number of words it follows, interpolated with equal shares."""
+
+    discount: np.ndarray
+    total: int
+    share: float
+
+    def of(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discount[np.minimum(counts, 3)]) / max(self.total, 1) + self.share
+
+
 class _Order:
     """The n-grams of one length in one shard. Each array ends with the value for what is not found."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        starts = run_starts(keys >> ID_BITS)
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, discount: np.ndarray):
+        contexts = ngrams.key_of(ids[:-1])
+        starts = run_starts(contexts)
+        context = owners(np.diff(starts, append=len(counts)))
         taken = discount[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
-        self.keys, self.contexts = keys, keys[starts] >> ID_BITS
-        self.own = np.append((counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys))), 0.0)
+        self.keys, self.contexts = context << ID_BITS | ids[-1], contexts[starts]
+        self.own = np.append((counts - taken) / totals[context], 0.0)
         self.passed_on = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        own = self.own[find(self.keys, contexts << ID_BITS | words)]
-        return own + self.passed_on[find(self.contexts, contexts)] * lower
+    def lift(self, contexts: np.ndarray, words: np.ndarray, unigrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of ``words`` over their ``unigrams``, given the same ratio for the ``lower`` order."""
+        context = find(self.contexts, ngrams.key_of(contexts))
+        return self.own[find(self.keys, context << ID_BITS | words)] / unigrams + self.passed_on[context] * lower
+
+
+class _Shard:
+    """The unigram, bigram and trigram ``counts`` of one shard, with its rare words numbered alike in all three."""
+
+    def __init__(self, counts: list[Counts], head: np.ndarray, unigrams: _Unigrams, discount: list[np.ndarray]):
+        (words, follows), *longer = counts
+        self.rare, self.of_head = ngrams.rare_of(counts), head
+        self.of_rare = unigrams.of(np.append(follows, 0)[find(words.rare, self.rare)])
+        self.orders = [_Order(grams.among(self.rare), times, taken) for (grams, times), taken in zip(longer, discount)]
+
+    def _unigrams(self, words: np.ndarray) -> np.ndarray:
+        chances, rare = self.of_head.take(words, mode="clip"), np.flatnonzero(words >= FIRST_RARE)
+        chances[rare] = self.of_rare[words[rare] - FIRST_RARE]
+        return chances
+
+    def costs(self, trigrams: Grams) -> np.ndarray:
+        """What the last word's lift and the middle word's unigram cost. A text's beginning pays for its end."""
+        ids = trigrams.among(self.rare)
+        middle, _, last = ids
+        unigrams, lift = self._unigrams(last), np.ones(len(last))
+        for length, order in enumerate(self.orders, 1):
+            lift = order.lift(ids[:length], last, unigrams, lift)
+        charged = self._unigrams(np.where(middle == BEGIN, END, middle))
+        return -np.rint(np.log(lift) / _UNIT) - np.rint(np.log(charged) / _UNIT)
 
 
 def _count_trigrams(vocabulary: Broadcast, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        first, middle, last, _ = vocabulary.value.trigrams(batch["text"])
-        keys, counts = np.unique((middle << ID_BITS | first) << ID_BITS | last, return_counts=True)
-        yield ngrams.dealt(vocabulary.value.shard(keys >> ID_BITS & ID_MASK, keys >> 2 * ID_BITS), keys, counts)
+        trigrams, counts = ngrams.tallied(vocabulary.value.trigrams(batch["text"])[0])
+        yield ngrams.dealt_grams(vocabulary.value.shard(trigrams), trigrams, counts)
+
+
+def _distinct_grams(row: dict, length: int) -> Grams:
+    """The n-grams of a row of totals, once each even if the count took several entries."""
+    grams, counts = ngrams.unpack_counts(row["packed"], length)
+    new = np.ones(len(counts), bool)
+    new[1:] = (grams.ids[:, 1:] != grams.ids[:, :-1]).any(axis=0)
+    return Grams(grams.ids.compress(new, axis=1), grams.rare)
 
 
 def _continue_bigrams(vocabulary: Broadcast, batches: Batches) -> Batches:
     """A bigram counts once for each word that it follows."""
     for row in records(batches):
-        trigrams = distinct(unpack(row["packed"], 1)[0])
-        keys, counts = np.unique(trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK, return_counts=True)
-        yield ngrams.dealt(vocabulary.value.home(keys >> ID_BITS), keys, counts)
+        trigrams = _distinct_grams(row, _TRIGRAMS)
+        bigrams, counts = ngrams.tallied(Grams(trigrams.ids[::2], trigrams.rare))
+        yield ngrams.dealt_grams(vocabulary.value.home(bigrams), bigrams, counts)
 
 
-def _continue_words(size: int, batches: Batches) -> Batches:
+def _continue_head(size: int, batches: Batches) -> Batches:
     follows = np.zeros(size, np.int64)
     for row in records(batches):
-        np.add.at(follows, unpack(row["packed"], 1)[0] & ID_MASK, 1)
+        last = _distinct_grams(row, _BIGRAMS).ids[-1]
+        np.add.at(follows, last[last < FIRST_RARE], 1)
     yield pa.record_batch({"word": np.flatnonzero(follows), "follows": follows[follows > 0]})
 
 
+def _continue_rare(vocabulary: Broadcast, batches: Batches) -> Batches:
+    for row in records(batches):
+        bigrams = _distinct_grams(row, _BIGRAMS)
+        last = bigrams.ids[-1]
+        words, counts = ngrams.tallied(Grams(last[last >= FIRST_RARE][None], bigrams.rare))
+        yield ngrams.dealt_grams(vocabulary.value.home(words), words, counts)
+
+
 def _to_every_home(vocabulary: Broadcast, batches: Batches) -> Batches:
     for row in records(batches):
-        keys, counts = unpack(row["packed"], 1)
-        homes = vocabulary.value.homes[keys >> ID_BITS]
+        bigrams, counts = ngrams.unpack_counts(row["packed"], _BIGRAMS)
+        homes = vocabulary.value.homes_of(bigrams)
         for number in range(homes.max()):
-            keys, counts, homes = (column[homes > number] for column in (keys, counts, homes))
-            yield ngrams.dealt(vocabulary.value.home(keys >> ID_BITS, number), keys, counts)
+            places = np.flatnonzero(homes > number)
+            bigrams, counts, homes = bigrams.take(places), counts[places], homes[places]
+            yield ngrams.dealt_grams(vocabulary.value.home(bigrams, number), bigrams, counts)
 
 
-def _unigrams(bigrams: DataFrame, vocabulary: ngrams.Vocabulary) -> np.ndarray:
-    """The probability of each word by the number of words it follows, interpolated with equal shares."""
-    partial_counts = map_partitions(bigrams, partial(_continue_words, len(vocabulary)), "word bigint, follows bigint")
+def _request_unigrams(vocabulary: Broadcast, batches: Batches) -> Batches:
+    """Each shard sends the hashes of the rare words in its bigrams to their homes."""
+    for row in records(batches):
+        rare = ngrams.unpack_with_rare(row["packed"], _BIGRAMS)[0]
+        homes = by_shard(vocabulary.value.home(Grams.of_rare(rare)))
+        requests = ngrams.packed_rows((home, rare[places].tobytes()) for home, places in homes)
+        yield requests.append_column("sender", pa.array([row["shard"]] * len(requests), pa.int32()))
+
+
+def _send_unigrams(batches: Batches) -> Batches:
+    """Only counted words are requested, so each home begins with its one row of counts."""
+    for _, rows in ngrams.shard_rows(batches):
+        words, counts = ngrams.grams_added_up([next(rows)["packed"]], _UNIGRAMS)
+        replies = []
+        for row in rows:
+            rare = np.frombuffer(row["packed"], np.int64)
+            replies.append((row["sender"], ngrams.pack_counts(Grams.of_rare(rare), counts[find(words.rare, rare)])))
+        yield ngrams.packed_rows(replies)
+
+
+def _of_kind(counts: DataFrame, kind: int) -> DataFrame:
+    return counts.select("shard", "packed", F.lit(kind).alias("kind"))
+
+
+def _unigrams_beside(bigrams: DataFrame, rare: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """For each shard of ``bigrams``, the counts that ``rare`` has for its words."""
+    requests = map_partitions(bigrams, partial(_request_unigrams, vocabulary), f"{PACKED_COUNTS}, sender int")
+    rows = _of_kind(rare, _UNIGRAMS).unionByName(
+        requests.withColumn("kind", F.lit(_QUESTIONS)), allowMissingColumns=True
+    )
+    at_homes = ngrams.to_shards(rows.withColumn("copy", F.lit(0)), "kind")
+    return store(map_partitions(at_homes, _send_unigrams, PACKED_COUNTS), **LARGE_ROWS)
+
+
+def _spectrum(counts: DataFrame) -> np.ndarray:
+    totals = counts.agg(*[F.sum(F.col("spectrum")[place]) for place in range(5)]).first()
+    return np.array([total or 0 for total in totals])
+
+
+def _head_counts(bigrams: DataFrame, vocabulary: ngrams.Vocabulary) -> np.ndarray:
+    """The number of words that each word of the head follows."""
+    partial_counts = map_partitions(bigrams, partial(_continue_head, len(vocabulary)), "word bigint, follows bigint")
     totals = partial_counts.groupBy("word").agg(F.sum("follows").alias("follows")).toArrow()
     counts = np.zeros(len(vocabulary), np.int64)
     counts[totals["word"].to_numpy()] = totals["follows"].to_numpy()
-    probabilities = np.full(len(counts), 1 / (len(counts) - 1))
-    if counts.any():
-        taken = discounts(np.bincount(np.minimum(counts, 5), minlength=6)[1:5])[np.minimum(counts, 3)]
-        probabilities = (counts - taken + taken.sum() * probabilities) / counts.sum()
-    probabilities[BEGIN] = 0
-    return probabilities
+    return counts
 
 
-def _discounts_of(counts: DataFrame) -> np.ndarray:
-    spectrum = counts.agg(*[F.sum(F.col("spectrum")[place]) for place in range(4)]).first()
-    return discounts(np.array([total or 0 for total in spectrum]))
+def _fit_unigrams(head_counts: np.ndarray, rare_spectrum: np.ndarray, bigrams: int) -> _Unigrams:
+    """The equal shares go to every counted word, the end of a text and the unknown word."""
+    spectrum = ngrams.spectrum_of(head_counts) + rare_spectrum
+    discount = discounts(spectrum[:4])
+    spare = spectrum @ discount[[1, 2, 3, 3, 3]] / bigrams if bigrams else 1.0
+    return _Unigrams(discount, bigrams, spare / (len(head_counts) - 1 + rare_spectrum.sum()))
 
 
 def _ask(vocabulary: Broadcast, batches: Batches) -> Batches:
@@ -118,47 +218,47 @@ def _ask(vocabulary: Broadcast, batches: Batches) -> Batches:
     types = {"shard": pa.int32(), "packed": pa.binary(), "texts": pa.binary(), "trigrams": pa.int64()}
     for batch in text_slices(batches):
         hashes, once = np.unique(batch["text_hash"].to_numpy(), return_index=True)
-        first, middle, last, sizes = vocabulary.value.trigrams(batch["text"].take(once))
-        order = np.sort(middle << 32 | np.arange(len(middle))) & 0xFFFFFFFF
-        first, middle, last, text = first[order], middle[order], last[order], owners(sizes)[order]
+        trigrams, sizes = vocabulary.value.trigrams(batch["text"].take(once))
+        order = np.sort(trigrams.ids[0] << 32 | np.arange(sizes.sum())) & 0xFFFFFFFF
+        trigrams, text = Grams(trigrams.ids.take(order, axis=1), trigrams.rare), owners(sizes)[order]
         rows = []
-        for shard, places in by_shard(vocabulary.value.shard(first, middle)):
+        for shard, places in by_shard(vocabulary.value.shard(trigrams)):
             asking = np.bincount(text[places], minlength=len(hashes)) > 0
-            numbers = np.cumsum(asking)
-            packed = pack(middle[places] * numbers[-1] + numbers[text[places]] - 1, first[places], last[places])
+            numbers, asked = np.cumsum(asking), trigrams.take(places)
+            middle, first, last = asked.ids
+            packed = ngrams.pack_with_rare(asked.rare, middle * numbers[-1] + numbers[text[places]] - 1, first, last)
             rows.append({"shard": shard, "packed": packed, "texts": hashes[asking].tobytes(), "trigrams": len(places)})
         yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
 
-def _costs(unigrams: np.ndarray, discount: list[np.ndarray], left_out: int, batches: Batches) -> Iterator[list]:
+def _costs(head: np.ndarray, unigrams: _Unigrams, discount: list[np.ndarray], batches: Batches) -> Iterator[list]:
     """Load each shard's counts, which come first, and let its questions stream past them.
 
-    A row of questions gives its texts, the two 32-bit halves of what their trigrams cost, and how many these are.
+    A row of questions gives its texts, what their trigrams cost, and how many these are.
     """
     for _, rows in ngrams.shard_rows(batches):
-        orders = [_Order(*ngrams.added_up([]), taken) for taken in discount]
+        counts = {kind: ngrams.grams_added_up([], kind) for kind in (_UNIGRAMS, _BIGRAMS, _TRIGRAMS)}
         for kind, same_kind in groupby(rows, itemgetter("kind")):
             if kind != _QUESTIONS:
-                orders[kind] = _Order(*ngrams.added_up(row["packed"] for row in same_kind), discount[kind])
+                counts[kind] = ngrams.grams_added_up((row["packed"] for row in same_kind), kind)
                 continue
+            shard = _Shard(list(counts.values()), head, unigrams, discount)
+            counts.clear()
             for row in same_kind:
                 hashes = np.frombuffer(row["texts"], np.int64)
-                keys, first, last = unpack(row["packed"], 2)
+                rare, keys, first, last = ngrams.unpack_with_rare(row["packed"], 2)
                 middle, text = np.divmod(keys, len(hashes))
-                chance = orders[_BIGRAMS].interpolate(middle, last, unigrams[last])
-                chance = orders[_TRIGRAMS].interpolate(middle << ID_BITS | first, last, chance)
-                chance[last == UNKNOWN] /= left_out + 1
-                costs = np.bincount(text, np.rint(-np.log(chance) / _UNIT)).astype(np.int64)
-                yield [hashes, *np.divmod(costs, 1 << 32), np.bincount(text)]
+                costs = shard.costs(Grams(np.stack([middle, first, last]), rare))
+                yield [hashes, np.bincount(text, costs).astype(np.int64), np.bincount(text)]
 
 
-def _answer(unigrams: Broadcast, discount: list[np.ndarray], left_out: int, tasks: int, batches: Batches) -> Batches:
-    """Add up the costs per text, and pack them for the one of so many ``tasks`` that totals each text."""
+def _answer(head: Broadcast, unigrams: _Unigrams, discount: list[np.ndarray], tasks: int, batches: Batches) -> Batches:
+    """Add up the costs per text, and pack their 32-bit halves for the one of so many ``tasks`` that totals it."""
     held, waiting = [], 0
-    for costs in chain(_costs(unigrams.value, discount, left_out, batches), [None]):
+    for costs in chain(_costs(head.value, unigrams, discount, batches), [None]):
         if held and (costs is None or waiting > ngrams.SHARD_WORDS):
-            hashes, *totals = ngrams.summed(held)
-            yield ngrams.dealt((hashes >> 32) % tasks, hashes, *totals)
+            hashes, totals, trigrams = ngrams.summed(held)
+            yield ngrams.dealt((hashes >> 32) % tasks, hashes, *np.divmod(totals, 1 << 32), trigrams)
             held, waiting = [], 0
         if costs is not None:
             held.append(costs)
@@ -169,36 +269,48 @@ def _perplexities(batches: Batches) -> Batches:
     """A text that was asked for in several slices has that multiple of both its cost and its trigrams."""
     for _, rows in ngrams.shard_rows(batches):
         hashes, high, low, trigrams = ngrams.added_up((row["packed"] for row in rows), 3)
+        # A part of a cost may be negative, and then comes in two's complement.
+        high = high.astype(np.int32)
         yield pa.record_batch({"text_hash": hashes, "perplexity": np.exp((high * 2.0**32 + low) / trigrams * _UNIT)})
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A fitted model. ``counts`` holds the packed bigram and trigram counts of each shard, in the shared folder."""
+    """A fitted model. ``counts`` holds the packed n-gram counts of each shard, in the shared folder.
+
+    ``head`` has the unigram probabilities of the words that ``vocabulary`` has ids for.
+    """
 
     vocabulary: Broadcast
-    unigrams: Broadcast
+    head: Broadcast
+    unigrams: _Unigrams
     discounts: list[np.ndarray]
     counts: DataFrame
 
     @classmethod
-    def fit(cls, trusted: DataFrame, max_words: int = MAX_VOCABULARY) -> "KneserNeyModel":
-        """Count every trigram in column ``text`` of ``trusted``, with A-Z lower-cased.
+    def fit(cls, trusted: DataFrame, head_words: int = HEAD_WORDS) -> "KneserNeyModel":
+        """Count every word and trigram in column ``text`` of ``trusted``, with A-Z lower-cased.
 
-        Words beyond the ``max_words`` most frequent are counted as one unknown word, whose probability they share.
+        Up to ``head_words`` frequent words are broadcast and the others joined. The results do not depend on it.
         Without any text, all words are equally likely.
         """
         context, texts = trusted.sparkSession.sparkContext, spread(trusted.select("text"))
-        known = ngrams.learn_vocabulary(texts, max_words)
+        known = ngrams.learn_vocabulary(texts, head_words)
         vocabulary = context.broadcast(known)
-        trigrams = ngrams.total_counts(map_partitions(texts, partial(_count_trigrams, vocabulary), PACKED_COUNTS))
-        bigrams = ngrams.total_counts(map_partitions(trigrams, partial(_continue_bigrams, vocabulary), PACKED_COUNTS))
-        at_homes = store(map_partitions(bigrams, partial(_to_every_home, vocabulary), PACKED_COUNTS), **LARGE_ROWS)
-        counts = at_homes.withColumn("kind", F.lit(_BIGRAMS)).union(
-            trigrams.select("shard", "packed", F.lit(_TRIGRAMS))
-        )
-        unigrams = context.broadcast(_unigrams(bigrams, known))
-        return cls(vocabulary, unigrams, [_discounts_of(bigrams), _discounts_of(trigrams)], counts)
+
+        def totals(rows: DataFrame, count: Callable[[Broadcast, Batches], Batches], length: int) -> DataFrame:
+            return ngrams.total_counts(map_partitions(rows, partial(count, vocabulary), PACKED_COUNTS), length)
+
+        trigrams = totals(texts, _count_trigrams, _TRIGRAMS)
+        bigrams = totals(trigrams, _continue_bigrams, _BIGRAMS)
+        rare = totals(bigrams, _continue_rare, _UNIGRAMS)
+        at_homes = totals(bigrams, _to_every_home, _BIGRAMS)
+        tables = {_UNIGRAMS: _unigrams_beside(at_homes, rare, vocabulary), _BIGRAMS: at_homes, _TRIGRAMS: trigrams}
+        counts = reduce(DataFrame.union, [_of_kind(table, kind) for kind, table in tables.items()])
+        spectra, head_counts = [_spectrum(bigrams), _spectrum(trigrams)], _head_counts(bigrams, known)
+        unigrams = _fit_unigrams(head_counts, _spectrum(rare), int(spectra[0].sum()))
+        head = context.broadcast(unigrams.of(head_counts))
+        return cls(vocabulary, head, unigrams, [discounts(spectrum[:4]) for spectrum in spectra], counts)
 
     def _questions(self, texts: DataFrame) -> DataFrame:
         """The sort makes a retried task cut the same slices, and so send the same rows, as the one that was lost."""
@@ -223,7 +335,7 @@ class KneserNeyModel:
         )
         rows = ngrams.to_shards(rows.select("shard", "copy", "kind", "packed", "texts"), "kind")
         tasks = shuffle_partitions(texts.sparkSession)
-        answer = partial(_answer, self.unigrams, self.discounts, self.vocabulary.value.left_out, tasks)
+        answer = partial(_answer, self.head, self.unigrams, self.discounts, tasks)
         answers = ngrams.to_shards(map_partitions(rows, answer, PACKED_COUNTS).withColumn("copy", F.lit(0)))
         return store(map_partitions(answers, _perplexities, "text_hash bigint, perplexity double"))
 

@@ -1,11 +1,12 @@
-"""Word trigrams as integers, and the shards in which they are counted.
+"""Word n-grams as integers, and the shards in which they are counted.
 
-A trigram's key holds its middle word, its first word and its last word, in that order, and a bigram's key its two
-words. So the key without its last 21 bits is the context, and ascending keys keep each context together.
+The most frequent words, the head, have ids that every task knows. Any other word is rare and goes by its 64-bit
+hash: a set of n-grams carries the hashes of its own rare words, so no task needs the whole vocabulary.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.cluster import shuffle_partitions
-from cardsieve.llm.arrays import bounds_of, find, ranges, run_starts, scramble
+from cardsieve.llm.arrays import bounds_of, distinct, find, ranges, run_starts, scramble
 from cardsieve.llm.packing import by_shard, pack, unpack
 from cardsieve.llm.steps import LARGE_ROWS, store
 from cardsieve.llm.tasks import Batches, map_partitions, records, text_slices
 from cardsieve.llm.words import BLANKS, Words
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+ID_BITS = 32
 BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
-MAX_VOCABULARY = (1 << ID_BITS) - FIRST_WORD
+FIRST_RARE = 1 << 21
+HEAD_WORDS = FIRST_RARE - FIRST_WORD
 
 # Ordinary punctuation separates words. Other symbols stay attached, and make a word an unknown one.
 SEPARATORS = BLANKS + b'.,;:"()'
@@ -35,46 +36,96 @@ SHARD_WORDS = 1 << 20
 PACKED_COUNTS = "shard int, packed binary"
 
 
+@dataclass(frozen=True)
+class Grams:
+    """N-grams as columns of word ``ids``. Ids from ``FIRST_RARE`` on stand for the ascending hashes ``rare``.
+
+    The rows of trigrams are the middle, first and last words, and those of bigrams the middle and last ones. So all
+    rows but the last are the context, and ascending n-grams keep each context together.
+    """
+
+    ids: np.ndarray
+    rare: np.ndarray
+
+    @classmethod
+    def of_rare(cls, hashes: np.ndarray) -> "Grams":
+        """The unigrams of the rare words with these ascending ``hashes``."""
+        return cls(FIRST_RARE + np.arange(len(hashes))[None], hashes)
+
+    def among(self, rare: np.ndarray) -> np.ndarray:
+        """The ids as they are with other ``rare`` hashes. A rare word that these lack is ``UNKNOWN``."""
+        ids = self.ids.flatten()
+        places = np.flatnonzero(ids >= FIRST_RARE)
+        found = find(rare, self.rare)
+        ids[places] = np.where(found < 0, UNKNOWN, found + FIRST_RARE)[ids[places] - FIRST_RARE]
+        return ids.reshape(self.ids.shape)
+
+    def take(self, places: np.ndarray) -> "Grams":
+        """Some of the n-grams, with only the hashes that they need."""
+        ids = self.ids.take(places, axis=1)
+        is_rare = ids >= FIRST_RARE
+        used, numbers = np.unique(ids[is_rare], return_inverse=True)
+        ids[is_rare] = numbers + FIRST_RARE
+        return Grams(ids, self.rare[used - FIRST_RARE])
+
+
+Counts = tuple[Grams, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ids of words, low for frequent ones, and the rule that sends a context to a shard.
+    """The ids of the head, low for frequent words, and the rule that sends a context to a shard.
 
-    ``ids`` go with the ascending ``hashes``, and end with that for any other word. All that a trigram's probability
-    needs, bar the unigram, hangs on its middle word, so that word picks the shard. A word too frequent for one shard
-    has several ``homes``, among which the first word picks.
+    ``ids`` go with the ascending ``hashes``, and end with a mark for any other word. All that a trigram's probability
+    needs, bar the unigram, hangs on its middle word, so that word picks the shard. A word of the head that is too
+    frequent for one shard has several ``homes``, among which the first word picks.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     homes: np.ndarray
     shards: int
-    left_out: int
 
     def __len__(self) -> int:
         return len(self.homes)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """First, middle and last ids, and how many trigrams each text has: one per word, and one for its end."""
+    def trigrams(self, texts: pa.Array) -> tuple[Grams, np.ndarray]:
+        """The trigrams, and how many each text has: one per word, and one for its end."""
         words = Words(texts, SEPARATORS)
         hashed = pa.array(words.hashes.view(np.int64)).dictionary_encode()
         # Looking up in ascending order is several times faster.
         order = np.argsort(hashed.dictionary.to_numpy())
+        hashes = hashed.dictionary.to_numpy()[order]
         ids = np.empty(len(order), np.int64)
-        ids[order] = self.ids[find(self.hashes, hashed.dictionary.to_numpy()[order])]
+        ids[order] = self.ids[find(self.hashes, hashes)]
+        rare = np.flatnonzero(ids[order] == UNKNOWN)
+        ids[order[rare]] = FIRST_RARE + np.arange(len(rare))
         bounds = bounds_of(words.counts + 3)
         padded = np.full(bounds[-1], BEGIN, np.int64)
         padded[ranges(bounds[:-1] + 2, words.counts)] = ids[hashed.indices.to_numpy()]
         padded[bounds[1:] - 1] = END
         sizes = words.counts + (words.counts > 0)
         starts = ranges(bounds[:-1], sizes)
-        return padded[starts], padded[starts + 1], padded[starts + 2], sizes
+        return Grams(np.stack([padded[starts + 1], padded[starts], padded[starts + 2]]), hashes[rare]), sizes
 
-    def home(self, middle: np.ndarray, number: np.ndarray | int = 0) -> np.ndarray:
-        """The shard that is the home of that ``number`` to each word. A word's homes all differ."""
-        return ((scramble(middle) >> 32).astype(np.int64) + number) % self.shards
+    def homes_of(self, grams: Grams) -> np.ndarray:
+        """How many homes each word in the top row has."""
+        return np.where(grams.ids[0] < FIRST_RARE, self.homes.take(grams.ids[0], mode="clip"), 1)
 
-    def shard(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        return self.home(middle, first % self.homes[middle])
+    def home(self, grams: Grams, number: np.ndarray | int = 0) -> np.ndarray:
+        """The shard that is the home of that ``number`` to each word in the top row. A word's homes all differ."""
+        return (_draws(grams, 0) + number) % self.shards
+
+    def shard(self, trigrams: Grams) -> np.ndarray:
+        return self.home(trigrams, _draws(trigrams, 1) % self.homes_of(trigrams))
+
+
+def _draws(grams: Grams, row: int) -> np.ndarray:
+    """A 32-bit number for each word of a row, the same in any set of n-grams."""
+    names = grams.ids[row].copy()
+    places = np.flatnonzero(names >= FIRST_RARE)
+    names[places] = grams.rare[names[places] - FIRST_RARE]
+    return (scramble(names) >> 32).view(np.int64)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -83,34 +134,108 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "uses": uses})
 
 
-def learn_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """The words of all ``texts``. If they exceed ``max_words``, the rarest are left out, equally rare ones together."""
-    if not 0 <= max_words <= MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary has at most {MAX_VOCABULARY} words")
+def learn_vocabulary(texts: DataFrame, head_words: int) -> Vocabulary:
+    """The head of ``texts``: at most ``head_words`` of their most frequent words, equally frequent ones together."""
+    if not 0 <= head_words <= HEAD_WORDS:
+        raise ValueError(f"from 0 to {HEAD_WORDS} words can be broadcast")
     uses = map_partitions(texts, _count_words, "word bigint, uses bigint")
     counted = store(uses.groupBy("word").agg(F.sum("uses").alias("uses")))
     # N words have fewer than sqrt(2N) different frequencies.
     spectrum = counted.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     frequencies, words = spectrum["uses"].to_numpy(), spectrum["count"].to_numpy()
-    beyond, total = np.cumsum(words) > max_words, int(frequencies @ words)
+    beyond, total = np.cumsum(words) > head_words, int(frequencies @ words)
     kept = counted.where(F.col("uses") > int(frequencies[beyond].max(initial=0))).toArrow()
     kept = kept.sort_by([("uses", "descending"), ("word", "ascending")])
     shards = max(shuffle_partitions(texts.sparkSession), total // SHARD_WORDS + 1)
-    uses_by_id = np.concatenate([[0, 0, frequencies[beyond] @ words[beyond]], kept["uses"].to_numpy()])
+    uses_by_id = np.concatenate([[0] * FIRST_WORD, kept["uses"].to_numpy()])
     homes = np.clip(np.ceil(uses_by_id * (4 * shards / max(total, 1))), 1, shards).astype(np.int32)
     hashes = kept["word"].to_numpy()
     order = np.argsort(hashes)
     ids = np.append(order + FIRST_WORD, UNKNOWN).astype(np.int32)
-    return Vocabulary(hashes[order], ids, homes, shards, int(words[beyond].sum()))
+    return Vocabulary(hashes[order], ids, homes, shards)
+
+
+def pack_with_rare(rare: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """Like ``pack``, with the ``rare`` hashes in front."""
+    return len(rare).to_bytes(4, "little") + rare.astype("<i8").tobytes() + pack(keys, *values)
+
+
+def unpack_with_rare(packed: bytes, values: int) -> list[np.ndarray]:
+    """The rare hashes, the keys and so many columns of values."""
+    rare = np.frombuffer(packed, "<i8", int.from_bytes(packed[:4], "little"), 4).astype(np.int64)
+    return [rare, *unpack(packed[4 + rare.nbytes :], values)]
+
+
+def pack_counts(grams: Grams, counts: np.ndarray) -> bytes:
+    """Ascending n-grams and their counts. A count beyond 32 bits becomes several entries, which add up to it."""
+    if counts.max(initial=0) < 1 << 32:
+        return pack_with_rare(grams.rare, *grams.ids, counts)
+    entries = (counts >> 31) + 1
+    parts = np.full(entries.sum(), 1 << 31)
+    parts[bounds_of(entries)[:-1]] = counts & ((1 << 31) - 1)
+    return pack_with_rare(grams.rare, *np.repeat(grams.ids, entries, axis=1), parts)
+
+
+def unpack_counts(packed: bytes, length: int) -> Counts:
+    """The entries for n-grams of ``length`` words."""
+    rare, *ids, counts = unpack_with_rare(packed, length)
+    return Grams(np.stack(ids), rare), counts
+
+
+def packed_rows(packs: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+    """Rows of ``PACKED_COUNTS``."""
+    rows = [{"shard": shard, "packed": packed} for shard, packed in packs]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("packed", pa.binary())]))
 
 
 def dealt(shards: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     """Rows of ``PACKED_COUNTS`` that bring ascending ``keys`` and their ``counts`` to their ``shards``."""
-    rows = [
-        {"shard": shard, "packed": pack(*(column[places] for column in (keys, *counts)))}
-        for shard, places in by_shard(shards)
-    ]
-    return pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("packed", pa.binary())]))
+    columns = (keys, *counts)
+    return packed_rows((shard, pack(*(column[places] for column in columns))) for shard, places in by_shard(shards))
+
+
+def dealt_grams(shards: np.ndarray, grams: Grams, counts: np.ndarray) -> pa.RecordBatch:
+    """Like ``dealt``, for ascending n-grams."""
+    return packed_rows((shard, pack_counts(grams.take(places), counts[places])) for shard, places in by_shard(shards))
+
+
+def key_of(ids: np.ndarray) -> np.ndarray:
+    """One integer for each column of one or two ids."""
+    return ids[0] if len(ids) == 1 else ids[0] << ID_BITS | ids[1]
+
+
+def tallied(grams: Grams, counts: np.ndarray | None = None) -> Counts:
+    """The distinct n-grams, ascending, with the totals of their ``counts``, or else with how often they occur."""
+    keys = key_of(grams.ids[:2])
+    for row in grams.ids[2:]:
+        keys = np.unique(keys, return_inverse=True)[1] << ID_BITS | row
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    totals = np.diff(starts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], starts)
+    return Grams(grams.ids.take(order[starts], axis=1), grams.rare), totals
+
+
+def rare_of(parts: Sequence[Counts]) -> np.ndarray:
+    """The ascending hashes of the rare words in any of the parts."""
+    return distinct(np.concatenate([grams.rare for grams, _ in parts]))
+
+
+def _merged(parts: Sequence[Counts]) -> Counts:
+    rare = rare_of(parts)
+    ids = np.concatenate([grams.among(rare) for grams, _ in parts], axis=1)
+    return tallied(Grams(ids, rare), np.concatenate([counts for _, counts in parts]))
+
+
+def grams_added_up(packs: Iterable[bytes], length: int) -> Counts:
+    """Like ``added_up``, for n-grams of ``length`` words."""
+    nothing = np.zeros(0, np.int64)
+    parts, waiting = [(Grams(nothing.reshape(length, 0), nothing), nothing)], 0
+    for packed in packs:
+        if waiting > SHARD_WORDS:
+            parts, waiting = [_merged(parts)], 0
+        parts.append(unpack_counts(packed, length))
+        waiting += len(parts[-1][1])
+    return _merged(parts)
 
 
 def summed(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -143,19 +268,20 @@ def shard_rows(batches: Batches) -> Iterator[tuple[int, Iterator[dict]]]:
     return ((shard, rows) for (shard, _), rows in groupby(records(batches), itemgetter("shard", "copy")))
 
 
-def _total_shards(batches: Batches) -> Batches:
+def spectrum_of(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3, 4 and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+
+
+def _total_shards(length: int, batches: Batches) -> Batches:
     for shard, rows in shard_rows(batches):
-        keys, counts = added_up(row["packed"] for row in rows)
-        spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        # A count beyond 32 bits is stored as several entries, which add up again when they are read.
-        entries = (counts >> 31) + 1
-        parts = np.full(entries.sum(), 1 << 31)
-        parts[bounds_of(entries)[:-1]] = counts & ((1 << 31) - 1)
-        packed = pack(np.repeat(keys, entries), parts)
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "packed": [packed], "spectrum": [spectrum]})
-
-
-def total_counts(partial_counts: DataFrame) -> DataFrame:
-    """One stored row per shard, whose ``spectrum`` says how many of its keys were counted once to four times."""
+        grams, counts = grams_added_up((row["packed"] for row in rows), length)
+        row = packed_rows([(shard, pack_counts(grams, counts))])
+        yield row.append_column("spectrum", pa.array([spectrum_of(counts)]))
+
+
+def total_counts(partial_counts: DataFrame, length: int) -> DataFrame:
+    """One stored row per shard of the n-grams of ``length`` words, with the ``spectrum`` of their counts."""
     shards = to_shards(partial_counts.withColumn("copy", F.lit(0)))
-    return store(map_partitions(shards, _total_shards, f"{PACKED_COUNTS}, spectrum array<bigint>"), **LARGE_ROWS)
+    totals = map_partitions(shards, partial(_total_shards, length), f"{PACKED_COUNTS}, spectrum array<bigint>")
+    return store(totals, **LARGE_ROWS)

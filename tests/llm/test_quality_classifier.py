@@ -25,11 +25,8 @@ def sentence(seed: int, language: str = "en", choices: int = 3, words: int = 40)
 
 
 class Textbook:
-    def __init__(self, texts: list[str], max_words: int):
-        uses = Counter(word for text in texts for word in self.words(text))
-        ranked = sorted(uses.values(), reverse=True)
-        self.known = {word for word in uses if len(ranked) <= max_words or uses[word] > ranked[max_words]}
-        self.left_out = len(uses) - len(self.known)
+    def __init__(self, texts: list[str]):
+        self.known = {word for text in texts for word in self.words(text)}
         orders = [Counter(gram for text in texts for gram in self.trigrams(text))]
         for _ in range(2):
             orders.insert(0, Counter(gram[1:] for gram in orders[0]))
@@ -64,7 +61,7 @@ class Textbook:
 
     def perplexity(self, text: str | None) -> float | None:
         grams = self.trigrams(text)
-        chances = [self.chance(gram) / (self.left_out + 1 if gram[-1] == "<unknown>" else 1) for gram in grams]
+        chances = [self.chance(gram) for gram in grams]
         return exp(-sum(map(log, chances)) / len(grams)) if grams else None
 
 
@@ -80,16 +77,17 @@ CUTOFFS = Cutoffs(corpus_quantile=0.5, trusted_quantile=1.0, held_out=0.3)
 
 @pytest.fixture(scope="module")
 def results(spark, shuffling_spark):
-    def scored(max_words, passes):
+    def scored(head_words, passes):
         docs = corpus(spark, SCORED).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        model = KneserNeyModel.fit(corpus(spark, enumerate(TRAINING)), max_words)
+        model = KneserNeyModel.fit(corpus(spark, enumerate(TRAINING)), head_words)
         return docs.join(model.perplexities(docs, passes), "text_hash", "left")
 
     docs = corpus(shuffling_spark, [*CLEAN, *SHUFFLED, *SHOUTED, *odd_rows()])
     trusted = docs.where("doc_id < 400 AND doc_id % 4 > 0")
     return Results(
         whole=lambda: scored(10_000, 1),
-        cut=lambda: scored(70, 2),
+        small_head=lambda: scored(70, 2),
+        no_head=lambda: scored(0, 1),
         verdicts=lambda: perplexity_verdicts(docs, trusted, CUTOFFS),
         kept=lambda: drop_perplexing(docs, trusted, CUTOFFS),
         untrained=lambda: perplexity_verdicts(corpus(spark, odd_rows()), corpus(spark, [])),
@@ -97,16 +95,36 @@ def results(spark, shuffling_spark):
     )
 
 
-@pytest.mark.parametrize(("name", "max_words"), [("whole", 10_000), ("cut", 70)])
-def test_perplexities_are_those_of_the_textbook_model(results, name, max_words):
-    model = Textbook(TRAINING, max_words)
-    assert (model.left_out > 0) == (name == "cut") and len(results[name]) == len(SCORED)
+@pytest.mark.parametrize("name", ["whole", "small_head", "no_head"])
+def test_perplexities_are_those_of_the_textbook_model(results, name):
+    model = Textbook(TRAINING)
+    assert len(model.known) > 70 and len(results[name]) == len(SCORED)
     assert sum(model.chance(("the", "en7", word)) for word in [*model.known, "<unknown>", "</s>"]) == pytest.approx(1)
     for row in results[name]:
         expected = model.perplexity(row.text)
         assert row.perplexity == (None if expected is None else pytest.approx(expected, rel=1e-5))
 
 
+def test_words_seen_once_stay_known_among_millions(spark):
+    words = F.transform(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999), lambda n: F.concat(F.lit("w"), n))
+    model = KneserNeyModel.fit(spark.range(2200).select(F.array_join(words, " ").alias("text")))
+    # Made up for the test: trusted words in their order, the same out of order, and gibberish.
+    docs = corpus(spark, enumerate(["w5 w6 w7", "w7 w6 w5", "x5 x6 x7"])).withColumn("text_hash", F.xxhash64("text"))
+    scored = docs.select("doc_id", "text_hash").join(model.perplexities(docs, 1), "text_hash").orderBy("doc_id")
+    in_order, out_of_order, gibberish = (row.perplexity for row in scored.collect())
+    assert 100 * in_order < gibberish
+    word, unknown, end = (own / 2_202_200 + 1_100_001.5 / 2_202_200 / 2_200_002 for own in (0.5, 0, 2198.5))
+    assert out_of_order == pytest.approx((word**3 * end / 2**5) ** -0.25, rel=1e-5)
+    assert gibberish == pytest.approx((unknown**3 * end / 2**2) ** -0.25, rel=1e-5)
+
+
+def test_a_long_text_costs_the_same_when_several_tasks_ask_for_it(spark):
+    text = sentence(7, choices=25, words=20_000)
+    model = KneserNeyModel.fit(corpus(spark, enumerate(TRAINING)))
+    (row,) = model.perplexities(spark.range(0, 5, 1, 5).select(F.lit(text).alias("text")), 1).collect()
+    assert row.perplexity == pytest.approx(Textbook(TRAINING).perplexity(text), rel=1e-5)
+
+
 def test_discounts_fall_back_where_counts_are_too_regular():
     assert discounts(np.array([100, 50, 20, 10])).tolist() == pytest.approx([0, 0.5, 1.4, 2])
     assert discounts(np.array([5, 0, 0, 0])).tolist() == discounts(np.array([9, 1, 90, 1])).tolist() == [0, 0.5, 1, 1.5]
