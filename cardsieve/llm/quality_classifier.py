@@ -1,10 +1,11 @@
 """Keep the documents that read like trusted text, going by their perplexity under a Kneser-Ney model of it.
 
-Each language has its own cutoff, the higher of two quantiles: one over all its documents, and one over trusted
-documents that were held out of training. The second keeps a clean corpus from losing a fixed share.
+Each language has its own cutoff, a quantile over its trusted texts that were held out of training. So any share of
+a corpus may go or stay. Only a language with too few of those falls back on a quantile over all its texts. In both,
+a text counts once however many copies it has.
 
 A null or empty text, or one without words, has no perplexity and is rejected. Texts of any length are scored whole.
-A null language is a language of its own. Ties at the cutoff are kept, and repeated rows count each time. Without
+A null language is a language of its own. Ties at the cutoff are kept, and repeated rows each get a verdict. Without
 trusted text the model knows nothing and every text with words is kept. Other columns play no part, and an empty
 table gives an empty result.
 """
@@ -23,7 +24,10 @@ from cardsieve.operators.joins import lookup
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """At least ``corpus_quantile`` of a language's documents stay, and ``trusted_quantile`` of its held-out ones.
+    """A language's cutoff keeps ``trusted_quantile`` of its distinct held-out texts.
+
+    With fewer than ``min_held_out`` of them, it also keeps ``corpus_quantile`` of all its distinct texts: a clean
+    text lies above all of n others with a chance of 1 / (n + 1), which is under 5% only from 20 on.
 
     The share ``held_out`` of the trusted texts is drawn by their content, so that copies stay on one side.
     """
@@ -31,6 +35,7 @@ class Cutoffs:
     corpus_quantile: float = 0.85
     trusted_quantile: float = 0.99
     held_out: float = 0.1
+    min_held_out: int = 20
 
     def holds_out(self, text_hash: Column) -> Column:
         return uniform_draw(text_hash, "perplexity cutoff") < self.held_out
@@ -42,13 +47,19 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(good.alias("good")).where("good").select("doc_id")
 
 
+def _quantile(scored: DataFrame, name: str, level: float) -> DataFrame:
+    """Per language, the number ``n`` of distinct texts with a perplexity, and their quantile."""
+    texts = scored.select("language", "text_hash", "perplexity").distinct()
+    return sketches.quantiles(sketches.sketch(texts, ["language"], F.col("perplexity")), ["language"], {name: level})
+
+
 def _language_cutoffs(scored: DataFrame, trusted: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     held_out = lookup(scored.where(cutoffs.holds_out(F.col("text_hash"))), trusted, "doc_id", "left_semi")
-    of_all, of_trusted = (
-        sketches.quantiles(sketches.sketch(rows, ["language"], F.col("perplexity")), ["language"], {"cutoff": level})
-        for rows, level in ((scored, cutoffs.corpus_quantile), (held_out, cutoffs.trusted_quantile))
-    )
-    return store(of_all.union(of_trusted).groupBy("language").agg(F.max("cutoff").alias("cutoff")))
+    of_all = _quantile(scored, "of_all", cutoffs.corpus_quantile).drop("n")
+    of_trusted = _quantile(held_out, "of_trusted", cutoffs.trusted_quantile)
+    enough = F.col("n") >= cutoffs.min_held_out
+    cutoff = F.when(enough, F.col("of_trusted")).otherwise(F.greatest("of_all", "of_trusted"))
+    return store(of_all.join(of_trusted, "language", "left").select("language", cutoff.alias("cutoff")))
 
 
 def _verdicts(docs: DataFrame, trusted: DataFrame, cutoffs: Cutoffs) -> DataFrame:

@@ -72,6 +72,10 @@ CLEAN = [(seed, sentence(seed), "en") for seed in range(200)]
 CLEAN += [(seed, sentence(seed, "de", choices=25), "de") for seed in range(200, 400)]
 SHUFFLED = [(500 + n, " ".join(sorted(sentence(n).split())), "en") for n in range(10)]
 SHOUTED = [(600 + n, sentence(n, "de").replace(" ", "!! "), "de") for n in range(10)]
+# Junk made up for the test: most of the English texts, and many copies of one text in a language without trusted ones.
+FLOOD = [(1000 + n, " ".join(sorted(sentence(n).split())), "en") for n in range(300)]
+UNTRUSTED = [(2000 + n, sentence(2000 + n), "fr") for n in range(20)]
+COPIES = [(3000 + n, FLOOD[0][1], "fr") for n in range(40)]
 CUTOFFS = Cutoffs(corpus_quantile=0.5, trusted_quantile=1.0, held_out=0.3)
 
 
@@ -84,12 +88,14 @@ def results(spark, shuffling_spark):
 
     docs = corpus(shuffling_spark, [*CLEAN, *SHUFFLED, *SHOUTED, *odd_rows()])
     trusted = docs.where("doc_id < 400 AND doc_id % 4 > 0")
+    flooded = corpus(spark, [*CLEAN, *FLOOD, *UNTRUSTED, *COPIES])
     return Results(
         whole=lambda: scored(10_000, 1),
         small_head=lambda: scored(70, 2),
         no_head=lambda: scored(0, 1),
         verdicts=lambda: perplexity_verdicts(docs, trusted, CUTOFFS),
         kept=lambda: drop_perplexing(docs, trusted, CUTOFFS),
+        flooded=lambda: perplexity_verdicts(flooded, flooded.where("doc_id < 400 AND doc_id % 4 > 0"), CUTOFFS),
         untrained=lambda: perplexity_verdicts(corpus(spark, odd_rows()), corpus(spark, [])),
         empty=lambda: drop_perplexing(corpus(spark, []), corpus(spark, [])),
     )
@@ -138,6 +144,17 @@ def test_junk_goes_and_unseen_clean_text_stays_in_each_language(results):
     assert cutoffs["de"] > 2 * cutoffs["en"] and cutoffs[None] is not None
 
 
+def test_junk_does_not_move_a_cutoff_that_trusted_texts_set(results):
+    usual, flooded = ({row.lang: row.cutoff for row in results[name]} for name in ("verdicts", "flooded"))
+    assert flooded["en"] == usual["en"]
+    assert not {row.doc_id for row in results["flooded"] if row.kept} & {row[0] for row in FLOOD}
+
+
+def test_copies_count_once_where_no_trusted_text_sets_the_cutoff(results):
+    kept = {row.doc_id for row in results["flooded"] if row.kept and row.lang == "fr"}
+    assert len(kept) > len(UNTRUSTED) / 2 and not kept & {row[0] for row in COPIES}
+
+
 def test_texts_without_words_are_rejected(results):
     wordless = [(row.perplexity, row.kept) for row in results["verdicts"] if row.doc_id in (9001, 9002, 9003)]
     assert wordless == [(None, False)] * 3
