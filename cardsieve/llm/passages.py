@@ -1,9 +1,12 @@
 """Substring deduplication: cut out of each document what a document with a lower id already says.
 
 Paragraphs, the lines of a text, are MinHashed and banded. Those that collide are verified by exact Jaccard
-similarity and clustered into components, and a component stays only in its first document.
+similarity and clustered into components, and a component stays only in its first document. Consecutive short lines
+are joined into paragraphs first. A copy that begins at another line is joined differently, so short lines are also
+compared exactly, in runs of a paragraph's length from every line on. Those runs overlap, and linking them by
+similarity would chain a repeated one to the unique ones beside it.
 
-A passage buried in an otherwise different paragraph, or broken over several short lines, leaves no two paragraphs
+A passage buried in an otherwise different paragraph, or broken into lines at other places, leaves no two paragraphs
 similar. So the same scan also notes the least hash within every stretch of ``passage_words`` words (winnowing;
 Schleimer, Wilkerson and Aiken, 2003). Stretches whose least hashes collide are then compared whole, and the
 equal ones are cut as well.
@@ -30,6 +33,7 @@ from cardsieve.llm.tasks import per_text
 from cardsieve.llm.words import Words
 
 _SCANNED = """paragraphs array<struct<start: int, end: int, fingerprint: binary, size: bigint, buckets: array<bigint>>>,
+    line_runs array<struct<start: int, end: int, group: bigint>>,
     contexts array<struct<start: int, end: int, anchor: bigint, group: bigint>>"""
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -39,7 +43,8 @@ class Repeats:
     """What counts as said before.
 
     That is a paragraph of at least ``paragraph_words`` words that is ``similar`` to another, or any run of at
-    least ``passage_words`` words that is repeated exactly.
+    least ``passage_words`` words that is repeated exactly. Consecutive shorter lines count as a paragraph once they
+    have ``paragraph_words`` words together.
     """
 
     paragraph_words: int = 30
@@ -65,11 +70,48 @@ def _by_text(words: Words, starts: np.ndarray, **fields) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), structs)
 
 
-def _paragraphs(words: Words, repeats: Repeats) -> pa.Array:
+def _line_borders(words: Words) -> np.ndarray:
+    """The first word of each line that has any, and the end of the last line."""
     breaks = np.flatnonzero(np.frombuffer(words.content, np.uint8) == ord("\n"))
-    borders = distinct(np.concatenate([words.bounds, np.searchsorted(words.starts, breaks)]))
-    long = np.diff(borders) >= repeats.paragraph_words
-    starts, ends = borders[:-1][long], borders[1:][long]
+    return distinct(np.concatenate([words.bounds, np.searchsorted(words.starts, breaks)]))
+
+
+def _block_borders(words: Words, lines: np.ndarray, least: int) -> np.ndarray:
+    """A block is one line of ``least`` words or more, or all the shorter lines of a text between two such."""
+    long = np.diff(lines) >= least
+    return distinct(np.concatenate([words.bounds, lines[:-1][long], lines[1:][long]]))
+
+
+def _joined_lines(lines: np.ndarray, blocks: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of paragraphs: each takes lines until it has ``least`` words, a block's last one all the rest."""
+    borders, starts, ends = [blocks], blocks[:-1], blocks[1:]
+    while len(starts):
+        starts = lines.take(np.searchsorted(lines, starts + least), mode="clip")
+        more = ends - starts >= least
+        starts, ends = starts[more], ends[more]
+        borders.append(starts)
+    borders = distinct(np.concatenate(borders))
+    long = np.diff(borders) >= least
+    return borders[:-1][long], borders[1:][long]
+
+
+def _line_runs(words: Words, lines: np.ndarray, blocks: np.ndarray, least: int) -> pa.Array:
+    """The fewest short lines that have ``least`` words, from each line on and up to each. Equal runs share a ``group``.
+
+    Any consecutive short lines with so many words are covered by the runs that lie within them.
+    """
+    short = np.flatnonzero(np.diff(lines) < least)
+    firsts = np.concatenate([short, np.searchsorted(lines, lines[short + 1] - least, "right") - 1])
+    lasts = np.concatenate([np.searchsorted(lines, lines[short] + least), short + 1])
+    starts, ends = np.divmod(distinct(lines.take(firsts, mode="clip") << 32 | lines.take(lasts, mode="clip")), 1 << 32)
+    whole = (ends - starts >= least) & (ends <= blocks[np.searchsorted(blocks, starts, "right")])
+    starts, ends = starts[whole], ends[whole]
+    groups = np.frombuffer(b"".join(words.fingerprints(starts, ends).to_pylist()), np.int64)[::2].copy()
+    return _by_text(words, starts, end=ends, group=groups)
+
+
+def _paragraphs(words: Words, lines: np.ndarray, blocks: np.ndarray, repeats: Repeats) -> pa.Array:
+    starts, ends = _joined_lines(lines, blocks, repeats.paragraph_words)
     shingles, sizes = words.shingles(starts, ends, repeats.similar.shingle_words)
     buckets = band_keys(shingles, sizes, repeats.similar)
     return _by_text(words, starts, end=ends, fingerprint=words.fingerprints(starts, ends), size=sizes, buckets=buckets)
@@ -97,8 +139,14 @@ def _contexts(words: Words, repeats: Repeats) -> pa.Array:
 
 def _scan(repeats: Repeats, texts: pa.Array) -> pa.Array:
     words = Words(texts)
-    found = [_paragraphs(words, repeats), _contexts(words, repeats)]
-    return pa.StructArray.from_arrays(found, ["paragraphs", "contexts"])
+    lines, least = _line_borders(words), repeats.paragraph_words
+    blocks = _block_borders(words, lines, least)
+    found = {
+        "paragraphs": _paragraphs(words, lines, blocks, repeats),
+        "line_runs": _line_runs(words, lines, blocks, least),
+        "contexts": _contexts(words, repeats),
+    }
+    return pa.StructArray.from_arrays(list(found.values()), list(found))
 
 
 def _positions(words: Words, lists: pa.Array, field: str) -> np.ndarray:
@@ -196,6 +244,7 @@ def _rewritten(docs: DataFrame, repeats: Repeats) -> DataFrame:
     scan = per_text(spark, partial(_scan, repeats), _SCANNED)
     scanned = store(texts.select("key", scan("text").alias("found")).select("key", "found.*"))
     removals = _repeated_paragraphs(texts, scanned, repeats).union(_repeated_stretches(texts, scanned, repeats))
+    removals = removals.union(_later(scanned.select("key", F.inline("line_runs"))).select("key", "start", "end"))
     spans = store(removals.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     cut = per_text(spark, _cut, "text string, n_words bigint, removed array<struct<start: int, end: int>>")
     result = merge_join(keyed_rows(docs), spans, "key", "left").select("row", cut(row_text(), "spans").alias("cut"))

@@ -26,6 +26,18 @@ ROWS = [
     *odd_rows(),
 ]
 
+LINES = [prose(300 + n, 16) for n in range(8)]
+SHORT_LINES = [
+    LINES,
+    [f"{line} edit" if number % 2 else line for number, line in enumerate(LINES)],
+    [prose(310, 9), *LINES[1:3], prose(311, 9), *LINES[3:6], prose(312, 9)],
+    [prose(313, 40), LINES[0], prose(314, 40)],
+    [prose(315, 20), prose(316, 20), prose(317, 5)],
+    [prose(318, 12), prose(315, 20), prose(316, 20), prose(317, 5), prose(319, 12)],
+    prose(320, 35).split(),
+    f"{prose(321, 70)} {prose(320, 35)} {prose(322, 70)}".split(),
+]
+
 
 def brute_force() -> list[set[int]]:
     """The words that each row loses. ``ROWS`` are in the order of their ids."""
@@ -50,6 +62,7 @@ def results(spark, shuffling_spark):
     return Results(
         report=lambda: repeated_passages(corpus(shuffling_spark, ROWS)),
         rewritten=lambda: drop_repeated_passages(corpus(spark, ROWS)),
+        short_lines=lambda: repeated_passages(corpus(spark, enumerate(map("\n".join, SHORT_LINES)))),
         empty=lambda: drop_repeated_passages(corpus(spark, [])),
     )
 
@@ -73,6 +86,19 @@ def test_what_is_left_keeps_its_layout(results):
     assert all(texts[key] == given[key] for key in (1, 5, 6, 7, 9001, 9002, 9003, 9004, 9005, 9006))
 
 
+def test_a_near_copy_made_of_short_lines_goes(results):
+    texts = {row.doc_id: row.text for row in results["short_lines"]}
+    assert [texts[0], texts[1]] == ["\n".join(LINES), ""]
+
+
+def test_repeated_short_lines_go_wherever_they_begin_and_their_neighbours_stay(results):
+    left = {row.doc_id: row.text.split("\n") for row in results["short_lines"]}
+    assert left[2] == [prose(310, 9), prose(311, 9), prose(312, 9)]
+    assert left[5] == [prose(318, 12), prose(319, 12)]
+    assert left[7] == f"{prose(321, 70)} {prose(322, 70)}".split()
+    assert all(left[key] == SHORT_LINES[key] for key in (3, 4, 6))
+
+
 def test_rewritten_rows_keep_their_columns(spark, results):
     assert_same_rows([row[:2] for row in results["rewritten"]], [(row.doc_id, row.text) for row in results["report"]])
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in results["rewritten"])
