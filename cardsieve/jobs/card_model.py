@@ -18,7 +18,7 @@ from cardsieve.operators.sampling import with_stratified_split, with_time_split
 from cardsieve.sources.text import write_csv
 from cardsieve.workspace import Workspace
 
-# Trials stop on the held-out loss, which MLlib watches while it fits. Give ``patience`` to stop them on the AUC.
+# Trials stop on the held-out loss, which is watched while they are fitted. Give ``patience`` to stop on the AUC.
 TRIAL_BASE = Boosting(least_gain=0.1)
 
 # What a card's first payment has in place of a history: below every real value, so that trees can split it off.
@@ -38,17 +38,17 @@ def _split_card_payments(payments: DataFrame, seed: int) -> DataFrame:
     return with_stratified_split(labelled_payments(payments), 0.2, seed)
 
 
-def _card_training_set(workspace: Workspace, split: DataFrame, feature_table: str, subsampled: bool) -> TrainingSet:
+def _card_training_set(workspace: Workspace, split: DataFrame, feature_table: str) -> TrainingSet:
     """All payments of a card have the same features, so they are counted before these are looked up."""
     counted = with_known_size(split.groupBy("card_number", "is_fraud", "split").agg(F.count("*").alias("weight")))
     rows = workspace.features.attach(counted, {feature_table: MODEL_FEATURES})
-    return training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS, for_subsampling=subsampled)
+    return training_set(rows, MODEL_FEATURES, defaults=MODEL_DEFAULTS)
 
 
 def fit_card_booster(workspace: Workspace, payments: DataFrame, params: Boosting, feature_table: str) -> CardFit:
     """Fit on published card features with a fifth of the labelled payments held out."""
     split = _split_card_payments(payments, params.seed)
-    data = _card_training_set(workspace, split, feature_table, params.subsample < 1)
+    data = _card_training_set(workspace, split, feature_table)
     model = fit_boosted(data, params)
     metrics = {
         "test_auc": held_out_auc(model, data),
@@ -85,8 +85,7 @@ def tune_card_booster(
     feature_table: str = CARD_FEATURES,
 ) -> DataFrame:
     """Search for the best validation AUC, register that model and export the trials as CSV, best first."""
-    subsampled = "subsample" in space or base.subsample < 1
-    data = _card_training_set(workspace, _split_card_payments(payments, base.seed), feature_table, subsampled)
+    data = _card_training_set(workspace, _split_card_payments(payments, base.seed), feature_table)
     search = tuning.random_search(
         data, space, trials, lambda model: {"val_auc": held_out_auc(model, data)}, "val_auc", base
     )

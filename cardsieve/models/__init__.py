@@ -1 +1 @@
-"""Tree models trained with MLlib, parameter searches, the model registry and the run log."""
+"""Tree models trained on Spark, parameter searches, the model registry and the run log."""

@@ -1,18 +1,20 @@
-"""Random forests and gradient-boosted trees, fitted by MLlib on all rows where they lie."""
+"""Random forests and gradient-boosted trees, fitted on all rows where they lie."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from math import ceil, sqrt
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import checkpoint, materialize
+from cardsieve.cluster import checkpoint, materialize, side_by_side
 from cardsieve.functions.draws import DEFAULT_SEED
+from cardsieve.models.boosting import Boosting, boost
 from cardsieve.models.curves import LearningCurve, follow_auc
 from cardsieve.models.model import MAX_BINS, OUTPUT, VECTOR, FraudModel, Inputs
+from cardsieve.models.trees import Tree, as_mllib_model
 
 # Trees make a pass over the rows for every level, so tasks must be large enough to be worth starting.
 MIN_TASK_ROWS = 10_000
@@ -21,7 +23,11 @@ MAX_TASK_ROWS = 2_000_000
 # The copies of a row are dealt to tasks in lots of at most this many.
 LOT_ROWS = 1000
 
-# MLlib cannot go on with a fitted model. A fit that may stop early is first tried with so many times its patience.
+# A fit caches about nine bytes a row. One that runs separately also has its own copy of the binned rows.
+MAX_SHARED_FITS = 32
+MAX_SEPARATE_FITS = 8
+
+# A fit that may stop early is first tried with so many times its patience.
 SHORT_FIT = 3
 
 
@@ -32,45 +38,6 @@ class Forest:
     seed: int = DEFAULT_SEED
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Boosting parameters.
-
-    ``min_child_weight`` is the least number of rows in a leaf. MLlib grows trees level by level; where ``max_depth``
-    would allow more than ``num_leaves`` leaves, each must also hold a share of the rows that rules this out.
-    ``subsample`` is the share of rows that a tree sees, and ``colsample_bytree`` the share of features that a split
-    chooses from.
-
-    All ``rounds`` are kept unless a stopping rule is set and rows are held out. With ``patience``, the model is kept
-    as of the best held-out AUC once so many rounds have not bettered it. With ``least_gain``, boosting ends when a
-    round lowers the held-out loss by less than that share times the learning rate; this needs no extra pass.
-    """
-
-    learning_rate: float = 0.05
-    num_leaves: int = 31
-    max_depth: int = 6
-    rounds: int = 100
-    min_child_weight: float = 1.0
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    patience: int | None = None
-    least_gain: float | None = None
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self):
-        if self.num_leaves < 2 or (self.patience is not None and self.patience < 1):
-            raise ValueError("a tree needs two leaves, and patience is at least one round")
-
-    def least_leaf_share(self, rows: int) -> float:
-        """The share of all training rows that a leaf must hold."""
-        least = ceil(self.min_child_weight)
-        if 2**self.max_depth > self.num_leaves:
-            # The size of a subsample varies; it is six standard deviations above its mean once in a billion.
-            drawn = rows * self.subsample + 6 * sqrt(rows * self.subsample * (1 - self.subsample))
-            least = max(least, int(min(drawn, rows) / (self.num_leaves + 1)) + 1)
-        return min(max(least - 0.5, 0) / rows, 0.49)
-
-
 # The usual parameters, stopping when ten rounds have not raised the held-out AUC.
 PATIENT = Boosting(patience=10)
 
@@ -79,8 +46,8 @@ PATIENT = Boosting(patience=10)
 class TrainingSet:
     """Labelled feature rows with their ``weight``, stored once and ready for any number of fits.
 
-    Unless fits will sample them, equal rows are one weighted row. Features that describe a card or a customer repeat
-    for all its payments, so this is often far smaller than the table it was made from.
+    Unless a forest will sample them, equal rows are one weighted row. Features that describe a card or a customer
+    repeat for all its payments, so this is often far smaller than the table it was made from.
     """
 
     inputs: Inputs
@@ -121,8 +88,8 @@ def training_set(
     If there is a ``split`` column, its 'test' rows are held out; a ``weight`` column says how often each row
     counts. ``defaults`` stand in for missing values of the features they name, in training and in scoring.
 
-    A subsample or bootstrap would take or leave a weighted row as a whole. With ``for_subsampling``, every training
-    payment is therefore a row of its own.
+    A forest's bootstrap would take or leave a weighted row as a whole. With ``for_subsampling``, every training
+    payment is therefore a row of its own. Boosting does not need that: it draws how many of a row's payments it takes.
     """
     held_out = F.col("split") == "test" if "split" in rows.columns else F.lit(False)
     keys = [*features, "is_fraud", "held_out"]
@@ -153,25 +120,12 @@ def training_set(
     return TrainingSet(inputs, checkpoint(inputs.assemble(arranged)), train_weight, test_weight, count)
 
 
+def _model(data: TrainingSet, trees: Sequence[Tree]) -> FraudModel:
+    return FraudModel.boosted(data.inputs, as_mllib_model(data.rows.sparkSession, trees, len(data.inputs.features)))
+
+
 def _boost(data: TrainingSet, params: Boosting) -> FraudModel:
-    estimator = GBTClassifier(
-        featuresCol=VECTOR,
-        labelCol="is_fraud",
-        weightCol="weight",
-        maxIter=params.rounds,
-        stepSize=params.learning_rate,
-        maxDepth=params.max_depth,
-        maxBins=MAX_BINS,
-        minWeightFractionPerNode=params.least_leaf_share(data.train_weight),
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy="all" if params.colsample_bytree >= 1 else repr(params.colsample_bytree),
-        seed=params.seed,
-    )
-    rows = data.rows.where("NOT held_out")
-    if params.least_gain is not None and data.test_weight:
-        estimator.setParams(validationIndicatorCol="held_out", validationTol=params.learning_rate * params.least_gain)
-        rows = data.rows
-    return FraudModel.boosted(data.inputs, estimator.fit(rows))
+    return _model(data, [grown[0] for grown in boost(data.rows, [params])])
 
 
 def fit_with_curve(data: TrainingSet, params: Boosting = PATIENT) -> LearningCurve:
@@ -189,6 +143,21 @@ def fit_boosted(data: TrainingSet, params: Boosting = Boosting()) -> FraudModel:
     return fit_with_curve(data, params).model if params.patience and data.test_weight else _boost(data, params)
 
 
+def fit_together(data: TrainingSet, settings: Sequence[Boosting]) -> list[FraudModel]:
+    """What ``fit_boosted`` gives for each setting. Fits that do not watch the AUC share their passes over the rows."""
+    shared = {params: [] for params in settings if not (params.patience and data.test_weight)}
+    for seed in {params.seed for params in shared}:
+        for group in batched((params for params in shared if params.seed == seed), MAX_SHARED_FITS):
+            for grown in boost(data.rows, group):
+                for place, tree in grown.items():
+                    shared[group[place]].append(tree)
+
+    def finish(params: Boosting) -> FraudModel:
+        return _model(data, shared[params]) if params in shared else fit_boosted(data, params)
+
+    return side_by_side(data.rows.sparkSession, finish, settings, MAX_SEPARATE_FITS)
+
+
 def fit_forest(
     rows: DataFrame, features: Sequence[str], params: Forest = Forest(), categorical: Sequence[str] = ()
 ) -> FraudModel:

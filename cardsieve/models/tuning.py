@@ -1,6 +1,6 @@
 """Random search over boosting parameters (Bergstra and Bengio, 2012).
 
-Trials do not depend on each other, so they run side by side, each as a distributed fit on the same rows.
+Trials do not depend on each other, so they are fitted together, in the same distributed passes over the rows.
 """
 
 import random
@@ -15,10 +15,7 @@ from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.models.metrics import Metrics
 from cardsieve.models.model import FraudModel
 from cardsieve.models.runs import Run
-from cardsieve.models.training import Boosting, TrainingSet, fit_boosted
-
-MAX_AT_ONCE = 16
-CACHED_ROWS_PER_CORE = 100_000
+from cardsieve.models.training import Boosting, TrainingSet, fit_together
 
 
 @dataclass(frozen=True)
@@ -122,17 +119,8 @@ def random_search(
     objective: str,
     base: Boosting = Boosting(),
 ) -> Search:
-    """Fit and ``measure`` a model for each of ``trials`` random settings.
-
-    Each running fit caches its own binned copy of the rows. Many therefore run at once on a small table,
-    where a single fit mostly waits for its next job, and two on a table that fills the cluster.
-    """
-    spark = data.rows.sparkSession
-
-    def attempt(numbered: tuple[int, Boosting]) -> Trial:
-        model = fit_boosted(data, numbered[1])
-        return Trial(*numbered, measure(model), model)
-
-    at_once = max(2, min(MAX_AT_ONCE, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.row_count))
-    settings = enumerate(draw_settings(space, trials, base, base.seed), 1)
-    return Search(side_by_side(spark, attempt, settings, at_once), list(space), objective)
+    """Fit and ``measure`` a model for each of ``trials`` random settings."""
+    settings = draw_settings(space, trials, base, base.seed)
+    models = fit_together(data, settings)
+    results = zip(settings, side_by_side(data.rows.sparkSession, measure, models), models)
+    return Search([Trial(number, *result) for number, result in enumerate(results, 1)], list(space), objective)
