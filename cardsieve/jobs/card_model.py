@@ -112,8 +112,8 @@ def train_point_in_time_booster(
     known = rows.where("split != 'test'").replace("valid", "test", "split")
     defaults = {feature: NO_HISTORY for feature in features if feature != "prior_count"}
     curve = fit_with_curve(training_set(known, features, defaults=defaults), params)
-    scored = curve.model.with_probability(rows)
-    latest = scored.where("split = 'test'")
+    scored = curve.model.with_bulk_probability(rows)
+    latest = materialize(scored.where("split = 'test'").select("is_fraud", "probability"))
     stop = {"best_round": curve.best_round, "last_round": curve.last_round}
     run = Run(name, asdict(params), {"test_auc": auc(latest), "test_accuracy": accuracy(latest)} | stop)
     steps = [

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from math import ceil, inf, sqrt
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +19,6 @@ from cardsieve.models import blocks
 from cardsieve.models.binning import bin_borders, binned_blocks
 from cardsieve.models.trees import Tree
 
-# Tasks get the helper along with their function, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(blocks)
-
 # After so many rounds the raw outputs are worked out anew from the blocks, which keeps their lineage short.
 LINEAGE_ROUNDS = 15
 
@@ -188,7 +185,7 @@ def boost(rows: DataFrame, settings: Sequence[Boosting]) -> Iterator[dict[int, T
                 for fit, sums in train.total(blocks.histograms, wanted).items():
                     growing[fit].deepen(sums)
             trees = {fit: tree.finished(borders, scale) for fit, tree in growing.items()}
-            added = {fit: [(growing[fit].splits, tree.rate * np.array(tree.means))] for fit, tree in trees.items()}
+            added = {fit: [(growing[fit].splits, tree.step[1])] for fit, tree in trees.items()}
             if watched := {fit: added[fit] for fit in added if fit in losses}:
                 holdout.advance(watched, {})
                 for fit, total in holdout.total(blocks.loss, dict.fromkeys(watched, ())).items():

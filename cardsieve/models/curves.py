@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.models.model import FraudModel
+from cardsieve.models.model import FraudModel, Inputs
+from cardsieve.models.trees import Step
 from cardsieve.operators.evaluation import area_under_roc
 
 # So many rounds are measured in one pass, in which each row is ranked once per round.
@@ -39,18 +41,23 @@ def until_patience_ends(aucs: Iterable[float | None], patience: int) -> tuple[in
     return best, seen
 
 
-def auc_by_round(model: FraudModel, rows: DataFrame) -> Iterator[float | None]:
-    """The exact AUC on weighted ``rows`` after each tree. A block of rounds is measured only when it is reached."""
-    steps = model.leaf_steps(rows.sparkSession)
-    for first in range(0, len(steps), BLOCK_ROUNDS):
-        leading = steps[: first + BLOCK_ROUNDS]
-        margins = model.with_margins(rows, leading, skip=first)
+def auc_by_step(inputs: Inputs, steps: Iterable[Step], rows: DataFrame) -> Iterator[float | None]:
+    """The exact AUC on weighted ``rows`` after each tree. A block of ``steps`` is read only when it is reached."""
+    leading = []
+    for block in batched(steps, BLOCK_ROUNDS):
+        margins = inputs.with_margins(rows, [*leading, *block], skip=len(leading))
+        leading += block
         staged = margins.select("is_fraud", "weight", F.posexplode_outer("margins").alias("place", "margin"))
         measured = area_under_roc(staged, "margin", by="place", weight="weight").select("place", "roc_auc")
-        yield from map(dict(measured.collect()).get, range(len(leading) - first))
+        yield from map(dict(measured.collect()).get, range(len(block)))
+
+
+def auc_by_round(model: FraudModel, rows: DataFrame) -> Iterator[float | None]:
+    """As ``auc_by_step``, for the trees of a fitted model."""
+    return auc_by_step(model.inputs, model.leaf_steps(rows.sparkSession), rows)
 
 
 def follow_auc(model: FraudModel, holdout: DataFrame, patience: int) -> LearningCurve:
-    """Cut a fitted model back to where its AUC last rose within ``patience`` rounds; MLlib cannot watch it itself."""
+    """Cut a fitted model back to where its AUC last rose within ``patience`` rounds."""
     best, aucs = until_patience_ends(auc_by_round(model, holdout), patience)
     return LearningCurve(aucs, best, *(model.first_trees(holdout.sparkSession, count) for count in (best, len(aucs))))

@@ -1,8 +1,7 @@
 """A trained fraud model: its inputs and its trees."""
 
-import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,11 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.cluster import materialize, shared_folder
+from cardsieve.cluster import materialize
 from cardsieve.functions.columns import Names, all_of, as_names
 from cardsieve.functions.numbers import without_nan
+from cardsieve.models import blocks
+from cardsieve.models.trees import Step, read_steps
 from cardsieve.operators.encoding import feature_kinds, smoothed_fraud_rates
 from cardsieve.operators.joins import lookup
 
@@ -82,8 +83,8 @@ class Inputs:
             if name not in self.defaults
         )
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector."""
+    def _as_numbers(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with a numeric column for every feature, and the names of these columns."""
         self.require_columns(rows)
         read_as = {name: f"_input_{name}" for name in (*self.categorical, *self.defaults)}
         prepared = rows.withColumns(
@@ -93,23 +94,45 @@ class Inputs:
             value = F.col("value").try_cast(rows.schema[name].dataType).alias(name)
             rates = self.rates.where(F.col("feature") == name).select(value, F.col("rate").alias(read_as[name]))
             prepared = lookup(prepared, rates, name, key_source=rows).fillna({read_as[name]: self.overall_rate})
-        columns = [read_as.get(name, name) for name in self.features]
+        return prepared, [read_as.get(name, name) for name in self.features]
+
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vector."""
+        prepared, columns = self._as_numbers(rows)
         assembler = VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep")
         return assembler.transform(prepared).select(*rows.columns, VECTOR)
 
+    def with_margins(self, rows: DataFrame, steps: Sequence[Step], skip: int = 0) -> DataFrame:
+        """Add ``margins``: the raw output of boosted trees after each of their ``steps``, bar the first ``skip``."""
+        earlier, later, width = steps[:skip], steps[skip:], len(self.features)
+
+        @F.arrow_udf("array<double>")
+        def margins(features: pa.Array) -> pa.Array:
+            columns = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T.copy()
+            totals = [blocks.add_trees(columns, np.zeros(len(features)), earlier)]
+            for step in later:
+                totals.append(blocks.add_trees(columns, totals[-1], [step]))
+            starts = np.arange(len(features) + 1) * len(later)
+            return pa.ListArray.from_arrays(starts, np.column_stack(totals[1:]).ravel())
+
+        prepared, names = self._as_numbers(rows)
+        features = F.array(*[F.col(name).cast("double") for name in names])
+        return prepared.select(*rows.columns, margins(features).alias("margins"))
+
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Scores tables, and the batches of streams, inside the JVM."""
+    """Scores tables, and the batches of streams, inside the JVM. A model just boosted also knows its ``steps``."""
 
     inputs: Inputs
     trees: GBTClassificationModel | RandomForestRegressionModel
+    steps: Sequence[Step] = field(default=(), compare=False, repr=False)
 
     @classmethod
-    def boosted(cls, inputs: Inputs, trees: GBTClassificationModel) -> "FraudModel":
+    def boosted(cls, inputs: Inputs, trees: GBTClassificationModel, steps: Sequence[Step] = ()) -> "FraudModel":
         """Wrap boosted trees so that they add one column only, as the forest does."""
         quiet = trees.setFeaturesCol(VECTOR).setPredictionCol("").setRawPredictionCol("")
-        return cls(inputs, quiet.setProbabilityCol(OUTPUT))
+        return cls(inputs, quiet.setProbabilityCol(OUTPUT), steps)
 
     @property
     def kind(self) -> str:
@@ -121,6 +144,14 @@ class FraudModel:
         output = vector_to_array(F.col(OUTPUT))[1] if self.kind == "boosted" else F.col(OUTPUT)
         return predicted.withColumn(name, F.when(self.inputs.complete(), output)).drop(VECTOR, OUTPUT)
 
+    def with_bulk_probability(self, rows: DataFrame) -> DataFrame:
+        """``with_probability`` up to rounding, for large tables: boosted trees take a batch of rows at a time."""
+        if self.kind != "boosted":
+            return self.with_probability(rows)
+        steps = self.leaf_steps(rows.sparkSession)
+        probability = F.when(self.inputs.complete(), 1 / (1 + F.exp(-2 * F.col("margins")[0])))
+        return self.with_margins(rows, steps, len(steps) - 1).withColumn("probability", probability).drop("margins")
+
     def with_looked_up_probability(
         self, rows: DataFrame, features: DataFrame, keys: Names, name: str = "probability"
     ) -> DataFrame:
@@ -150,25 +181,13 @@ class FraudModel:
             "fitted_leaves": max((tree.numNodes + 1) // 2 for tree in trees),
         }
 
-    def leaf_steps(self, spark: SparkSession) -> list[np.ndarray]:
-        """What each tree adds to a boosted model's raw output, by leaf number, from the saved table of nodes."""
-        path = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
-        self.trees.save(path)
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        leaves = np.array(sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect()))
-        return [weight * leaves[leaves[:, 0] == tree, 2] for tree, weight in enumerate(self.trees.treeWeights)]
+    def leaf_steps(self, spark: SparkSession) -> list[Step]:
+        """Each tree of a boosted model: its splits, and what its leaves add to the raw output."""
+        return list(self.steps) or read_steps(spark, self.trees)
 
-    def with_margins(self, rows: DataFrame, steps: Sequence[np.ndarray], skip: int = 0) -> DataFrame:
+    def with_margins(self, rows: DataFrame, steps: Sequence[Step], skip: int = 0) -> DataFrame:
         """Add ``margins``: the raw output after each of the leading ``leaf_steps`` given, bar the first ``skip``."""
-
-        @F.arrow_udf("array<double>")
-        def margins(leaves: pa.Array) -> pa.Array:
-            reached = leaves.flatten().to_numpy().astype(int).reshape(len(leaves), -1)
-            totals = np.column_stack([step[leaf] for step, leaf in zip(steps, reached.T)]).cumsum(axis=1)[:, skip:]
-            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * totals.shape[1], totals.ravel())
-
-        routed = self.trees.transform(self.inputs.assemble(rows), {self.trees.leafCol: "_leaves"})
-        return routed.select(*rows.columns, margins(vector_to_array(F.col("_leaves"))).alias("margins"))
+        return self.inputs.with_margins(rows, steps, skip)
 
     def first_trees(self, spark: SparkSession, count: int) -> "FraudModel":
         """A boosted model as it was after ``count`` trees. PySpark does not wrap the constructor for this."""
@@ -176,7 +195,7 @@ class FraudModel:
         part = getattr(spark._jvm, whole.getClass().getName())(
             whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
         )
-        return FraudModel.boosted(self.inputs, GBTClassificationModel(part))
+        return FraudModel.boosted(self.inputs, GBTClassificationModel(part), self.steps[:count])
 
     def importances(self, spark: SparkSession, count: int = 15) -> DataFrame:
         """The most important features, each with its share of the impurity that all splits remove."""

@@ -1,8 +1,9 @@
 """Random forests and gradient-boosted trees, fitted on all rows where they lie."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched
+from contextlib import closing
+from dataclasses import dataclass
+from itertools import batched, islice, tee
 from math import ceil, sqrt
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.cluster import checkpoint, materialize, side_by_side
 from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.models.boosting import Boosting, boost
-from cardsieve.models.curves import LearningCurve, follow_auc
+from cardsieve.models.curves import LearningCurve, auc_by_step, until_patience_ends
 from cardsieve.models.model import MAX_BINS, OUTPUT, VECTOR, FraudModel, Inputs
 from cardsieve.models.trees import Tree, as_mllib_model
 
@@ -27,9 +28,6 @@ LOT_ROWS = 1000
 MAX_SHARED_FITS = 32
 MAX_SEPARATE_FITS = 8
 
-# A fit that may stop early is first tried with so many times its patience.
-SHORT_FIT = 3
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -121,7 +119,8 @@ def training_set(
 
 
 def _model(data: TrainingSet, trees: Sequence[Tree]) -> FraudModel:
-    return FraudModel.boosted(data.inputs, as_mllib_model(data.rows.sparkSession, trees, len(data.inputs.features)))
+    whole = as_mllib_model(data.rows.sparkSession, trees, len(data.inputs.features))
+    return FraudModel.boosted(data.inputs, whole, [tree.step for tree in trees])
 
 
 def _boost(data: TrainingSet, params: Boosting) -> FraudModel:
@@ -130,12 +129,12 @@ def _boost(data: TrainingSet, params: Boosting) -> FraudModel:
 
 def fit_with_curve(data: TrainingSet, params: Boosting = PATIENT) -> LearningCurve:
     """Boost while following the held-out AUC, and keep the model of its best round."""
-    patience = params.patience or params.rounds
-    if SHORT_FIT * patience < params.rounds:
-        curve = follow_auc(_boost(data, replace(params, rounds=SHORT_FIT * patience)), data.holdout, patience)
-        if curve.last_round < SHORT_FIT * patience or curve.last_round - curve.best_round >= patience:
-            return curve
-    return follow_auc(_boost(data, params), data.holdout, patience)
+    with closing(boost(data.rows, [params])) as rounds:
+        measured, kept = tee(grown[0] for grown in rounds)
+        aucs = auc_by_step(data.inputs, (tree.step for tree in measured), data.holdout)
+        best, seen = until_patience_ends(aucs, params.patience or params.rounds)
+        last_model = _model(data, list(islice(kept, len(seen))))
+    return LearningCurve(seen, best, last_model.first_trees(data.rows.sparkSession, best), last_model)
 
 
 def fit_boosted(data: TrainingSet, params: Boosting = Boosting()) -> FraudModel:

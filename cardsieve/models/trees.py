@@ -6,16 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import nan
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.cluster import shared_folder
+from cardsieve.models import blocks
 from cardsieve.sources import files
 
+# Tasks get the helper along with their function, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(blocks)
+
 NODE_SCHEMA = """
     treeID int, nodeData struct<
         id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double,
@@ -25,6 +31,9 @@ NODE_SCHEMA = """
 # A node, and the feature and border at which it is split. Split k makes nodes 2k + 1 and 2k + 2.
 Split = tuple[int, int, float]
 
+# The splits of a tree, and what it adds to the raw output at each node.
+Step = tuple[list[Split], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -39,6 +48,10 @@ class Tree:
     means: list[float]
     rate: float
 
+    @property
+    def step(self) -> Step:
+        return self.splits, self.rate * np.array(self.means)
+
     def saved_nodes(self) -> list[dict]:
         """The nodes in MLlib's order, depth first. Squared residuals are not summed, so impurities are NaN."""
         numbers, nodes = {split[0]: number for number, split in enumerate(self.splits)}, []
@@ -81,3 +94,19 @@ def as_mllib_model(spark: SparkSession, trees: Sequence[Tree], features: int) ->
     nodes = [{"treeID": number, "nodeData": node} for number, tree in enumerate(trees) for node in tree.saved_nodes()]
     write("data", nodes, NODE_SCHEMA)
     return GBTClassificationModel.load(path)
+
+
+def read_steps(spark: SparkSession, model: GBTClassificationModel) -> list[Step]:
+    """The trees of an MLlib model, from its saved table of nodes."""
+    path = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
+    model.save(path)
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+    steps = []
+    for tree, rate in enumerate(model.treeWeights):
+        nodes, splits = [saved[tree, 0]], []
+        for place, node in enumerate(nodes):
+            if node.leftChild >= 0:
+                splits.append((place, node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]))
+                nodes += [saved[tree, node.leftChild], saved[tree, node.rightChild]]
+        steps.append((splits, rate * np.array([node.prediction for node in nodes])))
+    return steps

@@ -8,9 +8,10 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 
-from cardsieve.models import boosting, tuning
+from cardsieve.models import boosting, curves, training, tuning
 from cardsieve.models.model import MAX_BINS, VECTOR, FraudModel
-from cardsieve.models.training import Boosting, fit_boosted, fit_together, training_set
+from cardsieve.models.training import Boosting, fit_boosted, fit_together, fit_with_curve, training_set
+from tests.support import assert_same_rows
 
 FEATURES = ["x", "y", "level"]
 
@@ -89,3 +90,25 @@ def test_a_subsample_draws_payments_out_of_weighted_rows(spark):
     model = fit_boosted(training_set(rows, ["x"]), Boosting(rounds=1, subsample=0.6))
     probability = model.with_probability(rows).first().probability
     assert 1e-9 < abs(np.log(probability / (1 - probability)) / 2 + 0.5) < 0.005
+
+
+def test_watching_the_auc_grows_no_tree_twice(data, monkeypatch):
+    grown = []
+
+    def counted(*arguments):
+        for trees in boosting.boost(*arguments):
+            grown.append(trees)
+            yield trees
+
+    monkeypatch.setattr(training, "boost", counted)
+    monkeypatch.setattr(curves, "BLOCK_ROUNDS", 4)
+    curve = fit_with_curve(data, Boosting(learning_rate=0.3, max_depth=1, patience=1))
+    assert 3 < curve.last_round <= len(grown) < curve.last_round + 4
+    assert list(curves.auc_by_round(curve.last_model, data.holdout)) == curve.valid_auc
+
+
+def test_bulk_scores_equal_those_of_single_rows(spark):
+    rows = planted(spark, 500).selectExpr("* EXCEPT (x, y)", "IF(x < 0.1, NULL, x) AS x", "IF(y < 0.1, NULL, y) AS y")
+    model = fit_boosted(training_set(rows, FEATURES, ["level"], {"x": -1.0}), Boosting(rounds=3, max_depth=3))
+    for each in (model, model.first_trees(spark, 2), replace(model, steps=())):
+        assert_same_rows(each.with_bulk_probability(rows), each.with_probability(rows))
