@@ -19,12 +19,13 @@ def accuracy(scored: DataFrame, weight: str | None = None) -> float:
 
 
 def held_out_auc(model: FraudModel, data: TrainingSet) -> float | None:
-    return auc(model.with_probability(data.holdout), "weight")
+    return auc(model.with_bulk_probability(data.holdout), "weight")
 
 
 def holdout_metrics(model: FraudModel, holdout: DataFrame, decline_rate: float = evaluation.DECLINE_RATE) -> Metrics:
     """AUC, and the shares of fraud count and value caught by declining the riskiest payments."""
-    scored = materialize(model.with_probability(holdout).select("transaction_id", "is_fraud", "amount", "probability"))
+    columns = ["transaction_id", "is_fraud", "amount", "probability"]
+    scored = materialize(model.with_bulk_probability(holdout).select(*columns))
     declined = evaluation.decline_detection(scored, decline_rate, "probability")
     caught = declined.select("fraud_detection_rate", "fraud_value_detection_rate").first()
     return {"roc_auc": auc(scored), **caught.asDict()}

@@ -8,10 +8,10 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 
-from cardsieve.models import boosting, curves, training, tuning
+from cardsieve.models import boosting, curves, metrics, training, tuning
 from cardsieve.models.model import MAX_BINS, VECTOR, FraudModel
 from cardsieve.models.training import Boosting, fit_boosted, fit_together, fit_with_curve, training_set
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, pairwise_auc, tuples
 
 FEATURES = ["x", "y", "level"]
 
@@ -112,3 +112,15 @@ def test_bulk_scores_equal_those_of_single_rows(spark):
     model = fit_boosted(training_set(rows, FEATURES, ["level"], {"x": -1.0}), Boosting(rounds=3, max_depth=3))
     for each in (model, model.first_trees(spark, 2), replace(model, steps=())):
         assert_same_rows(each.with_bulk_probability(rows), each.with_probability(rows))
+
+
+def test_a_holdout_is_measured_without_scoring_row_by_row(spark, data, monkeypatch):
+    model = fit_boosted(data, Boosting(rounds=3, max_depth=3))
+    holdout = planted(spark, 4000).where("split = 'test'").selectExpr("*", "double(transaction_id % 90) AS amount")
+    scored = model.with_probability(holdout)
+    ranked = sorted(tuples(scored.selectExpr("-probability", "transaction_id", "is_fraud", "is_fraud * amount")))
+    caught = np.sum(ranked[:40], axis=0) / np.sum(ranked, axis=0)
+    auc = pairwise_auc(tuples(scored.select("probability", "is_fraud")))
+    monkeypatch.setattr(model.trees, "transform", None)
+    expected = {"roc_auc": auc, "fraud_detection_rate": caught[2], "fraud_value_detection_rate": caught[3]}
+    assert metrics.holdout_metrics(model, holdout) == pytest.approx(expected)
