@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ from cardsieve.operators.evaluation import area_under_roc
 # So many rounds are measured in one pass, in which each row is ranked once per round.
 BLOCK_ROUNDS = 10
 
+# A round's margins are sorted in ranges of about so many rows, whose borders come from this share of the rows.
+RANGE_ROWS = 100_000
+BORDER_SHARE = 0.002
+
+# A task collapses the ties of so many Arrow batches at a time.
+PORTION_BATCHES = 20
+
 
 @dataclass(frozen=True)
 class LearningCurve:
@@ -41,13 +50,59 @@ def until_patience_ends(aucs: Iterable[float | None], patience: int) -> tuple[in
     return best, seen
 
 
+def _range_borders(sample: DataFrame, rounds: int, ranges: int) -> list[list[float]]:
+    """Per round, margins that cut the rows into about equal ranges. Results never depend on them."""
+    if ranges == 1:
+        return [[]] * rounds
+    shares = [number / ranges for number in range(1, ranges)]
+    found = sample.agg(*[F.percentile_approx(F.col("margins")[place], shares) for place in range(rounds)]).first()
+    return [borders or [] for borders in found]
+
+
+def _label_runs(scored: DataFrame, borders: list[list[float]]) -> DataFrame:
+    """Weighted rows with a ``margin`` for each ``place`` of ``margins``, ranked as ``scored`` but far fewer.
+
+    Rows of one label that no row of the other lies between or ties with take the lowest of their margins. That
+    changes the order of no fraud and genuine payment, and leaves about two rows per fraud at most.
+    """
+
+    def totals(margins: np.ndarray, genuine: np.ndarray, frauds: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(margins, return_inverse=True)
+        return np.column_stack([distinct, np.bincount(places, genuine), np.bincount(places, frauds)])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in map(pa.concat_batches, batched(filter(len, batches), PORTION_BATCHES)):
+            weights = [portion["weight"].to_numpy() * (portion["is_fraud"].to_numpy() == label) for label in (0, 1)]
+            for place, margins in enumerate(portion["margins"].flatten().to_numpy().reshape(len(portion), -1).T):
+                steps = totals(margins, *weights)
+                pieces = [piece.tobytes() for piece in np.split(steps, steps[:, 0].searchsorted(borders[place]))]
+                yield pa.record_batch({"place": [place] * len(pieces), "range": range(len(pieces)), "steps": pieces})
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        steps = totals(*np.frombuffer(b"".join(pieces["steps"].to_pylist())).reshape(-1, 3).T)
+        sole_label = np.sign(steps[:, 2]) - np.sign(steps[:, 1])
+        starts = np.flatnonzero((sole_label == 0) | (np.diff(sole_label, prepend=0) != 0))
+        weights = np.add.reduceat(steps[:, 1:], starts).astype(int)
+        runs, labels = weights.nonzero()
+        ranked = {"margin": steps[starts[runs], 0], "is_fraud": labels, "weight": weights[runs, labels]}
+        return pa.table({"place": np.full(len(runs), pieces["place"][0].as_py()), **ranked})
+
+    labelled = scored.select("is_fraud", "weight", "margins").dropna(subset=["is_fraud", "weight"])
+    pieces = labelled.mapInArrow(cut, "place bigint, range bigint, steps binary").where("length(steps) > 0")
+    schema = "place bigint, margin double, is_fraud bigint, weight bigint"
+    return pieces.groupBy("place", "range").applyInArrow(merge, schema)
+
+
 def auc_by_step(inputs: Inputs, steps: Iterable[Step], rows: DataFrame) -> Iterator[float | None]:
     """The exact AUC on weighted ``rows`` after each tree. A block of ``steps`` is read only when it is reached."""
-    leading = []
+    leading, ranges = [], rows.count() // RANGE_ROWS + 1
     for block in batched(steps, BLOCK_ROUNDS):
-        margins = inputs.with_margins(rows, [*leading, *block], skip=len(leading))
+        scored, sample = (
+            inputs.with_margins(part, [*leading, *block], skip=len(leading))
+            for part in (rows, rows.sample(BORDER_SHARE, seed=0))
+        )
         leading += block
-        staged = margins.select("is_fraud", "weight", F.posexplode_outer("margins").alias("place", "margin"))
+        staged = _label_runs(scored, _range_borders(sample, len(block), ranges))
         measured = area_under_roc(staged, "margin", by="place", weight="weight").select("place", "roc_auc")
         yield from map(dict(measured.collect()).get, range(len(block)))
 

@@ -124,3 +124,22 @@ def test_a_holdout_is_measured_without_scoring_row_by_row(spark, data, monkeypat
     monkeypatch.setattr(model.trees, "transform", None)
     expected = {"roc_auc": auc, "fraud_detection_rate": caught[2], "fraud_value_detection_rate": caught[3]}
     assert metrics.holdout_metrics(model, holdout) == pytest.approx(expected)
+
+
+def test_a_curve_ranks_runs_of_one_label_and_stays_exact(spark, data, monkeypatch):
+    model, measure, ranked = fit_boosted(data, Boosting(rounds=8, learning_rate=0.5)), curves.area_under_roc, []
+    rows = planted(spark, 4000).where("is_fraud = 0 OR luck < 0.005").selectExpr("*", "level + 4 AS weight")
+
+    def counted(staged, *arguments, **more):
+        ranked.append(staged.where("place = 7").count())
+        return measure(staged, *arguments, **more)
+
+    monkeypatch.setattr(curves, "area_under_roc", counted)
+    monkeypatch.setattr(curves, "RANGE_ROWS", 500)
+    monkeypatch.setattr(curves, "BORDER_SHARE", 0.1)
+    aucs = list(curves.auc_by_round(model, rows))
+    scored = model.with_margins(rows, model.leaf_steps(spark)).collect()
+    payments = [row for row in scored for _ in range(row.weight)]
+    expected = [pairwise_auc([(row.margins[place], row.is_fraud) for row in payments]) for place in range(8)]
+    assert aucs == pytest.approx(expected, abs=1e-12)
+    assert ranked[0] <= 3 * sum(row.is_fraud for row in scored) + 8
