@@ -4,11 +4,15 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cardsieve.cluster import materialize
-from cardsieve.functions.columns import ColumnOrName, Names, as_names, named
+from cardsieve.functions.columns import ColumnOrName, Names, any_of, as_names, named
 from cardsieve.functions.numbers import or_zero, whole_share
 
+# The accuracy of the sketch that finds the band of values in which a position must lie.
+SKETCH_ACCURACY = 2500
+
 
 def _sum_before(name: str, window: WindowSpec) -> Column:
     return or_zero(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
@@ -47,12 +51,29 @@ def running_totals(rows: DataFrame, order: Names, measures: Mapping[str, Column]
     return blocks.join(offsets.hint("shuffle_hash"), "_block").withColumns(before).drop("_block")
 
 
-def values_at_shares(rows: DataFrame, value: Column, shares: Sequence[float]) -> list:
-    """The value at each share of the ascending non-null values, its position rounded up; ``None`` without any."""
-    known = rows.select(value.alias("value")).where("value IS NOT NULL")
-    steps = running_totals(known, "value", {"rows": F.count("*")})
+def _steps_at_shares(rows: DataFrame, order: list[str], shares: Sequence[float]) -> list:
+    steps = running_totals(rows, order, {"rows": F.count("*")})
     reached = [F.col("rows_before") < whole_share("rows_total", share, round_up=True) for share in shares]
-    return list(steps.agg(*[F.max(F.when(within, F.col("value"))) for within in reached]).first())
+    return list(steps.agg(*[F.max(F.when(within, F.struct(*order))) for within in reached]).first())
+
+
+def values_at_shares(rows: DataFrame, value: Column, shares: Sequence[float]) -> list:
+    """The value at each share of the ascending non-null values, its position rounded up; ``None`` without any.
+
+    For numbers, a percentile sketch gives a narrow band around each position. What lies between the bands collapses
+    into one step, so only the bands are shuffled and ranked. Should a position miss its band, all values are ranked.
+    """
+    known, value = rows.select(value.alias("value")).where("value IS NOT NULL"), F.col("value")
+    edges = [min(1.0, max(0.0, share + side / SKETCH_ACCURACY)) for share in sorted(shares) for side in (-3, 3)]
+    numeric = isinstance(known.schema["value"].dataType, NumericType)
+    if numeric and (borders := known.agg(F.percentile_approx(value, edges, SKETCH_ACCURACY)).first()[0]):
+        bands = list(zip(borders[::2], borders[1::2]))
+        passed = sum((value > high).cast("int") for _, high in bands)
+        banded = F.when(any_of(value.between(*band) for band in bands), value)
+        found = _steps_at_shares(known.withColumns({"passed": passed, "value": banded}), ["passed", "value"], shares)
+        if all(step and step.value is not None for step in found):
+            return [step.value for step in found]
+    return [step and step.value for step in _steps_at_shares(known, ["value"], shares)]
 
 
 def top_per_key(rows: DataFrame, keys: Names, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
