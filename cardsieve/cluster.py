customer_feature_backfill: share rows between overlapping dates

Symptom: Backfilling 13 weekly dates shuffled four times the size of the payments table.
Evidence: Each payment was copied once per date whose window covers it before any grouping, so 500,000 payments became 1,276,032 rows (72 MB) in the first shuffle and 792,673 rows (38 MB) in the second.
Fix: Aggregate up to 16 overlapping dates in the columns of one row, and split them into a row per date after the shuffles. So that the wider rows take no more task memory, the merchant count reuses the row count and the job halves the adaptive partition size while it writes. Dates far apart and custom metrics keep a row per date.
Effect: at 1 GB of input CPU 236 -> 248 s, shuffle 1.17 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 748 -> 546 s, shuffle 7.68 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 214 -> 225 s, shuffle 0.98 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 144 MB.

@@ -64,6 +64,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def half_size_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session merges small shuffle partitions only up to half the usual size.
+
+    Spark goes by compressed bytes, so rows that compress twice as well would otherwise take twice a task's memory.
+    """
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(setting)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual)
+    spark.conf.set(setting, max(1, size // 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.cluster import half_size_tasks
 from cardsieve.operators import card_features, customer_features
 from cardsieve.operators.cleaning import feature_columns, with_high_amount, with_surrogate_id
 from cardsieve.operators.customer_features import METRICS, STANDARD_FEATURES, Feature, Metric
@@ -86,7 +87,9 @@ def refresh_customer_features(
 def backfill_customer_features(payments: DataFrame, dates: Iterable[date], path: str) -> DataFrame:
     """Store the 30-day features as of each date in that date's partition, leaving other dates as they are."""
     dates = list(dates)
-    return replace_dates(customer_features.window_features_by_date(payments, dates), path, "as_of", dates)
+    # Neighbouring dates repeat their values within a shuffled row, so these rows compress unusually well.
+    with half_size_tasks(payments.sparkSession):
+        return replace_dates(customer_features.window_features_by_date(payments, dates), path, "as_of", dates)
 
 
 def publish_payment_features(workspace: Workspace, payments: DataFrame, name: str = PAYMENT_FEATURES) -> DataFrame:

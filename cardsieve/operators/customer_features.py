@@ -7,6 +7,7 @@ customer. The first step spreads a busy customer over many tasks and turns disti
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ class Metric:
     """A customer feature, stated as two SQL aggregations.
 
     ``per_merchant`` aggregates the payments of one customer and merchant inside the window; ``cents`` is
-    available beside the table's columns. ``per_customer`` combines the results, called ``{0}``, ``{1}``, ...
+    available beside the table's columns. ``per_customer`` combines the results, called ``{0}``, ``{1}``, ...,
+    and may refer to ``merchant``.
     """
 
     per_merchant: tuple[str, ...]
@@ -31,7 +33,7 @@ class Metric:
 METRICS = {
     "avg_amount": Metric(("sum(cents)", "count(amount)"), "try_divide(sum({0}), sum({1})) / 100"),
     "tx_count": Metric(("count(*)",), "sum({0})"),
-    "unique_merchants": Metric(("count(merchant)",), "count_if({0} > 0)"),
+    "unique_merchants": Metric(("count(*)",), "count(merchant) FILTER (WHERE {0} > 0)"),
     "total_amount": Metric(("sum(cents)",), "sum({0}) / 100"),
     "avg_tx_per_merchant": Metric(("count(*)",), "avg({0}) FILTER (WHERE {0} > 0)"),
     "total_amount_all_merchants": Metric(("sum(cents)",), "sum({0}) / 100"),
@@ -58,6 +60,10 @@ STANDARD_FEATURES = (
 # Columns of the customer model's input that are not features.
 NON_FEATURES = ("transaction_id", "customer_id", "is_fraud", "amount")
 
+# The keys of a group and Spark's bookkeeping for it take about as much memory as this many numeric columns.
+KEY_COLUMNS = 16
+MAX_DATES_PER_ROW = 16
+
 
 def _widest(features: Sequence[Feature]) -> int:
     if not features:
@@ -65,26 +71,46 @@ def _widest(features: Sequence[Feature]) -> int:
     return max(days for _, days in features)
 
 
+def _dates_per_row(dates: Sequence[date], features: Sequence[Feature], metrics: Mapping[str, Metric]) -> int:
+    """How many of the sorted dates can share a row that is no larger than the single-date rows it replaces."""
+    # A date also sees the merchants of the dates beside it. Only the standard metrics are known to ignore those.
+    if any(metrics.get(name) not in METRICS.values() for name, _ in features):
+        return 1
+    length = _widest(features) + 1
+    covered = length + sum(min((later - earlier).days, length) for earlier, later in pairwise(dates))
+    windows_per_day = len(dates) * length / covered
+    columns = len({(part, days) for name, days in features for part in (*metrics[name].per_merchant, "count(*)")})
+    room = windows_per_day * (KEY_COLUMNS + columns) - KEY_COLUMNS
+    return min(int(room / columns), len(dates), MAX_DATES_PER_ROW)
+
+
 def _aggregate(
-    payments: DataFrame, as_of: Column, keys: Sequence[str], features: Sequence[Feature], metrics: Mapping[str, Metric]
+    payments: DataFrame,
+    as_of: Mapping[str, Column],
+    keys: Sequence[str],
+    features: Sequence[Feature],
+    metrics: Mapping[str, Metric],
 ) -> DataFrame:
+    """The features as of one or more dates side by side; a date's key in ``as_of`` ends the names of its columns."""
     unknown = sorted({name for name, _ in features} - set(metrics))
     if unknown:
         raise ValueError(f"unknown metrics: {', '.join(unknown)}")
     require_distinct_names(f"{name}_{days}d" for name, days in features)
     partials: dict[str, str] = {}
 
-    def within(days: int) -> Callable[[str], str]:
-        return lambda aggregate: partials.setdefault(f"{aggregate} FILTER (WHERE _age <= {days})", f"_p{len(partials)}")
+    def within(days: int, suffix: str) -> Callable[[str], str]:
+        window = f"FILTER (WHERE _age{suffix} BETWEEN 0 AND {days})"
+        return lambda aggregate: partials.setdefault(f"{aggregate} {window}", f"_p{len(partials)}")
 
     columns = []
-    for name, days in features:
-        partial = within(days)
+    for suffix, (name, days) in product(as_of, features):
+        partial, column = within(days, suffix), f"{name}_{days}d{suffix}"
         value = metrics[name].per_customer.format(*map(partial, metrics[name].per_merchant))
-        columns.append(F.expr(f"CASE WHEN sum({partial('count(*)')}) > 0 THEN {value} END").alias(f"{name}_{days}d"))
+        columns.append(F.expr(f"CASE WHEN sum({partial('count(*)')}) > 0 THEN {value} END").alias(column))
+    ages = {f"_age{suffix}": F.datediff(day, "transaction_date") for suffix, day in as_of.items()}
     return (
         payments.where("customer_id IS NOT NULL")
-        .withColumns({"cents": cents("amount"), "_age": F.datediff(as_of, "transaction_date")})
+        .withColumns({"cents": cents("amount"), **ages})
         .groupBy(*keys, "merchant")
         .agg(*[F.expr(f"{aggregate} AS {alias}") for aggregate, alias in partials.items()])
         .groupBy(*keys)
@@ -102,7 +128,8 @@ def window_features(
 
     A window of N days covers N + 1 dates. All columns of a window without payments are null, counts too.
     """
-    return _aggregate(lookback(payments, as_of, _widest(features)), F.lit(as_of), ["customer_id"], features, metrics)
+    in_reach = lookback(payments, as_of, _widest(features))
+    return _aggregate(in_reach, {"": F.lit(as_of)}, ["customer_id"], features, metrics)
 
 
 def window_features_by_date(
@@ -111,14 +138,33 @@ def window_features_by_date(
     features: Sequence[Feature] = MONTH_FEATURES,
     metrics: Mapping[str, Metric] = METRICS,
 ) -> DataFrame:
-    """``window_features`` for many dates in one scan, with the date in column ``as_of``."""
+    """``window_features`` for many dates in one scan, with the date in column ``as_of``.
+
+    Neighbouring dates share most of their payments. A batch of them is therefore aggregated in the columns of one
+    row, and split into a row per date only after the shuffles.
+    """
     dates, widest = sorted(set(as_of_dates)), _widest(features)
     if not dates:
         raise ValueError("name at least one as-of date")
     in_reach = payments.where(F.col("transaction_date").between(dates[0] - timedelta(widest), dates[-1]))
-    covering = F.filter(F.lit(dates), lambda as_of: F.datediff(as_of, "transaction_date").between(0, widest))
-    dated = in_reach.withColumn("as_of", F.explode(covering))
-    return _aggregate(dated, F.col("as_of"), ["as_of", "customer_id"], features, metrics)
+    calendar, size = F.lit(dates), _dates_per_row(dates, features, metrics)
+
+    def covers(first: Column) -> Column:
+        batch = F.slice(calendar, first + 1, size)
+        return F.exists(batch, lambda day: F.datediff(day, "transaction_date").between(0, widest))
+
+    # A batch is known by the position of its first date in the calendar.
+    batched = in_reach.withColumn("_first", F.explode(F.filter(F.lit(list(range(0, len(dates), size))), covers)))
+    as_of = {f"_{place}": F.get(calendar, F.col("_first") + place) for place in range(size)}
+    counted, with_count = [*features, ("_payments", widest)], {**metrics, "_payments": METRICS["tx_count"]}
+    wide = _aggregate(batched, as_of, ["_first", "customer_id"], counted, with_count)
+
+    def row(suffix: str) -> Column:
+        values = [F.col(f"`{name}_{days}d{suffix}`").alias(f"{name}_{days}d") for name, days in features]
+        active = F.col(f"`_payments_{widest}d{suffix}`") > 0
+        return F.when(active, F.struct(as_of[suffix].alias("as_of"), "customer_id", *values))
+
+    return wide.select(F.inline(F.array_compact(F.array(*map(row, as_of)))))
 
 
 def merchant_features(payments: DataFrame, as_of: date, days: int = 30) -> DataFrame:
